@@ -1,0 +1,67 @@
+"""Small JSON files (run records, metadata, version lists) on any file system that Spark can reach."""
+
+import json
+import uuid
+from datetime import date, datetime, timezone
+from itertools import count
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in ``folder``, without markers and hidden files."""
+    system, location = _locate(spark, folder)
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def to_json(content: dict) -> str:
+    """``content`` as indented JSON, with times in ISO form."""
+    return json.dumps(content, indent=2, default=lambda v: v.isoformat() if isinstance(v, date) else str(v))
+
+
+def read_record(spark: SparkSession, path: str) -> dict:
+    """The JSON object in a file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def write_record(spark: SparkSession, path: str, content: dict) -> None:
+    """Save a JSON object as a new file, which appears whole or not at all."""
+    folder = path.rpartition("/")[0]
+    system, draft = _locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(to_json(content).encode())
+    finally:
+        stream.close()
+    final = _locate(spark, path)[1]
+    if system.exists(final) or not system.rename(draft, final):
+        raise FileExistsError(path)
+
+
+def utc_now() -> datetime:
+    """The present in UTC, without a zone like every time in the warehouse."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def stamped_path(spark: SparkSession, parent: str, run_time: datetime) -> str:
+    """An unused path under ``parent`` named ``YYYYMMDD_HHMMSS``; a second run in that second gets a suffix."""
+    first = f"{parent}/{run_time:%Y%m%d_%H%M%S}"
+    candidates = (first if number == 1 else f"{first}_{number}" for number in count(1))
+    return next(path for path in candidates if not exists(spark, path))
