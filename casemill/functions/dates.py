@@ -82,7 +82,7 @@ def day_name(time: Column) -> Column:
 
 def month_name(time: Column) -> Column:
     """The full English name of the month."""
-    return F.element_at(F.lit(MONTH_NAMES), F.month(time))
+    return F.get(F.lit(MONTH_NAMES), F.month(time) - 1)
 
 
 def is_weekend(time: Column) -> Column:

@@ -71,7 +71,7 @@ def _scan_sliced(rows: DataFrame, scan: _Scan) -> DataFrame:
     results = {name: F.coalesce(name, f"_carried_{name}") for name in (*scan.previous, *scan.following)}
     results |= {name: F.col(name) + F.col(f"_carried_{name}") for name in scan.sum_before}
     joined = join_null_safe(inside, carried, slice_keys, "inner")
-    return joined.withColumns(results).drop(*[f"_carried_{name}" for name in results])
+    return joined.withColumns(results).drop("_slice", *[f"_carried_{name}" for name in results])
 
 
 def _by_key_size(

@@ -40,14 +40,13 @@ def top(rows: DataFrame, count: int, order: Sequence[Column | str], place: str,
     return rows.orderBy(*order).limit(count).withColumn(place, number)
 
 
-def with_new_ids(rows: DataFrame, id_column: str, above: DataFrame | None = None) -> DataFrame:
-    """Give ``rows`` distinct positive surrogate keys, higher than any in ``above``.
+def new_ids(above: Column | int = 0) -> Column:
+    """Distinct surrogate keys higher than ``above``.
 
     Each task numbers its own rows, so there is no shuffle and the keys have gaps. A second
     evaluation may number differently: write the result and refer to the written keys.
     """
-    highest = F.lit(0) if above is None else above.select(F.greatest(F.max(id_column), F.lit(0))).scalar()
-    return rows.withColumn(id_column, highest + 1 + F.monotonically_increasing_id())
+    return F.monotonically_increasing_id() + above + 1
 
 
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

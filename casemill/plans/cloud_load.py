@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casemill import schemas
 from casemill.functions.complaints import is_finished
 from casemill.functions.dates import day_of, moment
-from casemill.operators.rows import first_per_key, with_new_ids
+from casemill.operators.rows import first_per_key, new_ids
 from casemill.operators.skew import join_many_to_one, lookup
 from casemill.reports.cloud import publish_views
 from casemill.reports.statistics import cloud_store_statistics
@@ -35,7 +35,7 @@ def _load_or_set_aside(store: Store, table: str, rows: DataFrame) -> dict[str, i
     """In one pass, key the complete rows into ``table`` and put the others in ``rejected_<table>``."""
     layout = _LAYOUTS[table]
     missing = F.coalesce(*[F.when(F.isnull(name), name) for name in REQUIRED[table]])
-    keyed = with_new_ids(rows, layout.names[0]).withColumn("missing_value", missing)
+    keyed = rows.withColumns({layout.names[0]: new_ids(), "missing_value": missing})
     keyed = schemas.conform(keyed, layout, keep=("record_no", "missing_value"))
     tables = {table: layout, f"rejected_{table}": keyed.drop(layout.names[0]).schema}
     return store.append_split(keyed, F.when(F.isnull("missing_value"), table).otherwise(f"rejected_{table}"), tables)
@@ -69,7 +69,7 @@ def write_resolutions(store: Store, complaints: DataFrame, as_of: datetime, inve
         F.lit("Finished before it was loaded.").alias("resolution_notes"),
         (mock_satisfaction() if invent_scores else F.lit(None)).alias("customer_satisfaction_score"),
     )
-    keyed = with_new_ids(resolved, "resolution_id")
+    keyed = resolved.withColumn("resolution_id", new_ids(above=store.highest_id("resolution_id")))
     return store.replace("complaint_resolutions", schemas.conform(keyed, schemas.CLOUD_STORED_RESOLUTIONS))
 
 

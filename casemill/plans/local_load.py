@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from casemill import schemas
 from casemill.functions.aggregates import total
 from casemill.functions.dates import moment
-from casemill.operators.rows import first_per_key, top, with_new_ids
+from casemill.operators.rows import first_per_key, new_ids, top
 from casemill.operators.skew import join_many_to_one
 from casemill.plans.runs import timed
 from casemill.reports import local as local_reports
@@ -58,8 +58,9 @@ def stored_lookups(store: Store) -> Lookups:
 
 def append_new(store: Store, table: str, rows: DataFrame, as_of: datetime, keep: tuple[str, ...] = ()) -> Written:
     """Append ``rows`` with fresh surrogate keys and a ``created_at`` stamp."""
-    keyed = with_new_ids(rows, SURROGATE_KEYS[table], above=store.read(table))
-    return store.append(table, keyed.withColumn("created_at", moment(as_of)), keep)
+    key = SURROGATE_KEYS[table]
+    stamped = rows.withColumns({key: new_ids(above=store.highest_id(key)), "created_at": moment(as_of)})
+    return store.append(table, stamped, keep)
 
 
 def _insert_absent(store: Store, table: str, rows: DataFrame, loadable: Column, as_of: datetime) -> dict:

@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from casemill.functions.dates import moment
 from casemill.functions.text import strip
-from casemill.operators.rows import last_per_key, with_new_ids
+from casemill.operators.rows import last_per_key, new_ids
 from casemill.sources.store import Store
 from casemill.transforms.local import transform_customers
 
 DEMOGRAPHICS = ("age_group", "region", "customer_type", "gender")
 
 
-def merged_customers(stored: DataFrame, raw_customers: DataFrame, as_of: datetime) -> DataFrame:
-    """The customer table with each customer's latest demographics, and the ``action`` that this took."""
+def merged_customers(stored: DataFrame, raw_customers: DataFrame, as_of: datetime, ids_above: int = 0) -> DataFrame:
+    """The customer table with each customer's latest demographics, and the ``action`` that this took.
+
+    New customers get keys higher than all stored ones and than ``ids_above``.
+    """
     latest = last_per_key(transform_customers(raw_customers), ["customer_uuid"], ["record_no"])
     sent = latest.select("customer_uuid", F.struct(*DEMOGRAPHICS).alias("sent"))
-    both = with_new_ids(stored.join(sent, "customer_uuid", "full"), "new_id", above=_ids(stored))
+    highest = stored.select(F.greatest(F.max("customer_id"), F.lit(ids_above))).scalar()
+    both = stored.join(sent, "customer_uuid", "full").withColumn("new_id", new_ids(above=highest))
 
     is_new = F.isnull("customer_id")
     differs = F.col("sent") != F.struct(*DEMOGRAPHICS)
@@ -30,10 +34,6 @@ def merged_customers(stored: DataFrame, raw_customers: DataFrame, as_of: datetim
     return both.withColumns(changes).select(*stored.drop("action").columns, "action")
 
 
-def _ids(customers: DataFrame) -> DataFrame:
-    return customers.select(F.col("customer_id").alias("new_id"))
-
-
 def merged_statuses(stored: DataFrame, raw_complaints: DataFrame) -> DataFrame:
     """The complaint table with the latest status that the feed gives; blank statuses say nothing.
 

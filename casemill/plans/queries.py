@@ -8,7 +8,7 @@ from collections.abc import Callable
 from datetime import datetime, time, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -64,9 +64,8 @@ def _loadable_copy(spark: SparkSession, data_dir: str) -> Store:
     return store
 
 
-def _is_inserted(id_column: str, before: DataFrame):
-    highest = before.select(F.max(id_column)).scalar()
-    return F.coalesce(F.col(id_column) > highest, F.lit(True)).alias("inserted")
+def _inserted_from_now_on(store: Store, id_column: str) -> Column:
+    return (F.col(id_column) > store.highest_id(id_column)).alias("inserted")
 
 
 def local_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +113,7 @@ def local_transform_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the feed's new customers into a copy of the store and return the customer table."""
     store = Warehouse.from_folder(spark, data_dir).copy("customers")
-    inserted = _is_inserted("customer_id", store.read("customers"))
+    inserted = _inserted_from_now_on(store, "customer_id")
     customers = local.transform_customers(read_table(spark, data_dir, "raw_customers"))
     store.publish(action="load customers", **local_load.load_customers(store, customers, AS_OF))
     return store.read("customers").select("customer_uuid", "customer_id", *merges.DEMOGRAPHICS, inserted)
@@ -123,7 +122,7 @@ def local_load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_load_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the feed's new customers and complaints into a copy of the store and return the complaint table."""
     store, feed = together(spark, *[partial(part, spark, data_dir) for part in (_loadable_copy, _locally_transformed)])
-    inserted = _is_inserted("complaint_id", store.read("complaints"))
+    inserted = _inserted_from_now_on(store, "complaint_id")
     local_load.run_steps(store, local_load.insert_steps(store, feed, AS_OF))
     warehouse = Warehouse(store.read)
     facts = ("type_id", "severity_id", "complaint_text", "complaint_date")

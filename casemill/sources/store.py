@@ -5,6 +5,7 @@ last, lists the folders that make up each table. Nothing is overwritten or delet
 dies leaves the last version intact and readers never see half a load. One job writes at a time.
 """
 
+import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
@@ -43,6 +44,8 @@ class Store:
         self.note: dict = saved.get("note", {})
         self.progress: dict = saved.get("progress", {})
         self._parts: dict[str, Parts] = saved.get("parts", {})
+        self._highest_ids: dict[str, int] = saved.get("highest_ids", {})
+        self._ids_lock = threading.Lock()
         self._schemas = {table: StructType.fromJson(text) for table, text in saved.get("schemas", {}).items()}
 
     @classmethod
@@ -66,6 +69,13 @@ class Store:
             return small_frame(self.spark, [], self._schemas[table])
         return self._scan(table, self._parts[table], "*")
 
+    def highest_id(self, column: str) -> int:
+        """The highest value ever written to an ``_id`` column of that name in any table; at least 0.
+
+        New keys above it are never ones that were used before, or that a dangling row points to.
+        """
+        return self._highest_ids.get(column, 0)
+
     def declare(self, table: str, schema: StructType) -> None:
         """Add an empty table, unless there is one of that name."""
         if table not in self:
@@ -73,7 +83,7 @@ class Store:
 
     def clear(self) -> None:
         """Start the next version without any tables."""
-        self._schemas, self._parts, self.progress = {}, {}, {}
+        self._schemas, self._parts, self._highest_ids, self.progress = {}, {}, {}, {}
 
     def append(self, table: str, rows: DataFrame, keep: tuple[str, ...] = ()) -> Written:
         """Add ``rows``, with nulls for the columns they lack; a new table takes their schema.
@@ -83,7 +93,7 @@ class Store:
         self.declare(table, rows.drop(*keep).schema)
         rows = conform(rows, self._schemas[table], keep)
         part = f"{table}-{uuid.uuid4().hex}"
-        count = write_rows(rows, self._data_path(part), "parquet")["rows"]
+        count = self._write(rows, part)["rows"]
         if count:
             self._parts[table][part] = []
         return Written(self.spark.read.schema(rows.schema).parquet(self._data_path(part)), count)
@@ -93,7 +103,7 @@ class Store:
         part = f"split-{uuid.uuid4().hex}"
         measures = {table: F.count_if(F.col("table") == table) for table in tables}
         routed = rows.withColumn("table", table_of)
-        counts = write_rows(routed, self._data_path(part), "parquet", partition_by="table", **measures)
+        counts = self._write(routed, part, partition_by="table", **measures)
         for table, schema in tables.items():
             self.declare(table, schema)
             if counts[table]:
@@ -145,10 +155,18 @@ class Store:
     def publish(self, **note) -> None:
         """Make the changes so far, and ``progress``, the next version. Fails if another job was faster."""
         schemas = {table: schema.jsonValue() for table, schema in self._schemas.items()}
-        content = {"note": note, "progress": self.progress, "parts": self._parts, "schemas": schemas}
+        content = {"note": note, "progress": self.progress, "highest_ids": self._highest_ids}
+        content |= {"parts": self._parts, "schemas": schemas}
         files.write_record(self.spark, self._version_path(self.version + 1), content)
         self.version, self.note = self.version + 1, note
 
+    def _write(self, rows: DataFrame, part: str, **options) -> dict:
+        ids = {name: F.max(name) for name, kind in rows.dtypes if name.endswith("_id") and kind == "bigint"}
+        figures = write_rows(rows, self._data_path(part), "parquet", **options, **ids)
+        with self._ids_lock:
+            self._highest_ids |= {name: max(self.highest_id(name), figures[name] or 0) for name in ids}
+        return figures
+
     def _data_path(self, part: str) -> str:
         return f"{self.root}/data/{part}"
 
