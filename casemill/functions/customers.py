@@ -13,7 +13,7 @@ LOYAL_AFTER_DAYS = 365
 
 def _standard_label(column: str, labels: Iterable[str], aliases: Mapping[str, str], default: str) -> Column:
     spellings = {label.lower(): label for label in labels} | dict(aliases)
-    return F.coalesce(translate_label(F.lower(column), spellings), title_case(column), F.lit(default))
+    return F.coalesce(translate_label(F.lower(column), spellings), title_case(F.col(column)), F.lit(default))
 
 
 def normal_demographics() -> dict[str, Column]:

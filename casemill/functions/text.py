@@ -1,5 +1,6 @@
 """Trimming, cleaning, casing and measuring Unicode text."""
 
+import string
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import add, or_
@@ -13,33 +14,45 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _SPACE = r"\t-\r\x1C-\x20\x85\p{Z}"
 _CASED_RUN = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
 
+# Java tests listed characters with one table lookup, but ranges and Unicode categories one after
+# another. So patterns run on whole texts first rule out these, which make up nearly all of a text.
+_PLAIN = string.ascii_letters + string.digits + r"_ .,!?'\-"
+
 
 def strip(text: Column | str) -> Column:
     """``text`` without white space of any kind at its ends (``trim`` removes plain spaces only)."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def plain_spaces(text: Column | str) -> Column:
+    """``text`` with a plain space for every white space character."""
+    return F.regexp_replace(text, f"[^{_PLAIN}](?<=[{_SPACE}])", " ")
+
+
 def clean_text(text: Column | str) -> Column:
     """Trim, collapse white space, then keep only letters, numbers, spaces and ``_.,!?-'``.
 
     Null becomes empty text. Spaces are not collapsed a second time, so ``a & b`` keeps two.
     """
-    collapsed = F.regexp_replace(F.coalesce(text, F.lit("")), f"[{_SPACE}]+", " ")
-    return F.regexp_replace(F.trim(collapsed), r"[^\p{L}\p{N}_ .,!?'-]+", "")
+    is_tidy = F.rlike(text, F.lit(rf"\A[{_PLAIN}]*+\z")) & ~F.contains(text, F.lit("  "))
+    collapsed = F.trim(F.regexp_replace(plain_spaces(text), "  +", " "))
+    filtered = F.regexp_replace(collapsed, rf"[[^{_PLAIN}]&&[^\p{{L}}\p{{N}}]]", "")
+    return F.coalesce(F.when(is_tidy, F.trim(text)).otherwise(filtered), F.lit(""))
 
 
-def word_count(text: Column | str) -> Column:
-    """The number of runs of characters other than white space."""
-    return F.regexp_count(text, F.lit(f"[^{_SPACE}]+"))
+def word_count(spaced_text: Column | str) -> Column:
+    """The number of words in a text whose white space is all plain spaces."""
+    return F.array_size(F.array_remove(F.split(spaced_text, " "), ""))
 
 
-def title_case(text: Column | str) -> Column:
+def title_case(text: Column) -> Column:
     """Start every run of cased letters with a capital: ``d'ORREL 7b`` gives ``D'Orrel 7B``.
 
     ``initcap`` starts a word only after a space, so each run borrows one for the call.
     """
     spaced = F.regexp_replace(text, _CASED_RUN, " $0")
-    return F.regexp_replace(F.initcap(spaced), f" ({_CASED_RUN})", "$1")
+    recased = F.regexp_replace(F.initcap(spaced), f" ({_CASED_RUN})", "$1")
+    return F.when(text.rlike(r"\A[A-Z][a-z]*+\z"), text).otherwise(recased)
 
 
 def contains_any(text: Column, words: Iterable[str]) -> Column:

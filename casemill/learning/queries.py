@@ -43,15 +43,15 @@ def learn_low_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.predict_dissatisfaction(*split_at(cases, HELD_OUT_FROM)).select("resolution_id", "is_low", "risk")
 
 
-def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_daily_volume(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The last four weeks' daily volume per type as forecast beforehand, next to what came."""
-    first_day = AS_OF.date() - timedelta(days=FORECAST_DAYS)
+    first_day = as_of.date() - timedelta(days=FORECAST_DAYS)
     return forecast.forecast_volume(Warehouse.from_folder(spark, data_dir).complaints, first_day, FORECAST_DAYS)
 
 
-def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_customers(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Every complaining customer in one of five behavioural segments."""
-    return segments.cluster(segments.behaviour(Warehouse.from_folder(spark, data_dir), AS_OF.date()))
+    return segments.cluster(segments.behaviour(Warehouse.from_folder(spark, data_dir), as_of.date()))
 
 
 def discover_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,11 +46,12 @@ def cluster(customers: DataFrame, clusters: int = 5) -> DataFrame:
     weighted by their customers. That has the same optimum at a fraction of the rows.
     """
     customers = materialize(customers, "behaviour")
-    if customers.isEmpty():
+    points = materialize(customers.groupBy(*BEHAVIOUR).count(), "points")
+    if len(points.take(2)) < 2:
         return customers.withColumn("cluster", F.lit(0))
 
     point = _standardised_point(customers)
-    distinct = materialize(customers.groupBy(*BEHAVIOUR).count(), "points").withColumn("features", point)
+    distinct = points.withColumn("features", point)
     starts = [KMeans(k=clusters, seed=seed, weightCol="count", maxIter=50, tol=0.01) for seed in range(_STARTS)]
     models = together(customers.sparkSession, *[partial(start.fit, distinct) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)

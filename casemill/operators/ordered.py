@@ -17,6 +17,9 @@ from casemill.operators.rows import join_null_safe, union_all
 from casemill.operators.skew import hot_keys
 from casemill.session import materialize, shuffle_partitions
 
+# Slices reach their tasks by hash; with several per task, two that meet don't double its work.
+_SLICES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class _Scan:
@@ -60,12 +63,12 @@ def _carried_into_slices(sliced: DataFrame, scan: _Scan) -> DataFrame:
 
 
 def _scan_sliced(rows: DataFrame, scan: _Scan) -> DataFrame:
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *scan.keys, *scan.order)
+    ranged = rows.repartitionByRange(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), *scan.keys, *scan.order)
     # Range borders are sampled, so the slices are written down before two plans rely on them.
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
     slice_keys = [*scan.keys, "_slice"]
     inside = _scan_whole(sliced, replace(scan, keys=slice_keys))
-    # One row per hot key plus one per range border: under three times the shuffle partitions.
+    # One row per hot key plus one per range border: a small multiple of the shuffle partitions.
     carried = F.broadcast(_carried_into_slices(sliced, scan))
 
     results = {name: F.coalesce(name, f"_carried_{name}") for name in (*scan.previous, *scan.following)}

@@ -20,6 +20,8 @@ HOT_KEY_ROWS = "spark.casemill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
 LOOKUP_BYTES = 8 * 2**20
+_WORTH_SPREADING_BYTES = 2**19
+_ROW_GROUP_BYTES = 128 * 2**20
 _TYPICAL_ROW_BYTES = 100
 _SIGHTINGS = 200
 
@@ -40,6 +42,16 @@ def lookup(table: DataFrame, *columns) -> DataFrame:
     return F.broadcast(chosen) if estimated_bytes(table) <= LOOKUP_BYTES else chosen
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a table out to all cores before costly work on each row, if it may be a single row group.
+
+    Spark reads a row group in one task. A larger table has many and is returned as it is.
+    """
+    if _WORTH_SPREADING_BYTES < estimated_bytes(table) < _ROW_GROUP_BYTES:
+        return table.repartition(table.sparkSession.sparkContext.defaultParallelism, table.columns[0])
+    return table
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with over half a task's fair share of ``rows``, and the ``_pieces`` to cut each into.
 

@@ -7,14 +7,14 @@ days takes the same few Spark jobs as one day.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.aggregates import total
 from casemill.functions.dates import moment
 from casemill.operators.rows import first_per_key, union_all
 from casemill.operators.skew import join_many_to_one
-from casemill.plans.local_load import LOADED_COLUMNS, append_new, run_steps, stored_lookups
+from casemill.plans.local_load import LOADED_COLUMNS, append_new, is_complete, run_steps, stored_lookups
 from casemill.session import materialize
 from casemill.sources.store import Store
 from casemill.sources.tables import Feed
@@ -27,10 +27,6 @@ SCHEDULE_LOG = "scheduled_loads"
 OUTCOMES = [f"{table}_{outcome}" for table in Feed._fields for outcome in ("inserted", "skipped", "dropped")]
 
 
-def _is_complete(table: str) -> Column:
-    return ~F.array_contains(F.array(*map(F.isnull, LOADED_COLUMNS[table])), True)
-
-
 def _insert_firsts(store: Store, table: str, judged: DataFrame, batch: str, as_of: datetime) -> DataFrame:
     """Insert each new key's earliest loadable record; return the written rows with their ``batch``."""
     key = LOADED_COLUMNS[table][0]
@@ -56,7 +52,7 @@ def load_batches(store: Store, feed: Feed, batches: DataFrame, as_of: datetime)
     customer comes only in a later batch. Nothing is published.
     """
     (batch,) = batches.columns
-    customers = feed.customers.withColumn("loadable", _is_complete("customers"))
+    customers = feed.customers.withColumn("loadable", is_complete("customers"))
     old_customers = store.read("customers").select("customer_uuid", "customer_id")
     new_customers = _insert_firsts(store, "customers", customers, batch, as_of)
 
@@ -64,7 +60,7 @@ def load_batches(store: Store, feed: Feed, batches: DataFrame, as_of: datetime)
     known = union_all([old_customers, arrivals])
     owned = join_many_to_one(feed.complaints, known, "customer_uuid", "left", spread_by=[batch, "record_no"])
     in_time = F.isnull("known_from") | (F.col("known_from") <= F.col(batch))
-    judged = stored_lookups(store).with_ids(owned).withColumn("loadable", _is_complete("complaints") & in_time)
+    judged = stored_lookups(store).with_ids(owned).withColumn("loadable", is_complete("complaints") & in_time)
     complaints = materialize(judged.select(*LOADED_COLUMNS["complaints"], batch, "record_no", "loadable"), "judged")
     new_complaints = _insert_firsts(store, "complaints", complaints, batch, as_of)
 

@@ -14,9 +14,9 @@ from casemill.plans.runs import RunOptions
 from casemill.quality import metrics
 from casemill.session import materialize, together
 from casemill.sources.extracts import check_format, read_extract
-from casemill.sources.formats import read_rows, write_rows
+from casemill.sources.formats import read_transformed_csv, write_rows
 from casemill.sources.store import Store
-from casemill.sources.tables import Feed
+from casemill.sources.tables import Feed, Lookups
 from casemill.transforms import cloud
 
 TRANSFORMED = {"customers": schemas.CLOUD_CUSTOMERS, "complaints": schemas.CLOUD_COMPLAINTS}
@@ -36,7 +36,7 @@ class RunFailed(RuntimeError):
 
 def read_transformed(spark: SparkSession, path: str, entity: str) -> DataFrame:
     """The customers or complaints that a transform wrote to ``path``."""
-    return read_rows(spark, path, "csv", TRANSFORMED[entity])
+    return read_transformed_csv(spark, path, TRANSFORMED[entity])
 
 
 def require_readable_dates(entity: str, raw: DataFrame) -> None:
@@ -84,8 +84,8 @@ def load(spark: SparkSession, options: RunOptions) -> dict:
         read_transformed(spark, options.customers_path, "customers"),
         read_transformed(spark, options.complaints_path, "complaints"),
     )
-    store = Store(spark, options.store)
-    return cloud_load.replace_warehouse(store, feed, options.lookups(spark), options.as_of, options.is_mock)
+    lookups = Lookups.given_or_standard(spark, options.data_dir)
+    return cloud_load.replace_warehouse(Store(spark, options.store), feed, lookups, options.as_of, options.is_mock)
 
 
 def run(spark: SparkSession, options: RunOptions) -> dict:

@@ -6,7 +6,8 @@ losing or doubling rows.
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -63,11 +64,16 @@ def append_new(store: Store, table: str, rows: DataFrame, as_of: datetime, keep:
     return store.append(table, stamped, keep)
 
 
-def _insert_absent(store: Store, table: str, rows: DataFrame, loadable: Column, as_of: datetime) -> dict:
-    """Insert the first loadable record of each key not yet stored, counting all records in the same pass."""
+def is_complete(table: str) -> Column:
+    """Whether a record has every value that a load puts in ``table``."""
+    return reduce(and_, map(F.isnotnull, LOADED_COLUMNS[table]))
+
+
+def _insert_absent(store: Store, table: str, rows: DataFrame, as_of: datetime) -> dict:
+    """Insert the first complete record of each key not yet stored, counting all records in the same pass."""
     key, *values = LOADED_COLUMNS[table]
-    # Unloadable records lose their key, and so shrink to a single row that carries their number.
-    keyed = rows.select(F.when(loadable, F.col(key)).alias(key), *values, "record_no")
+    # Incomplete records lose their key, and so shrink to a single row that carries their number.
+    keyed = rows.select(F.when(is_complete(table), F.col(key)).alias(key), *values, "record_no")
     firsts = first_per_key(keyed, [key], ["record_no"], records=F.count("*"))
     marked = firsts.join(store.read(table).select(key, F.lit(True).alias("is_stored")), key, "left")
 
@@ -81,15 +87,15 @@ def _insert_absent(store: Store, table: str, rows: DataFrame, loadable: Column,
 
 def load_customers(store: Store, customers: DataFrame, as_of: datetime) -> dict:
     """Insert the transformed customers whose key is new; return how many were inserted and skipped."""
-    return _insert_absent(store, "customers", customers, F.lit(True), as_of)
+    return _insert_absent(store, "customers", customers, as_of)
 
 
 def load_complaints(store: Store, complaints: DataFrame, as_of: datetime) -> dict:
-    """Insert the transformed complaints whose key is new. One with an unknown customer, type or severity is dropped."""
+    """Insert the transformed complaints whose key is new; drop those with an unknown customer, type or severity."""
     ids = store.read("customers").select("customer_uuid", "customer_id")
     owned = join_many_to_one(complaints, ids, "customer_uuid", "left", spread_by=["record_no"])
-    loadable = F.isnotnull("customer_id") & F.isnotnull("type_id") & F.isnotnull("severity_id")
-    return _insert_absent(store, "complaints", stored_lookups(store).with_ids(owned), loadable, as_of)
+    mapped = stored_lookups(store).with_ids(owned).fillna({"complaint_text": ""})
+    return _insert_absent(store, "complaints", mapped, as_of)
 
 
 def pick_unhandled(complaints: DataFrame, resolutions: DataFrame, count: int = SAMPLED_COMPLAINTS) -> DataFrame:

@@ -11,9 +11,9 @@ from casemill.plans.runs import RunOptions
 from casemill.quality import metrics
 from casemill.session import together
 from casemill.sources.extracts import read_extract
-from casemill.sources.formats import read_rows, write_rows
+from casemill.sources.formats import read_transformed_csv, write_rows
 from casemill.sources.store import Store
-from casemill.sources.tables import Feed
+from casemill.sources.tables import Feed, Lookups
 from casemill.transforms import local
 
 TRANSFORMED = {"customers": schemas.LOCAL_CUSTOMERS, "complaints": schemas.LOCAL_COMPLAINTS}
@@ -21,7 +21,7 @@ TRANSFORMED = {"customers": schemas.LOCAL_CUSTOMERS, "complaints": schemas.LOCAL
 
 def read_transformed(spark: SparkSession, path: str, entity: str) -> DataFrame:
     """The customers or complaints that a transform wrote to ``path``."""
-    return read_rows(spark, path, "csv", TRANSFORMED[entity])
+    return read_transformed_csv(spark, path, TRANSFORMED[entity])
 
 
 def _write_and_assess(entity: str, rows: DataFrame, received: int, folder: str, assess) -> dict:
@@ -47,7 +47,7 @@ def transform(spark: SparkSession, options: RunOptions) -> dict:
     """The transform phase: from an extract to a CSV pair with its quality report."""
     feed, sizes = read_extract(spark, options.extract_path)
     folder = runs.transform_folder(spark, options.output)
-    types = options.lookups(spark).complaint_types
+    types = Lookups.given_or_standard(spark, options.data_dir).complaint_types
     customers, complaints = together(
         spark,
         lambda: write_customers(feed.customers, sizes["total_customers"], folder),
@@ -65,7 +65,7 @@ def load(spark: SparkSession, options: RunOptions) -> dict:
     store = Store(spark, options.store)
     if not options.keep_store:
         store.clear()
-    local_load.add_missing_tables(store, options.lookups(spark))
+    local_load.add_missing_tables(store, Lookups.given_or_standard(spark, options.data_dir))
     steps = local_load.insert_steps(store, feed, options.as_of)
     steps["resolutions"] = lambda: {
         "created": local_load.open_unhandled(store, store.read("complaints"), options.as_of, options.is_mock).count

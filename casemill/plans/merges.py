@@ -9,6 +9,7 @@ from casemill.functions.dates import moment
 from casemill.functions.text import strip
 from casemill.operators.rows import last_per_key, new_ids
 from casemill.sources.store import Store
+from casemill.sources.tables import Feed
 from casemill.transforms.local import transform_customers
 
 DEMOGRAPHICS = ("age_group", "region", "customer_type", "gender")
@@ -57,3 +58,11 @@ def save_merged(store: Store, table: str, merged: DataFrame) -> DataFrame:
     written = store.replace(table, merged)
     store.publish(action=f"merge {table}", rows=written.count)
     return written.rows
+
+
+def merge_feed(store: Store, raw: Feed, as_of: datetime) -> None:
+    """Apply both merges to a store and publish them together."""
+    customers = merged_customers(store.read("customers"), raw.customers, as_of, store.highest_id("customer_id"))
+    store.replace("customers", customers)
+    store.replace("complaints", merged_statuses(store.read("complaints"), raw.complaints))
+    store.publish(action="merge feed")

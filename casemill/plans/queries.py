@@ -4,7 +4,6 @@ Every call works in a new folder under ``spark.checkpoint.dir``, on a copy of th
 that it changes. The input tables are never touched.
 """
 
-from collections.abc import Callable
 from datetime import datetime, time, timedelta
 from functools import partial
 
@@ -27,9 +26,9 @@ from casemill.vocabulary import AS_OF
 REFRESH_DAYS = 7
 
 
-def _full_run(spark: SparkSession, data_dir: str, run: Callable[[SparkSession, RunOptions], dict]) -> dict:
+def _full_run(spark: SparkSession, data_dir: str, as_of: datetime, run: runs.Phase) -> dict:
     output = new_folder(spark, "run")
-    return run(spark, RunOptions(output, store=f"{output}/warehouse", data_dir=data_dir, as_of=AS_OF))
+    return run(spark, RunOptions(output, store=f"{output}/warehouse", data_dir=data_dir, as_of=as_of))
 
 
 def _run_summary(spark: SparkSession, record: dict, **figures: str) -> DataFrame:
@@ -51,9 +50,9 @@ def _statistics(*names: str) -> dict[str, str]:
     return {name: f"load.statistics.{name}" for name in names}
 
 
-def _locally_transformed(spark: SparkSession, data_dir: str) -> Feed:
-    raw = Feed.from_folder(spark, data_dir)
-    complaints = local.transform_complaints(raw.complaints, raw.customers, AS_OF)
+def _locally_transformed(spark: SparkSession, data_dir: str, as_of: datetime) -> Feed:
+    raw = Feed.from_folder(spark, data_dir).spread()
+    complaints = local.transform_complaints(raw.complaints, raw.customers, as_of)
     return Feed(local.transform_customers(raw.customers), complaints)
 
 
@@ -68,11 +67,11 @@ def _inserted_from_now_on(store: Store, id_column: str) -> Column:
     return (F.col(id_column) > store.highest_id(id_column)).alias("inserted")
 
 
-def local_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_full_run(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Run extract, transform and load under the local rules into an empty store, and report the run."""
     return _run_summary(
         spark,
-        _full_run(spark, data_dir, local_run.run),
+        _full_run(spark, data_dir, as_of, local_run.run),
         input_customers="transform.customers.input",
         input_complaints="transform.complaints.input",
         output_customers="transform.customers.output",
@@ -94,79 +93,81 @@ def local_transform_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_run.read_transformed(spark, record["customers_path"], "customers")
 
 
-def local_transform_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_transform_complaints(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Write the locally transformed complaints as CSV, with their phase record, and return them."""
     raw = Feed.from_folder(spark, data_dir)
     folder = runs.transform_folder(spark, new_folder(spark, "run"))
     types = Lookups.standard(spark).complaint_types
-    outcome = local_run.write_complaints(raw, raw.complaints.count(), folder, types, AS_OF)
+    outcome = local_run.write_complaints(raw.spread(), raw.complaints.count(), folder, types, as_of)
     record = runs.save_transform_record(spark, folder, complaints=outcome)
     return local_run.read_transformed(spark, record["complaints_path"], "complaints")
 
 
-def local_transform_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_transform_files(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Apply the local rules to every landed JSON document and report each file's outcome."""
     documents = read_landed_files(spark, f"{data_dir}/extract_files.parquet")
-    return landed.transform_local(documents, new_folder(spark, "run"), AS_OF)
+    return landed.transform_local(documents, new_folder(spark, "run"), as_of)
 
 
-def local_load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_load_customers(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Insert the feed's new customers into a copy of the store and return the customer table."""
     store = Warehouse.from_folder(spark, data_dir).copy("customers")
     inserted = _inserted_from_now_on(store, "customer_id")
     customers = local.transform_customers(read_table(spark, data_dir, "raw_customers"))
-    store.publish(action="load customers", **local_load.load_customers(store, customers, AS_OF))
+    store.publish(action="load customers", **local_load.load_customers(store, customers, as_of))
     return store.read("customers").select("customer_uuid", "customer_id", *merges.DEMOGRAPHICS, inserted)
 
 
-def local_load_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_load_complaints(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Insert the feed's new customers and complaints into a copy of the store and return the complaint table."""
-    store, feed = together(spark, *[partial(part, spark, data_dir) for part in (_loadable_copy, _locally_transformed)])
+    store, feed = together(
+        spark, partial(_loadable_copy, spark, data_dir), partial(_locally_transformed, spark, data_dir, as_of)
+    )
     inserted = _inserted_from_now_on(store, "complaint_id")
-    local_load.run_steps(store, local_load.insert_steps(store, feed, AS_OF))
+    local_load.run_steps(store, local_load.insert_steps(store, feed, as_of))
     warehouse = Warehouse(store.read)
     facts = ("type_id", "severity_id", "complaint_text", "complaint_date")
     named = with_customer(warehouse.complaints, warehouse, "customer_uuid", how="left")
     return named.select("complaint_uuid", "complaint_id", "customer_uuid", *facts, inserted)
 
 
-def local_load_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_load_csv_uploads(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Insert the uploaded CSV pairs into a copy of the store and account for every record."""
-    return batches.load_uploads(_loadable_copy(spark, data_dir), read_table(spark, data_dir, "csv_uploads"), AS_OF)
+    return batches.load_uploads(_loadable_copy(spark, data_dir), read_table(spark, data_dir, "csv_uploads"), as_of)
 
 
-def local_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_load_resume(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Stop a load half way, restart it and repeat it, measuring the saved tables after each attempt."""
 
     def transformed_once() -> Feed:
-        feed = _locally_transformed(spark, data_dir)
+        feed = _locally_transformed(spark, data_dir, as_of)
         loaded = feed.complaints.select("record_no", *schemas.SHORT_COMPLAINT.names)
         return Feed(feed.customers, materialize(loaded, "transformed"))
 
     store, feed = together(spark, partial(_loadable_copy, spark, data_dir), transformed_once)
-    return restart.drill(spark, store.root, feed, AS_OF)
+    return restart.drill(spark, store.root, feed, as_of)
 
 
-def scheduled_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def scheduled_daily_loads(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Catch up all daily extracts in order against a copy of the store, with one load record per run."""
-    records = batches.catch_up(_loadable_copy(spark, data_dir), Feed.from_folder(spark, data_dir), AS_OF)
+    records = batches.catch_up(_loadable_copy(spark, data_dir), Feed.from_folder(spark, data_dir).spread(), as_of)
     return records.drop("customers_skipped", "customers_dropped")
 
 
-def sample_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_unresolved(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Pick 100 complaints that nobody has handled and open a row for each in a copy of the resolution table."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     store = warehouse.copy("complaint_resolutions")
-    opened = local_load.open_unhandled(store, warehouse.complaints, AS_OF)
+    opened = local_load.open_unhandled(store, warehouse.complaints, as_of)
     store.publish(action="open unhandled complaints", created=opened.count)
     return opened.rows.select("complaint_id", "complaint_uuid", "pick")
 
 
-def cloud_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def cloud_full_run(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Run extract, transform and load under the cloud rules, and report the run."""
     return _run_summary(
         spark,
-        _full_run(spark, data_dir, cloud_run.run),
+        _full_run(spark, data_dir, as_of, cloud_run.run),
         extracted_customers="extract.total_customers",
         extracted_complaints="extract.total_complaints",
         transformed_customers="transform.customers.output",
@@ -178,39 +179,43 @@ def cloud_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cloud_transformed(spark: SparkSession, data_dir: str, entity: str, strict: bool) -> DataFrame:
+def _cloud_transformed(spark: SparkSession, data_dir: str, entity: str, as_of: datetime, strict: bool) -> DataFrame:
     folder = runs.transform_folder(spark, new_folder(spark, "run"))
-    outcome = cloud_run.write_and_assess(entity, read_table(spark, data_dir, f"raw_{entity}"), folder, AS_OF, strict)
+    outcome = cloud_run.write_and_assess(entity, read_table(spark, data_dir, f"raw_{entity}"), folder, as_of, strict)
     record = runs.save_transform_record(spark, folder, **{entity: outcome})
     return cloud_run.read_transformed(spark, record[f"{entity}_path"], entity)
 
 
-def cloud_transform_customers(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+def cloud_transform_customers(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, strict: bool = False
+) -> DataFrame:
     """Write the cloud-transformed customers as CSV and return them; ``strict`` fails on an unreadable date."""
-    return _cloud_transformed(spark, data_dir, "customers", strict)
+    return _cloud_transformed(spark, data_dir, "customers", as_of, strict)
 
 
-def cloud_transform_complaints(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+def cloud_transform_complaints(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, strict: bool = False
+) -> DataFrame:
     """Write the cloud-transformed complaints as CSV and return them; ``strict`` fails on an unreadable date."""
-    return _cloud_transformed(spark, data_dir, "complaints", strict)
+    return _cloud_transformed(spark, data_dir, "complaints", as_of, strict)
 
 
-def cloud_transform_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def cloud_transform_files(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Apply the strict cloud transform to every landed JSON document and report each file's outcome."""
     documents = read_landed_files(spark, f"{data_dir}/extract_files.parquet")
-    return landed.transform_cloud(documents, new_folder(spark, "run"), AS_OF)
+    return landed.transform_cloud(documents, new_folder(spark, "run"), as_of)
 
 
-def cloud_load_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def cloud_load_refresh(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Replace the store from the cloud-transformed CSV pair and return its complaints from the detail view."""
     output = new_folder(spark, "run")
     folder = runs.transform_folder(spark, output)
     raw = Feed.from_folder(spark, data_dir)._asdict()
-    together(spark, *[partial(cloud_run.write_transformed, name, rows, folder, AS_OF) for name, rows in raw.items()])
+    together(spark, *[partial(cloud_run.write_transformed, name, rows, folder, as_of) for name, rows in raw.items()])
     pair = {f"{entity}_path": f"{folder}/{entity}" for entity in raw}
-    options = RunOptions(output, f"{output}/warehouse", runs.MODES["load"], data_dir, as_of=AS_OF, **pair)
+    options = RunOptions(output, f"{output}/warehouse", runs.MODES["load"], data_dir, as_of=as_of, **pair)
     cloud_run.run(spark, options)
-    return cloud_reports.analytics_view(Warehouse.from_folder(spark, options.store), AS_OF).select(
+    return cloud_reports.analytics_view(Warehouse.from_folder(spark, options.store), as_of).select(
         *("complaint_uuid", "complaint_id", "customer_id", "customer_uuid", "full_name", "customer_segment"),
         *("complaint_type", "severity", "severity_level", "status", "channel", "sentiment", "urgency_score"),
         "complaint_date",
@@ -218,19 +223,19 @@ def cloud_load_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cloud_load_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
+def cloud_load_resolutions(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Write a resolution table for the stored complaints that arrived already finished, and return it."""
     store = Store(spark, new_folder(spark, "store"))
-    written = cloud_load.write_resolutions(store, Warehouse.from_folder(spark, data_dir).complaints, AS_OF)
+    written = cloud_load.write_resolutions(store, Warehouse.from_folder(spark, data_dir).complaints, as_of)
     store.publish(action="write resolutions", resolutions=written.count)
     handling = ("resolution_status", "resolution_date", "resolution_time_hours", "resolver_name")
     return written.rows.select("complaint_id", "resolution_id", "complaint_uuid", *handling)
 
 
-def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_customers(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Write the customer table merged with the feed's latest demographics, and return it."""
     stored = Warehouse.from_folder(spark, data_dir).customers
-    merged = merges.merged_customers(stored, read_table(spark, data_dir, "raw_customers"), AS_OF)
+    merged = merges.merged_customers(stored, read_table(spark, data_dir, "raw_customers"), as_of)
     written = merges.save_merged(Store(spark, new_folder(spark, "store")), "customers", merged)
     return written.select("customer_uuid", "customer_id", *merges.DEMOGRAPHICS, "action")
 
@@ -243,10 +248,10 @@ def merge_complaint_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("complaint_id", "complaint_uuid", "previous_status", "status", "changed", "updated_at")
 
 
-def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_daily_summary(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Save the daily summary as it stood a week ago, refresh the days touched since, and return it."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    since = datetime.combine(AS_OF.date() - timedelta(days=REFRESH_DAYS), time.min)
+    since = datetime.combine(as_of.date() - timedelta(days=REFRESH_DAYS), time.min)
     store = Store(spark, new_folder(spark, "summary"))
     summary.save(store, summary.before(warehouse, since))
     summary.refresh(store, warehouse, since)

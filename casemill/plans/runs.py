@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from casemill.sources import files
 from casemill.sources.extracts import check_format, write_extract
 from casemill.sources.mock import mock_feed
-from casemill.sources.tables import Feed, Lookups
+from casemill.sources.tables import Feed
 
 logger = logging.getLogger(__name__)
 
@@ -79,11 +79,6 @@ class RunOptions:
         """Whether the records are invented; only then may a load invent how they were handled."""
         return self.mock_records is not None
 
-    def lookups(self, spark: SparkSession) -> Lookups:
-        """The lookups in ``data_dir``, or else the standard ones."""
-        given = self.data_dir and files.exists(spark, f"{self.data_dir}/complaint_types.parquet")
-        return Lookups.from_folder(spark, self.data_dir) if given else Lookups.standard(spark)
-
     @classmethod
     def to_resume(cls, spark: SparkSession, record_path: str) -> "RunOptions":
         """The options that take up a failed run at the failed phase, from the files it had saved."""
@@ -118,7 +113,7 @@ def extract(spark: SparkSession, options: RunOptions, rules: str) -> dict:
     if options.is_mock:
         feed = mock_feed(spark, options.mock_records, rules, options.as_of, options.seed)
     else:
-        feed = Feed.from_folder(spark, options.data_dir)
+        feed = Feed.from_folder(spark, options.data_dir).spread()
     return write_extract(feed, f"{options.output}/extracted", options.extract_format, files.utc_now())
 
 

@@ -1,5 +1,7 @@
 """Named queries on data quality."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.functions.aggregates import total
@@ -12,22 +14,22 @@ from casemill.transforms import cloud, local
 from casemill.vocabulary import AS_OF
 
 
-def local_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_quality_report(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Totals, missing values, repeated keys, invalid labels and future dates after the local transform."""
-    raw = Feed.from_folder(spark, data_dir)
-    complaints = local.transform_complaints(raw.complaints, raw.customers, AS_OF)
+    raw = Feed.from_folder(spark, data_dir).spread()
+    complaints = local.transform_complaints(raw.complaints, raw.customers, as_of)
     return metrics.local_customer_metrics(local.transform_customers(raw.customers)).unionByName(
-        metrics.local_complaint_metrics(complaints, read_table(spark, data_dir, "complaint_types"), AS_OF)
+        metrics.local_complaint_metrics(complaints, read_table(spark, data_dir, "complaint_types"), as_of)
     )
 
 
-def cloud_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cloud_quality_report(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Totals, missing values, repeated rows and orphans after the cloud transform.
 
     The report is also saved as JSON, with each column's type and the first orphaned keys.
     """
     raw = Feed.from_folder(spark, data_dir)
-    tables = Feed(cloud.transform_customers(raw.customers, AS_OF), cloud.transform_complaints(raw.complaints))._asdict()
+    tables = Feed(cloud.transform_customers(raw.customers, as_of), cloud.transform_complaints(raw.complaints))._asdict()
     measured = union_all(metrics.cloud_metrics(name, rows, total("_copies")) for name, rows in tables.items())
     measured, orphans = together(
         spark, lambda: materialize(measured, "metrics"), lambda: materialize(feed.orphan_customer_uuids(raw), "orphans")
@@ -48,7 +50,7 @@ def orphan_customer_uuids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the complaints that a local run would not load to a quarantine table, and list the reasons."""
-    rejected = feed.rejected_complaints(Feed.from_folder(spark, data_dir), Lookups.from_folder(spark, data_dir))
+    rejected = feed.rejected_complaints(Feed.from_folder(spark, data_dir).spread(), Lookups.from_folder(spark, data_dir))
     return materialize(rejected, "quarantine").select("record_no", "complaint_uuid", "customer_uuid", "reason")
 
 

@@ -1,11 +1,11 @@
 """Named reports. For those on the warehouse, ``data_dir`` may also be a store that a load wrote."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.reports import cloud, customers, feed, handling, local, statistics, volume
-from casemill.sources.tables import Feed, Warehouse, read_table
+from casemill.sources.tables import Feed, Warehouse, read_spread
 from casemill.vocabulary import AS_OF
 
 
@@ -38,9 +38,9 @@ def top_types_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return local.top_types_by_customer_type(_local_detail(spark, data_dir))
 
 
-def local_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_daily_trend(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The last 30 days of the local summary, by groups and properly weighted."""
-    return local.daily_trend(_local_detail(spark, data_dir), AS_OF)
+    return local.daily_trend(_local_detail(spark, data_dir), as_of)
 
 
 def open_high_priority(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +48,9 @@ def open_high_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return local.open_high_priority(_local_detail(spark, data_dir))
 
 
-def cloud_analytics_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def cloud_analytics_view(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The cloud detail view, also offered to SQL as ``cloud_analytics_view`` and ``cloud_analytics_preview``."""
-    detail = cloud.analytics_view(Warehouse.from_folder(spark, data_dir), AS_OF).drop("customer_id")
+    detail = cloud.analytics_view(Warehouse.from_folder(spark, data_dir), as_of).drop("customer_id")
     _published(cloud.preview(detail), "cloud_analytics_preview")
     return _published(detail, "cloud_analytics_view")
 
@@ -60,9 +60,9 @@ def cloud_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(cloud.summary_view(Warehouse.from_folder(spark, data_dir)), "cloud_summary_view")
 
 
-def cloud_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def cloud_daily_trend(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Daily volume, urgent cases and resolutions for the last 30 days."""
-    return cloud.daily_trend(Warehouse.from_folder(spark, data_dir), AS_OF)
+    return cloud.daily_trend(Warehouse.from_folder(spark, data_dir), as_of)
 
 
 def resolved_types_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +92,12 @@ def store_freshness_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_reclassification(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the keyword rules move complaints away from the severity the desks entered."""
-    return feed.severity_reclassification(read_table(spark, data_dir, "raw_complaints"))
+    return feed.severity_reclassification(read_spread(spark, data_dir, "raw_complaints"))
 
 
-def segment_channel_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_channel_sentiment(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Sentiment and urgency across customer segments and channels, straight from the feed."""
-    return feed.segment_channel_sentiment(Feed.from_folder(spark, data_dir), AS_OF)
+    return feed.segment_channel_sentiment(Feed.from_folder(spark, data_dir).spread(), as_of)
 
 
 def customer_complaint_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +130,9 @@ def urgent_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return handling.urgent_work_queue(Warehouse.from_folder(spark, data_dir))
 
 
-def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_open_backlog(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Complaints of each severity opened, finished and waiting on every day of the past year."""
-    today = AS_OF.date()
+    today = as_of.date()
     return handling.open_backlog(Warehouse.from_folder(spark, data_dir), today - timedelta(days=365), today)
 
 

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casemill import schemas
+from casemill.functions.dates import parse_timestamp
+
 # Spark's default pattern stops at milliseconds.
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -43,3 +46,24 @@ def read_rows(spark: SparkSession, path: str, file_format: str, schema: StructTy
         # nullValue, so that is set to something no file holds.
         reader = reader.options(**_CSV, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex)
     return reader.load(path, file_format)
+
+
+def read_transformed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Transformed records: a folder that a transform wrote, or one ``.csv`` file from another tool.
+
+    Such a file's columns are matched by name, its records are numbered in file order, and a value
+    that doesn't fit its declared type becomes null.
+    """
+    if not path.lower().endswith(".csv"):
+        return read_rows(spark, path, "csv", schema)
+
+    def typed(name: str) -> Column:
+        kind = schema[name].dataType
+        if kind == schemas.TIME:
+            return parse_timestamp(name)
+        # Tools without nullable integers write 3 as 3.0.
+        return F.col(name).try_cast("double" if kind in (schemas.INT, schemas.LONG) else kind).try_cast(kind)
+
+    given = spark.read.options(**_CSV, multiLine=True, mode="FAILFAST").csv(path)
+    values = {name: typed(name) for name in given.columns if name in schema.names}
+    return schemas.conform(given.withColumns(values | {"record_no": F.monotonically_increasing_id()}), schema)

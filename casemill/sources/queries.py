@@ -1,5 +1,7 @@
 """Named queries that land, read and invent records."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +11,19 @@ from casemill.sources import documents, mock, uploads
 from casemill.sources.extracts import read_extract, write_extract
 from casemill.sources.files import utc_now
 from casemill.sources.store import Store
-from casemill.sources.tables import Feed, Warehouse, read_table
+from casemill.sources.tables import Feed, Warehouse, read_spread
 from casemill.vocabulary import AS_OF
 
 
 def _landed(spark: SparkSession, data_dir: str, file_format: str) -> Feed:
-    metadata = write_extract(Feed.from_folder(spark, data_dir), new_folder(spark, "extracts"), file_format, utc_now())
+    feed = Feed.from_folder(spark, data_dir).spread()
+    metadata = write_extract(feed, new_folder(spark, "extracts"), file_format, utc_now())
     return read_extract(spark, metadata["extract_path"])[0]
 
 
 def _flattened(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     store = Store(spark, new_folder(spark, "documents"))
-    documents.flatten_into(store, read_table(spark, data_dir, "extract_files"), entity)
+    documents.flatten_into(store, read_spread(spark, data_dir, "extract_files"), entity)
     return store.read(entity)
 
 
@@ -48,10 +51,10 @@ def read_extract_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every uploaded CSV file; malformed ones are marked and set aside."""
     store = Store(spark, new_folder(spark, "uploads"))
-    uploads.unpack_into(store, read_table(spark, data_dir, "csv_uploads"))
+    uploads.unpack_into(store, read_spread(spark, data_dir, "csv_uploads"))
     return union_all([store.read(uploads.RECORDS), store.read(uploads.MALFORMED_RECORDS)]).drop("record_text")
 
 
-def generate_mock_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+def generate_mock_complaints(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """An invented complaint feed for the stored customers, to rehearse a load at its real size."""
-    return mock.complaints_for_customers(Warehouse.from_folder(spark, data_dir).customers, AS_OF)
+    return mock.complaints_for_customers(Warehouse.from_folder(spark, data_dir).customers, as_of)

@@ -90,13 +90,8 @@ class Store:
 
         The ``keep`` columns are no part of the table but come back with the written rows.
         """
-        self.declare(table, rows.drop(*keep).schema)
-        rows = conform(rows, self._schemas[table], keep)
-        part = f"{table}-{uuid.uuid4().hex}"
-        count = self._write(rows, part)["rows"]
-        if count:
-            self._parts[table][part] = []
-        return Written(self.spark.read.schema(rows.schema).parquet(self._data_path(part)), count)
+        schema = self._schemas[table] if table in self else rows.drop(*keep).schema
+        return self._set_table(table, schema, self._parts.get(table, {}), rows, keep)
 
     def append_split(self, rows: DataFrame, table_of: Column, tables: Mapping[str, StructType]) -> dict[str, int]:
         """In one pass, append each row to the one of ``tables`` that ``table_of`` names; return the counts."""
@@ -112,14 +107,12 @@ class Store:
 
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Make ``rows``, with their schema, the whole table."""
-        self._schemas.pop(table, None)
-        return self.append(table, rows)
+        return self._set_table(table, rows.schema, {}, rows)
 
     def replace_where(self, table: str, rows: DataFrame, condition: str) -> Written:
         """Put ``rows`` in place of those that meet the SQL ``condition``, without rewriting the others."""
-        for replaced in self._parts[table].values():
-            replaced.append(condition)
-        return self.append(table, rows)
+        narrowed = {part: [*replaced, condition] for part, replaced in self._parts[table].items()}
+        return self._set_table(table, self._schemas[table], narrowed, rows)
 
     def merge(
         self,
@@ -137,13 +130,14 @@ class Store:
         changes.persist()
         try:
             merged = changes
-            if touched := self._take_files_holding(table, changes, keys):
+            touched, untouched = self._split_by_keys(table, changes, keys)
+            if touched:
                 stored = self._scan(table, touched, "*")
                 if fold:
                     merged = fold(stored.unionByName(changes))
                 else:
                     merged = join_null_safe(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)
-            self.append(table, merged.repartitionByRange(*keys))
+            self._set_table(table, self._schemas[table], untouched, merged.repartitionByRange(*keys))
         finally:
             changes.unpersist()
 
@@ -160,6 +154,14 @@ class Store:
         files.write_record(self.spark, self._version_path(self.version + 1), content)
         self.version, self.note = self.version + 1, note
 
+    def _set_table(self, table: str, schema: StructType, kept: Parts, rows: DataFrame, keep: tuple = ()) -> Written:
+        """Make the table its ``kept`` parts plus ``rows``; if the write fails it stays as it was."""
+        rows = conform(rows, schema, keep)
+        part = f"{table}-{uuid.uuid4().hex}"
+        count = self._write(rows, part)["rows"]
+        self._schemas[table], self._parts[table] = schema.toNullable(), kept | ({part: []} if count else {})
+        return Written(self.spark.read.schema(rows.schema).parquet(self._data_path(part)), count)
+
     def _write(self, rows: DataFrame, part: str, **options) -> dict:
         ids = {name: F.max(name) for name, kind in rows.dtypes if name.endswith("_id") and kind == "bigint"}
         figures = write_rows(rows, self._data_path(part), "parquet", **options, **ids)
@@ -191,16 +193,15 @@ class Store:
         scans = (reduce(DataFrame.where, current, reader.parquet(*paths)) for current, paths in alike.items())
         return union_all(scan.select(*columns) for scan in scans)
 
-    def _take_files_holding(self, table: str, changes: DataFrame, keys: Sequence[str]) -> Parts:
-        """Strike the files with a key of ``changes`` from the table and return them."""
-        parts = self._parts[table]
+    def _split_by_keys(self, table: str, changes: DataFrame, keys: Sequence[str]) -> tuple[Parts, Parts]:
+        """The table's files that hold a key of ``changes``, and the rest of the table."""
+        parts = dict(self._parts[table])
         if not parts:
-            return {}
+            return {}, {}
         located = self._scan(table, parts, *keys, F.substring_index("_metadata.file_path", "/data/", -1).alias("_file"))
         holding = join_null_safe(located, changes.select(*keys), keys, "left_semi").select("_file").distinct()
         names = [row["_file"] for row in holding.collect()]
         for folder in {name.rpartition("/")[0] for name in names} & parts.keys():
             replaced = parts.pop(folder)
-            for name in files.list_names(self.spark, self._data_path(folder)):
-                parts[f"{folder}/{name}"] = list(replaced)
-        return {name: parts.pop(name) for name in names}
+            parts |= {f"{folder}/{name}": replaced for name in files.list_names(self.spark, self._data_path(folder))}
+        return {name: parts.pop(name) for name in names}, parts

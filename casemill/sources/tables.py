@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from casemill import schemas
 from casemill import vocabulary as V
-from casemill.operators.skew import lookup
+from casemill.operators.skew import lookup, spread
 from casemill.session import new_folder, small_frame
+from casemill.sources.files import exists
 from casemill.sources.store import Store
 
 # The warehouse's tables: the name in a store, and the name in a folder of input tables.
@@ -28,6 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table` for a job that parses or cleans every row, and should use all cores even on one small file."""
+    return spread(read_table(spark, data_dir, name))
+
+
 class Feed(NamedTuple):
     """Customer and complaint records on their way to the warehouse."""
 
@@ -39,6 +45,10 @@ class Feed(NamedTuple):
         """The two raw tables of a folder of input tables."""
         return cls(read_table(spark, data_dir, "raw_customers"), read_table(spark, data_dir, "raw_complaints"))
 
+    def spread(self) -> "Feed":
+        """The feed with its complaints as :func:`read_spread` gives them."""
+        return self._replace(complaints=spread(self.complaints))
+
 
 class Lookups(NamedTuple):
     """The severities and complaint types that the warehouse knows."""
@@ -66,6 +76,12 @@ class Lookups(NamedTuple):
             small_frame(spark, severities, schemas.SEVERITY_LEVELS), small_frame(spark, types, schemas.COMPLAINT_TYPES)
         )
 
+    @classmethod
+    def given_or_standard(cls, spark: SparkSession, data_dir: str | None) -> "Lookups":
+        """The lookups in ``data_dir`` if it has any, or else the standard ones."""
+        given = data_dir and exists(spark, f"{data_dir}/complaint_types.parquet")
+        return cls.from_folder(spark, data_dir) if given else cls.standard(spark)
+
     def with_ids(self, complaints: DataFrame) -> DataFrame:
         """Add the ``type_id`` and ``severity_id`` of exactly matching names; null for an unknown name."""
         types = lookup(self.complaint_types, F.col("type_name").alias("complaint_type"), "type_id")
@@ -89,6 +105,11 @@ class Warehouse:
         """This warehouse with the named tables filtered."""
         return Warehouse(lambda name: self.read(name).where(conditions.get(name, "true")))
 
+    def publish_tables(self) -> None:
+        """Offer the five tables to the session's SQL users."""
+        for name in WAREHOUSE_TABLES:
+            self.read(name).createOrReplaceTempView(name)
+
     def copy(self, *tables: str, root: str | None = None) -> Store:
         """A new store with written copies of ``tables``, by default in the shared folder."""
         frames = {name: self.read(name) for name in tables}

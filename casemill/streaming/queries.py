@@ -4,6 +4,8 @@ Called again with the same ``root``, a query resumes there and reads only the fi
 Without one it starts afresh in a new folder under ``spark.checkpoint.dir``.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.session import new_folder
@@ -24,10 +26,12 @@ def stream_extract_files(spark: SparkSession, data_dir: str, *, root: str | None
     return ingest.landings_per_day(_catch_up(job, root))
 
 
-def stream_transform_complaints(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def stream_transform_complaints(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, root: str | None = None
+) -> DataFrame:
     """Apply the local transform to complaints as they arrive."""
     customers = read_table(spark, data_dir, "raw_customers")
-    job = ingest.transform_complaints(stream_table(spark, data_dir, "raw_complaints"), customers, AS_OF)
+    job = ingest.transform_complaints(stream_table(spark, data_dir, "raw_complaints"), customers, as_of)
     keys = ("record_no", "complaint_uuid", "customer_uuid")
     transformed = _catch_up(job, root).read(ingest.TRANSFORMED)
     return transformed.select(*keys, "complaint_type", "severity", "is_high_priority", "complaint_text", "complaint_date")
@@ -82,7 +86,9 @@ def stream_current_status(spark: SparkSession, data_dir: str, *, root: str | Non
     return _catch_up(job, root).read(cases.CURRENT_STATUS).drop("scored_resolution_id")
 
 
-def stream_overdue_complaints(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def stream_overdue_complaints(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, root: str | None = None
+) -> DataFrame:
     """Flag Critical and High complaints that were not finished within a day."""
     streams = [stream_table(spark, data_dir, name) for name in ("stored_complaints", "stored_resolutions")]
-    return cases.overdue(_catch_up(cases.deadlines(*streams, Warehouse.from_folder(spark, data_dir)), root), AS_OF)
+    return cases.overdue(_catch_up(cases.deadlines(*streams, Warehouse.from_folder(spark, data_dir)), root), as_of)

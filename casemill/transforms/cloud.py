@@ -15,7 +15,7 @@ from casemill import vocabulary as V
 from casemill.functions import dates
 from casemill.functions.complaints import sentiment, severity_level, urgency_score
 from casemill.functions.customers import clean_email, clean_name, clean_phone, customer_segment, email_domain, full_name
-from casemill.functions.text import count_contained, strip, word_count
+from casemill.functions.text import count_contained, plain_spaces, strip, word_count
 from casemill.operators.rows import first_per_key
 
 DATE_FIELDS = {"customers": ("registration_date", "created_at"), "complaints": ("complaint_date", "created_at")}
@@ -93,7 +93,7 @@ def transform_customers(customers: DataFrame, as_of: datetime, within: Sequence[
 def transform_complaints(complaints: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per ``complaint_uuid`` (and ``within`` columns), trimmed, measured and scored."""
     first = _first_records(complaints.drop("extracted_at"), [*within, "complaint_uuid"], DATE_FIELDS["complaints"])
-    measures = {"complaint_length": F.length("complaint_text"), "word_count": word_count("complaint_text")}
+    measures = {"complaint_length": F.length("complaint_text"), "word_count": word_count(plain_spaces("complaint_text"))}
     enriched = with_sentiment(with_urgency(trim_fields(first))).withColumns(measures | calendar_fields())
     return enriched.select(*within, *schemas.CLOUD_COMPLAINTS.names, *TALLIES)
 

@@ -1,13 +1,14 @@
 """Named queries that apply one rule, or one view of the customer, to the raw feed."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.functions.dates import is_unreadable
 from casemill.session import materialize, new_folder
 from casemill.sources.formats import write_rows
-from casemill.sources.tables import Feed, read_table
+from casemill.sources.tables import Feed, read_spread, read_table
 from casemill.transforms import cloud, customers, local
 from casemill.vocabulary import AS_OF
 
@@ -16,27 +17,27 @@ logger = logging.getLogger(__name__)
 
 def clean_complaint_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complaint's text cleaned by the local rules, with its length and word count."""
-    return local.with_clean_text(read_table(spark, data_dir, "raw_complaints").select("record_no", "complaint_text"))
+    return local.with_clean_text(read_spread(spark, data_dir, "raw_complaints").select("record_no", "complaint_text"))
 
 
-def parse_complaint_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_complaint_dates(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Every complaint's date with calendar fields and age. Unreadable dates give nulls and a warning."""
     given = read_table(spark, data_dir, "raw_complaints").select("record_no", "complaint_date")
     path = new_folder(spark, "unreadable-dates")
     if unreadable := write_rows(given.where(is_unreadable("complaint_date")), path, "parquet")["rows"]:
         logger.warning("%d complaint dates could not be read; they are listed in %s", unreadable, path)
-    return local.with_calendar(local.with_parsed_date(given), AS_OF)
+    return local.with_calendar(local.with_parsed_date(given), as_of)
 
 
 def classify_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complaint's severity as reassessed from keywords in its text."""
-    assessed = local.with_assessed_severity(local.with_clean_text(read_table(spark, data_dir, "raw_complaints")))
+    assessed = local.with_assessed_severity(local.with_clean_text(read_spread(spark, data_dir, "raw_complaints")))
     return assessed.select("record_no", "severity", "by_keyword", "severity_numeric", "is_high_priority")
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complaint labelled Negative, Positive or Neutral from word lists."""
-    scored = cloud.with_sentiment(read_table(spark, data_dir, "raw_complaints"))
+    scored = cloud.with_sentiment(read_spread(spark, data_dir, "raw_complaints"))
     return scored.select("record_no", "negative_words", "positive_words", "sentiment")
 
 
