@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.chat import calls
-from casemill.sources.tables import read_table
+from casemill.sources.tables import read_spread, read_table
 
 
 def build_chat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,9 +13,9 @@ def build_chat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_chat_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer, model, finish reason and token usage of every logged response."""
-    return calls.parse_completions(read_table(spark, data_dir, "chat_calls"))
+    return calls.parse_completions(read_spread(spark, data_dir, "chat_calls"))
 
 
 def chat_usage_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assistant's calls and tokens per day and model."""
-    return calls.usage_by_model(read_table(spark, data_dir, "chat_calls"))
+    return calls.usage_by_model(read_spread(spark, data_dir, "chat_calls"))

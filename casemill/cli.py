@@ -8,11 +8,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from casemill import catalog
+from casemill import catalog, files
 from casemill.plans import batches, cloud_run, landed, local_load, local_run, merges, runs, summary
 from casemill.reports import cloud, local
 from casemill.session import build_session
-from casemill.sources import files
 from casemill.sources.documents import read_landed_files
 from casemill.sources.formats import write_rows
 from casemill.sources.jdbc import export_warehouse

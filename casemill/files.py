@@ -1,7 +1,9 @@
-"""Small JSON files (run records, metadata, version lists) on any file system that Spark can reach."""
+"""Folders and small JSON files, such as run records, on any file system that Spark can reach."""
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from itertools import count
 
@@ -26,6 +28,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name under ``parent`` and remove that folder, only, after the block."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, made_here = _locate(spark, path)
+    system.mkdirs(made_here)
+    try:
+        yield path
+    finally:
+        system.delete(made_here, True)
+
+
 def to_json(content: dict) -> str:
     """``content`` as indented JSON, with times in ISO form."""
     return json.dumps(content, indent=2, default=lambda v: v.isoformat() if isinstance(v, date) else str(v))

@@ -23,11 +23,6 @@ def mean(value: Column | str) -> Column:
     return ratio(F.sum(value), F.count(value))
 
 
-def repeats(value: Column | str) -> Column:
-    """The number of non-null values beyond the first of each."""
-    return F.count(value) - F.count_distinct(value)
-
-
 def share_within(count: str, *keys: str) -> Column:
     """A report row's ``count`` as a fraction of all report rows with the same ``keys``."""
     return ratio(F.col(count), F.sum(count).over(Window.partitionBy(*keys)))

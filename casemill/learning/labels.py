@@ -29,7 +29,8 @@ def predict_label(training: DataFrame, cases: DataFrame, label: str, categories:
     kind = training.schema[label].dataType
     labels = _known_labels(training, label)
     if not labels:
-        return cases.withColumns({f"predicted_{label}": F.lit(None).cast(kind), "confidence": F.lit(None).cast("double")})
+        unknown = F.lit(None)
+        return cases.withColumns({f"predicted_{label}": unknown.cast(kind), "confidence": unknown.cast("double")})
 
     classes = F.array(*[F.lit(value).cast(kind) for value in labels])
     tokens = F.concat(words("complaint_text"), traits(categories))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemill.learning import forecast, labels, outcomes, segments, topics
 from casemill.learning.features import split_at
+from casemill.operators.skew import spread
 from casemill.session import materialize
 from casemill.sources.tables import Warehouse
 from casemill.vocabulary import AS_OF
@@ -16,7 +17,7 @@ FORECAST_DAYS = 28
 
 
 def _past_and_held_out(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return split_at(Warehouse.from_folder(spark, data_dir).complaints, HELD_OUT_FROM)
+    return split_at(spread(Warehouse.from_folder(spark, data_dir).complaints), HELD_OUT_FROM)
 
 
 def learn_complaint_type(spark: SparkSession, data_dir: str) -> DataFrame:

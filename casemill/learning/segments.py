@@ -35,7 +35,7 @@ def behaviour(warehouse: Warehouse, today: date) -> DataFrame:
 def _standardised_point(customers: DataFrame) -> Column:
     axes = [F.log("complaints"), F.col("high_priority_share"), F.col("days_since_last")]
     scales = customers.agg(*[F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
-    scaled = [(axis - centre) / spread if spread > 1e-12 else F.lit(0.0) for axis, (centre, spread) in zip(axes, scales)]
+    scaled = [(axis - centre) / sd if sd > 1e-12 else F.lit(0.0) for axis, (centre, sd) in zip(axes, scales)]
     return array_to_vector(F.array(*scaled))
 
 

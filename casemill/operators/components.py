@@ -6,12 +6,14 @@ passes is logarithmic and all of them together cost about twice the first. See B
 Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.skew import join_many_to_one
 from casemill.schemas import record
-from casemill.session import materialize
+from casemill.session import materialize, scratch_tables
 
 # A contracted graph with no more edges than this is a few megabytes, and one task finishes it.
 REMAINDER_EDGES = 100_000
@@ -25,16 +27,18 @@ def _choose_names(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("best")["name"].alias("component"))
 
 
-def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their component in ``names``, where they have one."""
-    new_names = names.select(F.col("node").alias(column), F.col("component").alias("_name"))
-    joined = join_many_to_one(rows, new_names, column, "left", spread_by=rows.columns)
-    return joined.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)
+def _rename(rows: DataFrame, columns: Sequence[str], names: DataFrame) -> DataFrame:
+    """Replace the nodes in ``columns`` by their component in ``names``, where they have one."""
+    renamed = rows
+    for column in columns:
+        new_names = names.select(F.col("node").alias(column), F.col("component").alias(f"_{column}"))
+        renamed = join_many_to_one(renamed, new_names, column, "left", spread_by=rows.columns, profile=rows)
+    return renamed.withColumns({column: F.coalesce(f"_{column}", column) for column in columns}).select(*rows.columns)
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
     between = edges.where(F.col("a") != F.col("b"))
-    return materialize(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
+    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _finish(edges: DataFrame) -> DataFrame:
@@ -63,14 +67,15 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
 
     Two nodes have the same component exactly if a chain of edges joins them.
     """
-    edges = _simplify(edges)
-    passes = []
-    while edges.count() > remainder_edges:
-        names = materialize(_choose_names(edges, seed=len(passes)), "names")
-        edges = _simplify(_rename(_rename(edges, "a", names), "b", names))
-        passes.append(names)
-
-    components = materialize(_finish(edges), "components")
-    for names in reversed(passes):
-        components = materialize(_rename(names, "component", components), "components")
-    return components
+    with scratch_tables(edges.sparkSession) as saved:
+        edges = saved(_simplify(edges))
+        passes = []
+        while edges.count() > remainder_edges:
+            names = saved(_choose_names(edges, seed=len(passes)))
+            edges = saved(_simplify(_rename(edges, ["a", "b"], names)))
+            passes.append(names)
+
+        components = _finish(edges)
+        for names in reversed(passes):
+            components = _rename(names, ["component"], saved(components))
+        return materialize(components, "components")

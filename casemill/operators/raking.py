@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.skew import join_many_to_one
-from casemill.session import materialize
+from casemill.session import materialize, scratch_tables
 
 # A table with no more cells than this is fitted in memory; each sweep of a larger one is a Spark job.
 IN_MEMORY_CELLS = 50_000
@@ -34,21 +34,24 @@ def _rake_in_memory(cells: DataFrame, dimensions: Sequence[str], target: str, sa
     raise NotConverged(f"no fit after {MAX_SWEEPS} sweeps")
 
 
+def _fit_margin(cells: DataFrame, name: str, dimensions: Sequence[str], target: str) -> DataFrame:
+    # As JSON a null label is a value that can be joined on.
+    labelled = cells.withColumn("_label", F.to_json(F.struct(name)))
+    factors = labelled.groupBy("_label").agg((F.sum(target) / F.sum("_fitted")).alias("_factor"))
+    factor = F.col("_factor")
+    scaled = {"_fitted": F.col("_fitted") * factor, "_movement": F.greatest("_movement", F.abs(factor - 1))}
+    return join_many_to_one(labelled, factors, "_label", spread_by=dimensions).withColumns(scaled).select(cells.columns)
+
+
 def _rake_distributed(cells: DataFrame, dimensions: Sequence[str], target: str, sample: str, tolerance: float):
     cells = cells.withColumn("_fitted", F.col(sample).cast("double"))
-    for _ in range(MAX_SWEEPS):
-        cells = cells.withColumn("_movement", F.lit(0.0))
-        for name in dimensions:
-            # Inside a struct a null label is a value that can be joined on.
-            labelled = cells.withColumn("_label", F.to_json(F.struct(name)))
-            factors = labelled.groupBy("_label").agg((F.sum(target) / F.sum("_fitted")).alias("_factor"))
-            factor = F.col("_factor")
-            scaled = join_many_to_one(labelled, factors, "_label", spread_by=dimensions).withColumns(
-                {"_fitted": F.col("_fitted") * factor, "_movement": F.greatest("_movement", F.abs(factor - 1))}
-            )
-            cells = materialize(scaled.select(*cells.columns), "raking")
-        if cells.where(F.col("_movement") > tolerance).isEmpty():
-            return cells.drop("_movement")
+    with scratch_tables(cells.sparkSession) as saved:
+        for _ in range(MAX_SWEEPS):
+            cells = cells.withColumn("_movement", F.lit(0.0))
+            for name in dimensions:
+                cells = saved(_fit_margin(cells, name, dimensions, target))
+            if cells.where(F.col("_movement") > tolerance).isEmpty():
+                return materialize(cells.drop("_movement"), "raked")
     raise NotConverged(f"no fit after {MAX_SWEEPS} sweeps")
 
 
@@ -65,7 +68,8 @@ def rake(
     ``cells`` has one row per combination of labels, and both counts are positive. A weight is a
     product of one factor per label.
     """
-    cells = materialize(cells, "cells")
-    fit = _rake_in_memory if cells.count() <= in_memory_cells else _rake_distributed
-    fitted = fit(cells, dimensions, target, sample, tolerance)
+    with scratch_tables(cells.sparkSession) as saved:
+        cells = saved(cells)
+        fit = _rake_in_memory if cells.count() <= in_memory_cells else _rake_distributed
+        fitted = fit(cells, dimensions, target, sample, tolerance)
     return fitted.withColumn("weight", F.col("_fitted") / F.col(sample)).drop("_fitted")

@@ -6,6 +6,7 @@ days takes the same few Spark jobs as one day.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from casemill.functions.dates import moment
 from casemill.operators.rows import first_per_key, union_all
 from casemill.operators.skew import join_many_to_one
 from casemill.plans.local_load import LOADED_COLUMNS, append_new, is_complete, run_steps, stored_lookups
-from casemill.session import materialize
+from casemill.session import scratch_tables
 from casemill.sources.store import Store
 from casemill.sources.tables import Feed
 from casemill.sources.uploads import upload_records
@@ -27,71 +28,67 @@ SCHEDULE_LOG = "scheduled_loads"
 OUTCOMES = [f"{table}_{outcome}" for table in Feed._fields for outcome in ("inserted", "skipped", "dropped")]
 
 
-def _insert_firsts(store: Store, table: str, judged: DataFrame, batch: str, as_of: datetime) -> DataFrame:
+def _insert_firsts(store: Store, table: str, marked: DataFrame, batch: str, as_of: datetime) -> DataFrame:
     """Insert each new key's earliest loadable record; return the written rows with their ``batch``."""
     key = LOADED_COLUMNS[table][0]
-    loadable = judged.where("loadable").select(*LOADED_COLUMNS[table], batch, "record_no")
+    loadable = marked.where("loadable").select(*LOADED_COLUMNS[table], batch, "record_no")
     new = first_per_key(loadable, [key], [batch, "record_no"]).join(store.read(table).select(key), key, "left_anti")
     return append_new(store, table, new, as_of, keep=(batch,)).rows
 
 
-def _tallies(table: str, judged: DataFrame, inserted: DataFrame, batch: str) -> list[DataFrame]:
+def _tallies(table: str, marked: DataFrame, inserted: DataFrame, batch: str) -> list[DataFrame]:
     """Counts to add up per batch: every loadable record is skipped, until its insertion takes that back."""
     loadable = F.col("loadable").cast("int")
     return [
-        judged.select(batch, loadable.alias(f"{table}_skipped"), (1 - loadable).alias(f"{table}_dropped")),
+        marked.select(batch, loadable.alias(f"{table}_skipped"), (1 - loadable).alias(f"{table}_dropped")),
         inserted.select(batch, F.lit(1).alias(f"{table}_inserted"), F.lit(-1).alias(f"{table}_skipped")),
     ]
 
 
-def load_batches(store: Store, feed: Feed, batches: DataFrame, as_of: datetime) -> DataFrame:
-    """Load ``feed`` as if batch by batch and return each batch's inserted, skipped and dropped counts.
+def _map_complaints(store: Store, complaints: DataFrame, customers: DataFrame, batch: str) -> DataFrame:
+    """Map complaints to keys and mark the ``loadable`` ones, given each customer's ``known_from`` batch."""
+    owned = join_many_to_one(complaints, customers, "customer_uuid", "left", spread_by=[batch, "record_no"])
+    in_time = F.isnull("known_from") | (F.col("known_from") <= F.col(batch))
+    loadable = (is_complete("complaints") & in_time).alias("loadable")
+    return stored_lookups(store).with_ids(owned).select(*LOADED_COLUMNS["complaints"], batch, "record_no", loadable)
 
-    ``batches`` has one column, which orders the deliveries and which the feed's records carry too.
-    A record is dropped if a value is missing or, for a complaint, if a name is unknown or its
-    customer comes only in a later batch. Nothing is published.
-    """
+
+def _load_batches(store: Store, log: str, feed: Feed, batches: DataFrame, as_of: datetime) -> dict:
     (batch,) = batches.columns
     customers = feed.customers.withColumn("loadable", is_complete("customers"))
     old_customers = store.read("customers").select("customer_uuid", "customer_id")
     new_customers = _insert_firsts(store, "customers", customers, batch, as_of)
-
     arrivals = new_customers.select("customer_uuid", "customer_id", F.col(batch).alias("known_from"))
-    known = union_all([old_customers, arrivals])
-    owned = join_many_to_one(feed.complaints, known, "customer_uuid", "left", spread_by=[batch, "record_no"])
-    in_time = F.isnull("known_from") | (F.col("known_from") <= F.col(batch))
-    judged = stored_lookups(store).with_ids(owned).withColumn("loadable", is_complete("complaints") & in_time)
-    complaints = materialize(judged.select(*LOADED_COLUMNS["complaints"], batch, "record_no", "loadable"), "judged")
-    new_complaints = _insert_firsts(store, "complaints", complaints, batch, as_of)
 
-    tallies = _tallies("customers", customers, new_customers, batch)
-    tallies += _tallies("complaints", complaints, new_complaints, batch)
-    return union_all([batches, *tallies]).groupBy(batch).agg(*[total(name).alias(name) for name in OUTCOMES])
+    with scratch_tables(store.spark) as saved:
+        complaints = saved(_map_complaints(store, feed.complaints, union_all([old_customers, arrivals]), batch))
+        new_complaints = _insert_firsts(store, "complaints", complaints, batch, as_of)
+        tallies = _tallies("customers", customers, new_customers, batch)
+        tallies += _tallies("complaints", complaints, new_complaints, batch)
+        sums = [total(name).alias(name) for name in OUTCOMES]
+        records = store.append(log, union_all([batches, *tallies]).groupBy(batch).agg(*sums))
+    return {"batches": records.count, **records.rows.agg(*sums).first().asDict()}
 
 
-def _not_logged(store: Store, log: str, rows: DataFrame, batch: str) -> DataFrame:
-    return rows.join(store.read(log).select(batch), batch, "left_anti") if log in store else rows
+def load_batches(store: Store, log: str, feed: Feed, batches: DataFrame, as_of: datetime) -> DataFrame:
+    """Load ``feed`` as if batch by batch, add each batch's counts to the table ``log`` and return that table.
 
-
-def _load_and_log(store: Store, log: str, feed: Feed, batches: DataFrame, as_of: datetime) -> DataFrame:
-    """The rows and their load records are published together, so neither is ever there without the other."""
-
-    def step() -> dict:
-        records = store.append(log, load_batches(store, feed, batches, as_of)).rows
-        return records.agg(F.count("*").alias("batches"), *[total(n).alias(n) for n in OUTCOMES]).first().asDict()
-
-    run_steps(store, {log: step})
+    ``batches`` has one column, which orders the deliveries and which the feed's records carry too.
+    A record is dropped if a value is missing or, for a complaint, if a name is unknown or its
+    customer comes only in a later batch. Rows and counts are published together or not at all.
+    """
+    run_steps(store, {log: partial(_load_batches, store, log, feed, batches, as_of)})
     return store.read(log)
 
 
 def load_uploads(store: Store, uploads: DataFrame, as_of: datetime) -> DataFrame:
     """Load the CSV uploads that the store has not seen, untransformed; return the record of every upload."""
-    pending = _not_logged(store, UPLOAD_LOG, uploads, "upload_id")
+    pending = uploads.join(store.read(UPLOAD_LOG), "upload_id", "left_anti") if UPLOAD_LOG in store else uploads
     customers, complaints = (
         upload_records(pending, entity).withColumnRenamed("position", "record_no") for entity in Feed._fields
     )
     feed = Feed(customers, local.with_parsed_date(complaints).fillna({"complaint_text": ""}))
-    return _load_and_log(store, UPLOAD_LOG, feed, pending.select("upload_id"), as_of)
+    return load_batches(store, UPLOAD_LOG, feed, pending.select("upload_id"), as_of)
 
 
 def catch_up(store: Store, raw: Feed, as_of: datetime, until: datetime | None = None) -> DataFrame:
@@ -102,4 +99,4 @@ def catch_up(store: Store, raw: Feed, as_of: datetime, until: datetime | None =
     customers, complaints = (rows.where(due) for rows in raw)
     feed = Feed(local.transform_customers(customers, keep=["extracted_at"]), local.enrich_complaints(complaints, as_of))
     runs = union_all(rows.select("extracted_at") for rows in (customers, complaints))
-    return _load_and_log(store, SCHEDULE_LOG, feed, runs, as_of)
+    return load_batches(store, SCHEDULE_LOG, feed, runs, as_of)

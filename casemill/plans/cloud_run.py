@@ -12,9 +12,9 @@ from casemill.functions.dates import is_unreadable
 from casemill.plans import cloud_load, runs
 from casemill.plans.runs import RunOptions
 from casemill.quality import metrics
-from casemill.session import materialize, together
+from casemill.session import together
 from casemill.sources.extracts import check_format, read_extract
-from casemill.sources.formats import read_transformed_csv, write_rows
+from casemill.sources.formats import read_rows, read_transformed_csv, write_rows
 from casemill.sources.store import Store
 from casemill.sources.tables import Feed, Lookups
 from casemill.transforms import cloud
@@ -46,35 +46,42 @@ def require_readable_dates(entity: str, raw: DataFrame) -> None:
         raise UnreadableDate(f"unreadable date among the {entity}: {bad.asDict()}")
 
 
-def write_transformed(entity: str, raw: DataFrame, folder: str, as_of: datetime) -> dict:
-    """Transform raw customers or complaints into CSV under ``folder`` and return the counts."""
-    tallies = {"input": total("_copies"), "unreadable_dates": total("_unreadable_dates")}
-    counts = write_rows(cloud.transform(entity, raw, as_of), f"{folder}/{entity}", "csv", **tallies)
-    return {"output": counts.pop("rows"), **counts}
-
+def write_transformed(entity: str, raw: DataFrame, folder: str, as_of: datetime, strict: bool = False) -> dict:
+    """Transform raw customers or complaints into CSV under ``folder``; return counts and quality report.
 
-def write_and_assess(entity: str, raw: DataFrame, folder: str, as_of: datetime, strict: bool = False) -> dict:
-    """:func:`write_transformed` plus the quality report. With ``strict`` a bad date stops it before it writes."""
+    With ``strict`` an unreadable date stops it before anything is written.
+    """
     if strict:
         require_readable_dates(entity, raw)
-    counts = write_transformed(entity, raw, folder, as_of)
+    rows = cloud.transform(entity, raw, as_of)
+    tallies = {"input": total("_copies"), "unreadable_dates": total("_unreadable_dates")}
+    figures = write_rows(rows, f"{folder}/{entity}", "csv", **tallies, **metrics.basic_counts(rows))
+    counts = {"output": figures.pop("rows")} | {name: figures.pop(name) for name in tallies}
+
+    # Equal rows share their key, so whole rows need comparing only if a key repeats.
     written = read_transformed(raw.sparkSession, f"{folder}/{entity}", entity)
-    quality = metrics.as_report(metrics.cloud_metrics(entity, written, counts["input"]))[entity]
-    return {**counts, "quality": quality | {"data_types": metrics.column_types(written)}}
+    keys_repeat = metrics.count_repeats(written, [schemas.NATURAL_KEYS[entity]]) > 0
+    figures["duplicates"] = metrics.count_repeats(written, metrics.whole_row(written)) if keys_repeat else 0
+    figures["removed_duplicates"] = counts["input"] - counts["output"]
+    return {**counts, "quality": metrics.as_report(figures) | {"data_types": metrics.column_types(written)}}
+
+
+def _report_orphans(spark: SparkSession, folder: str) -> dict:
+    """Save the customer keys that the pair in ``folder`` lacks beside it; return their number and the first few."""
+    written = {entity: read_transformed(spark, f"{folder}/{entity}", entity) for entity in Feed._fields}
+    orphans = metrics.orphaned_customers(**written)
+    count = write_rows(orphans, f"{folder}/orphans", "parquet")["rows"]
+    examples = metrics.orphan_examples(read_rows(spark, f"{folder}/orphans", "parquet", orphans.schema))
+    return {"orphaned_complaints": count, "orphaned_customer_uuids": examples}
 
 
 def transform(spark: SparkSession, options: RunOptions) -> dict:
     """The transform phase: from a JSON extract to a CSV pair. Orphans are reported, not removed."""
     feed, _ = read_extract(spark, options.extract_path)
     folder = runs.transform_folder(spark, options.output)
-    write = partial(write_and_assess, folder=folder, as_of=options.as_of, strict=options.strict_dates)
+    write = partial(write_transformed, folder=folder, as_of=options.as_of, strict=options.strict_dates)
     customers, complaints = together(spark, *[partial(write, entity, raw) for entity, raw in feed._asdict().items()])
-
-    written = {entity: read_transformed(spark, f"{folder}/{entity}", entity) for entity in Feed._fields}
-    orphans = materialize(metrics.orphaned_customers(**written), "orphans")
-    complaints["quality"].update(
-        orphaned_complaints=orphans.count(), orphaned_customer_uuids=metrics.orphan_examples(orphans)
-    )
+    complaints["quality"] |= _report_orphans(spark, folder)
     return runs.save_transform_record(spark, folder, customers=customers, complaints=complaints)
 
 

@@ -146,7 +146,7 @@ dates AS (
 kept AS (FROM cases QUALIFY row_number() OVER (PARTITION BY file_name, complaint_uuid ORDER BY position) = 1),
 listed AS (SELECT DISTINCT file_name, customer_uuid FROM people),
 orphans AS (SELECT file_name, customer_uuid FROM kept EXCEPT FROM listed),
-judged AS (
+marked AS (
     SELECT file_name, CASE
         WHEN NOT readable THEN 'unreadable'
         WHEN file_name IN (SELECT file_name FROM dates WHERE text <> '' AND {rule.parsed("text")} IS NULL)
@@ -156,7 +156,7 @@ SELECT file_name, status,
        if(status = 'success', (SELECT count(*) FROM listed WHERE file_name = f.file_name), NULL) AS customers,
        if(status = 'success', (SELECT count(*) FROM kept WHERE file_name = f.file_name), NULL) AS complaints,
        if(status = 'success', (SELECT count(*) FROM orphans WHERE file_name = f.file_name), NULL) AS orphaned_customers
-FROM judged f
+FROM marked f
 """
 
 _CLOUD_TABLES = f"""

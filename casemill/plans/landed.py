@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from casemill.functions.aggregates import total
 from casemill.functions.dates import is_unreadable
 from casemill.operators.rows import union_all
+from casemill.operators.skew import spread
 from casemill.plans.runs import transform_folder
-from casemill.session import materialize, together
+from casemill.session import scratch_tables, together
 from casemill.sources.documents import UNREADABLE_MESSAGE, numbered_records, parse_documents
 from casemill.sources.formats import read_rows, write_rows
 from casemill.sources.tables import Feed
@@ -23,84 +24,79 @@ from casemill.transforms import cloud, local
 _PER_FILE = ("file_name",)
 
 
+def _succeeded() -> Column:
+    return F.col("status") == "success"
+
+
+def _with_status(landed: DataFrame, status: Column) -> DataFrame:
+    return parse_documents(spread(landed)).select("file_name", status.alias("status"), *Feed._fields)
+
+
 def _records(parsed: DataFrame) -> Feed:
-    return Feed(*(numbered_records(parsed, entity) for entity in Feed._fields))
+    return Feed(*(numbered_records(parsed.where(_succeeded()), entity) for entity in Feed._fields))
 
 
-def _write_pair_and_errors(folder: str, transformed: Feed, errors: DataFrame) -> None:
-    pair = [partial(write_rows, rows, f"{folder}/{entity}", "csv") for entity, rows in transformed._asdict().items()]
-    together(errors.sparkSession, *pair, partial(write_rows, errors, f"{folder}/errors", "json"))
+def _write_and_read(rows: DataFrame, path: str, file_format: str) -> DataFrame:
+    write_rows(rows, path, file_format)
+    return read_rows(rows.sparkSession, path, file_format, rows.schema)
 
 
-def _save_outcomes(folder: str, outcomes: DataFrame) -> DataFrame:
-    write_rows(outcomes, f"{folder}/outcomes", "parquet")
-    return read_rows(outcomes.sparkSession, f"{folder}/outcomes", "parquet", outcomes.schema)
+def _write_pair_and_errors(folder: str, transformed: Feed, parsed: DataFrame) -> Feed:
+    message = F.when(F.col("status") == "bad_date", "a date cannot be read").otherwise(UNREADABLE_MESSAGE)
+    errors = parsed.where(~_succeeded()).select("file_name", "status", message.alias("error"))
+    pair = [partial(_write_and_read, rows, f"{folder}/{name}", "csv") for name, rows in transformed._asdict().items()]
+    *written, _ = together(parsed.sparkSession, *pair, partial(write_rows, errors, f"{folder}/errors", "json"))
+    return Feed(*written)
+
+
+def _save_outcomes(folder: str, statuses: DataFrame, *tallies: DataFrame) -> DataFrame:
+    """Add up the frames' numeric columns per file; a file that did not succeed gets nulls."""
+    stacked = union_all([statuses, *tallies])
+    names = stacked.drop("file_name", "status").columns
+    counts = [F.when(F.bool_or(_succeeded()), total(name)).alias(name) for name in names]
+    outcomes = stacked.groupBy("file_name").agg(F.max("status").alias("status"), *counts)
+    return _write_and_read(outcomes, f"{folder}/outcomes", "parquet")
 
 
 def transform_local(landed: DataFrame, output: str, as_of: datetime) -> DataFrame:
     """Apply the local rules to every document; return each file's status and its counts before and after."""
-    spark = landed.sparkSession
-    folder = transform_folder(spark, output)
-    parsed = materialize(parse_documents(landed).select("file_name", "readable", *Feed._fields), "documents")
-    raw = _records(parsed)
-    transformed = Feed(
-        local.transform_customers(raw.customers, keep=_PER_FILE),
-        local.transform_complaints(raw.complaints, raw.customers, as_of, within=_PER_FILE),
-    )
-    errors = parsed.where(~F.col("readable")).select("file_name", F.lit(UNREADABLE_MESSAGE).alias("error"))
-    _write_pair_and_errors(folder, transformed, errors)
-
-    before = parsed.select(
-        "file_name",
-        "readable",
-        F.array_size("customers").alias("input_customers"),
-        F.array_size("complaints").alias("input_complaints"),
-        F.array_size(F.array_compact("customers.customer_uuid")).alias("output_customers"),
-    )
-    after = read_rows(spark, f"{folder}/complaints", "csv", transformed.complaints.schema).select(
-        "file_name", F.lit(1).alias("output_complaints"), F.col("is_high_priority").cast("int").alias("high_priority")
-    )
-    readable = F.bool_or("readable")
-    counts = [F.when(readable, total(name)).alias(name) for name in (*before.columns[2:], *after.columns[1:])]
-    status = F.when(readable, "success").otherwise("failed").alias("status")
-    return _save_outcomes(folder, union_all([before, after]).groupBy("file_name").agg(status, *counts))
-
-
-def _has_bad_date() -> Column:
-    lists = [f"{entity}.{field}" for entity, fields in cloud.DATE_FIELDS.items() for field in fields]
-    return F.exists(F.concat(*lists), is_unreadable)
+    folder = transform_folder(landed.sparkSession, output)
+    with scratch_tables(landed.sparkSession) as saved:
+        parsed = saved(_with_status(landed, F.when(F.col("readable"), "success").otherwise("failed")))
+        raw = _records(parsed)
+        transformed = Feed(
+            local.transform_customers(raw.customers, keep=_PER_FILE),
+            local.transform_complaints(raw.complaints, raw.customers, as_of, within=_PER_FILE),
+        )
+        written = _write_pair_and_errors(folder, transformed, parsed)
+
+        sizes = [F.array_size(entity).alias(f"input_{entity}") for entity in Feed._fields]
+        pressing = F.col("is_high_priority").cast("int").alias("high_priority")
+        return _save_outcomes(
+            folder,
+            parsed.select("file_name", "status", *sizes),
+            written.customers.select("file_name", F.lit(1).alias("output_customers")),
+            written.complaints.select("file_name", F.lit(1).alias("output_complaints"), pressing),
+        )
+
+
+def _strict_status() -> Column:
+    dates = F.concat(*[f"{entity}.{field}" for entity, fields in cloud.DATE_FIELDS.items() for field in fields])
+    failure = F.when(~F.col("readable"), "unreadable").when(F.exists(dates, is_unreadable), "bad_date")
+    return failure.otherwise("success")
 
 
 def transform_cloud(landed: DataFrame, output: str, as_of: datetime) -> DataFrame:
     """Apply the strict cloud rules to every document: one bad date fails its file, and only that file."""
     folder = transform_folder(landed.sparkSession, output)
-    status = F.when(~F.col("readable"), "unreadable").when(_has_bad_date(), "bad_date").otherwise("success")
-    judged = parse_documents(landed).select("file_name", status.alias("status"), *Feed._fields)
-    parsed = materialize(judged, "documents")
-
-    succeeded = F.col("status") == "success"
-    raw = _records(parsed.where(succeeded))
-    transformed = Feed(*(cloud.transform(entity, rows, as_of, _PER_FILE) for entity, rows in raw._asdict().items()))
-    message = F.when(F.col("status") == "bad_date", "a date cannot be read").otherwise(UNREADABLE_MESSAGE)
-    _write_pair_and_errors(folder, transformed, parsed.where(~succeeded).select("file_name", message.alias("error")))
-
-    distinct_keys = {
-        "customers": F.array_distinct("customers.customer_uuid"),
-        "complaints": F.array_distinct("complaints.complaint_uuid"),
-    }
-    sizes = [F.when(succeeded, F.size(keys)).cast("long").alias(name) for name, keys in distinct_keys.items()]
-    mentions = union_all(
-        read_rows(landed.sparkSession, f"{folder}/{entity}", "csv", rows.drop(*cloud.TALLIES).schema).select(
-            "file_name", "customer_uuid", F.lit(entity == "customers").alias("is_listed")
-        )
-        for entity, rows in transformed._asdict().items()
-    )
-    orphans = (
-        mentions.groupBy("file_name", "customer_uuid")
-        .agg(F.bool_or("is_listed").alias("is_listed"))
-        .groupBy("file_name")
-        .agg(F.count_if(~F.col("is_listed")).alias("orphans"))
-    )
-    orphaned = F.when(succeeded, F.coalesce("orphans", F.lit(0))).alias("orphaned_customers")
-    outcomes = parsed.select("file_name", "status", *sizes).join(orphans, "file_name", "left")
-    return _save_outcomes(folder, outcomes.select("file_name", "status", *Feed._fields, orphaned))
+    with scratch_tables(landed.sparkSession) as saved:
+        parsed = saved(_with_status(landed, _strict_status()))
+        raw = _records(parsed)._asdict()
+        transformed = [cloud.transform(name, rows, as_of, _PER_FILE).drop(*cloud.TALLIES) for name, rows in raw.items()]
+        written = _write_pair_and_errors(folder, Feed(*transformed), parsed)._asdict()
+
+        keys = ("file_name", "customer_uuid")
+        mentions = union_all(rows.select(*keys, F.lit(1).alias(name)) for name, rows in written.items())
+        per_customer = mentions.groupBy(*keys).agg(*[F.count(name).alias(name) for name in written])
+        tallies = per_customer.withColumn("orphaned_customers", (F.col("customers") == 0).cast("int"))
+        return _save_outcomes(folder, parsed.select("file_name", "status"), tallies.drop("customer_uuid"))

@@ -12,7 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from casemill import schemas
+from casemill import files, schemas
 from casemill.functions.aggregates import total
 from casemill.functions.dates import moment
 from casemill.operators.rows import first_per_key, new_ids, top
@@ -21,7 +21,6 @@ from casemill.plans.runs import timed
 from casemill.reports import local as local_reports
 from casemill.reports.statistics import store_statistics
 from casemill.session import together
-from casemill.sources import files
 from casemill.sources.mock import mock_handling
 from casemill.sources.store import Store, Written
 from casemill.sources.tables import Feed, Lookups, Warehouse

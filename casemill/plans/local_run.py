@@ -9,6 +9,7 @@ from casemill import schemas
 from casemill.plans import local_load, runs
 from casemill.plans.runs import RunOptions
 from casemill.quality import metrics
+from casemill.schemas import NATURAL_KEYS
 from casemill.session import together
 from casemill.sources.extracts import read_extract
 from casemill.sources.formats import read_transformed_csv, write_rows
@@ -24,23 +25,24 @@ def read_transformed(spark: SparkSession, path: str, entity: str) -> DataFrame:
     return read_transformed_csv(spark, path, TRANSFORMED[entity])
 
 
-def _write_and_assess(entity: str, rows: DataFrame, received: int, folder: str, assess) -> dict:
-    kept = write_rows(rows, f"{folder}/{entity}", "csv")["rows"]
-    quality = metrics.as_report(assess(read_transformed(rows.sparkSession, f"{folder}/{entity}", entity)))
-    return {"input": received, "output": kept, "removed": received - kept, "quality": quality[entity]}
+def _write_and_assess(entity: str, rows: DataFrame, counts: metrics.Counts, received: int, folder: str) -> dict:
+    figures = write_rows(rows, f"{folder}/{entity}", "csv", **counts)
+    kept = figures.pop("rows")
+    written = read_transformed(rows.sparkSession, f"{folder}/{entity}", entity)
+    figures["duplicate_uuids"] = metrics.count_repeats(written, [NATURAL_KEYS[entity]])
+    return {"input": received, "output": kept, "removed": received - kept, "quality": metrics.as_report(figures)}
 
 
 def write_customers(customers: DataFrame, received: int, folder: str) -> dict:
     """Transform ``received`` raw customers into CSV under ``folder``; return counts and quality report."""
-    transformed = local.transform_customers(customers)
-    return _write_and_assess("customers", transformed, received, folder, metrics.local_customer_metrics)
+    rows = local.transform_customers(customers)
+    return _write_and_assess("customers", rows, metrics.local_customer_counts(rows), received, folder)
 
 
 def write_complaints(feed: Feed, received: int, folder: str, complaint_types: DataFrame, as_of: datetime) -> dict:
     """Transform ``received`` raw complaints into CSV under ``folder``; return counts and quality report."""
-    transformed = local.transform_complaints(feed.complaints, feed.customers, as_of)
-    assess = partial(metrics.local_complaint_metrics, complaint_types=complaint_types, as_of=as_of)
-    return _write_and_assess("complaints", transformed, received, folder, assess)
+    rows = metrics.with_listed_type(local.transform_complaints(feed.complaints, feed.customers, as_of), complaint_types)
+    return _write_and_assess("complaints", rows, metrics.local_complaint_counts(rows, as_of), received, folder)
 
 
 def transform(spark: SparkSession, options: RunOptions) -> dict:

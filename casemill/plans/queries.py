@@ -181,7 +181,7 @@ def cloud_full_run(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_O
 
 def _cloud_transformed(spark: SparkSession, data_dir: str, entity: str, as_of: datetime, strict: bool) -> DataFrame:
     folder = runs.transform_folder(spark, new_folder(spark, "run"))
-    outcome = cloud_run.write_and_assess(entity, read_table(spark, data_dir, f"raw_{entity}"), folder, as_of, strict)
+    outcome = cloud_run.write_transformed(entity, read_table(spark, data_dir, f"raw_{entity}"), folder, as_of, strict)
     record = runs.save_transform_record(spark, folder, **{entity: outcome})
     return cloud_run.read_transformed(spark, record[f"{entity}_path"], entity)
 

@@ -12,7 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from casemill.sources import files
+from casemill import files
 from casemill.sources.extracts import check_format, write_extract
 from casemill.sources.mock import mock_feed
 from casemill.sources.tables import Feed

@@ -1,10 +1,13 @@
-"""Audits of the landed documents and of the hours that staff note."""
+"""Audits of the landed documents and of the warehouse."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.functions.aggregates import total
 from casemill.functions.dates import MICROS_PER_HOUR, micros_between
+from casemill.operators.rows import union_all
 from casemill.operators.skew import join_many_to_one
+from casemill.quality.metrics import as_violations, measure
 from casemill.reports.star import finished_resolutions, with_complaint
 from casemill.session import materialize
 from casemill.sources.documents import ENTITIES, parse_documents
@@ -12,6 +15,19 @@ from casemill.sources.tables import Warehouse
 
 TOLERATED_HOURS = 1
 
+# The warehouse's keys, and its references as (table, column, table referred to).
+UNIQUE_COLUMNS = {
+    "customers": ("customer_id", "customer_uuid"),
+    "complaints": ("complaint_id", "complaint_uuid"),
+    "complaint_resolutions": ("resolution_id",),
+}
+FOREIGN_KEYS = (
+    ("complaints", "customer_id", "customers"),
+    ("complaints", "type_id", "complaint_types"),
+    ("complaints", "severity_id", "severity_levels"),
+    ("complaint_resolutions", "complaint_id", "complaints"),
+)
+
 
 def check_manifests(landed: DataFrame) -> DataFrame:
     """Hold each document's record counts against those it declares, and name the original of a copy."""
@@ -53,3 +69,17 @@ def audit_resolution_hours(warehouse: Warehouse) -> DataFrame:
         noted.alias("noted_hours"),
         (elapsed / MICROS_PER_HOUR).alias("actual_hours"),
     ).where(F.col("finding").isNotNull())
+
+
+def integrity_violations(warehouse: Warehouse) -> DataFrame:
+    """How many stored rows break each key of the warehouse: what a database would refuse and Parquet accepts."""
+
+    def repeated(table: str, column: str) -> DataFrame:
+        return measure(table, warehouse.read(table), {}, **{f"unique:{column}": [column]})
+
+    def dangling(table: str, column: str, target: str) -> DataFrame:
+        unmatched = warehouse.read(table).groupBy(column).count().join(warehouse.read(target), column, "left_anti")
+        return measure(table, unmatched, {f"foreign_key:{column}": total("count")})
+
+    checks = [repeated(table, column) for table, columns in UNIQUE_COLUMNS.items() for column in columns]
+    return as_violations(union_all(checks + [dangling(*key) for key in FOREIGN_KEYS]))

@@ -68,7 +68,7 @@ UNION ALL SELECT 'complaints', 'orphaned_complaints', '*', count(*) FROM ({ORPHA
 """
 
 REJECTED_COMPLAINTS = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT *, CASE WHEN complaint_uuid IS NULL THEN 'missing_uuid'
                    WHEN customer_uuid IS NULL THEN 'missing_customer'
                    WHEN complaint_date IS NULL THEN 'bad_date'
@@ -77,7 +77,7 @@ WITH judged AS (
                    WHEN {_outside("complaint_type", _TYPE_NAMES)} THEN 'unknown_type' END AS fault
     FROM ({transformed.ENRICHED_COMPLAINTS}))
 SELECT record_no, complaint_uuid, customer_uuid, coalesce(fault, 'duplicate') AS reason
-FROM judged
+FROM marked
 QUALIFY fault IS NOT NULL OR row_number() OVER (PARTITION BY complaint_uuid, fault ORDER BY record_no) > 1
 """
 
@@ -205,3 +205,53 @@ WHERE customer_uuid IS NOT NULL
 GROUP BY customer_uuid
 QUALIFY 200 * approx_records >= total_records
 """
+
+
+def _unique(table: str, column: str) -> str:
+    return _metric(table, "unique", f"count(*) - count(DISTINCT [{column}])", column)
+
+
+def _foreign_key(table: str, column: str, target: str) -> str:
+    return _rows_where(table, "foreign_key", _outside(column, f"SELECT {column} FROM {target}"), column)
+
+
+STORE_VIOLATIONS = f"""
+WITH customers AS (FROM stored_customers), complaints AS (FROM stored_complaints),
+     complaint_resolutions AS (FROM stored_resolutions)
+SELECT table_name, metric AS rule, column_name, value AS violations, value = 0 AS passed
+FROM ({_unique("customers", "customer_id")} UNION ALL {_unique("customers", "customer_uuid")}
+      UNION ALL {_unique("complaints", "complaint_id")} UNION ALL {_unique("complaints", "complaint_uuid")}
+      UNION ALL {_unique("complaint_resolutions", "resolution_id")}
+      UNION ALL {_foreign_key("complaints", "customer_id", "customers")}
+      UNION ALL {_foreign_key("complaints", "type_id", "complaint_types")}
+      UNION ALL {_foreign_key("complaints", "severity_id", "severity_levels")}
+      UNION ALL {_foreign_key("complaint_resolutions", "complaint_id", "complaints")})
+"""
+
+AHEAD_OF_CUSTOMER = f"""
+WITH arrivals AS (SELECT customer_uuid, min(extracted_at) AS customer_arrived_at FROM raw_customers GROUP BY ALL)
+SELECT record_no, complaint_uuid, customer_uuid, extracted_at, customer_arrived_at,
+       {rule.hours_from("extracted_at", "customer_arrived_at")} AS hours_ahead
+FROM raw_complaints JOIN arrivals USING (customer_uuid) ANTI JOIN stored_customers USING (customer_uuid)
+WHERE customer_arrived_at > extracted_at
+"""
+
+LABEL_DRIFT = """
+WITH labels AS (
+    SELECT extracted_at::DATE AS day, unnest(['complaint_type', 'severity', 'status', 'channel']) AS field,
+           unnest([complaint_type, severity, status, channel]) AS label
+    FROM raw_complaints),
+counts AS (
+    SELECT day + age AS extract_day, field, label, count(*) FILTER (age = 0) AS own, count(*) FILTER (age > 0) AS usual
+    FROM (SELECT *, unnest(range(29))::INT AS age FROM labels)
+    GROUP BY ALL),
+totalled AS (
+    SELECT *, (sum(own) OVER mix)::BIGINT AS records, (sum(usual) OVER mix)::BIGINT AS baseline_records
+    FROM counts
+    WINDOW mix AS (PARTITION BY extract_day, field))
+SELECT extract_day, field, records, baseline_records, count(*) FILTER (usual = 0) AS new_labels,
+       sum(abs(own / records - usual / nullif(baseline_records, 0))) / 2 AS drift
+FROM totalled
+WHERE records > 0
+GROUP BY ALL
+"""

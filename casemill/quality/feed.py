@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.aggregates import repeats
+from casemill.functions.dates import hours_between
 from casemill.functions.text import strip
 from casemill.operators.rows import first_per_key, union_all
 from casemill.operators.skew import join_many_to_one
-from casemill.quality.metrics import measure, orphaned_customers
+from casemill.quality.metrics import as_violations, measure, orphaned_customers
 from casemill.reports.star import with_customer, with_severity, with_type
+from casemill.schemas import NATURAL_KEYS
 from casemill.session import materialize
 from casemill.sources.tables import Feed, Lookups, Warehouse
 from casemill.transforms import local
@@ -43,28 +44,21 @@ def _with_customer_flag(complaints: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _own_constraints(table: str, key: str) -> dict[tuple[str, str], Column]:
-    return (
-        {("not_null", name): F.count_if(F.isnull(name)) for name in REQUIRED[table]}
-        | {("unique", key): repeats(key)}
-        | {("max_length", name): F.count_if(F.length(name) > most) for name, most in MAX_LENGTHS[table].items()}
-    )
+def _own_violations(table: str, rows: DataFrame) -> DataFrame:
+    key = NATURAL_KEYS[table]
+    nulls = {f"not_null:{name}": F.count_if(F.isnull(name)) for name in REQUIRED[table]}
+    too_long = {f"max_length:{name}": F.count_if(F.length(name) > most) for name, most in MAX_LENGTHS[table].items()}
+    repeated = measure(table, rows.where(F.isnotnull(key)), {}, **{f"unique:{key}": [key]})
+    return measure(table, rows, nulls | too_long).unionByName(repeated)
 
 
 def constraint_violations(feed: Feed, lookups: Lookups) -> DataFrame:
     """How many raw rows break each constraint of the warehouse, which Parquet itself would not enforce."""
     matched = lookups.with_ids(_with_customer_flag(feed.complaints, feed))
     partners = {"customer_uuid": "has_customer", "complaint_type": "type_id", "severity": "severity_id"}
-    unmatched = {("reference", name): F.count_if(F.isnull(partner)) for name, partner in partners.items()}
-    checks = union_all(
-        [
-            measure("customers", feed.customers, _own_constraints("customers", "customer_uuid")),
-            measure("complaints", feed.complaints, _own_constraints("complaints", "complaint_uuid")),
-            measure("complaints", matched, unmatched),
-        ]
-    )
-    named = checks.withColumnsRenamed({"metric": "rule", "value": "violations"})
-    return named.withColumn("passed", F.col("violations") == 0)
+    unmatched = {f"reference:{name}": F.count_if(F.isnull(partner)) for name, partner in partners.items()}
+    checks = union_all([*map(_own_violations, Feed._fields, feed), measure("complaints", matched, unmatched)])
+    return as_violations(checks)
 
 
 def rejected_complaints(feed: Feed, lookups: Lookups) -> DataFrame:
@@ -80,8 +74,8 @@ def rejected_complaints(feed: Feed, lookups: Lookups) -> DataFrame:
         "unknown_type": "type_id",
     }
     fault = F.coalesce(*[F.when(F.isnull(column), reason) for reason, column in faults.items()])
-    judged = _with_customer_flag(lookups.with_ids(assessed), feed)
-    verdicts = materialize(judged.select("record_no", "complaint_uuid", fault.alias("reason")), "verdicts")
+    matched = _with_customer_flag(lookups.with_ids(assessed), feed)
+    verdicts = materialize(matched.select("record_no", "complaint_uuid", fault.alias("reason")), "verdicts")
 
     # Joining on record_no, which is unique, keeps a key that is sent endlessly out of any one task.
     loaded = verdicts.where(F.isnull("reason")).groupBy("complaint_uuid").agg(F.min("record_no").alias("record_no"))
@@ -100,6 +94,19 @@ def orphan_customer_uuids(feed: Feed) -> DataFrame:
     )
 
 
+def ahead_of_their_customer(feed: Feed, stored_customers: DataFrame) -> DataFrame:
+    """Complaint records whose customer came only in a later extract.
+
+    The daily loads drop these and never retry them, although they could be loaded now.
+    """
+    arrivals = feed.customers.groupBy("customer_uuid").agg(F.min("extracted_at").alias("customer_arrived_at"))
+    newcomers = arrivals.join(stored_customers, "customer_uuid", "left_anti")
+    records = feed.complaints.select("record_no", "complaint_uuid", "customer_uuid", "extracted_at")
+    matched = join_many_to_one(records, newcomers, "customer_uuid", spread_by=["record_no"])
+    lead = hours_between(F.col("extracted_at"), F.col("customer_arrived_at")).alias("hours_ahead")
+    return matched.select(*records.columns, "customer_arrived_at", lead).where(F.col("hours_ahead") > 0)
+
+
 def conflicting_duplicates(raw_complaints: DataFrame) -> DataFrame:
     """For each complaint sent more than once: its copies, its distinct versions and the fields that differ."""
     keyed = raw_complaints.where(F.col("complaint_uuid").isNotNull())

@@ -1,16 +1,17 @@
-"""Quality reports on transformed data, as rows of ``table_name, metric, column_name, value``.
+"""Quality reports on transformed data.
 
-All metrics of a table come from one aggregate, so a report reads the table once.
+A report is a set of row counts, each labelled ``metric`` or ``metric:column``. A job takes them
+while it writes the rows; :func:`measure` takes them on their own. Either way one pass gives all.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill import vocabulary as V
-from casemill.functions.aggregates import repeats
+from casemill.functions.aggregates import total
 from casemill.functions.dates import moment
 from casemill.operators.rows import join_null_safe
 from casemill.operators.skew import lookup
@@ -18,64 +19,85 @@ from casemill.operators.skew import lookup
 WHOLE_ROW = "*"
 ORPHAN_EXAMPLES = 10
 
-
-def measure(table_name: str, rows: DataFrame, metrics: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """Evaluate aggregates keyed by ``(metric, column_name)`` together, giving one row for each."""
-    labels = {f"{metric}:{column}": value.cast("long") for (metric, column), value in metrics.items()}
-    wide = rows.agg(*[value.alias(label) for label, value in labels.items()])
-    return wide.unpivot([], None, "label", "value").select(
-        F.lit(table_name).alias("table_name"),
-        F.substring_index("label", ":", 1).alias("metric"),
-        F.substring_index("label", ":", -1).alias("column_name"),
-        "value",
+Counts = dict[str, Column]
+
+
+def measure(table_name: str, rows: DataFrame, counts: Counts, **repeated: Sequence[Column | str]) -> DataFrame:
+    """``counts`` as rows of ``table_name, metric, column_name, value``.
+
+    One ``label=columns`` may be added, which counts the rows beyond the first with equal ``columns``.
+    """
+    aggregates = [count.alias(label) for label, count in counts.items()]
+    if repeated:
+        ((label, identity),) = repeated.items()
+        rows = rows.groupBy(*identity).agg((F.count("*") - 1).alias(label), *aggregates)
+        aggregates = [total(name).alias(name) for name in (*counts, label)]
+    metric, column = (F.split_part("label", F.lit(":"), F.lit(part)) for part in (1, 2))
+    return (
+        rows.agg(*aggregates)
+        .unpivot([], None, "label", "value")
+        .select(
+            F.lit(table_name).alias("table_name"),
+            metric.alias("metric"),
+            F.when(column == "", WHOLE_ROW).otherwise(column).alias("column_name"),
+            "value",
+        )
     )
 
 
+def as_violations(measured: DataFrame) -> DataFrame:
+    """Rows of :func:`measure` as rules that are ``passed`` if they have no ``violations``."""
+    named = measured.withColumnsRenamed({"metric": "rule", "value": "violations"})
+    return named.withColumn("passed", F.col("violations") == 0)
+
+
+def count_repeats(rows: DataFrame, identity: Sequence[Column | str]) -> int:
+    """The number of rows beyond the first with an equal ``identity``."""
+    return rows.groupBy(*identity).count().agg(total(F.col("count") - 1)).first()[0]
+
+
 def data_columns(rows: DataFrame) -> list[str]:
-    """The columns that hold a record's content, as opposed to bookkeeping."""
+    """The columns that hold a record's content, its key first, as opposed to bookkeeping."""
     return [name for name in rows.columns if name != "record_no" and not name.startswith("_")]
 
 
-def _table_metrics(table_name: str, rows: DataFrame, **whole_row: Column) -> DataFrame:
-    metrics = {(name, WHOLE_ROW): value for name, value in {"total_records": F.count("*"), **whole_row}.items()}
-    missing = {("missing_values", name): F.count_if(F.isnull(name)) for name in data_columns(rows)}
-    return measure(table_name, rows, metrics | missing)
+def whole_row(rows: DataFrame) -> list[Column | str]:
+    """What tells rows apart: the key and a hash of the rest, which keeps texts out of a shuffle."""
+    key, *content = data_columns(rows)
+    return [key, F.xxhash64(*content, *map(F.isnull, content))]
+
+
+def basic_counts(rows: DataFrame) -> Counts:
+    """All rows, and the nulls in each column."""
+    missing = {f"missing_values:{name}": F.count_if(F.isnull(name)) for name in data_columns(rows)}
+    return {"total_records": F.count("*")} | missing
 
 
 def _outside(column: str, allowed: Iterable[str]) -> Column:
     return F.count("*") - F.count_if(F.col(column).isin(*allowed))
 
 
-def local_customer_metrics(customers: DataFrame) -> DataFrame:
-    """Totals, nulls, repeated keys and unlisted labels of locally transformed customers."""
-    return _table_metrics(
-        "customers",
-        customers,
-        duplicate_uuids=repeats("customer_uuid"),
-        invalid_age_groups=_outside("age_group", (*V.AGE_GROUPS, V.UNKNOWN)),
-        invalid_regions=_outside("region", (*V.REGIONS, V.UNKNOWN)),
-    )
+def local_customer_counts(customers: DataFrame) -> Counts:
+    """The basic counts and the unlisted labels of locally transformed customers."""
+    return basic_counts(customers) | {
+        "invalid_age_groups": _outside("age_group", (*V.AGE_GROUPS, V.UNKNOWN)),
+        "invalid_regions": _outside("region", (*V.REGIONS, V.UNKNOWN)),
+    }
 
 
-def local_complaint_metrics(complaints: DataFrame, complaint_types: DataFrame, as_of: datetime) -> DataFrame:
-    """Totals, nulls, repeated keys, unlisted labels and future dates of locally transformed complaints."""
-    types = lookup(complaint_types, F.col("type_name").alias("complaint_type"), F.col("type_id").alias("_type_id"))
-    return _table_metrics(
-        "complaints",
-        complaints.join(types, "complaint_type", "left"),
-        duplicate_uuids=repeats("complaint_uuid"),
-        invalid_severities=_outside("severity", V.SEVERITIES),
-        invalid_types=F.count_if(F.isnull("_type_id")),
-        future_dates=F.count_if(F.col("complaint_date") > moment(as_of)),
-    )
+def with_listed_type(complaints: DataFrame, complaint_types: DataFrame) -> DataFrame:
+    """Add ``_listed_type``, which is null unless the lookup has the complaint's type."""
+    names = lookup(complaint_types, F.col("type_name").alias("_listed_type"))
+    return complaints.join(names, F.col("complaint_type") == F.col("_listed_type"), "left")
 
 
-def cloud_metrics(table_name: str, rows: DataFrame, received: Column | int) -> DataFrame:
-    """Totals, nulls and wholly equal rows of a cloud-transformed table made from ``received`` records."""
-    content = data_columns(rows)
-    # Rows are told apart by their key and a hash of the rest, which keeps texts out of the shuffle.
-    fingerprint = F.struct(content[0], F.xxhash64(*content, *map(F.isnull, content)))
-    return _table_metrics(table_name, rows, duplicates=repeats(fingerprint), removed_duplicates=received - F.count("*"))
+def local_complaint_counts(complaints: DataFrame, as_of: datetime) -> Counts:
+    """The basic counts, unlisted labels and future dates of complaints from :func:`with_listed_type`."""
+    return basic_counts(complaints) | {
+        "invalid_severities": _outside("severity", V.SEVERITIES),
+        "invalid_types": F.count_if(F.isnull("_listed_type")),
+        "future_dates": F.count_if(F.col("complaint_date") > moment(as_of)),
+    }
 
 
 def orphaned_customers(complaints: DataFrame, customers: DataFrame, *aggregates: Column) -> DataFrame:
@@ -84,11 +106,6 @@ def orphaned_customers(complaints: DataFrame, customers: DataFrame, *aggregates:
     return join_null_safe(named, customers.select("customer_uuid").distinct(), ["customer_uuid"], "left_anti")
 
 
-def orphan_metric(orphans: DataFrame) -> DataFrame:
-    """The report row that counts :func:`orphaned_customers`."""
-    return measure("complaints", orphans, {("orphaned_complaints", WHOLE_ROW): F.count("*")})
-
-
 def orphan_examples(orphans: DataFrame) -> list[str | None]:
     """The first few orphaned keys, for a person reading the report."""
     return [row["customer_uuid"] for row in orphans.orderBy("customer_uuid").take(ORPHAN_EXAMPLES)]
@@ -99,13 +116,13 @@ def column_types(rows: DataFrame) -> dict[str, str]:
     return dict(rows.select(*data_columns(rows)).dtypes)
 
 
-def as_report(metrics: DataFrame) -> dict:
-    """The few dozen metric rows as ``{table: {metric: value or {column: value}}}``, for a run record."""
+def as_report(figures: Mapping[str, int]) -> dict:
+    """Labelled figures as ``{metric: value or {column: value}}``, for a run record."""
     report: dict = {}
-    for table_name, metric, column_name, value in metrics.collect():
-        table = report.setdefault(table_name, {})
-        if column_name == WHOLE_ROW:
-            table[metric] = value
+    for label, value in figures.items():
+        metric, _, column = label.partition(":")
+        if column:
+            report.setdefault(metric, {})[column] = value
         else:
-            table.setdefault(metric, {})[column_name] = value
+            report[metric] = value
     return report

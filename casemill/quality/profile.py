@@ -1,13 +1,19 @@
-"""Profiles of the feed that use sketches of fixed size in place of a shuffle."""
+"""Profiles of the feed. Tasks reduce their rows to sketches or label counts, so no record is shuffled."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemill.functions.aggregates import ratio
+from casemill.functions.dates import day_of
+
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 FLOODING_SHARE = 0.005
 
+DRIFT_FIELDS = ("complaint_type", "severity", "status", "channel")
+DRIFT_BASELINE_DAYS = 28
+
 
 def profile_texts(table_name: str, rows: DataFrame) -> DataFrame:
     """For every text column, in one pass: nulls, empty values, the longest value and about how many differ."""
@@ -44,3 +50,27 @@ def frequent_complainants(raw_complaints: DataFrame, share: float = FLOODING_SHA
     listed = counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("approx_records").alias("total_records"))
     floods = F.isnotnull("customer_uuid") & (F.col("approx_records") / F.col("total_records") >= share)
     return listed.select(F.inline("counts"), "total_records").where(floods).orderBy(F.desc("approx_records"))
+
+
+def label_drift(raw_complaints: DataFrame) -> DataFrame:
+    """How far each day's mix of labels is from that of the 28 days before, which shows a desk changing its export.
+
+    ``drift`` is the total variation distance: the share of the day's records that would need another
+    label to restore the usual mix. It is null without earlier records. ``new_labels`` counts the
+    spellings, null included, that those days did not have.
+    """
+
+    def earlier(count: str, *keys: str) -> Column:
+        days = Window.partitionBy(*keys).orderBy(F.unix_date("extract_day")).rangeBetween(-DRIFT_BASELINE_DAYS, -1)
+        return F.coalesce(F.sum(count).over(days), F.lit(0))
+
+    labels = raw_complaints.unpivot(day_of("extracted_at").alias("extract_day"), DRIFT_FIELDS, "field", "label")
+    counts = labels.groupBy("extract_day", "field", "label").count()
+    totals = counts.groupBy("extract_day", "field").agg(F.sum("count").alias("records"))
+    compared = counts.withColumn("usual", earlier("count", "field", "label")).join(
+        totals.withColumn("baseline_records", earlier("records", "field")), ["extract_day", "field"]
+    )
+    gain = ratio(F.col("count"), F.col("records")) - ratio(F.col("usual"), F.col("baseline_records"))
+    return compared.groupBy("extract_day", "field", "records", "baseline_records").agg(
+        F.count_if(F.col("usual") == 0).alias("new_labels"), F.sum(F.when(gain < 0, 0).otherwise(gain)).alias("drift")
+    )

@@ -1,15 +1,18 @@
 """Named queries on data quality."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from casemill.files import write_record
 from casemill.functions.aggregates import total
 from casemill.operators.rows import union_all
 from casemill.quality import audits, feed, metrics, profile
+from casemill.schemas import NATURAL_KEYS
 from casemill.session import materialize, new_folder, together
-from casemill.sources.files import write_record
-from casemill.sources.tables import Feed, Lookups, Warehouse, read_table
+from casemill.sources.tables import Feed, Lookups, Warehouse, read_spread, read_table
 from casemill.transforms import cloud, local
 from casemill.vocabulary import AS_OF
 
@@ -17,9 +20,16 @@ from casemill.vocabulary import AS_OF
 def local_quality_report(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Totals, missing values, repeated keys, invalid labels and future dates after the local transform."""
     raw = Feed.from_folder(spark, data_dir).spread()
+    customers = local.transform_customers(raw.customers)
     complaints = local.transform_complaints(raw.complaints, raw.customers, as_of)
-    return metrics.local_customer_metrics(local.transform_customers(raw.customers)).unionByName(
-        metrics.local_complaint_metrics(complaints, read_table(spark, data_dir, "complaint_types"), as_of)
+    complaints = metrics.with_listed_type(complaints, read_table(spark, data_dir, "complaint_types"))
+    tables = {
+        "customers": (customers, metrics.local_customer_counts(customers)),
+        "complaints": (complaints, metrics.local_complaint_counts(complaints, as_of)),
+    }
+    return union_all(
+        metrics.measure(name, rows, counts, duplicate_uuids=[NATURAL_KEYS[name]])
+        for name, (rows, counts) in tables.items()
     )
 
 
@@ -29,16 +39,22 @@ def cloud_quality_report(spark: SparkSession, data_dir: str, *, as_of: datetime
     The report is also saved as JSON, with each column's type and the first orphaned keys.
     """
     raw = Feed.from_folder(spark, data_dir)
-    tables = Feed(cloud.transform_customers(raw.customers, as_of), cloud.transform_complaints(raw.complaints))._asdict()
-    measured = union_all(metrics.cloud_metrics(name, rows, total("_copies")) for name, rows in tables.items())
+    tables = {name: cloud.transform(name, rows, as_of) for name, rows in raw._asdict().items()}
+    removed = {"removed_duplicates": total(F.col("_copies") - 1)}
+    measured = union_all(
+        metrics.measure(name, rows, metrics.basic_counts(rows) | removed, duplicates=metrics.whole_row(rows))
+        for name, rows in tables.items()
+    )
+    orphans = feed.orphan_customer_uuids(raw)
     measured, orphans = together(
-        spark, lambda: materialize(measured, "metrics"), lambda: materialize(feed.orphan_customer_uuids(raw), "orphans")
+        spark, partial(materialize, measured, "metrics"), partial(materialize, orphans, "orphans")
     )
-    measured = measured.unionByName(metrics.orphan_metric(orphans))
-
-    report = metrics.as_report(measured) | {"orphaned_customer_uuids": metrics.orphan_examples(orphans)}
-    for name, rows in tables.items():
-        report[name]["data_types"] = metrics.column_types(rows)
+    measured = measured.unionByName(metrics.measure("complaints", orphans, {"orphaned_complaints": F.count("*")}))
+    report = {
+        "metrics": [row.asDict() for row in measured.collect()],
+        "data_types": {name: metrics.column_types(rows) for name, rows in tables.items()},
+        "orphaned_customer_uuids": metrics.orphan_examples(orphans),
+    }
     write_record(spark, f"{new_folder(spark, 'quality')}/quality_report.json", report)
     return measured
 
@@ -50,7 +66,8 @@ def orphan_customer_uuids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the complaints that a local run would not load to a quarantine table, and list the reasons."""
-    rejected = feed.rejected_complaints(Feed.from_folder(spark, data_dir).spread(), Lookups.from_folder(spark, data_dir))
+    raw = Feed.from_folder(spark, data_dir).spread()
+    rejected = feed.rejected_complaints(raw, Lookups.from_folder(spark, data_dir))
     return materialize(rejected, "quarantine").select("record_no", "complaint_uuid", "customer_uuid", "reason")
 
 
@@ -71,7 +88,7 @@ def reconcile_feed_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed document held against its declared counts, with files delivered twice marked."""
-    return audits.check_manifests(read_table(spark, data_dir, "extract_files"))
+    return audits.check_manifests(read_spread(spark, data_dir, "extract_files"))
 
 
 def resolution_hours_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +99,25 @@ def resolution_hours_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty values, longest value and estimated distinct values of every text field of the feed."""
     names = ("raw_customers", "raw_complaints")
-    return union_all(profile.profile_texts(name, read_table(spark, data_dir, name)) for name in names)
+    return union_all(profile.profile_texts(name, read_spread(spark, data_dir, name)) for name in names)
 
 
 def approx_frequent_complainants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that flood the feed with complaints."""
     return profile.frequent_complainants(read_table(spark, data_dir, "raw_complaints"))
+
+
+def store_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated keys and dangling references in the warehouse."""
+    return audits.integrity_violations(Warehouse.from_folder(spark, data_dir))
+
+
+def complaints_ahead_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints that the daily loads lose only because their customer arrives in a later extract."""
+    stored = Warehouse.from_folder(spark, data_dir).customers
+    return feed.ahead_of_their_customer(Feed.from_folder(spark, data_dir), stored)
+
+
+def extract_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's mix of types, severities, statuses and channels is from the usual one."""
+    return profile.label_drift(read_table(spark, data_dir, "raw_complaints"))

@@ -45,7 +45,8 @@ QUALIFY place <= 10
 
 LOCAL_TREND = f"""
 WITH true_means AS (
-    SELECT complaint_date::DATE AS complaint_day, avg(resolution_time_hours) AS hours FROM ({LOCAL_DETAIL}) GROUP BY ALL)
+    SELECT complaint_date::DATE AS complaint_day, avg(resolution_time_hours) AS hours
+    FROM ({LOCAL_DETAIL}) GROUP BY ALL)
 SELECT complaint_day, count(*) AS total_complaints, avg(avg_resolution_hours) AS avg_resolution_time,
        sum(complaint_count)::BIGINT AS weighted_complaints, any_value(hours) AS weighted_resolution_time
 FROM ({LOCAL_SUMMARY}) JOIN true_means USING (complaint_day)
@@ -226,7 +227,8 @@ HAVING answers > 0
 
 URGENT_QUEUE = f"""
 WITH latest AS (
-    SELECT complaint_id, arg_max(resolution_status, resolution_id) AS latest_status FROM stored_resolutions GROUP BY ALL),
+    SELECT complaint_id, arg_max(resolution_status, resolution_id) AS latest_status
+    FROM stored_resolutions GROUP BY ALL),
 cases AS (
     SELECT lower(region) AS region, complaint_id, lower(coalesce(latest_status, status, 'open')) AS current_status,
            {_URGENCY} AS urgency_score, complaint_date
@@ -311,7 +313,8 @@ FROM (SELECT lower(channel) AS channel, dayname(complaint_date) AS day_of_week,
 """
 
 VOLUME_SPIKES = """
-WITH counts AS (SELECT type_id, complaint_date::DATE AS day, count(*) AS complaints FROM stored_complaints GROUP BY ALL),
+WITH counts AS (
+    SELECT type_id, complaint_date::DATE AS day, count(*) AS complaints FROM stored_complaints GROUP BY ALL),
 looking_back AS (SELECT *, day - unnest(range(1, 29))::INT AS earlier FROM counts),
 baselines AS (
     SELECT type_id, l.day, l.complaints, sum(n) AS total, 28 * sum(n * n) - sum(n) * sum(n) AS spread
@@ -330,3 +333,23 @@ SELECT DISTINCT type_id, complaint_date::DATE AS day, count(*) OVER trailing_day
 FROM stored_complaints
 WINDOW trailing_days AS (PARTITION BY type_id ORDER BY complaint_date::DATE RANGE INTERVAL 29 DAY PRECEDING)
 """
+
+WAITING_CURVE = f"""
+WITH spans AS (
+    SELECT severity_id, complaint_date,
+           min(resolution_date) FILTER ({_FINISHING} AND resolution_date <= {rule.NOW}) AS ended
+    FROM stored_complaints LEFT JOIN stored_resolutions USING (complaint_id)
+    WHERE complaint_date <= {rule.NOW}
+    GROUP BY complaint_id, severity_id, complaint_date),
+daily AS (
+    SELECT severity_id, greatest(floor(hours / 24), 0)::INT AS days_waited, count(ended) AS finished,
+           count(*) - count(ended) AS censored
+    FROM (SELECT *, {rule.hours_from("complaint_date", f"coalesce(ended, {rule.NOW})")} AS hours FROM spans)
+    GROUP BY ALL),
+exposed AS (
+    SELECT *, (SELECT sum(finished + censored) FROM daily later
+               WHERE later.severity_id = d.severity_id AND later.days_waited >= d.days_waited)::BIGINT AS at_risk
+    FROM daily d)
+SELECT *, product(1 - finished / at_risk) OVER (PARTITION BY severity_id ORDER BY days_waited) AS still_waiting
+FROM exposed
+"""

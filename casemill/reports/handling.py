@@ -1,13 +1,13 @@
 """How complaints are handled: the work queue, the backlog, status moves, staff and resolution times."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.functions.aggregates import mean, share_within
 from casemill.functions.complaints import is_finished, urgency_score
-from casemill.functions.dates import day_of, hours_between
+from casemill.functions.dates import day_of, hours_between, moment, whole_days_between
 from casemill.operators.ordered import with_previous
 from casemill.operators.rows import join_null_safe, top
 from casemill.operators.series import exact_median, fill_days
@@ -38,6 +38,12 @@ def urgent_work_queue(warehouse: Warehouse, places: int = 20) -> DataFrame:
     return queue.select("region", "place", *cases.columns[1:])
 
 
+def _with_first_finish(warehouse: Warehouse) -> DataFrame:
+    """The complaints with ``end``, the earliest date on a finishing resolution row."""
+    finishes = star.finished_resolutions(warehouse).groupBy("complaint_id").agg(F.min("resolution_date").alias("end"))
+    return warehouse.complaints.join(finishes, "complaint_id", "left")
+
+
 def open_backlog(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
     """Per day and severity: complaints opened, finished and still waiting. The first finish counts."""
     before, after = first_day - timedelta(days=1), last_day + timedelta(days=1)
@@ -47,11 +53,10 @@ def open_backlog(warehouse: Warehouse, first_day: date, last_day: date) -> DataF
         clamped = F.greatest(F.least(day, F.lit(after)), F.lit(before))
         return F.struct(clamped.alias("day"), F.lit(opened).alias("opened"), F.lit(finished).alias("finished"))
 
-    finishes = star.finished_resolutions(warehouse).groupBy("complaint_id").agg(F.min("resolution_date").alias("end"))
     opening = day_of("complaint_date")
     closing = F.greatest(F.coalesce(day_of("end"), F.lit(after)), opening)
     daily = (
-        warehouse.complaints.join(finishes, "complaint_id", "left")
+        _with_first_finish(warehouse)
         .select("severity_id", F.inline(F.array(event(opening, 1, 0), event(closing, 0, 1))))
         .groupBy("severity_id", "day")
         .agg(F.sum("opened").alias("opened"), F.sum("finished").alias("finished"))
@@ -62,6 +67,25 @@ def open_backlog(warehouse: Warehouse, first_day: date, last_day: date) -> DataF
     return tracked.where(F.col("day").between(first_day, last_day))
 
 
+def waiting_curve(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Per severity and whole ``days_waited``, the Kaplan-Meier estimate of the share ``still_waiting`` after it.
+
+    Mean resolution times leave out the complaints that are still open, which are the slowest. Here
+    such a complaint counts as ``at_risk`` up to its age at ``as_of`` and is then ``censored``.
+    """
+    now = moment(as_of)
+    made = _with_first_finish(warehouse).where(F.col("complaint_date") <= now)
+    waited = F.greatest(whole_days_between(F.col("complaint_date"), F.least("end", now)), F.lit(0))
+    finished = F.count_if(F.col("end") <= now)
+    daily = made.groupBy("severity_id", waited.alias("days_waited")).agg(
+        finished.alias("finished"), (F.count("*") - finished).alias("censored")
+    )
+    of_severity = Window.partitionBy("severity_id")
+    at_risk = F.sum(F.col("finished") + F.col("censored")).over(of_severity.orderBy(F.desc("days_waited")))
+    still_waiting = F.product(1 - F.col("finished") / F.col("at_risk")).over(of_severity.orderBy("days_waited"))
+    return daily.withColumn("at_risk", at_risk).withColumn("still_waiting", still_waiting)
+
+
 def status_transitions(resolutions: DataFrame) -> DataFrame:
     """How often complaints move from one handling status to another, and how long the move takes."""
     entries = resolutions.select("complaint_id", "resolution_id", *star.lowered("resolution_status"), "created_at")

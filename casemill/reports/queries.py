@@ -169,3 +169,8 @@ def daily_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_complainants(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different customers complained about each type in every trailing 30 days."""
     return volume.rolling_complainants(Warehouse.from_folder(spark, data_dir).complaints)
+
+
+def resolution_waiting_curve(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """The share of complaints of each severity still waiting after each day, with open cases counted fairly."""
+    return handling.waiting_curve(Warehouse.from_folder(spark, data_dir), as_of)

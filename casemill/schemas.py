@@ -54,6 +54,8 @@ SHORT_COMPLAINT = texts(
     "complaint_uuid", "customer_uuid", "complaint_type", "severity", "complaint_text", "complaint_date"
 )
 
+NATURAL_KEYS = {"customers": "customer_uuid", "complaints": "complaint_uuid"}
+
 NUMBERED = record(record_no=LONG)
 _DELIVERED = record(NUMBERED, extracted_at=TIME)
 RAW_CUSTOMERS = record(_DELIVERED, CUSTOMER)

@@ -14,7 +14,7 @@ FROM raw_complaints
 
 PARSED_DOCUMENTS = """
 WITH valid AS (SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS content FROM extract_files),
-judged AS (
+marked AS (
     SELECT *, coalesce(
         json_type(content, '$.customers') = 'ARRAY' AND json_type(content, '$.complaints') = 'ARRAY'
         AND list_has_all(['OBJECT'], json_type(content, '$.customers[*]') || json_type(content, '$.complaints[*]')),
@@ -24,7 +24,7 @@ SELECT file_name, landed_at, body, readable,
        CASE WHEN readable THEN json_extract(content, '$.customers[*]') END AS customers,
        CASE WHEN readable THEN json_extract(content, '$.complaints[*]') END AS complaints,
        CASE WHEN readable THEN json_extract(content, '$.metadata') END AS metadata
-FROM judged
+FROM marked
 """
 
 

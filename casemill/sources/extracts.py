@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from casemill import __version__, schemas
+from casemill import __version__, files, schemas
 from casemill.session import materialize, together
-from casemill.sources import documents, files
+from casemill.sources import documents
 from casemill.sources.formats import read_rows, write_rows
 from casemill.sources.tables import Feed
 

@@ -133,18 +133,26 @@ def complaints_for_customers(customers: DataFrame, as_of: datetime, seed: int =
 
 
 def mock_handling(as_of: datetime) -> dict[str, Column]:
-    """Resolution columns for a ``complaint_uuid``: any status, and if finished a recent date and up to a week's work."""
+    """Resolution columns for a ``complaint_uuid``: any status and, if finished, a recent date and some hours."""
     draw = Draws(F.col("complaint_uuid"))
     status = draw.choice("status", V.STATUSES)
     finished_at = moment(as_of) - F.make_dt_interval(draw.integer("days", 1, 30).cast("int"))
     return {
         "resolution_status": status,
         "resolution_date": F.when(is_finished(status), finished_at),
-        "resolution_time_hours": F.when(is_finished(status), draw.integer("hours", 1, 168)),
+        "resolution_time_hours": F.when(is_finished(status), draw.integer("hours", 1, 168).cast(schemas.HOURS)),
         "resolution_notes": F.lit("Invented for a demonstration."),
     }
 
 
+def resolutions_for_unhandled(complaints: DataFrame, resolutions: DataFrame, as_of: datetime) -> DataFrame:
+    """An invented resolution row for every stored complaint that has none; finished ones get a score."""
+    handled = resolutions.select("complaint_id").distinct()
+    waiting = complaints.select("complaint_id", "complaint_uuid").join(handled, "complaint_id", "left_anti")
+    score = F.when(is_finished("resolution_status"), mock_satisfaction())
+    return waiting.withColumns(mock_handling(as_of)).withColumn("customer_satisfaction_score", score)
+
+
 def mock_resolution_hours() -> Column:
     """Hours for a finished complaint, normally distributed by its severity; null for other complaints."""
     spread = F.coalesce(translate_label(F.col("severity"), RESOLUTION_HOURS), F.lit(RESOLUTION_HOURS["Low"]))
@@ -153,4 +161,4 @@ def mock_resolution_hours() -> Column:
 
 def mock_satisfaction() -> Column:
     """A satisfaction score from 3 to 5 for a ``complaint_uuid``."""
-    return Draws(F.col("complaint_uuid")).integer("satisfaction", 3, 5)
+    return Draws(F.col("complaint_uuid")).integer("satisfaction", 3, 5).cast("int")

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.files import utc_now
 from casemill.operators.rows import union_all
 from casemill.session import new_folder
 from casemill.sources import documents, mock, uploads
 from casemill.sources.extracts import read_extract, write_extract
-from casemill.sources.files import utc_now
 from casemill.sources.store import Store
 from casemill.sources.tables import Feed, Warehouse, read_spread
 from casemill.vocabulary import AS_OF
@@ -58,3 +58,9 @@ def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_mock_complaints(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """An invented complaint feed for the stored customers, to rehearse a load at its real size."""
     return mock.complaints_for_customers(Warehouse.from_folder(spark, data_dir).customers, as_of)
+
+
+def generate_mock_resolutions(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Invented handling for every stored complaint that has none, to fill a demonstration warehouse."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    return mock.resolutions_for_unhandled(warehouse.complaints, warehouse.resolutions, as_of)

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casemill import files
 from casemill.operators.rows import join_null_safe, union_all
 from casemill.schemas import conform
 from casemill.session import small_frame, together
-from casemill.sources import files
 from casemill.sources.formats import write_rows
 
 # A table's folders or files, each with the SQL conditions that pick its since replaced rows.

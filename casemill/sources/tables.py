@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from casemill import schemas
 from casemill import vocabulary as V
+from casemill.files import exists
 from casemill.operators.skew import lookup, spread
 from casemill.session import new_folder, small_frame
-from casemill.sources.files import exists
 from casemill.sources.store import Store
 
 # The warehouse's tables: the name in a store, and the name in a folder of input tables.

@@ -92,7 +92,7 @@ def customer_episodes(complaints: DataFrame) -> StreamJob:
 def deadlines(complaints: DataFrame, resolutions: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Match two streams to keep, for each Critical or High complaint, its first finish within the deadline.
 
-    Either side may come first, so finishing times are kept. A batch judges its new complaints and
+    Either side may come first, so finishing times are kept. A batch looks at its new complaints and
     those stored ones for which it brings a finishing time.
     """
     pressing = with_severity(complaints, warehouse).where(is_high_priority(F.col("severity_name")))
@@ -107,9 +107,9 @@ def deadlines(complaints: DataFrame, resolutions: DataFrame, warehouse: Warehous
         try:
             finished = store.append(FINISHES, batch.where(F.isnull("deadline")).select(finishes.columns)).rows
             again = store.read(DEADLINES).join(finished.select("complaint_id").distinct(), "complaint_id", "left_semi")
-            judged = union_all(rows.select(watched.columns) for rows in (batch.where(F.isnotnull("deadline")), again))
+            affected = union_all(rows.select(watched.columns) for rows in (batch.where(F.isnotnull("deadline")), again))
             in_time = F.when(F.expr("resolution_date BETWEEN complaint_date AND deadline"), F.col("resolution_date"))
-            matched = join_complaints(store.read(FINISHES), judged, "right")
+            matched = join_complaints(store.read(FINISHES), affected, "right")
             verdicts = matched.groupBy(*watched.columns).agg(F.min(in_time).alias("finished_at"))
             store.merge(DEADLINES, verdicts, ["complaint_id"])
         finally:

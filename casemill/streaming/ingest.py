@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casemill.functions.aggregates import total
 from casemill.functions.dates import day_of
 from casemill.operators.rows import first_per_key, union_all
+from casemill.operators.skew import spread
 from casemill.session import together
 from casemill.sources import documents
 from casemill.sources.store import Store
@@ -56,7 +57,7 @@ def transform_complaints(raw_complaints: DataFrame, customers: DataFrame, as_of:
     """Apply the batch job's local transform to each batch and append the rows it keeps."""
 
     def apply(store: Store, batch: DataFrame) -> None:
-        store.append(TRANSFORMED, local.transform_complaints(batch, customers, as_of))
+        store.append(TRANSFORMED, local.transform_complaints(spread(batch), customers, as_of))
 
     return StreamJob(raw_complaints.drop("extracted_at", "status", "priority", "channel", "created_at"), apply)
 

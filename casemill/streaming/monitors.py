@@ -5,6 +5,7 @@ watermark, and a late record corrects its own period however old that is.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from casemill.functions.dates import day_of, hours, moment, parse_timestamp
 from casemill.operators.rows import union_all
 from casemill.operators.skew import join_many_to_one
 from casemill.reports.star import lowered, with_severity
-from casemill.session import together
+from casemill.session import scratch_tables, together
 from casemill.sources.store import Store
 from casemill.sources.tables import Warehouse
 from casemill.streaming.job import StreamJob
@@ -86,27 +87,21 @@ def close_days(raw_complaints: DataFrame, allowance_hours: int = LATE_AFTER_HOUR
     def apply(store: Store, batch: DataFrame) -> None:
         clock = datetime.fromisoformat(store.progress.get("clock", datetime.min.isoformat()))
         on_time = F.coalesce(F.greatest("extracted_at", moment(clock)) <= closes_at, F.lit(False))
-        arrived = batch.where(on_time).select(
-            "complaint_day",
-            F.lit(1).alias("complaints"),
-            is_high_priority(F.col("severity")).cast("int").alias("high_priority"),
-            is_finished("status").cast("int").alias("finished"),
+        arrived = batch.groupBy("complaint_day").agg(
+            F.count_if(on_time).alias("complaints"),
+            F.count_if(on_time & is_high_priority(F.col("severity"))).alias("high_priority"),
+            F.count_if(on_time & is_finished("status")).alias("finished"),
+            F.max("extracted_at").alias("newest"),
         )
         waiting = [store.read(OPEN_DAYS)] if OPEN_DAYS in store else []
-        sums = [total(name).alias(name) for name in _DAY_TOTALS]
-        totals, newest, _ = together(
-            store.spark,
-            lambda: store.replace(OPEN_DAYS, union_all([arrived, *waiting]).groupBy("complaint_day").agg(*sums)).rows,
-            lambda: batch.agg(F.max("extracted_at")).first()[0],
-            lambda: store.append(LATE_RECORDS, batch.where(~on_time)),
-        )
-        clock = max(clock, newest or clock)
-        is_closed = closes_at < moment(clock)
-        together(
-            store.spark,
-            lambda: store.append(CLOSED_DAYS, totals.where(is_closed)),
-            lambda: store.replace(OPEN_DAYS, totals.where(~is_closed)),
-        )
+        with scratch_tables(store.spark) as saved:
+            set_aside = partial(store.append, LATE_RECORDS, batch.where(~on_time))
+            arrived, _ = together(store.spark, partial(saved, arrived), set_aside)
+            clock = arrived.agg(F.greatest(F.max("newest"), moment(clock))).first()[0]
+            days = union_all([arrived.where(F.col("complaints") > 0), *waiting]).groupBy("complaint_day")
+            totals = days.agg(*[total(name).alias(name) for name in _DAY_TOTALS])
+            store.append(CLOSED_DAYS, totals.where(closes_at < moment(clock)))
+            store.replace(OPEN_DAYS, totals.where(closes_at >= moment(clock)))
         store.progress["clock"] = clock.isoformat()
 
     return StreamJob(raw_complaints.withColumn("complaint_day", parse_timestamp("complaint_date").cast("date")), apply)

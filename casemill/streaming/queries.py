@@ -32,9 +32,9 @@ def stream_transform_complaints(
     """Apply the local transform to complaints as they arrive."""
     customers = read_table(spark, data_dir, "raw_customers")
     job = ingest.transform_complaints(stream_table(spark, data_dir, "raw_complaints"), customers, as_of)
-    keys = ("record_no", "complaint_uuid", "customer_uuid")
+    unchanged = ("record_no", "complaint_uuid", "customer_uuid", "complaint_type")
     transformed = _catch_up(job, root).read(ingest.TRANSFORMED)
-    return transformed.select(*keys, "complaint_type", "severity", "is_high_priority", "complaint_text", "complaint_date")
+    return transformed.select(*unchanged, "severity", "is_high_priority", "complaint_text", "complaint_date")
 
 
 def stream_load_complaints(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:

@@ -93,7 +93,8 @@ def transform_customers(customers: DataFrame, as_of: datetime, within: Sequence[
 def transform_complaints(complaints: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per ``complaint_uuid`` (and ``within`` columns), trimmed, measured and scored."""
     first = _first_records(complaints.drop("extracted_at"), [*within, "complaint_uuid"], DATE_FIELDS["complaints"])
-    measures = {"complaint_length": F.length("complaint_text"), "word_count": word_count(plain_spaces("complaint_text"))}
+    text = F.col("complaint_text")
+    measures = {"complaint_length": F.length(text), "word_count": word_count(plain_spaces(text))}
     enriched = with_sentiment(with_urgency(trim_fields(first))).withColumns(measures | calendar_fields())
     return enriched.select(*within, *schemas.CLOUD_COMPLAINTS.names, *TALLIES)
 

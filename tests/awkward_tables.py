@@ -18,7 +18,8 @@ from tests.support import write_tables
 
 TEXTS = [
     *(None, "", " \t\u00a0", "NULL", "\\N", '"', 'say "hi", twice\r\nthen\nleave\r', "back\\slash\\", "#hash"),
-    *("Minor OUTAGE & more", "Unimportant", "billing\u2003\n error", "bil*ling error", "billing & error", "A question?"),
+    *("Minor OUTAGE & more", "Unimportant", "billing\u2003\n error", "bil*ling error", "billing & error"),
+    "A question?",
     *("whatever, bad bad good", "unhappy \U0001f621 but great", "cafe\u0301 café ½ 包裹", "\x1cedge\x1f", "x " * 9000),
 ]
 GOOD_DATES = [
@@ -39,7 +40,8 @@ HOURS = [None, *map(Decimal, ("0.00", "0.50", "5.00", "7.00", "23.00", "25.01",
 
 class _Inventor(random.Random):
     def key(self, prefix: str, count: int) -> str | None:
-        return f"{prefix}0" if self.random() < 0.33 else self.choice([None, "", *(f"{prefix}{n}" for n in range(count))])
+        keys = [None, "", *(f"{prefix}{n}" for n in range(count))]
+        return f"{prefix}0" if self.random() < 0.33 else self.choice(keys)
 
     def number(self, count: int) -> int:
         return 1 if self.random() < 0.33 else self.randrange(-3, count)

@@ -55,6 +55,10 @@ STATEMENTS = {
     "extract_manifest_check": quality.MANIFEST_VERDICTS,
     "resolution_hours_audit": quality.HOURS_FINDINGS,
     "approx_frequent_complainants": quality.FREQUENT_COMPLAINANTS,
+    "store_integrity_check": quality.STORE_VIOLATIONS,
+    "complaints_ahead_of_customer": quality.AHEAD_OF_CUSTOMER,
+    "extract_label_drift": quality.LABEL_DRIFT,
+    "resolution_waiting_curve": reports.WAITING_CURVE,
     "local_analytics_view": reports.LOCAL_DETAIL,
     "local_summary_view": reports.LOCAL_SUMMARY,
     "resolved_by_severity_region": reports.RESOLVED_BY_SEVERITY_REGION,

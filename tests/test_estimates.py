@@ -44,7 +44,8 @@ def test_rolling_complainants(spark, data_dir):
 
 def test_rolling_complainants_beyond_what_a_sketch_counts_exactly(spark):
     day = F.expr("TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(id DIV 100000)").alias("complaint_date")
-    complaints = spark.range(300_000).select(F.lit(1).alias("type_id"), (F.col("id") % 150_000).alias("customer_id"), day)
+    customer = (F.col("id") % 150_000).alias("customer_id")
+    complaints = spark.range(300_000).select(F.lit(1).alias("type_id"), customer, day)
     estimates = [row[-1] for row in tuples(rolling_complainants(complaints))]
     assert estimates == pytest.approx([100_000, 150_000, 150_000], rel=0.05)
 

@@ -5,6 +5,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -43,7 +44,8 @@ def predictions(spark, name: str, data_dir: str) -> dict:
 def test_labels_are_predicted_for_exactly_the_held_out_rows(spark, sample_dir, query, label, accuracy):
     rows = dicts(query(spark, sample_dir))
     held_out = filter(is_held_out, table_rows(sample_dir, "stored_complaints"))
-    assert sorted((r["complaint_id"], r[label]) for r in rows) == sorted((r["complaint_id"], r[label]) for r in held_out)
+    labelled = itemgetter("complaint_id", label)
+    assert sorted(map(labelled, rows)) == sorted(map(labelled, held_out))
     assert statistics.mean(row[label] == row[f"predicted_{label}"] for row in rows) >= accuracy
     assert all(0 < row.get("confidence", 1) <= 1 for row in rows)
 
@@ -148,13 +150,11 @@ def test_identical_customers_share_a_cluster(spark):
 
 def test_planted_themes_are_found_across_types(spark):
     # Made-up texts: some words of the complaint's type, and some of a theme that ignores types.
-    themes = ["mould damp smell cellar".split(), "wheelchair ramp stairs lift".split(), "spam texts night phone".split()]
+    themes = list(map(str.split, ["mould damp smell cellar", "wheelchair ramp stairs lift", "spam texts night phone"]))
     type_words = ["invoice fee", "parcel courier", "password login"]
     draw = random.Random(1)
-    rows = [
-        (n, n % 3, datetime(2025, 1 + n % 2, 5), f"The {type_words[n % 3]} {' '.join(draw.sample(themes[n // 300], 3))}")
-        for n in range(900)
-    ]
+    texts = [" ".join(["The", type_words[n % 3], *draw.sample(themes[n // 300], 3)]) for n in range(900)]
+    rows = [(n, n % 3, datetime(2025, 1 + n % 2, 5), text) for n, text in enumerate(texts)]
     rows.append((900, 0, datetime(2025, 1, 5), ""))
     ddl = "complaint_id long, type_id long, complaint_date timestamp_ntz, complaint_text string"
     found = dicts(topics.monthly_topics(frame(spark, ddl, rows), topics=6))

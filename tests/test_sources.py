@@ -10,6 +10,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from casemill import vocabulary as V
 from casemill.chat import calls
@@ -18,7 +19,7 @@ from casemill.sources import documents, mock, uploads
 from casemill.sources.extracts import read_extract, write_extract
 from casemill.sources.formats import read_rows, write_rows
 from casemill.sources.jdbc import export_warehouse
-from casemill.sources.queries import generate_mock_complaints
+from casemill.sources.queries import generate_mock_complaints, generate_mock_resolutions
 from casemill.sources.store import Store
 from casemill.sources.tables import WAREHOUSE_TABLES, Feed, Warehouse, read_table
 from tests.support import dicts, frame, table_rows, tuples
@@ -26,7 +27,8 @@ from tests.support import dicts, frame, table_rows, tuples
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_hostile_values_survive_files(spark, tmp_path, file_format):
-    values = [None, "", "NULL", "\\N", " a ", '"', '""', "\\", '\\"', "a,b", "a\r\nb", "\r", "\n", "#", "\x00", "\ufeff"]
+    values = [None, "", "NULL", "\\N", " a ", '"', '""', "\\", '\\"', "a,b", "a\r\nb", "\r", "\n", "#"]
+    values += ["\x00", "\ufeff"]
     times = [datetime(2025, 3, 9, 2, 30, 0, 123456), datetime(1, 1, 1), datetime(1582, 10, 10), None] * 4
     rows = frame(spark, "a string, n int, at timestamp_ntz, z string", zip(values, range(16), times, values))
     assert write_rows(rows, str(tmp_path / "out"), file_format) == {"rows": 16}
@@ -127,6 +129,32 @@ def test_every_stored_customer_gets_mock_complaints(spark, awkward_dir):
     assert len({row["record_no"] for row in rows}) == len({row["complaint_uuid"] for row in rows}) == len(rows)
 
 
+def test_every_unhandled_complaint_gets_a_plausible_mock_resolution(spark, awkward_dir):
+    rows = dicts(generate_mock_resolutions(spark, awkward_dir))
+    stored, handled = (
+        {row["complaint_id"] for row in table_rows(awkward_dir, table)}
+        for table in ("stored_complaints", "stored_resolutions")
+    )
+    assert sorted(row["complaint_id"] for row in rows) == sorted(stored - handled)
+    assert {row["resolution_status"] for row in rows} == set(V.STATUSES)
+    for row in rows:
+        ended, hours, score = row["resolution_date"], row["resolution_time_hours"], row["customer_satisfaction_score"]
+        if row["resolution_status"] in ("Resolved", "Closed"):
+            assert 1 <= (V.AS_OF - ended).days <= 30 and 1 <= hours <= 168 and 3 <= score <= 5
+        else:
+            assert ended is hours is score is None
+
+
+@pytest.mark.parametrize(("severity", "expected"), [("Critical", (2, 0.5)), ("Medium", (24, 6)), ("P1", (72, 12))])
+def test_mock_hours_depend_on_severity(spark, severity, expected):
+    cases = spark.range(8000).selectExpr(
+        "string(id) AS complaint_uuid", f"'{severity}' AS severity", "if(id < 5000, 'Closed', 'Open') AS status"
+    )
+    hours = mock.mock_resolution_hours()
+    found = cases.agg(F.count(hours), F.avg(hours), F.stddev(hours)).first()
+    assert tuple(found) == pytest.approx((5000, *expected), rel=0.04)
+
+
 def test_chat_requests_decode_to_their_prompts(spark, awkward_dir):
     prompts = {row["call_id"]: row["prompt"] for row in table_rows(awkward_dir, "chat_calls")}
     requests = dicts(build_chat_requests(spark, awkward_dir))

@@ -1,12 +1,13 @@
 """The store's all-or-nothing versions and its partial rewrites, and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from casemill.session import materialize, shared_folder, together
+from casemill.session import materialize, scratch_tables, shared_folder, together
 from casemill.sources.store import Store
 from tests.support import frame, tuples
 
@@ -104,6 +105,14 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_scratch_tables_are_removed_and_nothing_else_is(spark):
+    kept = materialize(spark.range(3), "numbers")
+    before = set(Path(shared_folder(spark)).iterdir())
+    with scratch_tables(spark) as saved_for_now:
+        assert saved_for_now(kept).count() == 3
+    assert set(Path(shared_folder(spark)).iterdir()) == before and kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
