@@ -6,9 +6,9 @@ optional side of an outer join and not in a stateful stream. These joins split i
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.rows import join_null_safe
@@ -52,6 +52,17 @@ def spread(table: DataFrame) -> DataFrame:
     return table
 
 
+def unpack_evenly(
+    files: DataFrame, is_large: Column, unpack: Callable[[DataFrame], DataFrame], spread_by: Sequence[str]
+) -> DataFrame:
+    """``unpack(files)``, with the records of large files dealt out so that no task inherits one whole.
+
+    The records of ordinary files stay where they were read.
+    """
+    large = unpack(files.where(is_large)).repartition(shuffle_partitions(files.sparkSession), *spread_by)
+    return unpack(files.where(~is_large.eqNullSafe(True))).unionByName(large)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with over half a task's fair share of ``rows``, and the ``_pieces`` to cut each into.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casemill.functions.aggregates import total
 from casemill.functions.dates import is_unreadable
 from casemill.operators.rows import union_all
-from casemill.operators.skew import spread
+from casemill.operators.skew import spread, unpack_evenly
 from casemill.plans.runs import transform_folder
 from casemill.session import scratch_tables, together
 from casemill.sources.documents import UNREADABLE_MESSAGE, numbered_records, parse_documents
@@ -22,6 +22,7 @@ from casemill.sources.tables import Feed
 from casemill.transforms import cloud, local
 
 _PER_FILE = ("file_name",)
+_LARGE_FILE_RECORDS = 5000
 
 
 def _succeeded() -> Column:
@@ -33,7 +34,12 @@ def _with_status(landed: DataFrame, status: Column) -> DataFrame:
 
 
 def _records(parsed: DataFrame) -> Feed:
-    return Feed(*(numbered_records(parsed.where(_succeeded()), entity) for entity in Feed._fields))
+    def of(entity: str) -> DataFrame:
+        is_large = F.array_size(entity) > _LARGE_FILE_RECORDS
+        unpack = partial(numbered_records, entity=entity)
+        return unpack_evenly(parsed.where(_succeeded()), is_large, unpack, spread_by=["file_name", "record_no"])
+
+    return Feed(*map(of, Feed._fields))
 
 
 def _write_and_read(rows: DataFrame, path: str, file_format: str) -> DataFrame:

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from casemill import schemas
 from casemill.functions.csv_text import data_records, field_value, raw_fields
 from casemill.operators.rows import evaluate_once, union_all
+from casemill.operators.skew import unpack_evenly
 from casemill.sources.store import Store
 
 LAYOUTS = {"customers": schemas.SHORT_CUSTOMER, "complaints": schemas.SHORT_COMPLAINT}
 RECORDS = "upload_records"
 MALFORMED_RECORDS = "malformed_records"
 
+_LARGE_FILE_BYTES = 2**20
+
 
 def upload_records(uploads: DataFrame, entity: str) -> DataFrame:
     """One row per record in the uploads' customer or complaint files, with its ``position`` from 0.
@@ -20,7 +23,13 @@ def upload_records(uploads: DataFrame, entity: str) -> DataFrame:
     ``record_text`` is kept instead. A file with broken quoting has no records.
     """
     names = LAYOUTS[entity].names
-    listed = uploads.select("upload_id", F.posexplode(data_records(F.col(f"{entity}_csv"))).alias("position", "text"))
+    file_text = F.col(f"{entity}_csv")
+    each_record = F.posexplode(data_records(file_text)).alias("position", "text")
+    is_large = F.octet_length(file_text) > _LARGE_FILE_BYTES
+    listed = unpack_evenly(
+        uploads, is_large, lambda some: some.select("upload_id", each_record), spread_by=["upload_id", "position"]
+    )
+
     malformed = F.size("fields") != len(names)
     values = [F.when(~malformed, field_value(F.get("fields", index))).alias(name) for index, name in enumerate(names)]
     return evaluate_once(listed, "fields", raw_fields(F.col("text"))).select(

@@ -73,12 +73,13 @@ def transform_complaints(
 ) -> DataFrame:
     """The enriched complaints that have a key, a readable date and one of ``customers``.
 
-    With ``within``, such as a file name, the customer must come from the same small delivery.
+    With ``within``, such as a file name, the customer must come from the same delivery.
     """
-    known = customers.select(*within, "customer_uuid").distinct()
+    key = F.col("customer_uuid")
     if within:
-        matched = complaints.join(known, [*within, "customer_uuid"], "left_semi")
-    else:
-        matched = join_many_to_one(complaints, known, "customer_uuid", "left_semi", spread_by=["record_no"])
+        key = F.when(key.isNotNull(), F.array(*within, key))
+    known = customers.select(key.alias("_customer")).distinct()
+    keyed = complaints.withColumn("_customer", key)
+    matched = join_many_to_one(keyed, known, "_customer", "left_semi", spread_by=["record_no"])
     complete = F.col("complaint_uuid").isNotNull() & F.col("complaint_date").isNotNull()
     return enrich_complaints(matched, as_of).where(complete).select(*within, *schemas.LOCAL_COMPLAINTS.names)

@@ -77,6 +77,16 @@ def test_salted_join_balances_its_tasks(spark, as_if_large):
         assert largest_task_share(skew.join_many_to_one(skewed(spark), one, "key", "left", spread_by=["id"])) < 0.12
 
 
+def test_a_large_file_is_dealt_out_and_no_record_is_lost(spark):
+    files = frame(spark, "file int, size int", [(1, 9000), (2, 3), (3, None)]).repartition(1)
+
+    def unpack(some):
+        return some.select("file", F.explode_outer(F.sequence(F.lit(1), "size")).alias("n"))
+
+    records = skew.unpack_evenly(files, F.col("size") > 100, unpack, spread_by=["file", "n"])
+    assert tuples(records) == tuples(unpack(files)) and largest_task_share(records) < 0.3
+
+
 def test_only_a_side_of_checked_size_is_broadcast(spark):
     small, large = spark.range(10).toDF("key"), spark.range(10**9).toDF("key")
     assert "BroadcastHashJoin" in physical_plan(skew.join_many_to_one(large, small, "key", spread_by=["key"]))
