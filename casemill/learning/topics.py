@@ -4,6 +4,8 @@ A topic model of the plain text would mostly find the types again. So the words
 type are left out first, and latent Dirichlet allocation looks for themes in the rest.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.aggregates import ratio, share_within
 from casemill.learning.features import words
+from casemill.operators.skew import spread
 from casemill.session import materialize
 
 VOCABULARY_WORDS = 5000
@@ -44,13 +47,13 @@ def cross_type_vocabulary(complaints: DataFrame, total: int) -> list[str]:
     return [row["word"] for row in ranked if row["word"] not in stop_words]
 
 
-def with_topics(complaints: DataFrame, topics: int = 12, seed: int = 0) -> DataFrame:
-    """Replace each complaint's text by its strongest ``topic`` and that topic's ``top_words``.
+def with_topics(complaints: DataFrame, kept: Sequence[str], topics: int = 12, seed: int = 0) -> DataFrame:
+    """Each complaint's ``kept`` columns, its strongest ``topic`` and that topic's ``top_words``.
 
-    Both are null for a complaint in which no word of the vocabulary occurs.
+    The last two are null for a complaint in which no word of the vocabulary occurs.
     """
-    kept = complaints.drop("complaint_text").columns
     total = complaints.count()
+    complaints = spread(complaints)
     vocabulary = cross_type_vocabulary(complaints, total) if total else []
     if not vocabulary:
         return complaints.selectExpr(*kept, "CAST(NULL AS INT) AS topic", "CAST(NULL AS STRING) AS top_words")
@@ -58,9 +61,7 @@ def with_topics(complaints: DataFrame, topics: int = 12, seed: int = 0) -> DataF
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True)
     counted = counter.transform(complaints.withColumn("words", words("complaint_text")))
     has_words = F.size(F.unwrap_udt("features")["indices"]) > 0
-    # Fitting costs far more per row than reading, so the compact vectors are spread over all cores.
-    cores = complaints.sparkSession.sparkContext.defaultParallelism
-    corpus = materialize(counted.select(*kept, "features").repartition(cores, *kept), "corpus")
+    corpus = materialize(counted.select(*kept, "features"), "corpus")
 
     rate = min(1.0, max(1 / _UPDATES, _COMPLAINTS_PER_UPDATE / total))
     lda = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=rate, learningOffset=1.0)
@@ -78,10 +79,9 @@ def monthly_topics(complaints: DataFrame, topics: int = 12) -> DataFrame:
 
     A low ``largest_type_share`` shows a theme that the fixed types scatter.
     """
-    needed = complaints.select("complaint_id", "type_id", "complaint_date", "complaint_text")
     month = F.trunc(F.col("complaint_date").cast("date"), "month").alias("month")
     return (
-        with_topics(needed, topics)
+        with_topics(complaints, ["type_id", "complaint_date"], topics)
         .groupBy("topic", "top_words", month, "type_id")
         .count()
         .groupBy("topic", "top_words", "month")

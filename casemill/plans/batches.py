@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from casemill.functions.aggregates import total
 from casemill.functions.dates import moment
 from casemill.operators.rows import first_per_key, union_all
-from casemill.operators.skew import join_many_to_one
+from casemill.operators.skew import join_many_to_one, lookup
 from casemill.plans.local_load import LOADED_COLUMNS, append_new, is_complete, run_steps, stored_lookups
 from casemill.session import scratch_tables
 from casemill.sources.store import Store
@@ -91,12 +91,20 @@ def load_uploads(store: Store, uploads: DataFrame, as_of: datetime) -> DataFrame
     return load_batches(store, UPLOAD_LOG, feed, pending.select("upload_id"), as_of)
 
 
+def _unrecorded(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """The raw rows of extracts that have no load record."""
+    pending = rows.join(lookup(log, "extracted_at"), "extracted_at", "left_anti")
+    # Reading one column to find the oldest of them lets the load skip the files of all older extracts.
+    oldest = pending.agg(F.min("extracted_at")).first()[0]
+    return pending.where(F.col("extracted_at") >= moment(oldest or datetime.max))
+
+
 def catch_up(store: Store, raw: Feed, as_of: datetime, until: datetime | None = None) -> DataFrame:
-    """Load, oldest first, the daily extracts after the last recorded one; return the record of every run."""
-    due = F.lit(True) if until is None else F.col("extracted_at") <= moment(until)
-    if SCHEDULE_LOG in store and (last := store.read(SCHEDULE_LOG).agg(F.max("extracted_at")).first()[0]):
-        due &= F.col("extracted_at") > moment(last)
-    customers, complaints = (rows.where(due) for rows in raw)
+    """Load, oldest first, the daily extracts that have no load record yet; return the record of every run."""
+    due = [rows.where(F.col("extracted_at") <= moment(until)) if until else rows for rows in raw]
+    if SCHEDULE_LOG in store:
+        due = [_unrecorded(rows, store.read(SCHEDULE_LOG)) for rows in due]
+    customers, complaints = due
     feed = Feed(local.transform_customers(customers, keep=["extracted_at"]), local.enrich_complaints(complaints, as_of))
     runs = union_all(rows.select("extracted_at") for rows in (customers, complaints))
     return load_batches(store, SCHEDULE_LOG, feed, runs, as_of)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.aggregates import ratio
 from casemill.functions.dates import day_of
+from casemill.session import shuffle_partitions
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -41,9 +42,9 @@ def frequent_complainants(raw_complaints: DataFrame, share: float = FLOODING_SHA
     candidates. A second pass counts only those, so no pass shuffles the customer keys.
     """
     named = raw_complaints.select("customer_uuid").where(F.isnotnull("customer_uuid"))
-    # One task merges the sketches, so there is one per core instead of one per file.
-    cores = named.sparkSession.sparkContext.defaultParallelism
-    candidates = named.coalesce(cores).freqItems(["customer_uuid"], share / 2).first()[0]
+    # One task merges the sketches, so their number must not grow with the number of files.
+    sketched = named.coalesce(shuffle_partitions(named.sparkSession))
+    candidates = sketched.freqItems(["customer_uuid"], share / 2).first()[0]
 
     candidate = F.when(F.col("customer_uuid").isin(candidates), F.col("customer_uuid")).alias("customer_uuid")
     counts = named.groupBy(candidate).agg(F.count("*").alias("approx_records"))

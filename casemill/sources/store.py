@@ -5,6 +5,7 @@ last, lists the folders that make up each table. Nothing is overwritten or delet
 dies leaves the last version intact and readers never see half a load. One job writes at a time.
 """
 
+import logging
 import threading
 import uuid
 from collections import defaultdict
@@ -22,6 +23,8 @@ from casemill.schemas import conform
 from casemill.session import small_frame, together
 from casemill.sources.formats import write_rows
 
+logger = logging.getLogger(__name__)
+
 # A table's folders or files, each with the SQL conditions that pick its since replaced rows.
 Parts = dict[str, list[str]]
 
@@ -153,6 +156,7 @@ class Store:
         content |= {"parts": self._parts, "schemas": schemas}
         files.write_record(self.spark, self._version_path(self.version + 1), content)
         self.version, self.note = self.version + 1, note
+        logger.info("published version %d of %s: %s", self.version, self.root, note)
 
     def _set_table(self, table: str, schema: StructType, kept: Parts, rows: DataFrame, keep: tuple = ()) -> Written:
         """Make the table its ``kept`` parts plus ``rows``; if the write fails it stays as it was."""

@@ -56,6 +56,12 @@ def test_catching_up_in_two_goes_equals_one(spark, awkward_dir, store):
     assert_only_added_to(restarted, awkward_dir)
 
 
+def test_an_extract_that_turns_up_late_is_still_loaded(spark, awkward_dir, store):
+    feed = Feed.from_folder(spark, awkward_dir)
+    with_gap = Feed(*(rows.where("day(extracted_at) != 2") for rows in feed))
+    assert [batches.catch_up(store, arrived, AS_OF).count() for arrived in (with_gap, feed, feed)] == [5, 6, 6]
+
+
 def test_uploads_loaded_earlier_are_not_loaded_again(spark, awkward_dir, store):
     uploads = read_table(spark, awkward_dir, "csv_uploads")
     batches.load_uploads(store, uploads.where("upload_id < 15"), AS_OF)
