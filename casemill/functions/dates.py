@@ -39,11 +39,11 @@ def parse_timestamp(text: Column | str) -> Column:
     """
     text = F.trim(text)
     wall_clock = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
-    offset = F.right(text, F.lit(6)).try_cast("interval hour to minute")
+    in_utc = wall_clock - F.right(text, F.lit(6)).try_cast("interval hour to minute")
     year_first = F.regexp_replace(text, "(..)/(..)/(....)", "$3-$1-$2")
     return (
         F.when(text.rlike(rf"\A{_DATE}(?:{_TIME}Z?)?\z"), text.try_cast("timestamp_ntz"))
-        .when(text.rlike(rf"\A{_DATE}{_TIME}[+-]{_HOUR_MINUTE}\z"), wall_clock - offset)
+        .when(text.rlike(rf"\A{_DATE}{_TIME}[+-]{_HOUR_MINUTE}\z"), F.when(F.year(in_utc).between(1, 9999), in_utc))
         .when(text.rlike(rf"\A\d\d/\d\d/{_YEAR}\z"), year_first.try_cast("timestamp_ntz"))
     )
 

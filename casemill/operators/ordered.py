@@ -63,11 +63,13 @@ def _carried_into_slices(sliced: DataFrame, scan: _Scan) -> DataFrame:
 
 
 def _scan_sliced(rows: DataFrame, scan: _Scan) -> DataFrame:
-    ranged = rows.repartitionByRange(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), *scan.keys, *scan.order)
+    tasks = shuffle_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(_SLICES_PER_TASK * tasks, *scan.keys, *scan.order)
     # Range borders are sampled, so the slices are written down before two plans rely on them.
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
     slice_keys = [*scan.keys, "_slice"]
-    inside = _scan_whole(sliced, replace(scan, keys=slice_keys))
+    # With an explicit count, adaptive execution does not merge well-compressed slices back into one task.
+    inside = _scan_whole(sliced.repartition(tasks, *slice_keys), replace(scan, keys=slice_keys))
     # One row per hot key plus one per range border: a small multiple of the shuffle partitions.
     carried = F.broadcast(_carried_into_slices(sliced, scan))
 

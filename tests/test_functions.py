@@ -76,7 +76,7 @@ def test_unreadable_dates(spark):
     wrong_form = [None, "", "2025", "2025-6-1", "2025-06-01Z", "2025-06-01T10:00", "\t2025-06-01", "2025-06-01\n"]
     wrong_form += ["2025-06-01T10:00:00.1234567", "2025-06-01T10:00:00+0530", "6/1/2025", "٢٠٢٥-06-01"]
     impossible = ["2025-02-29", "13/01/2025", "0000-01-01", "2025-06-01T24:00:00", "2025-06-01T10:00:60"]
-    impossible += ["2025-06-01T10:00:00+24:00", "2025-02-30T10:00:00+01:00"]
+    impossible += ["2025-06-01T10:00:00+24:00", "2025-02-30T10:00:00+01:00", "0001-01-01T00:00:00+01:00"]
     assert_examples(spark, dates.parse_timestamp("v"), dict.fromkeys(wrong_form + impossible))
 
 
