@@ -45,13 +45,26 @@ def lookup(table: DataFrame, *columns) -> DataFrame:
 def spread(table: DataFrame) -> DataFrame:
     """Deal a table out to all cores before costly work on each row, if it may be a single row group.
 
-    Spark reads a row group in one task. A larger table has many and is returned as it is.
+    Spark reads a row group in one task. A larger table, or one of many files, is returned as it is.
     """
-    if _WORTH_SPREADING_BYTES < estimated_bytes(table) < _ROW_GROUP_BYTES:
-        return table.repartition(table.sparkSession.sparkContext.defaultParallelism, table.columns[0])
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if _WORTH_SPREADING_BYTES < estimated_bytes(table) < _ROW_GROUP_BYTES and len(table.inputFiles()) < cores:
+        return table.repartition(cores, table.columns[0])
     return table
 
 
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``table`` for matching ``batch`` against: if only the batch's keys are small, just the rows they name.
+
+    Spark cannot broadcast the side that an outer, semi or anti join keeps, so a small batch would
+    otherwise shuffle the whole of a large table.
+    """
+    keys = batch.select(key)
+    if batch.isStreaming or _fits_broadcast(table) or not _fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), key, "left_semi")
+
+
 def unpack_evenly(
     files: DataFrame, is_large: Column, unpack: Callable[[DataFrame], DataFrame], spread_by: Sequence[str]
 ) -> DataFrame:
@@ -101,13 +114,15 @@ def join_many_to_one(
 
     If ``one`` is within the session's broadcast threshold it is broadcast. Otherwise rows with a hot
     key are salted with a hash of ``spread_by``, columns that tell them apart, and that key's row of
-    ``one`` is repeated for each salt. ``how`` is inner, left, left_semi, left_anti or right. A stream
-    cannot be sampled, so it brings a batch ``profile`` with the same kind of keys.
+    ``one`` is repeated for each salt. ``how`` is inner, left, left_semi, left_anti or right. Where
+    ``many`` is a stream or costly to compute, hot keys are looked for in a ``profile`` with like keys.
     """
     if how == "right" and profile is not None:
         raise ValueError("a right join must find its hot keys in the joined rows themselves")
     if how != "right" and _fits_broadcast(one):
         return many.join(F.broadcast(one), key, how)
+    if how.startswith("left"):
+        one = narrowed(one, many, key)
     hot = hot_keys(many if profile is None else profile, [key])
     if hot is None:
         return many.join(one, key, how)

@@ -15,7 +15,8 @@ from casemill.functions.aggregates import total
 from casemill.functions.dates import moment
 from casemill.operators.rows import first_per_key, union_all
 from casemill.operators.skew import join_many_to_one, lookup
-from casemill.plans.local_load import LOADED_COLUMNS, append_new, is_complete, run_steps, stored_lookups
+from casemill.plans.local_load import LOADED_COLUMNS, append_new, is_complete, run_steps, stored_keys, stored_lookups
+from casemill.schemas import NATURAL_KEYS
 from casemill.session import scratch_tables
 from casemill.sources.store import Store
 from casemill.sources.tables import Feed
@@ -30,9 +31,10 @@ OUTCOMES = [f"{table}_{outcome}" for table in Feed._fields for outcome in ("inse
 
 def _insert_firsts(store: Store, table: str, marked: DataFrame, batch: str, as_of: datetime) -> DataFrame:
     """Insert each new key's earliest loadable record; return the written rows with their ``batch``."""
-    key = LOADED_COLUMNS[table][0]
+    key = NATURAL_KEYS[table]
     loadable = marked.where("loadable").select(*LOADED_COLUMNS[table], batch, "record_no")
-    new = first_per_key(loadable, [key], [batch, "record_no"]).join(store.read(table).select(key), key, "left_anti")
+    firsts = first_per_key(loadable, [key], [batch, "record_no"])
+    new = firsts.join(stored_keys(store, table, marked), key, "left_anti")
     return append_new(store, table, new, as_of, keep=(batch,)).rows
 
 

@@ -16,7 +16,7 @@ from casemill import files, schemas
 from casemill.functions.aggregates import total
 from casemill.functions.dates import moment
 from casemill.operators.rows import first_per_key, new_ids, top
-from casemill.operators.skew import join_many_to_one
+from casemill.operators.skew import join_many_to_one, narrowed
 from casemill.plans.runs import timed
 from casemill.reports import local as local_reports
 from casemill.reports.statistics import store_statistics
@@ -68,13 +68,19 @@ def is_complete(table: str) -> Column:
     return reduce(and_, map(F.isnotnull, LOADED_COLUMNS[table]))
 
 
-def _insert_absent(store: Store, table: str, rows: DataFrame, as_of: datetime) -> dict:
-    """Insert the first complete record of each key not yet stored, counting all records in the same pass."""
+def stored_keys(store: Store, table: str, arriving: DataFrame) -> DataFrame:
+    """The natural keys in ``table``, as far as they matter to the ``arriving`` records."""
+    key = schemas.NATURAL_KEYS[table]
+    return narrowed(store.read(table).select(key), arriving, key)
+
+
+def _insert_absent(store: Store, table: str, rows: DataFrame, stored: DataFrame, as_of: datetime) -> dict:
+    """Insert the first complete record of each key not in ``stored``, counting all records in the same pass."""
     key, *values = LOADED_COLUMNS[table]
     # Incomplete records lose their key, and so shrink to a single row that carries their number.
     keyed = rows.select(F.when(is_complete(table), F.col(key)).alias(key), *values, "record_no")
     firsts = first_per_key(keyed, [key], ["record_no"], records=F.count("*"))
-    marked = firsts.join(store.read(table).select(key, F.lit(True).alias("is_stored")), key, "left")
+    marked = firsts.join(stored.withColumn("is_stored", F.lit(True)), key, "left")
 
     seen = Observation()
     dropped = total(F.when(F.isnull(key), F.col("records")))
@@ -86,7 +92,7 @@ def _insert_absent(store: Store, table: str, rows: DataFrame, as_of: datetime) -
 
 def load_customers(store: Store, customers: DataFrame, as_of: datetime) -> dict:
     """Insert the transformed customers whose key is new; return how many were inserted and skipped."""
-    return _insert_absent(store, "customers", customers, as_of)
+    return _insert_absent(store, "customers", customers, stored_keys(store, "customers", customers), as_of)
 
 
 def load_complaints(store: Store, complaints: DataFrame, as_of: datetime) -> dict:
@@ -94,7 +100,7 @@ def load_complaints(store: Store, complaints: DataFrame, as_of: datetime) -> dic
     ids = store.read("customers").select("customer_uuid", "customer_id")
     owned = join_many_to_one(complaints, ids, "customer_uuid", "left", spread_by=["record_no"])
     mapped = stored_lookups(store).with_ids(owned).fillna({"complaint_text": ""})
-    return _insert_absent(store, "complaints", mapped, as_of)
+    return _insert_absent(store, "complaints", mapped, stored_keys(store, "complaints", complaints), as_of)
 
 
 def pick_unhandled(complaints: DataFrame, resolutions: DataFrame, count: int = SAMPLED_COMPLAINTS) -> DataFrame:

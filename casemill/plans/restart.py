@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemill.operators.rows import union_all
-from casemill.plans.local_load import LOADED_COLUMNS, SURROGATE_KEYS, insert_steps, run_steps
+from casemill.plans.local_load import SURROGATE_KEYS, insert_steps, run_steps
+from casemill.schemas import NATURAL_KEYS
 from casemill.sources.store import Store
 from casemill.sources.tables import Feed
 
@@ -26,7 +27,7 @@ def _census(store: Store, attempt: int) -> DataFrame:
             F.lit(attempt).alias("attempt"),
             F.lit(table).alias("table_name"),
             F.count("*").alias("total_rows"),
-            F.count_distinct(LOADED_COLUMNS[table][0]).alias("distinct_uuids"),
+            F.count_distinct(NATURAL_KEYS[table]).alias("distinct_uuids"),
             F.count_distinct(SURROGATE_KEYS[table]).alias("distinct_ids"),
         )
         for table in Feed._fields

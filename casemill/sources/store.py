@@ -10,8 +10,8 @@ import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +25,12 @@ from casemill.sources.formats import write_rows
 
 logger = logging.getLogger(__name__)
 
-# A table's folders or files, each with the SQL conditions that pick its since replaced rows.
+# A table's folders or files, each with SQL conditions for the rows in it that have been replaced.
 Parts = dict[str, list[str]]
 
 
-class Written(NamedTuple):
+@dataclass(frozen=True)
+class Written:
     """The rows of one write, as read back, and their number."""
 
     rows: DataFrame
@@ -73,7 +74,7 @@ class Store:
         return self._scan(table, self._parts[table], "*")
 
     def highest_id(self, column: str) -> int:
-        """The highest value ever written to an ``_id`` column of that name in any table; at least 0.
+        """The highest value written to any ``_id`` column of that name since the store was empty; at least 0.
 
         New keys above it are never ones that were used before, or that a dangling row points to.
         """

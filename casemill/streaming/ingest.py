@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casemill.functions.aggregates import total
 from casemill.functions.dates import day_of
 from casemill.operators.rows import first_per_key, union_all
-from casemill.operators.skew import spread
+from casemill.operators.skew import narrowed, spread
 from casemill.session import together
 from casemill.sources import documents
 from casemill.sources.store import Store
@@ -68,11 +68,12 @@ def insert_new_complaints(raw_complaints: DataFrame, stored_complaints: DataFram
     A copy may come months later, so no watermark could ever forget a key. The keys seen are read
     from the table itself instead of being held in a state store that would grow without end.
     """
+    key = "complaint_uuid"
 
     def apply(store: Store, batch: DataFrame) -> None:
         store.declare(NEW_COMPLAINTS, batch.schema)
-        seen = union_all(table.select("complaint_uuid") for table in (stored_complaints, store.read(NEW_COMPLAINTS)))
-        firsts = first_per_key(batch, ["complaint_uuid"], ["record_no"])
-        store.append(NEW_COMPLAINTS, firsts.join(seen, "complaint_uuid", "left_anti"))
+        seen = union_all(table.select(key) for table in (stored_complaints, store.read(NEW_COMPLAINTS)))
+        firsts = first_per_key(batch, [key], ["record_no"])
+        store.append(NEW_COMPLAINTS, firsts.join(narrowed(seen, batch, key), key, "left_anti"))
 
-    return StreamJob(raw_complaints.where(F.isnotnull("complaint_uuid")), apply)
+    return StreamJob(raw_complaints.where(F.isnotnull(key)), apply)

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from casemill.files import read_record
 from casemill.schemas import INPUT_TABLES
 from casemill.sources.store import Store
 
@@ -43,12 +44,15 @@ class StreamJob:
     def process(self, root: str, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch to the store at ``root``, unless the store has it already."""
         store = Store(batch.sparkSession, root)
+        stream_id = read_record(store.spark, f"{root}/checkpoint/metadata")["id"]
+        if store.progress.get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"the checkpoint in {root} is not the one that its tables were written with")
         if batch_id <= store.progress.get("batch_id", -1):
             # Stateful operators save their state only if the batch is run.
             batch.write.format("noop").mode("append").save()
             return
         self.apply(store, batch)
-        store.progress["batch_id"] = batch_id
+        store.progress.update(stream_id=stream_id, batch_id=batch_id)
         store.publish(action="stream batch")
 
     def start(self, root: str, **trigger) -> StreamingQuery:

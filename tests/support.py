@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -80,12 +81,16 @@ def evaluate(spark, expression, values, kind: str = "string") -> list:
     return [result for _, result in tuples(rows.select("i", expression.alias("result")))]
 
 
+@cache
+def _tables_in_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for name in INPUT_TABLES:
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    return connection
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return pa.table(connection.sql(statement))
+    return pa.table(_tables_in_duckdb(data_dir).sql(statement))
 
 
 def _in_order(rows) -> list[tuple]:

@@ -77,6 +77,15 @@ def test_salted_join_balances_its_tasks(spark, as_if_large):
         assert largest_task_share(skew.join_many_to_one(skewed(spark), one, "key", "left", spread_by=["id"])) < 0.12
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_small_batch_narrows_a_large_table_before_it_is_shuffled(spark, how):
+    batch = frame(spark, "id long, key long", [(1, 5), (2, 5), (3, None), (4, -1)])
+    table = spark.range(3_000_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
+    assert tuples(skew.narrowed(table, batch, "key")) == [(5, 10)] and skew.narrowed(table, table, "key") is table
+    joined = skew.join_many_to_one(batch, table, "key", how, spread_by=["id"])
+    assert tuples(joined) == tuples(batch.join(table, "key", how))
+
+
 def test_a_large_file_is_dealt_out_and_no_record_is_lost(spark):
     files = frame(spark, "file int, size int", [(1, 9000), (2, 3), (3, None)]).repartition(1)
 

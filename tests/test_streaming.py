@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the arrival order, and across stops, crashes and replays."""
 
 import random
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -78,6 +79,13 @@ def test_three_deliveries_and_two_crashes(spark, awkward_dir, tmp_path, monkeypa
     assert Store(spark, str(tmp_path / "job")).version == 3
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_path):
+    queries.stream_current_status(spark, awkward_dir, root=str(tmp_path / "job"))
+    shutil.copytree(tmp_path / "job", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(StreamingQueryException, match="not the one"):
+        queries.stream_current_status(spark, awkward_dir, root=str(tmp_path / "copy"))
+
+
 def test_landed_documents_fill_both_tables(spark, awkward_dir, tmp_path):
     unreadable = queries.stream_extract_files(spark, awkward_dir, root=str(tmp_path)).groupBy().sum("unreadable")
     store = Store(spark, str(tmp_path))
