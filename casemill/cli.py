@@ -100,7 +100,7 @@ def load_uploads(args: argparse.Namespace) -> None:
 def merge(args: argparse.Namespace) -> None:
     """Update the store's demographics and complaint statuses from the feed."""
     store = Store(build_session(), args.store)
-    merges.merge_feed(store, Feed.from_folder(store.spark, args.data), _now(args))
+    print(files.to_json(merges.merge_feed(store, Feed.from_folder(store.spark, args.data), _now(args))))
 
 
 def refresh_summary(args: argparse.Namespace) -> None:

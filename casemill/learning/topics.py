@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.aggregates import ratio, share_within
 from casemill.learning.features import words
-from casemill.operators.skew import spread
+from casemill.operators.skew import lookup, spread
 from casemill.session import materialize
 
 VOCABULARY_WORDS = 5000
@@ -34,7 +34,7 @@ def cross_type_vocabulary(complaints: DataFrame, total: int) -> list[str]:
     per_type = uses.where(F.length("word") > 2).groupBy("word", "type_id").agg(F.count("*").alias("uses"))
     type_shares = complaints.groupBy("type_id").agg((F.count("*") / total).alias("type_share"))
     per_word = (
-        per_type.join(type_shares, "type_id")
+        per_type.join(lookup(materialize(type_shares, "type-shares"), "*"), "type_id")
         .groupBy("word")
         .agg(
             F.sum("uses").alias("uses"),

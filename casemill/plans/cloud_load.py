@@ -24,21 +24,28 @@ AGENTS = 10
 REQUIRED = {
     "customers": ("customer_uuid", "first_name", "last_name", "email"),
     "complaints": (
-        *("complaint_uuid", "complaint_type", "complaint_text", "severity"),
-        *("priority", "status", "complaint_date", "customer_id"),
+        "complaint_uuid",
+        "complaint_type",
+        "complaint_text",
+        "severity",
+        "priority",
+        "status",
+        "complaint_date",
+        "customer_id",
     ),
 }
 _LAYOUTS = {"customers": schemas.CLOUD_STORED_CUSTOMERS, "complaints": schemas.CLOUD_STORED_COMPLAINTS}
 
 
-def _load_or_set_aside(store: Store, table: str, rows: DataFrame) -> dict[str, int]:
+def _load_or_set_aside(store: Store, table: str, rows: DataFrame, *file_order: str) -> dict[str, int]:
     """In one pass, key the complete rows into ``table`` and put the others in ``rejected_<table>``."""
-    layout = _LAYOUTS[table]
+    layout, key = _LAYOUTS[table], schemas.SURROGATE_KEYS[table]
     missing = F.coalesce(*[F.when(F.isnull(name), name) for name in REQUIRED[table]])
-    keyed = rows.withColumns({layout.names[0]: new_ids(), "missing_value": missing})
+    keyed = rows.withColumns({key: new_ids(), "missing_value": missing})
     keyed = schemas.conform(keyed, layout, keep=("record_no", "missing_value"))
-    tables = {table: layout, f"rejected_{table}": keyed.drop(layout.names[0]).schema}
-    return store.append_split(keyed, F.when(F.isnull("missing_value"), table).otherwise(f"rejected_{table}"), tables)
+    tables = {table: layout, f"rejected_{table}": keyed.drop(key).schema}
+    destination = F.when(F.isnull("missing_value"), table).otherwise(f"rejected_{table}")
+    return store.append_split(keyed, destination, tables, file_order)
 
 
 def _with_lookup(rows: DataFrame, label: str, table: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -53,7 +60,7 @@ def _load_complaints(store: Store, complaints: DataFrame, lookups: Lookups, hour
     rows = _with_lookup(rows, "severity", lookups.severity_levels, "severity_name", "severity_level", "severity_id")
     rows = _with_lookup(rows, "complaint_type", lookups.complaint_types, "type_name", "type_id")
     dated = rows.withColumns({"complaint_date": day_of("complaint_date"), "resolution_time_hours": hours})
-    return _load_or_set_aside(store, "complaints", dated)
+    return _load_or_set_aside(store, "complaints", dated, "complaint_date")
 
 
 def write_resolutions(store: Store, complaints: DataFrame, as_of: datetime, invent_scores: bool = False) -> Written:

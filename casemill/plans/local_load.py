@@ -32,7 +32,6 @@ TABLES = {
     "complaints": schemas.STORED_COMPLAINTS,
     "complaint_resolutions": schemas.STORED_RESOLUTIONS,
 }
-SURROGATE_KEYS = {"customers": "customer_id", "complaints": "complaint_id", "complaint_resolutions": "resolution_id"}
 
 # The columns that a load fills from the feed, the natural key first.
 LOADED_COLUMNS = {
@@ -57,8 +56,13 @@ def stored_lookups(store: Store) -> Lookups:
 
 
 def append_new(store: Store, table: str, rows: DataFrame, as_of: datetime, keep: tuple[str, ...] = ()) -> Written:
-    """Append ``rows`` with fresh surrogate keys and a ``created_at`` stamp."""
-    key = SURROGATE_KEYS[table]
+    """Append ``rows`` with fresh surrogate keys and a ``created_at`` stamp.
+
+    Complaints are written in date order, which lets reports on recent days skip most of each file.
+    """
+    if table == "complaints":
+        rows = rows.sortWithinPartitions("complaint_date")
+    key = schemas.SURROGATE_KEYS[table]
     stamped = rows.withColumns({key: new_ids(above=store.highest_id(key)), "created_at": moment(as_of)})
     return store.append(table, stamped, keep)
 

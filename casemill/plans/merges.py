@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from casemill.functions.dates import moment
 from casemill.functions.text import strip
 from casemill.operators.rows import last_per_key, new_ids
+from casemill.schemas import SURROGATE_KEYS
 from casemill.sources.store import Store
 from casemill.sources.tables import Feed
 from casemill.transforms.local import transform_customers
 
 DEMOGRAPHICS = ("age_group", "region", "customer_type", "gender")
+CHANGE_LOGS = {"customers": "customer_changes", "complaints": "status_changes"}
 
 
 def merged_customers(stored: DataFrame, raw_customers: DataFrame, as_of: datetime, ids_above: int = 0) -> DataFrame:
@@ -32,7 +34,7 @@ def merged_customers(stored: DataFrame, raw_customers: DataFrame, as_of: datetim
         "customer_id": F.coalesce("customer_id", "new_id"),
         "created_at": F.when(is_new, moment(as_of)).otherwise(F.col("created_at")),
     }
-    return both.withColumns(changes).select(*stored.drop("action").columns, "action")
+    return both.withColumns(changes).select(*stored.columns, "action")
 
 
 def merged_statuses(stored: DataFrame, raw_complaints: DataFrame) -> DataFrame:
@@ -50,19 +52,33 @@ def merged_statuses(stored: DataFrame, raw_complaints: DataFrame) -> DataFrame:
     }
     status = F.when(changed, F.col("sent")).otherwise(F.col("status"))
     merged = stored.join(latest, "complaint_uuid", "left").withColumns({**outcome, "status": status})
-    return merged.select(*stored.drop(*outcome).columns, *outcome)
+    return merged.select(*stored.columns, *outcome)
 
 
 def save_merged(store: Store, table: str, merged: DataFrame) -> DataFrame:
-    """Publish ``merged`` as the new state of ``table`` and return it as written."""
+    """Publish a whole merged table, with the columns that tell what the merge did, and return it as written."""
     written = store.replace(table, merged)
     store.publish(action=f"merge {table}", rows=written.count)
     return written.rows
 
 
-def merge_feed(store: Store, raw: Feed, as_of: datetime) -> None:
-    """Apply both merges to a store and publish them together."""
+def _apply_changes(store: Store, table: str, changed: DataFrame) -> int:
+    logged = store.append(CHANGE_LOGS[table], changed)
+    if logged.count:
+        store.merge(table, logged.rows.select(store.read(table).columns), [SURROGATE_KEYS[table]])
+    return logged.count
+
+
+def merge_feed(store: Store, raw: Feed, as_of: datetime) -> dict[str, int]:
+    """Apply both merges to a live store, publish them together and return how many rows changed.
+
+    The changed rows are appended to a log for each table, and only files that hold one are rewritten.
+    """
     customers = merged_customers(store.read("customers"), raw.customers, as_of, store.highest_id("customer_id"))
-    store.replace("customers", customers)
-    store.replace("complaints", merged_statuses(store.read("complaints"), raw.complaints))
-    store.publish(action="merge feed")
+    complaints = merged_statuses(store.read("complaints"), raw.complaints)
+    counts = {
+        "customers": _apply_changes(store, "customers", customers.where(F.col("action") != "unchanged")),
+        "complaints": _apply_changes(store, "complaints", complaints.where("changed")),
+    }
+    store.publish(action="merge feed", **counts)
+    return counts

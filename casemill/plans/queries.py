@@ -216,8 +216,19 @@ def cloud_load_refresh(spark: SparkSession, data_dir: str, *, as_of: datetime =
     options = RunOptions(output, f"{output}/warehouse", runs.MODES["load"], data_dir, as_of=as_of, **pair)
     cloud_run.run(spark, options)
     return cloud_reports.analytics_view(Warehouse.from_folder(spark, options.store), as_of).select(
-        *("complaint_uuid", "complaint_id", "customer_id", "customer_uuid", "full_name", "customer_segment"),
-        *("complaint_type", "severity", "severity_level", "status", "channel", "sentiment", "urgency_score"),
+        "complaint_uuid",
+        "complaint_id",
+        "customer_id",
+        "customer_uuid",
+        "full_name",
+        "customer_segment",
+        "complaint_type",
+        "severity",
+        "severity_level",
+        "status",
+        "channel",
+        "sentiment",
+        "urgency_score",
         "complaint_date",
         F.isnotnull("resolution_id").alias("has_resolution"),
     )

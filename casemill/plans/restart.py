@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemill.operators.rows import union_all
-from casemill.plans.local_load import SURROGATE_KEYS, insert_steps, run_steps
-from casemill.schemas import NATURAL_KEYS
+from casemill.plans.local_load import insert_steps, run_steps
+from casemill.schemas import NATURAL_KEYS, SURROGATE_KEYS
 from casemill.sources.store import Store
 from casemill.sources.tables import Feed
 

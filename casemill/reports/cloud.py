@@ -56,11 +56,26 @@ def analytics_view(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     resolutions = warehouse.resolutions.select("complaint_id", "resolution_id", *handling)
     day = day_of("complaint_date")
     return join_complaints(resolutions, described, "right").select(
-        *("complaint_id", "resolution_id", "complaint_uuid", "customer_id", *_CUSTOMER_COLUMNS),
-        *("complaint_type", "complaint_text", "severity", "severity_level", "priority", "urgency_score"),
-        *("status", "channel", "sentiment"),
+        "complaint_id",
+        "resolution_id",
+        "complaint_uuid",
+        "customer_id",
+        *_CUSTOMER_COLUMNS,
+        "complaint_type",
+        "complaint_text",
+        "severity",
+        "severity_level",
+        "priority",
+        "urgency_score",
+        "status",
+        "channel",
+        "sentiment",
         day.alias("complaint_date"),
-        *("complaint_day_of_week", "complaint_month", "is_weekend", "resolution_time_hours", *handling),
+        "complaint_day_of_week",
+        "complaint_month",
+        "is_weekend",
+        "resolution_time_hours",
+        *handling,
         F.datediff(F.lit(as_of.date()), day).alias("days_since_complaint"),
     )
 

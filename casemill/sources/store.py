@@ -97,11 +97,13 @@ class Store:
         schema = self._schemas[table] if table in self else rows.drop(*keep).schema
         return self._set_table(table, schema, self._parts.get(table, {}), rows, keep)
 
-    def append_split(self, rows: DataFrame, table_of: Column, tables: Mapping[str, StructType]) -> dict[str, int]:
+    def append_split(
+        self, rows: DataFrame, table_of: Column, tables: Mapping[str, StructType], file_order: Sequence[str] = ()
+    ) -> dict[str, int]:
         """In one pass, append each row to the one of ``tables`` that ``table_of`` names; return the counts."""
         part = f"split-{uuid.uuid4().hex}"
         measures = {table: F.count_if(F.col("table") == table) for table in tables}
-        routed = rows.withColumn("table", table_of)
+        routed = rows.withColumn("table", table_of).sortWithinPartitions("table", *file_order)
         counts = self._write(routed, part, partition_by="table", **measures)
         for table, schema in tables.items():
             self.declare(table, schema)

@@ -65,11 +65,11 @@ class Lookups(NamedTuple):
     def standard(cls, spark: SparkSession) -> "Lookups":
         """The four severities and seven types that a new warehouse starts with."""
         severities = [
-            {"severity_id": level, "severity_name": name, "severity_level": level}
+            {"severity_id": level, "severity_name": name, "severity_level": level, "description": V.DESCRIPTIONS[name]}
             for level, name in enumerate(V.SEVERITIES, 1)
         ]
         types = [
-            {"type_id": number, "type_name": name, "category": category}
+            {"type_id": number, "type_name": name, "category": category, "description": V.DESCRIPTIONS[name]}
             for number, (name, category) in enumerate(V.TYPE_CATEGORIES.items(), 1)
         ]
         return cls(

@@ -42,7 +42,10 @@ def current_status(resolutions: DataFrame) -> StreamJob:
     """Keep each complaint's latest entry, its number of entries and its latest satisfaction score."""
     score = F.col("customer_satisfaction_score")
     entries = resolutions.select(
-        *("complaint_id", "resolution_id", "resolution_status", "resolver_name"),
+        "complaint_id",
+        "resolution_id",
+        "resolution_status",
+        "resolver_name",
         F.lit(1).alias("entries"),
         score.alias("last_score"),
         F.when(score.isNotNull(), F.col("resolution_id")).alias("scored_resolution_id"),

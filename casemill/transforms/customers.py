@@ -30,10 +30,10 @@ def as_known_on_arrival(raw_complaints: DataFrame, raw_customers: DataFrame) ->
 
 
 def _contacts(customers: DataFrame) -> DataFrame:
-    """Each customer's distinct usable emails and phones; only emails hold an @, so the two never collide."""
+    """Each record's usable email and phone; only emails hold an @, so the two never collide."""
     email, digits = clean_email("email"), F.regexp_replace("phone", "[^0-9]+", "")
     usable = F.array(F.when(email.contains("@"), email), F.when(F.length(digits) >= LEAST_PHONE_DIGITS, digits))
-    return customers.select("customer_uuid", F.explode(usable).alias("contact")).dropna()
+    return customers.select("record_no", "customer_uuid", F.explode(usable).alias("contact")).dropna()
 
 
 def identity_clusters(raw_customers: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def identity_clusters(raw_customers: DataFrame) -> DataFrame:
     contacts = _contacts(customers)
     ends = contacts.groupBy("contact").agg(F.min("customer_uuid").alias("a"), F.max("customer_uuid").alias("last"))
     shared = ends.where(F.col("a") != F.col("last")).drop("last")
-    linked = join_many_to_one(contacts, shared, "contact", spread_by=["customer_uuid"])
+    linked = join_many_to_one(contacts, shared, "contact", spread_by=["record_no"])
     members = connected_components(linked.select("a", F.col("customer_uuid").alias("b")))
 
     clusters = members.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))

@@ -29,6 +29,21 @@ TYPE_CATEGORIES = {
     "Refund Requests": "Financial",
 }
 
+# What a new warehouse's lookups say about each severity and type.
+DESCRIPTIONS = {
+    "Critical": "Someone is at risk or cannot work at all",
+    "High": "The customer is losing money or time",
+    "Medium": "A nuisance that can be worked around",
+    "Low": "Nothing is broken",
+    "Product Quality": "The goods are faulty",
+    "Service Issues": "The customer was treated badly",
+    "Billing Problems": "The amount asked is wrong",
+    "Delivery Issues": "The goods came late, damaged or never",
+    "Technical Support": "A device or program misbehaves",
+    "Account Management": "The customer cannot use or change their account",
+    "Refund Requests": "The customer wants their money back",
+}
+
 # Other names that desks use for a label, in lower case.
 AGE_GROUP_ALIASES = {"young adult": "18-25", "middle aged": "36-45", "65 and above": "65+", "senior": "65+"}
 REGION_ALIASES = {"northeast": "North", "northwest": "North", "southeast": "South", "southwest": "South"}

@@ -17,15 +17,41 @@ from casemill import vocabulary as V
 from tests.support import write_tables
 
 TEXTS = [
-    *(None, "", " \t\u00a0", "NULL", "\\N", '"', 'say "hi", twice\r\nthen\nleave\r', "back\\slash\\", "#hash"),
-    *("Minor OUTAGE & more", "Unimportant", "billing\u2003\n error", "bil*ling error", "billing & error"),
+    None,
+    "",
+    " \t\xa0",
+    "NULL",
+    "\\N",
+    '"',
+    'say "hi", twice\r\nthen\nleave\r',
+    "back\\slash\\",
+    "#hash",
+    "Minor OUTAGE & more",
+    "Unimportant",
+    "billing\u2003\n error",
+    "bil*ling error",
+    "billing & error",
     "A question?",
-    *("whatever, bad bad good", "unhappy \U0001f621 but great", "cafe\u0301 café ½ 包裹", "\x1cedge\x1f", "x " * 9000),
+    "whatever, bad bad good",
+    "unhappy \U0001f621 but great",
+    "cafe\u0301 café ½ 包裹",
+    "\x1cedge\x1f",
+    "x " * 9000,
 ]
 GOOD_DATES = [
-    *("2025-06-01", " 2025-06-02T10:00:00 ", "2025-03-09 02:30:00", "2025-06-03T23:30:00.5-01:00", "05/30/2025"),
-    *("2025-07-01T12:00:00Z", "2025-07-01T12:00:00.000001", "2025-06-01T00:10:00+05:30", "1970-01-01", "2031-01-01"),
-    *("2025-05-30T02:00:00", "2025-06-02T01:00:00-00:30", "1500-03-01"),
+    "2025-06-01",
+    " 2025-06-02T10:00:00 ",
+    "2025-03-09 02:30:00",
+    "2025-06-03T23:30:00.5-01:00",
+    "05/30/2025",
+    "2025-07-01T12:00:00Z",
+    "2025-07-01T12:00:00.000001",
+    "2025-06-01T00:10:00+05:30",
+    "1970-01-01",
+    "2031-01-01",
+    "2025-05-30T02:00:00",
+    "2025-06-02T01:00:00-00:30",
+    "1500-03-01",
 ]
 BAD_DATES = [None, "", " ", "n/a", "2025-02-30", "2025-6-1", "2025-06-01T24:00:00", "13/01/2025", "2025-06-01\n"]
 STATUSES = [*V.STATUSES, "RESOLVED", "closed", "Resolved ", "Escalated"]

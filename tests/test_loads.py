@@ -80,23 +80,22 @@ def test_sampled_complaints_get_a_row_and_are_not_sampled_again(awkward_dir, sto
 
 
 def test_merging_keeps_keys_and_other_columns_and_is_repeatable(spark, awkward_dir, store):
-    def merged() -> tuple[list, list]:
-        merges.merge_feed(store, Feed.from_folder(spark, awkward_dir), AS_OF)
-        complaints = store.read("complaints").drop("previous_status", "changed", "updated_at")
-        return tuples(store.read("customers").drop("action")), tuples(complaints)
-
-    stored_customers = tuples(store.read("customers").drop(*merges.DEMOGRAPHICS))
-    stored_complaints = store.read("complaints").drop("status")
-    first = merged()
-    customers = store.read("customers")
-    assert tuples(customers.where("action != 'inserted'").drop(*merges.DEMOGRAPHICS, "action")) == stored_customers
-    assert tuples(store.read("complaints"), *stored_complaints.columns) == tuples(stored_complaints)
-    new_ids = tuples(customers.where("action = 'inserted'"), "customer_id")
-    assert len(set(new_ids)) == len(new_ids) and min(new_ids) > max(tuples(stored_complaints, "customer_id"))
-
-    assert merged() == first
-    assert set(tuples(store.read("customers"), "action")) == {("unchanged",)}
-    assert set(tuples(store.read("complaints"), "changed")) == {(False,)}
+    feed = Feed.from_folder(spark, awkward_dir)
+    old_customers = store.read("customers").drop(*merges.DEMOGRAPHICS)
+    old_complaints = store.read("complaints").drop("status")
+    assert all(merges.merge_feed(store, feed, AS_OF).values())
+    assert merges.merge_feed(store, feed, AS_OF) == {"customers": 0, "complaints": 0}
+
+    customers, complaints = map(Store(spark, store.root).read, Feed._fields)
+    demographics = f"SELECT * EXCLUDE (action) FROM ({duckdb_sql.MERGED_CUSTOMERS})"
+    assert_matches_sql(customers.select("customer_uuid", *merges.DEMOGRAPHICS), awkward_dir, demographics)
+    statuses = f"SELECT complaint_id, status FROM ({duckdb_sql.MERGED_STATUSES})"
+    assert_matches_sql(complaints.select("complaint_id", "status"), awkward_dir, statuses)
+
+    assert set(tuples(old_customers)) < set(tuples(customers, *old_customers.columns))
+    assert tuples(old_complaints) == tuples(complaints, *old_complaints.columns)
+    new_ids = tuples(store.read("customer_changes").where("action = 'inserted'"), "customer_id")
+    assert len(set(new_ids)) == len(new_ids) and min(new_ids) > max(tuples(old_complaints, "customer_id"))
 
 
 def test_cloud_keys_are_one_to_one_with_uuids(spark, awkward_dir):
