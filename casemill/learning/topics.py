@@ -6,7 +6,7 @@ type are left out first, and latent Dirichlet allocation looks for themes in the
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -17,6 +17,8 @@ from casemill.learning.features import words
 from casemill.operators.skew import lookup, spread
 from casemill.session import materialize
 
+# Complaints are short; with few topics each would be a mix of unrelated phrases.
+TOPICS = 40
 VOCABULARY_WORDS = 5000
 TOP_WORDS = 8
 
@@ -47,7 +49,15 @@ def cross_type_vocabulary(complaints: DataFrame, total: int) -> list[str]:
     return [row["word"] for row in ranked if row["word"] not in stop_words]
 
 
-def with_topics(complaints: DataFrame, kept: Sequence[str], topics: int = 12, seed: int = 0) -> DataFrame:
+def _topic_names(model: LDAModel, vocabulary: Sequence[str]) -> list[str]:
+    """Each topic's heaviest words, down to a quarter of the first one's weight."""
+    return [
+        ", ".join(vocabulary[index] for index, weight in zip(indices, weights) if weight >= weights[0] / 4)
+        for _, indices, weights in sorted(model.describeTopics(TOP_WORDS).collect())
+    ]
+
+
+def with_topics(complaints: DataFrame, kept: Sequence[str], topics: int = TOPICS, seed: int = 0) -> DataFrame:
     """Each complaint's ``kept`` columns, its strongest ``topic`` and that topic's ``top_words``.
 
     The last two are null for a complaint in which no word of the vocabulary occurs.
@@ -66,15 +76,14 @@ def with_topics(complaints: DataFrame, kept: Sequence[str], topics: int = 12, se
     rate = min(1.0, max(1 / _UPDATES, _COMPLAINTS_PER_UPDATE / total))
     lda = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=rate, learningOffset=1.0)
     model = lda.fit(corpus.where(has_words))
-    described = sorted(model.describeTopics(TOP_WORDS).collect())
-    names = [", ".join(vocabulary[index] for index in topic["termIndices"]) for topic in described]
+    names = _topic_names(model, vocabulary)
 
     mixed = model.transform(corpus).withColumn("mix", vector_to_array(F.col("topicDistribution")))
     strongest = F.when(has_words, F.array_position("mix", F.array_max("mix")) - 1).cast("int")
     return mixed.select(*kept, strongest.alias("topic")).withColumn("top_words", F.get(F.lit(names), "topic"))
 
 
-def monthly_topics(complaints: DataFrame, topics: int = 12) -> DataFrame:
+def monthly_topics(complaints: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Each theme's complaints per month, its share of the month and the share of its commonest type.
 
     A low ``largest_type_share`` shows a theme that the fixed types scatter.

@@ -1,4 +1,7 @@
-"""A saved copy of the local daily summary, kept current by redoing only the days that new rows touch."""
+"""A saved copy of the local daily summary, kept current by redoing only the days that new rows touch.
+
+A merge that moves customers to other regions touches no day in this sense; save the summary anew after one.
+"""
 
 from datetime import date, datetime, time
 

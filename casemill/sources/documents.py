@@ -31,7 +31,8 @@ _DOCUMENT = schemas.record(
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``landed_at`` and ``body`` of the documents at ``path``.
 
-    That is a Parquet table of them, or else a JSON file or a folder tree of JSON files.
+    That is a Parquet table of them, or else a JSON file or a folder tree of JSON files. Spark does
+    not list files of zero bytes, so those give no row.
     """
     if not path:
         raise ValueError("the path of the landed files is required")

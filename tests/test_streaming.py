@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the arrival order, and across stops, crashes and replays."""
 
+import os
 import random
 import shutil
 from datetime import date, datetime
@@ -12,7 +13,8 @@ from pyspark.errors import StreamingQueryException
 from casemill.catalog import package_queries
 from casemill.schemas import INPUT_TABLES
 from casemill.sources.store import Store
-from casemill.streaming import monitors, queries
+from casemill.streaming import cases, monitors, queries
+from casemill.streaming.job import stream_table
 from tests.support import arrow_table, assert_matches_sql, raw_complaint, table_rows, tuples
 from tests.test_against_sql import STATEMENTS
 
@@ -105,6 +107,26 @@ def test_a_late_complaint_joins_two_episodes(spark, tmp_path):
     assert arrive(2) == [(1, 3, 3)]
 
 
+def test_a_file_with_an_old_date_is_not_overlooked(spark, tmp_path):
+    for number in range(2):
+        deliver(tmp_path, "raw_complaints", [raw_complaint(number, "c", "k")])
+        if number:
+            os.utime(tmp_path / "raw_complaints.parquet/1.parquet", (1e9, 1e9))
+        counts = queries.stream_quality_monitor(spark, str(tmp_path), root=str(tmp_path / "job"))
+    assert tuples(counts, "records") == [(2,)]
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, awkward_dir, tmp_path):
+    rows = table_rows(awkward_dir, "stored_resolutions")
+    for start in range(4):
+        deliver(tmp_path, "stored_resolutions", rows[start::4])
+    job = cases.current_status(stream_table(spark, str(tmp_path), "stored_resolutions", batch_bytes=1))
+    store = job.catch_up(str(tmp_path / "job"))
+    assert store.version == 4
+    statuses = store.read(cases.CURRENT_STATUS).drop("scored_resolution_id")
+    assert_matches_sql(statuses, awkward_dir, STATEMENTS["stream_current_status"])
+
+
 def test_a_closed_day_is_never_written_again(spark, tmp_path):
     def arrive(*records: tuple[int, str, int]) -> Store:
         rows = [
