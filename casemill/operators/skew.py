@@ -6,6 +6,7 @@ optional side of an outer join and not in a stateful stream. These joins split i
 """
 
 import math
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +20,14 @@ from casemill.session import shuffle_partitions, small_frame
 HOT_KEY_ROWS = "spark.casemill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
+# A lookup has so few keys that a shuffle would be all skew, so up to this size it is always broadcast.
 LOOKUP_BYTES = 8 * 2**20
+
 _WORTH_SPREADING_BYTES = 2**19
 _ROW_GROUP_BYTES = 128 * 2**20
 _TYPICAL_ROW_BYTES = 100
+
+# The sample is large enough to meet the smallest hot key this many times.
 _SIGHTINGS = 200
 
 
@@ -32,8 +37,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return estimated_bytes(rows) <= int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def lookup(table: DataFrame, *columns) -> DataFrame:

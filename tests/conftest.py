@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from casemill.operators.skew import HOT_KEY_ROWS
 from casemill.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +49,5 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths meant for huge ones: no automatic broadcast, hot keys split."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "1"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield

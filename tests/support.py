@@ -13,9 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casemill import vocabulary as V
+from casemill.operators.skew import HOT_KEY_ROWS
 from casemill.schemas import INPUT_TABLES
 from casemill.session import small_frame
 
+# Makes small tables take the paths meant for huge ones: no automatic broadcast, and hot keys split.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "1"}
+
 DAY_ONE = datetime(2025, 6, 1, 2)
 
 LOOKUP_ROWS = {
@@ -90,7 +94,8 @@ def _tables_in_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    return pa.table(_tables_in_duckdb(data_dir).sql(statement))
+    with _tables_in_duckdb(data_dir).cursor() as cursor:
+        return pa.table(cursor.sql(statement))
 
 
 def _in_order(rows) -> list[tuple]:

@@ -1,8 +1,10 @@
 """Every query with a determined result equals its plain SQL statement run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from casemill.catalog import all_queries
+from casemill.catalog import all_queries, package_queries
 from casemill.chat import duckdb_sql as chat
 from casemill.plans import duckdb_sql as plans
 from casemill.quality import duckdb_sql as quality
@@ -10,7 +12,7 @@ from casemill.reports import duckdb_sql as reports
 from casemill.sources import duckdb_sql as sources
 from casemill.streaming import duckdb_sql as streaming
 from casemill.transforms import duckdb_sql as transforms
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, session_settings
 
 STATEMENTS = {
     "extract_to_json": sources.JSON_EXTRACT_COMPLAINTS,
@@ -111,24 +113,27 @@ UNSTATED = {
     "satisfaction_survey_weights": ["weight"],
 }
 
-each_query = pytest.mark.parametrize("name", STATEMENTS)
+# The fixture that names each set of tables, and the settings under which it is queried.
+TABLE_SETS = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
-def check(spark, name: str, data_dir: str) -> None:
+def compare(spark, name: str, data_dir: str) -> None:
     result = all_queries()[name](spark, data_dir).drop(*UNSTATED.get(name, []))
     assert_matches_sql(result, data_dir, STATEMENTS[name])
 
 
-@each_query
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@each_query
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module", params=TABLE_SETS)
+def comparisons(request, spark):
+    """The selected comparisons on one set of tables, running side by side since none fills the cores."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in selected if case["comparisons"] == request.param]
+    batches, streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+    with session_settings(spark, TABLE_SETS[request.param]), batches, streams:
+        pools = dict.fromkeys(package_queries("streaming"), streams)
+        yield {name: pools.get(name, batches).submit(compare, spark, name, data_dir) for name in names}
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -102,6 +102,13 @@ def test_only_a_side_of_checked_size_is_broadcast(spark):
     assert "BroadcastHashJoin" not in physical_plan(large.join(skew.lookup(large, "key"), "key"))
 
 
+@pytest.mark.parametrize(("threshold", "fits"), [("-1", False), ("7999", False), ("8000b", True), ("1MB", True)])
+def test_the_sessions_broadcast_threshold_decides(spark, threshold, fits):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold, skew.HOT_KEY_ROWS: "1"}):
+        joined = skew.join_many_to_one(skewed(spark), spark.range(1000).toDF("key"), "key", spread_by=["id"])
+        assert ("_salt" not in physical_plan(joined)) == fits
+
+
 def test_a_hot_key_is_ordered_by_many_tasks(spark, as_if_large):
     with session_settings(spark, UNMERGED_TASKS):
         linked = ordered.with_previous(skewed(spark), ["key"], ["id"], ["id"])
