@@ -1,6 +1,7 @@
 """Raking (iterative proportional fitting) of sample weights to known margins."""
 
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,29 @@ from casemill.session import materialize, scratch_tables
 IN_MEMORY_CELLS = 50_000
 MAX_SWEEPS = 10_000
 
+_NEWTON_LABELS = 1000
+
 
 class NotConverged(RuntimeError):
     """The weights were still moving after the last allowed sweep."""
 
 
+def _newton_factors(codes: Sequence[np.ndarray], targets: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+    """One damped Newton step on all labels at once.
+
+    Sweeps alone crawl when a huge cell, such as a shared account, has labels that few others have.
+    """
+    *starts, size = np.cumsum([0, *(code.max() + 1 for code in codes)])
+    labels = [start + code for start, code in zip(starts, codes)]
+    hessian = np.zeros((size, size))
+    for pair in product(labels, labels):
+        np.add.at(hessian, pair, fitted)
+    gradient = sum(np.bincount(label, targets - fitted, size) for label in labels)
+    effects = np.linalg.lstsq(hessian, gradient)[0]
+    step = sum(effects[label] for label in labels)
+    return np.exp(step / max(1.0, np.abs(step).max()))
+
+
 def _rake_in_memory(cells: DataFrame, dimensions: Sequence[str], target: str, sample: str, tolerance: float):
     table = cells.toArrow()
     targets, fitted = table[target].to_numpy(), table[sample].to_numpy().astype(float)
@@ -31,6 +50,8 @@ def _rake_in_memory(cells: DataFrame, dimensions: Sequence[str], target: str, sa
             movement = np.abs(factors - 1).max(initial=movement)
         if movement <= tolerance:
             return cells.sparkSession.createDataFrame(table.append_column("_fitted", pa.array(fitted)))
+        if sum(code.max() + 1 for code in codes) <= _NEWTON_LABELS:
+            fitted *= _newton_factors(codes, targets, fitted)
     raise NotConverged(f"no fit after {MAX_SWEEPS} sweeps")
 
 

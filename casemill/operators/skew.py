@@ -55,7 +55,7 @@ def spread(table: DataFrame) -> DataFrame:
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     if _WORTH_SPREADING_BYTES < estimated_bytes(table) < _ROW_GROUP_BYTES and len(table.inputFiles()) < cores:
-        return table.repartition(cores, table.columns[0])
+        return table.repartition(cores)
     return table
 
 

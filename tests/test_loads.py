@@ -5,13 +5,14 @@ from datetime import datetime
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from casemill.plans import batches, duckdb_sql, local_load, merges, queries, summary
 from casemill.sources.store import Store
 from casemill.sources.tables import WAREHOUSE_TABLES, Feed, Warehouse, read_table
 from casemill.vocabulary import AS_OF
-from tests.support import assert_matches_sql, dicts, table_rows, tuples
+from tests.support import assert_matches_sql, dicts, table_rows, tuples, write_tables
 
 
 @pytest.fixture
@@ -108,6 +109,14 @@ def test_cloud_keys_are_one_to_one_with_uuids(spark, awkward_dir):
     assert len(set(ids)) == len(ids) and None not in ids
 
 
+@pytest.mark.parametrize("load", [queries.local_load_complaints, queries.cloud_load_refresh])
+def test_loaded_complaints_lie_in_date_order(spark, awkward_dir, tmp_path, load):
+    feed = {table: table_rows(awkward_dir, table) for table in ("raw_customers", "raw_complaints")}
+    paths = store_behind(spark, load(spark, write_tables(tmp_path, **feed))).read("complaints").inputFiles()
+    files = [pq.read_table(urlparse(path).path)["complaint_date"].to_pylist() for path in paths]
+    assert files and all(dates == sorted(dates) for dates in files)
+
+
 def test_a_refresh_writes_only_touched_days_and_can_be_repeated(spark, awkward_dir, tmp_path):
     warehouse, since = Warehouse.from_folder(spark, awkward_dir), datetime(2025, 6, 24)
     store = Store(spark, str(tmp_path))

@@ -86,6 +86,12 @@ def test_a_small_batch_narrows_a_large_table_before_it_is_shuffled(spark, how):
     assert tuples(joined) == tuples(batch.join(table, "key", how))
 
 
+def test_only_a_table_of_middling_size_is_spread(spark):
+    tiny, middling, huge = (spark.range(0, rows, 1, 1) for rows in (10, 10**6, 10**9))
+    assert skew.spread(tiny) is tiny and skew.spread(huge) is huge
+    assert skew.spread(middling).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_a_large_file_is_dealt_out_and_no_record_is_lost(spark):
     files = frame(spark, "file int, size int", [(1, 9000), (2, 3), (3, None)]).repartition(1)
 
@@ -220,3 +226,10 @@ def test_raking_recovers_known_factors(spark, in_memory_cells):
     assert len(raked) == 6
     for cell in raked:
         assert cell["weight"] == pytest.approx(row_factors[cell["r"]] * column_factors[cell["c"]], rel=1e-6)
+
+
+@pytest.mark.parametrize("huge", [10**6, 10**10])
+def test_raking_converges_when_a_huge_cell_has_rare_labels(spark, huge):
+    cells = [("x", "p", huge, 2 * huge), ("y", "q", huge, 15 * huge), ("x", "q", 2, 20), ("y", "p", 1, 3)]
+    raked = rake(frame(spark, "r string, c string, sample long, target long", cells), ["r", "c"], "target", "sample")
+    assert [weight for *_, weight in tuples(raked)] == pytest.approx([2, 10, 3, 15], rel=1e-5)

@@ -1,18 +1,22 @@
 """Whole runs: their files, records, modes and failures, and the command line."""
 
 import json
+import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from casemill import cli
+from casemill.catalog import all_queries, package_queries
 from casemill.plans import cloud_run, landed, local_run
 from casemill.plans.runs import FAILED, MODES, SUCCESS, RunOptions
 from casemill.sources.store import Store
 from casemill.sources.tables import WAREHOUSE_TABLES, read_table
 from casemill.vocabulary import AS_OF
-from tests.support import dicts, raw_complaint, raw_customer, tuples, write_tables
+from tests.support import assert_matches_sql, dicts, raw_complaint, raw_customer, tuples, write_tables
+from tests.test_against_sql import STATEMENTS, UNSTATED
 
 
 @pytest.fixture
@@ -140,6 +144,20 @@ def test_a_failed_file_gets_an_error_record_and_no_rows(spark, awkward_dir, tmp_
         assert names and not names & failed
 
 
+def test_reports_read_a_cloud_store_as_they_read_plain_tables(spark, tmp_path):
+    root = str(tmp_path / "store")
+    cloud_run.run(spark, RunOptions(str(tmp_path), root, mock_records=400, as_of=AS_OF))
+    tables = {name: dicts(Store(spark, root).read(table)) for table, name in WAREHOUSE_TABLES.items()}
+    plain = write_tables(tmp_path / "plain", **tables)
+
+    def compare(name: str) -> None:
+        assert_matches_sql(all_queries()[name](spark, root).drop(*UNSTATED.get(name, [])), plain, STATEMENTS[name])
+
+    readers = {*package_queries("reports"), "store_integrity_check", "resolution_hours_audit"} & STATEMENTS.keys()
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(compare, [name for name in readers if "raw_complaints" not in STATEMENTS[name]]))
+
+
 def test_command_line_from_mock_records_to_reports(spark, tmp_path, capsys):
     def run(*arguments) -> str:
         assert cli.main(list(map(str, arguments))) == 0
@@ -167,6 +185,11 @@ def test_command_line_upkeep_of_a_store(spark, options):
     assert tuples(store.read("daily_summary"), "complaint_count") == [(2,)]
 
 
+def test_every_named_query_is_documented():
+    listed = re.findall(r"^- \*\*`(\w+)`", (Path(__file__).parents[1] / "QUERIES.md").read_text(), re.MULTILINE)
+    assert listed == list(all_queries())
+
+
 def test_command_line_exit_codes(spark, tmp_path):
     transform = ["run", "local", "--mode", "transform", "--output", str(tmp_path)]
     with pytest.raises(SystemExit, match="2"):
