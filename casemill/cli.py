@@ -16,7 +16,7 @@ from casemill.sources.documents import read_landed_files
 from casemill.sources.formats import write_rows
 from casemill.sources.jdbc import export_warehouse
 from casemill.sources.store import Store
-from casemill.sources.tables import Feed, Lookups, Warehouse, read_table
+from casemill.sources.tables import WAREHOUSE_TABLES, Feed, Lookups, Warehouse, read_table
 
 RUNS = {"local": local_run.run, "cloud": cloud_run.run}
 FILE_TRANSFORMS = {"local": landed.transform_local, "cloud": landed.transform_cloud}
@@ -85,6 +85,13 @@ def transform_files(args: argparse.Namespace) -> None:
     _deliver(FILE_TRANSFORMS[args.rules](read_landed_files(build_session(), args.input), args.output, _now(args)), args)
 
 
+def copy_store(args: argparse.Namespace) -> None:
+    """Start a store from a folder's warehouse tables, or from the current tables of another store."""
+    spark = build_session()
+    tables = list(Store(spark, args.data)) or WAREHOUSE_TABLES
+    Warehouse.from_folder(spark, args.data).copy(*tables, root=args.store)
+
+
 def catch_up(args: argparse.Namespace) -> None:
     """Load the daily extracts that the store has no record of yet."""
     store = _store_for_loading(args)
@@ -187,6 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(resume, "rules").add_argument("error_record", help="the error.json that the failed run saved")
     option = command(transform_files, "rules", "--output", "--as-of", gives_rows=True).add_argument
     option("--input", required=True, help="folder of JSON documents, or a Parquet table of them")
+    command(copy_store, "--data", "--store")
     option = command(catch_up, "--data", "--store", "--as-of", gives_rows=True).add_argument
     option("--until", type=datetime.fromisoformat, help="leave extracts after this time for later")
     command(load_uploads, "--data", "--store", "--as-of", gives_rows=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casemill.files import utc_now
 from casemill.operators.rows import union_all
+from casemill.operators.skew import spread
 from casemill.session import new_folder
 from casemill.sources import documents, mock, uploads
 from casemill.sources.extracts import read_extract, write_extract
@@ -57,7 +58,7 @@ def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_mock_complaints(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """An invented complaint feed for the stored customers, to rehearse a load at its real size."""
-    return mock.complaints_for_customers(Warehouse.from_folder(spark, data_dir).customers, as_of)
+    return mock.complaints_for_customers(spread(Warehouse.from_folder(spark, data_dir).customers), as_of)
 
 
 def generate_mock_resolutions(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:

@@ -9,7 +9,7 @@ import logging
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -65,6 +65,9 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._schemas
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._schemas)
+
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later changes don't show in the returned frame."""
         if table not in self:

@@ -176,13 +176,16 @@ def test_command_line_from_mock_records_to_reports(spark, tmp_path, capsys):
     assert "daily_open_backlog" in run("list-queries")
 
 
-def test_command_line_upkeep_of_a_store(spark, options):
-    places = ["--data", options.data_dir, "--store", options.store]
-    for command in (["catch-up", *places], ["merge", *places], ["refresh-summary", *places[2:]]):
-        assert cli.main(command) == 0
-    store = Store(spark, options.store)
+def test_command_line_upkeep_of_a_store(spark, options, tmp_path):
+    for command in ("copy-store", "catch-up", "load-uploads", "merge"):
+        assert cli.main([command, "--data", options.data_dir, "--store", options.store]) == 0
+    assert cli.main(["refresh-summary", "--store", options.store]) == 0
+    assert cli.main(["copy-store", "--data", options.store, "--store", str(tmp_path / "successor")]) == 0
+
+    store = Store(spark, str(tmp_path / "successor"))
     assert tuples(store.read("complaints"), "complaint_uuid", "status") == [("c1", "Open"), ("c3", "Open")]
     assert tuples(store.read("daily_summary"), "complaint_count") == [(2,)]
+    assert tuples(store.read("scheduled_loads"), "complaints_inserted") == [(2,)]
 
 
 def test_every_named_query_is_documented():
