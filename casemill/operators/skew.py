@@ -1,8 +1,8 @@
 """Finding hot keys, and joins that spread them over many tasks.
 
 A shared walk-in account or one endlessly re-sent complaint can own a third of a table. Adaptive
-execution splits such a key only in some plans: not next to an aggregate on the same key, not on the
-optional side of an outer join and not in a stateful stream. These joins split it in all of them.
+execution splits such a key only in some plans: not next to an aggregate on the same key and not on
+the optional side of an outer join. These joins split it in all of them.
 """
 
 import math
@@ -66,7 +66,7 @@ def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     otherwise shuffle the whole of a large table.
     """
     keys = batch.select(key)
-    if batch.isStreaming or _fits_broadcast(table) or not _fits_broadcast(keys):
+    if _fits_broadcast(table) or not _fits_broadcast(keys):
         return table
     return table.join(F.broadcast(keys), key, "left_semi")
 
@@ -121,7 +121,7 @@ def join_many_to_one(
     If ``one`` is within the session's broadcast threshold it is broadcast. Otherwise rows with a hot
     key are salted with a hash of ``spread_by``, columns that tell them apart, and that key's row of
     ``one`` is repeated for each salt. ``how`` is inner, left, left_semi, left_anti or right. Where
-    ``many`` is a stream or costly to compute, hot keys are looked for in a ``profile`` with like keys.
+    ``many`` is costly to compute, hot keys are looked for in a ``profile`` with like keys.
     """
     if how == "right" and profile is not None:
         raise ValueError("a right join must find its hot keys in the joined rows themselves")

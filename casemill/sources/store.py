@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from casemill import files
 from casemill.operators.rows import join_null_safe, union_all
 from casemill.schemas import conform
-from casemill.session import small_frame, together
+from casemill.session import scratch_tables, small_frame, together
 from casemill.sources.formats import write_rows
 
 logger = logging.getLogger(__name__)
@@ -136,9 +136,8 @@ class Store:
         to the current ones. Files cover ranges of keys, so changes to recent keys touch few of them.
         """
         self.declare(table, changes.schema)
-        changes.persist()
-        try:
-            merged = changes
+        with scratch_tables(self.spark) as saved:
+            merged = changes = saved(changes)
             touched, untouched = self._split_by_keys(table, changes, keys)
             if touched:
                 stored = self._scan(table, touched, "*")
@@ -147,8 +146,6 @@ class Store:
                 else:
                     merged = join_null_safe(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)
             self._set_table(table, self._schemas[table], untouched, merged.repartitionByRange(*keys))
-        finally:
-            changes.unpersist()
 
     def compact(self, table: str, most_parts: int) -> None:
         """Rewrite a table in one piece if it is scattered over more than ``most_parts``."""

@@ -9,11 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casemill.files import read_record
 from casemill.schemas import INPUT_TABLES
+from casemill.session import session_settings
 from casemill.sources.store import Store
 
 # A long backlog is worked off in batches of this size, so that a failure costs at most one of them.
 BATCH_BYTES = 2**40
 
+# Every shuffle partition of a streaming aggregate saves state files in every batch, even if it is empty.
+SUMMARY_PARTITIONS = 4
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """An input table as a stream of its files, oldest first. Without ``batch_bytes`` a batch takes all new ones."""
@@ -36,11 +40,12 @@ class StreamJob:
     stream: DataFrame
     apply: Callable[[Store, DataFrame], object]
     output_mode: str = "append"
+    partitions: int | None = None
 
     @classmethod
-    def upserting(cls, aggregate: DataFrame, table: str, keys: Sequence[str]) -> "StreamJob":
-        """The job that keeps one current row per key of a streaming aggregate in ``table``."""
-        return cls(aggregate, lambda store, changed: store.merge(table, changed, keys), "update")
+    def summarising(cls, aggregate: DataFrame, table: str, keys: Sequence[str]) -> "StreamJob":
+        """The job that keeps one current row per key in ``table``, for a streaming aggregate with few keys."""
+        return cls(aggregate, lambda store, changed: store.merge(table, changed, keys), "update", SUMMARY_PARTITIONS)
 
     def process(self, root: str, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch to the store at ``root``, unless the store has it already."""
@@ -59,8 +64,11 @@ class StreamJob:
     def start(self, root: str, **trigger) -> StreamingQuery:
         """Start, or resume, the job on the store at ``root``, for example with ``processingTime="1 minute"``."""
         writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{root}/checkpoint")
-        return writer.foreachBatch(partial(self.process, root)).start()
+        writer = writer.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(partial(self.process, root))
+        # A stream takes a copy of the session's settings as it starts.
+        own = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        with session_settings(self.stream.sparkSession, own):
+            return writer.start()
 
     def catch_up(self, root: str) -> Store:
         """Process everything that has arrived, stop, and return the store."""

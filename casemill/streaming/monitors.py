@@ -14,7 +14,7 @@ from casemill.functions.aggregates import mean, total
 from casemill.functions.complaints import is_finished, is_high_priority, is_resolved
 from casemill.functions.dates import day_of, hours, moment, parse_timestamp
 from casemill.operators.rows import union_all
-from casemill.operators.skew import join_many_to_one
+from casemill.operators.skew import join_many_to_one, narrowed
 from casemill.reports.star import lowered, with_severity
 from casemill.session import scratch_tables, together
 from casemill.sources.store import Store
@@ -43,7 +43,7 @@ def daily_summary(complaints: DataFrame, warehouse: Warehouse) -> StreamJob:
             mean("resolution_time_hours").alias("avg_resolution_hours"),
         )
     )
-    return StreamJob.upserting(summary, DAILY_SUMMARY, ["complaint_day", "severity_name"])
+    return StreamJob.summarising(summary, DAILY_SUMMARY, ["complaint_day", "severity_name"])
 
 
 def extract_quality(raw_complaints: DataFrame) -> StreamJob:
@@ -58,21 +58,35 @@ def extract_quality(raw_complaints: DataFrame) -> StreamJob:
     }
     counts = [F.count("*").alias("records"), *[F.count_if(fault).alias(name) for name, fault in faults.items()]]
     quality = with_parsed_date(raw_complaints).groupBy("extracted_at").agg(*counts)
-    return StreamJob.upserting(quality, EXTRACT_QUALITY, ["extracted_at"])
+    return StreamJob.summarising(quality, EXTRACT_QUALITY, ["extracted_at"])
+
+
+def _add_up_windows(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("high_priority", "critical")]
+    return counts.groupBy("window_start", "window_end", "region").agg(*sums)
 
 
 def high_priority_windows(complaints: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep Critical and High complaints per region over 24-hour windows that start every six hours."""
+    """Keep Critical and High complaints per region over 24-hour windows that start every six hours.
+
+    Joined in the stream itself, all customers would be shuffled for every batch. So each batch is
+    joined and counted on its own, and its counts are added to the table.
+    """
+
+    def apply(store: Store, batch: DataFrame) -> None:
+        regions = narrowed(warehouse.customers.select("customer_id", *lowered("region")), batch, "customer_id")
+        located = join_many_to_one(batch, regions, "customer_id", spread_by=["complaint_id"])
+        placed = located.withColumn("window", F.window("complaint_date", "24 hours", "6 hours")).select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "region",
+            F.lit(1).alias("high_priority"),
+            (F.col("severity_name") == "Critical").cast("int").alias("critical"),
+        )
+        store.merge(PRIORITY_WINDOWS, _add_up_windows(placed), ["window_start", "region"], _add_up_windows)
+
     pressing = with_severity(complaints, warehouse).where(is_high_priority(F.col("severity_name")))
-    regions = warehouse.customers.select("customer_id", *lowered("region"))
-    located = join_many_to_one(
-        pressing, regions, "customer_id", spread_by=["complaint_id"], profile=warehouse.complaints
-    )
-    counts = located.groupBy(F.window("complaint_date", "24 hours", "6 hours"), "region").agg(
-        F.count("*").alias("high_priority"), F.count_if(F.col("severity_name") == "Critical").alias("critical")
-    )
-    bounds = [F.col(f"window.{end}").alias(f"window_{end}") for end in ("start", "end")]
-    return StreamJob.upserting(counts.select(*bounds, "*").drop("window"), PRIORITY_WINDOWS, ["window_start", "region"])
+    return StreamJob(pressing.select("complaint_id", "customer_id", "complaint_date", "severity_name"), apply)
 
 
 def close_days(raw_complaints: DataFrame, allowance_hours: int = LATE_AFTER_HOURS) -> StreamJob:

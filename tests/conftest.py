@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from casemill.session import build_session
+from casemill.session import build_session, session_settings
 from tests.awkward_tables import write_awkward_tables
-from tests.support import AS_IF_LARGE, session_settings, write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")

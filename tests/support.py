@@ -1,7 +1,6 @@
 """Building small input tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -124,15 +123,3 @@ def assert_matches_sql(result, data_dir: str, statement: str) -> None:
 
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

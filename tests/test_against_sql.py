@@ -9,10 +9,11 @@ from casemill.chat import duckdb_sql as chat
 from casemill.plans import duckdb_sql as plans
 from casemill.quality import duckdb_sql as quality
 from casemill.reports import duckdb_sql as reports
+from casemill.session import session_settings
 from casemill.sources import duckdb_sql as sources
 from casemill.streaming import duckdb_sql as streaming
 from casemill.transforms import duckdb_sql as transforms
-from tests.support import AS_IF_LARGE, assert_matches_sql, session_settings
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 STATEMENTS = {
     "extract_to_json": sources.JSON_EXTRACT_COMPLAINTS,

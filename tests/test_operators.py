@@ -12,7 +12,8 @@ from casemill.operators import ordered, series, skew
 from casemill.operators.components import connected_components
 from casemill.operators.raking import rake
 from casemill.operators.rows import first_per_key, last_per_key, new_ids, top
-from tests.support import dicts, frame, physical_plan, session_settings, tuples
+from casemill.session import session_settings
+from tests.support import dicts, frame, physical_plan, tuples
 
 UNMERGED_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
 

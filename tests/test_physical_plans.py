@@ -5,11 +5,12 @@ import re
 import pytest
 
 from casemill.catalog import all_queries, package_queries
+from casemill.session import session_settings
 from casemill.sources.documents import parse_documents, records
 from casemill.sources.tables import Feed, read_table
 from casemill.transforms import local
 from casemill.vocabulary import AS_OF
-from tests.support import physical_plan, session_settings
+from tests.support import physical_plan
 
 
 @pytest.fixture

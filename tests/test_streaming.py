@@ -12,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 
 from casemill.catalog import package_queries
 from casemill.schemas import INPUT_TABLES
+from casemill.session import session_settings
 from casemill.sources.store import Store
 from casemill.streaming import cases, monitors, queries
-from casemill.streaming.job import stream_table
+from casemill.streaming.job import SUMMARY_PARTITIONS, stream_table
 from tests.support import arrow_table, assert_matches_sql, raw_complaint, table_rows, tuples
 from tests.test_against_sql import STATEMENTS
 
@@ -116,6 +117,13 @@ def test_a_file_with_an_old_date_is_not_overlooked(spark, tmp_path):
     assert tuples(counts, "records") == [(2,)]
 
 
+def test_a_summary_keeps_few_state_partitions_and_leaves_the_session_alone(spark, awkward_dir, tmp_path):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        queries.stream_daily_summary(spark, awkward_dir, root=str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "300"
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == SUMMARY_PARTITIONS
+
+
 def test_a_backlog_is_worked_off_in_several_batches(spark, awkward_dir, tmp_path):
     rows = table_rows(awkward_dir, "stored_resolutions")
     for start in range(4):
