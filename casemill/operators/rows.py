@@ -53,7 +53,8 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that later filters read instead of computing again.
 
     A filter is pushed below a projection by copying the projected expression into it, once for each
-    mention. It cannot be pushed below a generator.
+    mention. It cannot be pushed below a generator. The price is that the column is computed even
+    where it is not used.
     """
     return rows.withColumn(name, F.explode(F.array(costly)))
 

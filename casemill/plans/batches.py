@@ -16,7 +16,7 @@ from casemill.functions.dates import moment
 from casemill.operators.rows import first_per_key, union_all
 from casemill.operators.skew import join_many_to_one, lookup
 from casemill.plans.local_load import LOADED_COLUMNS, append_new, is_complete, run_steps, stored_keys, stored_lookups
-from casemill.schemas import NATURAL_KEYS
+from casemill.schemas import NATURAL_KEYS, SHORT_COMPLAINT
 from casemill.session import scratch_tables
 from casemill.sources.store import Store
 from casemill.sources.tables import Feed
@@ -29,12 +29,13 @@ SCHEDULE_LOG = "scheduled_loads"
 OUTCOMES = [f"{table}_{outcome}" for table in Feed._fields for outcome in ("inserted", "skipped", "dropped")]
 
 
-def _insert_firsts(store: Store, table: str, marked: DataFrame, batch: str, as_of: datetime) -> DataFrame:
-    """Insert each new key's earliest loadable record; return the written rows with their ``batch``."""
+def _insert_firsts(
+    store: Store, table: str, marked: DataFrame, stored: DataFrame, batch: str, as_of: datetime
+) -> DataFrame:
+    """Insert the earliest loadable record of each key not in ``stored``; return those rows with their ``batch``."""
     key = NATURAL_KEYS[table]
     loadable = marked.where("loadable").select(*LOADED_COLUMNS[table], batch, "record_no")
-    firsts = first_per_key(loadable, [key], [batch, "record_no"])
-    new = firsts.join(stored_keys(store, table, marked), key, "left_anti")
+    new = first_per_key(loadable, [key], [batch, "record_no"]).join(stored, key, "left_anti")
     return append_new(store, table, new, as_of, keep=(batch,)).rows
 
 
@@ -59,17 +60,21 @@ def _load_batches(store: Store, log: str, feed: Feed, batches: DataFrame, as_of:
     (batch,) = batches.columns
     customers = feed.customers.withColumn("loadable", is_complete("customers"))
     old_customers = store.read("customers").select("customer_uuid", "customer_id")
-    new_customers = _insert_firsts(store, "customers", customers, batch, as_of)
+    stored = stored_keys(store, "customers", customers)
+    new_customers = _insert_firsts(store, "customers", customers, stored, batch, as_of)
     arrivals = new_customers.select("customer_uuid", "customer_id", F.col(batch).alias("known_from"))
 
     with scratch_tables(store.spark) as saved:
-        complaints = saved(_map_complaints(store, feed.complaints, union_all([old_customers, arrivals]), batch))
-        new_complaints = _insert_firsts(store, "complaints", complaints, batch, as_of)
+        # Parsing and cleaning are the costly part, and several plans read their result.
+        records = saved(feed.complaints.select(batch, "record_no", *SHORT_COMPLAINT.names))
+        complaints = _map_complaints(store, records, union_all([old_customers, arrivals]), batch)
+        stored = stored_keys(store, "complaints", records)
+        new_complaints = _insert_firsts(store, "complaints", complaints, stored, batch, as_of)
         tallies = _tallies("customers", customers, new_customers, batch)
         tallies += _tallies("complaints", complaints, new_complaints, batch)
         sums = [total(name).alias(name) for name in OUTCOMES]
-        records = store.append(log, union_all([batches, *tallies]).groupBy(batch).agg(*sums))
-    return {"batches": records.count, **records.rows.agg(*sums).first().asDict()}
+        logged = store.append(log, union_all([batches, *tallies]).groupBy(batch).agg(*sums))
+    return {"batches": logged.count, **logged.rows.agg(*sums).first().asDict()}
 
 
 def load_batches(store: Store, log: str, feed: Feed, batches: DataFrame, as_of: datetime) -> DataFrame:

@@ -50,12 +50,6 @@ def _statistics(*names: str) -> dict[str, str]:
     return {name: f"load.statistics.{name}" for name in names}
 
 
-def _locally_transformed(spark: SparkSession, data_dir: str, as_of: datetime) -> Feed:
-    raw = Feed.from_folder(spark, data_dir).spread()
-    complaints = local.transform_complaints(raw.complaints, raw.customers, as_of)
-    return Feed(local.transform_customers(raw.customers), complaints)
-
-
 def _loadable_copy(spark: SparkSession, data_dir: str) -> Store:
     store = Warehouse.from_folder(spark, data_dir).copy(*Feed._fields, *Lookups._fields)
     store.declare("complaint_resolutions", schemas.STORED_RESOLUTIONS)
@@ -63,6 +57,17 @@ def _loadable_copy(spark: SparkSession, data_dir: str) -> Store:
     return store
 
 
+def _copy_and_transformed_feed(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[Store, Feed]:
+    raw = Feed.from_folder(spark, data_dir).spread()
+
+    def transformed_complaints() -> DataFrame:
+        rows = local.transform_complaints(raw.complaints, raw.customers, as_of)
+        return materialize(rows.select("record_no", *schemas.SHORT_COMPLAINT.names), "transformed")
+
+    store, complaints = together(spark, partial(_loadable_copy, spark, data_dir), transformed_complaints)
+    return store, Feed(local.transform_customers(raw.customers), complaints)
+
+
 def _inserted_from_now_on(store: Store, id_column: str) -> Column:
     return (F.col(id_column) > store.highest_id(id_column)).alias("inserted")
 
@@ -120,9 +125,7 @@ def local_load_customers(spark: SparkSession, data_dir: str, *, as_of: datetime
 
 def local_load_complaints(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Insert the feed's new customers and complaints into a copy of the store and return the complaint table."""
-    store, feed = together(
-        spark, partial(_loadable_copy, spark, data_dir), partial(_locally_transformed, spark, data_dir, as_of)
-    )
+    store, feed = _copy_and_transformed_feed(spark, data_dir, as_of)
     inserted = _inserted_from_now_on(store, "complaint_id")
     local_load.run_steps(store, local_load.insert_steps(store, feed, as_of))
     warehouse = Warehouse(store.read)
@@ -138,13 +141,7 @@ def local_load_csv_uploads(spark: SparkSession, data_dir: str, *, as_of: datetim
 
 def local_load_resume(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Stop a load half way, restart it and repeat it, measuring the saved tables after each attempt."""
-
-    def transformed_once() -> Feed:
-        feed = _locally_transformed(spark, data_dir, as_of)
-        loaded = feed.complaints.select("record_no", *schemas.SHORT_COMPLAINT.names)
-        return Feed(feed.customers, materialize(loaded, "transformed"))
-
-    store, feed = together(spark, partial(_loadable_copy, spark, data_dir), transformed_once)
+    store, feed = _copy_and_transformed_feed(spark, data_dir, as_of)
     return restart.drill(spark, store.root, feed, as_of)
 
 
