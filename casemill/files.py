@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and root, so that it means the same to a program without Spark's settings."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, without markers and hidden files."""
     system, location = _locate(spark, folder)
@@ -55,13 +61,13 @@ def read_record(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def write_record(spark: SparkSession, path: str, content: dict) -> None:
-    """Save a JSON object as a new file, which appears whole or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Save a small new file, which appears whole or not at all."""
     folder = path.rpartition("/")[0]
     system, draft = _locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(to_json(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     final = _locate(spark, path)[1]
@@ -69,6 +75,11 @@ def write_record(spark: SparkSession, path: str, content: dict) -> None:
         raise FileExistsError(path)
 
 
+def write_record(spark: SparkSession, path: str, content: dict) -> None:
+    """Save a JSON object as a new file, which appears whole or not at all."""
+    write_bytes(spark, path, to_json(content).encode())
+
+
 def utc_now() -> datetime:
     """The present in UTC, without a zone like every time in the warehouse."""
     return datetime.now(timezone.utc).replace(tzinfo=None)
