@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from casemill.operators.skew import join_many_to_one
 from casemill.schemas import record
-from casemill.session import materialize, scratch_tables
+from casemill.session import Saver
 
-# A contracted graph with no more edges than this is a few megabytes, and one task finishes it.
-REMAINDER_EDGES = 100_000
+# Session setting: a contracted graph with no more edges than this is a few megabytes, and one task finishes it.
+REMAINDER_EDGES = "spark.casemill.remainderEdges"
+DEFAULT_REMAINDER_EDGES = 100_000
 
 
 def _choose_names(edges: DataFrame, seed: int) -> DataFrame:
@@ -62,20 +63,21 @@ def _finish(edges: DataFrame) -> DataFrame:
     return edges.coalesce(1).mapInArrow(label, record(node=kind, component=kind))
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, saved: Saver) -> DataFrame:
     """``node`` and ``component`` for each node that an edge ``a``-``b`` links to another node.
 
-    Two nodes have the same component exactly if a chain of edges joins them.
+    Two nodes have the same component exactly if a chain of edges joins them. Every pass and the result
+    are written with ``saved``, and last as long as its tables do.
     """
-    with scratch_tables(edges.sparkSession) as saved:
-        edges = saved(_simplify(edges))
-        passes = []
-        while edges.count() > remainder_edges:
-            names = saved(_choose_names(edges, seed=len(passes)))
-            edges = saved(_simplify(_rename(edges, ["a", "b"], names)))
-            passes.append(names)
-
-        components = _finish(edges)
-        for names in reversed(passes):
-            components = _rename(names, ["component"], saved(components))
-        return materialize(components, "components")
+    remainder_edges = int(edges.sparkSession.conf.get(REMAINDER_EDGES, str(DEFAULT_REMAINDER_EDGES)))
+    edges = saved(_simplify(edges))
+    passes = []
+    while edges.count() > remainder_edges:
+        names = saved(_choose_names(edges, seed=len(passes)))
+        edges = saved(_simplify(_rename(edges, ["a", "b"], names)))
+        passes.append(names)
+
+    components = saved(_finish(edges))
+    for names in reversed(passes):
+        components = saved(_rename(names, ["component"], components))
+    return components

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from casemill.files import temporary_folder
 
+# Writes a frame to a table and returns that table.
+Saver = Callable[[DataFrame], DataFrame]
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -86,7 +89,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Saver]:
     """A function like :func:`materialize` for tables that are needed only until the block ends."""
     with temporary_folder(spark, shared_folder(spark)) as folder:
         yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")

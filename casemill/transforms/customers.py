@@ -7,6 +7,7 @@ from casemill.functions.customers import clean_email
 from casemill.operators.components import connected_components
 from casemill.operators.ordered import as_of_join, versions
 from casemill.operators.skew import join_many_to_one
+from casemill.session import materialize, scratch_tables
 from casemill.transforms.local import transform_customers
 
 TRACKED = ("region", "customer_type")
@@ -43,14 +44,15 @@ def identity_clusters(raw_customers: DataFrame) -> DataFrame:
     pairs would, with one edge per record even for a placeholder address that millions share.
     """
     customers = raw_customers.where(F.col("customer_uuid").isNotNull())
-    contacts = _contacts(customers)
-    ends = contacts.groupBy("contact").agg(F.min("customer_uuid").alias("a"), F.max("customer_uuid").alias("last"))
-    shared = ends.where(F.col("a") != F.col("last")).drop("last")
-    linked = join_many_to_one(contacts, shared, "contact", spread_by=["record_no"])
-    members = connected_components(linked.select("a", F.col("customer_uuid").alias("b")))
-
-    clusters = members.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
-    labelled = join_many_to_one(members, clusters, "component", spread_by=["node"])
+    with scratch_tables(customers.sparkSession) as saved:
+        contacts = saved(_contacts(customers))
+        ends = contacts.groupBy("contact").agg(F.min("customer_uuid").alias("a"), F.max("customer_uuid").alias("last"))
+        shared = ends.where(F.col("a") != F.col("last")).drop("last")
+        linked = join_many_to_one(contacts, shared, "contact", spread_by=["record_no"])
+        members = connected_components(linked.select("a", F.col("customer_uuid").alias("b")), saved)
+        clusters = members.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+        labelled = materialize(join_many_to_one(members, clusters, "component", spread_by=["node"]), "clusters")
+
     everyone = customers.select("customer_uuid").distinct()
     return everyone.join(labelled, F.col("customer_uuid") == F.col("node"), "left").select(
         "customer_uuid",

@@ -12,12 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casemill import vocabulary as V
+from casemill.operators.components import REMAINDER_EDGES
 from casemill.operators.skew import HOT_KEY_ROWS
 from casemill.schemas import INPUT_TABLES
 from casemill.session import small_frame
 
-# Makes small tables take the paths meant for huge ones: no automatic broadcast, and hot keys split.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "1"}
+# Makes small tables take the paths meant for huge ones: no automatic broadcast, hot keys split, graphs contracted.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "1", REMAINDER_EDGES: "0"}
 
 DAY_ONE = datetime(2025, 6, 1, 2)
 

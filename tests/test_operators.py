@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemill.operators import ordered, series, skew
-from casemill.operators.components import connected_components
+from casemill.operators.components import REMAINDER_EDGES, connected_components
 from casemill.operators.raking import rake
 from casemill.operators.rows import first_per_key, last_per_key, new_ids, top
-from casemill.session import session_settings
+from casemill.session import scratch_tables, session_settings
 from tests.support import dicts, frame, physical_plan, tuples
 
 UNMERGED_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
@@ -203,15 +203,17 @@ def test_components_of_chains_stars_and_loops(spark, remainder_edges):
     chain, star, pair = names[:200], names[200:398], names[398:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), pair, pair[::-1], ("alone", "alone")]
     members = defaultdict(list)
-    for node, component in tuples(connected_components(frame(spark, "a string, b string", edges), remainder_edges)):
-        members[component].append(node)
+    with session_settings(spark, {REMAINDER_EDGES: str(remainder_edges)}), scratch_tables(spark) as saved:
+        for node, component in tuples(connected_components(frame(spark, "a string, b string", edges), saved)):
+            members[component].append(node)
     assert sorted(members.values()) == sorted(map(sorted, (chain, star, pair)))
 
 
 def test_components_around_a_hub_with_salted_joins(spark, as_if_large):
     edges = [(0, n) for n in range(1, 60)] + [(n, n + 1) for n in range(100, 130)]
-    found = connected_components(frame(spark, "a long, b long", edges), remainder_edges=30)
-    assert sorted(count for _, count in tuples(found.groupBy("component").count())) == [31, 60]
+    with session_settings(spark, {REMAINDER_EDGES: "30"}), scratch_tables(spark) as saved:
+        found = connected_components(frame(spark, "a long, b long", edges), saved)
+        assert sorted(count for _, count in tuples(found.groupBy("component").count())) == [31, 60]
 
 
 @pytest.mark.parametrize("in_memory_cells", [0, 100])
