@@ -4,21 +4,87 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.llm.bpe import decode_documents, encode_documents
+from casemill.llm.jaccard_join import jaccard_components
+from casemill.llm.main_text import extract_main_text
 from casemill.llm.packing import cut_into_pieces, pack_pieces
+from casemill.llm.quality import fit_quality_model
 from casemill.llm.tables import read_corpus_table
 from casemill.llm.token_store import write_token_store
 from casemill.llm.tokenizing import ID, tokenizer_file
+from casemill.llm.top_k_search import quantized, top_k_inner_products
+from casemill.llm.toxicity import fit_toxicity_model
+from casemill.operators.skew import spread
 from casemill.session import new_folder
 
 BYTE_VOCABULARY, BYTE_END_ID = "byte_bpe_50k.json", 2
 WORD_VOCABULARY, WORD_END_ID = "word_bpe_49k.json", 1
 SEQUENCE_TOKENS = 4096
 
+# A score from here on predicts label 1.
+THRESHOLD = 0.5
+# The checksum of an id is divided by the first number; ids with the second as remainder are held out of training.
+QUALITY_FOLD, TOXICITY_FOLD = (3, 1), (5, 0)
+
 
 def _token_count() -> Column:
     return (F.length("ids") / ID.itemsize).cast("long").alias("n_tokens")
 
 
+def _held_out(folds: int, remainder: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == remainder
+
+
+def _predictions(documents: DataFrame, fold: tuple[int, int], score: Column) -> DataFrame:
+    scored = spread(documents).select("doc_id", _held_out(*fold).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def learned_quality(spark: SparkSession, data_dir: str) -> Column:
+    """The quality score of any ``text``, learned from a folder's labels. Its metadata is the class of its size."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out(*QUALITY_FOLD))
+    size_class = F.array(F.format_string("bytes=4^%d", F.floor(F.log(4.0, F.octet_length("text")))))
+    return fit_quality_model(read_corpus_table(spark, data_dir, "documents"), labels, size_class).score("text", size_class)
+
+
+def learned_toxicity(spark: SparkSession, data_dir: str) -> Column:
+    """The toxicity score of any ``text``. A folder's labels give the confirmed examples and the class prior."""
+    documents, labels = (
+        read_corpus_table(spark, data_dir, name).where(~_held_out(*TOXICITY_FOLD)) for name in ("documents", "labels")
+    )
+    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    return fit_toxicity_model(documents, labels.where("toxic = 1"), prior).score("text")
+
+
+def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on every page, without what surrounds it, and its length."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, by a model that saw no label of the held-out third."""
+    return _predictions(read_corpus_table(spark, data_dir, "documents"), QUALITY_FOLD, learned_quality(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, by a model that saw nothing of the held-out fifth."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return _predictions(documents, TOXICITY_FOLD, learned_toxicity(spark, data_dir))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under links between texts that share 90% of their three-word shingles."""
+    return jaccard_components(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product in steps of 1/1024."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding", 1024).alias("vector"))
+    queries = vectors.where("vec_id % 100 = 0").withColumnRenamed("vec_id", "query_id")
+    return top_k_inner_products(queries, vectors, k=10, exclude_own=True)
+
+
 def stored_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents to a token store, fetch each by its key and give its place, size and checksum."""
     documents = read_corpus_table(spark, data_dir, "documents")
