@@ -36,12 +36,13 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """An element, which holds the blocks from ``first_block`` up to ``end_block``.
 
-    ``path`` is equal for elements reached through the same tags and classes. ``furniture`` says that the
-    markup calls it, or an ancestor, a menu, advert, comment or the like.
+    ``label`` is two tokens, its tag and its classes, and ``path`` is equal for elements reached through the
+    same labels. ``furniture`` says that the markup calls it, or an ancestor, a menu, advert, comment or the like.
     """
 
     tag: str
     parent: "Element | None"
+    label: str = ""
     path: int = 0
     first_block: int = 0
     end_block: int = 0
@@ -100,15 +101,16 @@ class Page(HTMLParser):
         given = {name: value or "" for name, value in attrs}
         inline = tag in _INLINE or tag in _SILENT
         classes = given.get("class", "")
+        label = f"{tag} .{'.'.join(classes.split())}"
         if not inline and not (self._current.silent and tag in _VOID):
             self._end_implied(tag)
-            self._add_tag(f"<{'.'.join([tag, *classes.split()])}>")
+            self._add_tag(f"<{label}>")
         if tag in _VOID:
             return
 
         parent, role = self._current, given.get("role", "")
-        path = self._paths.setdefault((self._containers[-1].path, tag, classes), len(self._paths) + 1)
-        element = Element(tag, parent, path, len(self.blocks), in_main=parent.in_main, article=parent.article)
+        path = self._paths.setdefault((self._containers[-1].path, label), len(self._paths) + 1)
+        element = Element(tag, parent, label, path, len(self.blocks), in_main=parent.in_main, article=parent.article)
         named = bool(given) and tag not in ("html", "body") and _names_furniture(f"{classes} {given.get('id', '')} {role}")
         hidden = bool(given) and ("hidden" in given or bool(_HIDING_STYLE.search(given.get("style", ""))))
         # In highlighted code, a span of the class "comment" is text like any other.
@@ -127,7 +129,8 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if not self._open_tags[tag]:
             return
-        if tag in _INLINE and self._current is self._containers[-1] and self._current.parent.tag != tag:
+        # The end of an inline element does not end a block that began inside it.
+        if tag in _INLINE and self._current is self._containers[-1]:
             return
         while self._close_current() != tag:
             pass
@@ -159,7 +162,7 @@ class Page(HTMLParser):
     def _close_current(self) -> str:
         element = self._current
         if element is self._containers[-1]:
-            self._add_tag(f"</{element.tag}>")
+            self._add_tag(f"</{element.label}>")
             self._containers.pop()
         element.end_block = len(self.blocks)
         self._open_tags[element.tag] -= 1
