@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from casemill.llm.arrays import binaries, borders_of, bytes_and_borders, lists
 from casemill.llm.merge_tree import GONE, MergeRules, merge_words
 from casemill.llm.tables import id_and_text
-from casemill.llm.tasks import in_slices, map_tasks
+from casemill.llm.tasks import bounded_runs, in_slices, map_tasks
 from casemill.llm.tokenizing import ENCODE_BYTES, ID, Encoder
 from casemill.operators.skew import spread
 from casemill.schemas import TEXT, record
@@ -143,19 +143,25 @@ class Decoder:
         return joined.view(pa.string())
 
 
-def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode_documents(documents: DataFrame, tokenizer_path: str, decode_again: bool = False) -> DataFrame:
     """``doc_id`` and the ``ids`` of each whole ``text``, as little-endian unsigned 32-bit integers.
 
     No special tokens are added, but those spelled in a text get their ids. Every row gives one row,
     also a repeated one or one without id. A null or empty text has no ids. Other columns are ignored.
+    ``decode_again`` adds the ``text`` that the ids decode to, in the same task.
     """
-    encoder = documents.sparkSession.sparkContext.broadcast(SegmentTreeEncoder(tokenizer_path))
+    broadcast = documents.sparkSession.sparkContext.broadcast
+    encoder = broadcast(SegmentTreeEncoder(tokenizer_path))
+    decoder = broadcast(Decoder(tokenizer_path)) if decode_again else None
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in in_slices(batches, "text", ENCODE_BYTES):
-            yield {"doc_id": batch["doc_id"], "ids": binaries(*encoder.value.encode(batch["text"]))}
+            ids = binaries(*encoder.value.encode(batch["text"]))
+            for run in bounded_runs(ids):
+                decoded = {"text": decoder.value.decode(ids[run])} if decoder else {}
+                yield {"doc_id": batch["doc_id"][run], "ids": ids[run]} | decoded
 
-    return map_tasks(id_and_text(spread(documents)), encode, "doc_id long, ids binary")
+    return map_tasks(id_and_text(spread(documents)), encode, "doc_id long, ids binary" + ", text string" * decode_again)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.llm.bpe import decode_documents, encode_documents
+from casemill.llm.bpe import encode_documents
 from casemill.llm.jaccard_join import jaccard_components
 from casemill.llm.main_text import extract_main_text
 from casemill.llm.packing import cut_into_pieces, pack_pieces
@@ -96,9 +96,9 @@ def stored_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def bpe_round_trip_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode it again and give the size and digests of both forms."""
     vocabulary = tokenizer_file(WORD_VOCABULARY, tokenizer_dir)
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    decoded = decode_documents(encoded.select("*", _token_count(), F.sha2("ids", 256).alias("ids_sha256")), vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    both = encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary, decode_again=True)
+    digests = [F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")]
+    return both.select("doc_id", _token_count(), *digests)
 
 
 def packed_piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

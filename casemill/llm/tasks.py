@@ -52,8 +52,11 @@ def bounded_runs(values: pa.Array, run_bytes: int = SLICE_BYTES) -> list[slice]:
 def in_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", run_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """``batches`` cut into the :func:`bounded_runs` of a column."""
-    return (batch[run] for batch in batches for run in bounded_runs(batch[column], run_bytes))
+    """``batches`` cut into the :func:`bounded_runs` of a column. Memory freed by one run goes back to the system."""
+    for batch in batches:
+        for run in bounded_runs(batch[column], run_bytes):
+            yield batch[run]
+            pa.default_memory_pool().release_unused()
 
 
 def map_tasks(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema) -> DataFrame:

@@ -28,7 +28,9 @@ ID = np.dtype("<u4")
 ENCODE_BYTES = 2**23
 
 _MEMORY_BYTES = 48 * 2**20
-_NEW_WORDS_BYTES = 2**18
+# What a batch of remembered words is reckoned to cost besides its content, so that tiny ones cannot pile up.
+_BATCH_BYTES = 2**18
+_NEW_WORDS_BYTES = 2**17
 _WORDS_PER_STRING = 128
 
 # No word holds this, since a cut falls before its space.
@@ -99,7 +101,7 @@ class Encoder(ABC):
     def __init__(self, tokenizer_path: str):
         self.definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self.keeps_words_apart = _keeps_words_apart(json.loads(self.definition))
-        self._known = pa.record_batch({"word": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
+        self._known: list[pa.RecordBatch] = []
 
     @abstractmethod
     def encode_afresh(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -120,21 +122,27 @@ class Encoder(ABC):
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct ``words``, which move to the front of the memory while its oldest words drop out."""
-        place_of_known = pc.index_in(self._known["word"], value_set=words)
-        places = place_of_known.drop_null().to_numpy()
+        found, places = self._take_from_memory(words)
         new_places = np.delete(np.arange(len(words)), places)
         new_words = words.take(new_places).cast(pa.string())
-        found = [self._known["ids"].filter(place_of_known.is_valid())]
         for run in bounded_runs(new_words, _NEW_WORDS_BYTES):
             found.append(binaries(*self.encode_afresh(new_words[run].to_numpy(zero_copy_only=False).tolist())))
-        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([places, new_places])))
+        ids = pa.chunked_array(found, pa.binary()).combine_chunks().take(np.argsort(np.concatenate([places, new_places])))
 
-        recent = pa.record_batch({"word": words, "ids": ids})
-        known = pa.concat_batches([recent, self._known.filter(place_of_known.is_null())])
-        sizes = pc.add(pc.binary_length(known["word"]), pc.binary_length(known["ids"])).to_numpy()
-        self._known = known[: np.searchsorted(np.cumsum(sizes, dtype=np.int64), _MEMORY_BYTES)]
+        known, room = [pa.record_batch({"word": words, "ids": ids}), *self._known], _MEMORY_BYTES
+        self._known = [batch for batch in known if len(batch) and (room := room - batch.nbytes - _BATCH_BYTES) >= 0]
         return ids
 
+    def _take_from_memory(self, words: pa.Array) -> tuple[list[pa.Array], np.ndarray]:
+        """The ids and the places of those ``words`` that are known. Only one batch of the memory is copied at a time."""
+        places = pc.index_in(pa.chunked_array([batch["word"] for batch in self._known], pa.binary()), value_set=words)
+        wanted, found, first = places.is_valid().combine_chunks(), [], 0
+        for number, batch in enumerate(self._known):
+            own, first = wanted.slice(first, len(batch)), first + len(batch)
+            found.append(batch["ids"].filter(own))
+            self._known[number] = batch.filter(pc.invert(own))
+        return found, places.drop_null().to_numpy()
+
 
 class LibraryEncoder(Encoder):
     """Has the ``tokenizers`` library encode every new word."""

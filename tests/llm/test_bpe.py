@@ -73,10 +73,10 @@ def test_any_texts_get_the_ids_of_the_library(name, texts):
 
 
 def test_a_full_memory_forgets_words_without_changing_ids(monkeypatch, byte_vocabulary):
-    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 500)
+    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 3 * tokenizing._BATCH_BYTES)
     encoder, texts = LibraryEncoder(byte_vocabulary), {seed: prose(seed, 300) for seed in range(5)}
     assert {seed: encode(encoder, [text])[0] for seed, text in texts.items()} == library_ids(byte_vocabulary, texts)
-    assert 0 < len(encoder._known) < 100
+    assert len(encoder._known) == 2
 
 
 @pytest.mark.parametrize("kind", [LibraryEncoder, SegmentTreeEncoder])
