@@ -34,7 +34,7 @@ _NEW_WORDS_BYTES = 2**17
 _WORDS_PER_STRING = 128
 
 # No word holds this, since a cut falls before its space.
-_WORD_SEPARATOR = "\x7f \x00"
+_WORD_SEPARATOR = "\x7f\x7f \x00"
 
 # Steps that change a text without looking across the start of a run of white space.
 _LOCAL_NORMALIZERS = (

@@ -22,6 +22,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, id_bytes, library_ids, prose,
 from tests.support import frame, physical_plan, tuples
 
 FRAGMENTS = ["a", "B", "é", "é", "1", "!", "'s", " ", "  ", "\n", "\t", " ", " ", "\x7f", "\x00", "😀"]
+FRAGMENTS += ["\x80", "<|endoftext|>", tokenizing._WORD_SEPARATOR]
 
 
 def encode(encoder, texts) -> list[list[int]]:
@@ -63,7 +64,7 @@ def all_encoders(name: str):
 
 @pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=3)).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)))
 def test_any_texts_get_the_ids_of_the_library(name, texts):
     library, *encoders = all_encoders(name)
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
