@@ -75,4 +75,5 @@ class Words(NamedTuple):
         filled = pc.binary_length(words).to_numpy() > 0
         coded = words.dictionary_encode()
         owners = np.repeat(np.arange(len(texts)), split.value_lengths().to_numpy())[filled]
-        return cls(coded.dictionary, coded.indices.to_numpy()[filled], owners, np.bincount(owners, minlength=len(texts)))
+        per_text = np.bincount(owners, minlength=len(texts))
+        return cls(coded.dictionary, coded.indices.to_numpy()[filled], owners, per_text)

@@ -14,7 +14,9 @@ _INLINE = frozenset(
 # Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not running text.
-_SILENT = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_SILENT = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements that the start of a sibling ends.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}} | dict.fromkeys(
     ("td", "th"), {"td", "th", "tr"}
@@ -111,7 +113,7 @@ class Page(HTMLParser):
         parent, role = self._current, given.get("role", "")
         path = self._paths.setdefault((self._containers[-1].path, label), len(self._paths) + 1)
         element = Element(tag, parent, label, path, len(self.blocks), in_main=parent.in_main, article=parent.article)
-        named = bool(given) and tag not in ("html", "body") and _names_furniture(f"{classes} {given.get('id', '')} {role}")
+        named = tag not in ("html", "body") and _names_furniture(f"{classes} {given.get('id', '')} {role}")
         hidden = bool(given) and ("hidden" in given or bool(_HIDING_STYLE.search(given.get("style", ""))))
         # In highlighted code, a span of the class "comment" is text like any other.
         inline_furniture = inline and named and not (self._open_tags["pre"] or self._open_tags["code"])

@@ -181,7 +181,8 @@ def jaccard_components(
         named = connected_components(links.union(copies.select("doc_id", "original")), saved)
         smallest = named.groupBy("component").agg(F.min("node").alias("smallest"))
         linked = join_many_to_one(named, smallest, "component", spread_by=["node"]).withColumnRenamed("node", "doc_id")
-        rows = placements.where("home").select("doc_id", F.col("size").alias("n_shingles")).join(linked, "doc_id", "left")
+        sizes = placements.where("home").select("doc_id", F.col("size").alias("n_shingles"))
+        rows = sizes.join(linked, "doc_id", "left")
         component = F.coalesce("smallest", "doc_id").alias("component_id")
         return materialize(rows.select("doc_id", "n_shingles", component), "components")
 

@@ -80,9 +80,9 @@ def _around_longest_run(texts: dict[Block, str]) -> list[Block]:
     while container.parent and (container.end_block <= longest[-1].number or container.tag == "p"):
         container = container.parent
     paths = {block.element.path for block in longest}
-    headlines = [block for block in texts if block.element.tag == "h1" and block.number <= longest[0].number]
-    inside = range(container.first_block, container.end_block)
-    return [block for block in texts if block.number in inside or block.element.path in paths or block in headlines[-1:]]
+    headlines = [block.number for block in texts if block.element.tag == "h1" and block.number <= longest[0].number]
+    inside = {*range(container.first_block, container.end_block), *headlines[-1:]}
+    return [block for block in texts if block.number in inside or block.element.path in paths]
 
 
 def _main_text(page: Page, sharing: list[np.ndarray], page_count: int) -> str:
@@ -139,7 +139,8 @@ def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataF
     A host with more than ``group_bytes`` of HTML is dealt at random into shares of that size. Since
     boilerplate is what a fixed part of the pages repeat, every share finds the same template.
     """
-    hosted = pages.select(F.col("page_id").cast("long"), "url", filled("html").alias("html"), host_of("url").alias("host"))
+    content = [filled("html").alias("html"), host_of("url").alias("host")]
+    hosted = pages.select(F.col("page_id").cast("long"), "url", *content)
     shares = F.least(F.ceil(F.sum(F.octet_length("html")) / group_bytes), F.floor(F.count("*") / _LEAST_GROUP_PAGES))
     sizes = hosted.dropna(subset="host").groupBy("host").agg(shares.alias("shares"))
     large_hosts = materialize(sizes.where("shares > 1"), "hosts")

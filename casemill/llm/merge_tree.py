@@ -17,7 +17,7 @@ _LEAST_FOREST = 24
 
 
 class MergeRules:
-    """The merges in rank order, each a row of left id, right id and merged id. Of two rules for a pair the later holds."""
+    """The merges in rank order, each a row of left, right and merged id. Of two for one pair the later holds."""
 
     def __init__(self, merges: np.ndarray):
         self.no_rank = len(merges)

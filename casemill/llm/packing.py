@@ -116,7 +116,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: ``sequence_id``, its joined ``ids``, and their ``doc_ids`` and ``offsets``."""
+    """One row per sequence of packed pieces: ``sequence_id``, the joined ``ids``, ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(

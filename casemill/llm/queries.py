@@ -43,7 +43,8 @@ def learned_quality(spark: SparkSession, data_dir: str) -> Column:
     """The quality score of any ``text``, learned from a folder's labels. Its metadata is the class of its size."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out(*QUALITY_FOLD))
     size_class = F.array(F.format_string("bytes=4^%d", F.floor(F.log(4.0, F.octet_length("text")))))
-    return fit_quality_model(read_corpus_table(spark, data_dir, "documents"), labels, size_class).score("text", size_class)
+    model = fit_quality_model(read_corpus_table(spark, data_dir, "documents"), labels, size_class)
+    return model.score("text", size_class)
 
 
 def learned_toxicity(spark: SparkSession, data_dir: str) -> Column:

@@ -41,6 +41,8 @@ KEYS_PER_INDEX_FILE = 2**16
 
 _SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4")])
 _LOCATION = "doc_id long, shard int, offset long, n_tokens int"
+_FILED_LOCATION = f"{_LOCATION}, file string"
+_PAYLOAD = "doc_id long, start long, ids binary"
 _LENGTH_BYTES = 8
 _SPARK_HASH_SEED = 42
 _IDS_PER_READ = 2**20
@@ -110,11 +112,12 @@ class TokenStore:
         """
         store = keys.sparkSession.sparkContext.broadcast(self)
         wanted = keys.select(F.col("doc_id").cast("long")).dropna().distinct()
-        by_part = wanted.select("*", _index_part(len(self.index_files))).repartition("part").sortWithinPartitions("part")
+        in_parts = wanted.select("*", _index_part(len(self.index_files)))
+        by_part = in_parts.repartition("part").sortWithinPartitions("part")
         located = map_tasks(by_part, lambda batches: store.value._locations(batches), _LOCATION)
         # With an explicit count, these narrow rows are not merged into a few tasks that then read everything.
         by_shard = located.repartitionById(len(self.shard_files), "shard").sortWithinPartitions("shard", "offset")
-        return map_tasks(by_shard, lambda batches: store.value._payloads(batches), "doc_id long, start long, ids binary")
+        return map_tasks(by_shard, lambda batches: store.value._payloads(batches), _PAYLOAD)
 
     def _find(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of ``keys`` that an index file holds, and their slots."""
@@ -211,7 +214,7 @@ def write_token_store(
     keyed = id_and_text(documents).dropna(subset="doc_id")
     ordered = keyed.repartitionByRange(shard_count, "doc_id").sortWithinPartitions("doc_id", "text")
     written = map_tasks(
-        ordered, lambda batches: _write_shard(batches, root, encoder.value, end_id, id_type), f"{_LOCATION}, file string"
+        ordered, lambda batches: _write_shard(batches, root, encoder.value, end_id, id_type), _FILED_LOCATION
     )
     with scratch_tables(spark) as saved:
         locations = saved(written)

@@ -127,14 +127,15 @@ class Encoder(ABC):
         new_words = words.take(new_places).cast(pa.string())
         for run in bounded_runs(new_words, _NEW_WORDS_BYTES):
             found.append(binaries(*self.encode_afresh(new_words[run].to_numpy(zero_copy_only=False).tolist())))
-        ids = pa.chunked_array(found, pa.binary()).combine_chunks().take(np.argsort(np.concatenate([places, new_places])))
+        order = np.argsort(np.concatenate([places, new_places]))
+        ids = pa.chunked_array(found, pa.binary()).combine_chunks().take(order)
 
         known, room = [pa.record_batch({"word": words, "ids": ids}), *self._known], _MEMORY_BYTES
         self._known = [batch for batch in known if len(batch) and (room := room - batch.nbytes - _BATCH_BYTES) >= 0]
         return ids
 
     def _take_from_memory(self, words: pa.Array) -> tuple[list[pa.Array], np.ndarray]:
-        """The ids and the places of those ``words`` that are known. Only one batch of the memory is copied at a time."""
+        """The ids and places of those ``words`` that are known. Only one batch of the memory is copied at a time."""
         places = pc.index_in(pa.chunked_array([batch["word"] for batch in self._known], pa.binary()), value_set=words)
         wanted, found, first = places.is_valid().combine_chunks(), [], 0
         for number, batch in enumerate(self._known):

@@ -64,7 +64,8 @@ def top_k_inner_products(
     """
     asked = _usable(queries, "query_id").groupBy("id").agg(F.min("vector").alias("vector"))
     candidates = _usable(vectors, "vec_id")
-    shards, blocks = (max(1, math.ceil(rows.count() / most)) for rows, most in ((vectors, shard_rows), (queries, block_rows)))
+    shards = math.ceil(vectors.count() / shard_rows) or 1
+    blocks = math.ceil(queries.count() / block_rows) or 1
     asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
     candidates = candidates.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
     candidates = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))

@@ -85,7 +85,7 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _telling_keys(examples: DataFrame, toxic_rows: int, unlabelled_rows: int, prior: float) -> np.ndarray:
-    """The sorted keys that are clearly commoner in the confirmed examples. The size of the sample bounds their number."""
+    """The sorted keys that are clearly commoner in the confirmed examples. The sample's size bounds their number."""
     partial_counts = map_tasks(examples, _count_keys, "key long, toxic long, unlabelled long")
     counts = partial_counts.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
     toxic, unlabelled = F.col("toxic") / toxic_rows, F.col("unlabelled") / unlabelled_rows

@@ -43,10 +43,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     usable = entries.where(host_of("rule").isNotNull() & F.col("effective_at").isNotNull() & (precedence > 0))
     state = ["action", "expires_at", "category"]
     prevailing = F.max(F.struct(precedence, F.isnull("expires_at"), *state)).alias("entry")
-    moments = usable.groupBy(_rule(_labels("rule"), path_segments("rule")).alias("rule"), "effective_at").agg(prevailing)
+    rule = _rule(_labels("rule"), path_segments("rule")).alias("rule")
+    moments = usable.groupBy(rule, "effective_at").agg(prevailing)
     changes = moments.select("rule", "effective_at", *[f"entry.{name}" for name in state], F.lit(0).alias("tiebreak"))
     stretches = versions(changes, "rule", "effective_at", "tiebreak", state)
-    bounded = stretches.select("rule", "action", "category", "valid_from", F.least("valid_to", "expires_at").alias("valid_to"))
+    end = F.least("valid_to", "expires_at").alias("valid_to")
+    bounded = stretches.select("rule", "action", "category", "valid_from", end)
     return bounded.where("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
 
 
@@ -54,10 +56,10 @@ def _possible_rules(captures: DataFrame, most_labels: int, most_segments: int) -
     """Each capture with every ending of its host and beginning of its path that is no longer than the list's rules."""
     labels, segments = F.col("labels"), F.col("segments")
     parsed = captures.select(*_CAPTURE, _labels("url").alias("labels"), path_segments("url").alias("segments"))
-    deep = parsed.dropna(subset=["labels", "fetched_at"]).withColumn(
-        "host_depth", F.explode(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels))))
-    )
-    deep = deep.withColumn("path_depth", F.explode(F.sequence(F.lit(0), F.least(F.size(segments), F.lit(most_segments)))))
+    host_depths = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels)))
+    path_depths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(most_segments)))
+    deep = parsed.dropna(subset=["labels", "fetched_at"]).withColumn("host_depth", F.explode(host_depths))
+    deep = deep.withColumn("path_depth", F.explode(path_depths))
     rule = _rule(F.slice(labels, -F.col("host_depth"), "host_depth"), F.slice(segments, 1, "path_depth"))
     return deep.select(*_CAPTURE, "host_depth", "path_depth", rule.alias("rule"))
 
@@ -72,7 +74,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     captures = captures.select(*_CAPTURE)
     intervals = materialize(validity_intervals(entries), "intervals")
-    most_labels, most_segments = intervals.agg(F.max(F.size(_labels("rule"))), F.max(F.size(path_segments("rule")))).first()
+    depths = [F.max(F.size(parts)) for parts in (_labels("rule"), path_segments("rule"))]
+    most_labels, most_segments = intervals.agg(*depths).first()
     possible = _possible_rules(captures, most_labels or 1, most_segments or 0)
     listed = join_many_to_one(possible, intervals.select("rule").distinct(), "rule", "left_semi", spread_by=_CAPTURE)
 

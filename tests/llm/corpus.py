@@ -74,7 +74,8 @@ def write_corpus(folder: Path, **tables: list[dict]) -> str:
 
 
 def library_ids(vocabulary: str, texts: dict) -> dict:
-    encodings = Tokenizer.from_file(vocabulary).encode_batch([t or "" for t in texts.values()], add_special_tokens=False)
+    filled = [text or "" for text in texts.values()]
+    encodings = Tokenizer.from_file(vocabulary).encode_batch(filled, add_special_tokens=False)
     return {doc_id: encoding.ids for doc_id, encoding in zip(texts, encodings)}
 
 

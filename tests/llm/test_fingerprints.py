@@ -48,6 +48,7 @@ def test_an_update_equals_fingerprinting_anew(spark):
 
 
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):
-    pairs = [(None, ""), ("a\nb", "b\na"), ("", "a"), *((paragraphs(0, 600), paragraphs(s, s + 600)) for s in (30, 200, 600))]
+    pairs = [(None, ""), ("a\nb", "b\na"), ("", "a")]
+    pairs += [(paragraphs(0, 600), paragraphs(shift, shift + 600)) for shift in (30, 200, 600)]
     found = evaluate(spark, likeness(fingerprint(F.col("v")[0]), fingerprint(F.col("v")[1])), pairs, "array<string>")
     assert found[:3] == [1, 1, 0] and found[3:] == pytest.approx([570 / 630, 0.5, 0], abs=0.12)

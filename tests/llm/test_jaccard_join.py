@@ -55,7 +55,8 @@ def variants(seed: int, words: int, count: int, most_edits: int, drifting: bool
 
 @pytest.mark.parametrize("size", [1, 3, 5])
 def test_shingle_sets_have_the_right_sizes_and_overlaps(size):
-    texts = [text or "" for text in ODD_TEXTS[:-1]] + ["A b", "a\tB", "a b c", "É", "é", "a a a a a a a", "a b a b a b a"]
+    texts = [text or "" for text in ODD_TEXTS[:-1]]
+    texts += ["A b", "a\tB", "a b c", "É", "é", "a a a a a a a", "a b a b a b a"]
     sets = ShingleSets.of(pa.array(texts), size)
     hashed = [set(sets.tokens[sets.owners == number].tolist()) for number in range(len(texts))]
     plain = [shingles_of(text, size) for text in texts]
@@ -88,7 +89,7 @@ def test_allowances_avoid_long_lists():
     assert not any(len(index.candidates(number)) for number in range(50))
 
 
-@pytest.mark.parametrize(("size", "percent", "settings"), [(3, 90, {}), (5, 80, AS_IF_LARGE | {REMAINDER_EDGES: "150"})])
+@pytest.mark.parametrize("size, percent, settings", [(3, 90, {}), (5, 80, AS_IF_LARGE | {REMAINDER_EDGES: "150"})])
 def test_components_equal_those_of_all_pairs_across_many_small_blocks(spark, size, percent, settings):
     groups = [variants(seed, 3 * seed, 4, 2) for seed in range(1, 40)]
     groups += [variants(50, 110, 120, 5), variants(51, 80, 60, 1, drifting=True), [prose(52, 30)] * 100]
@@ -100,18 +101,25 @@ def test_components_equal_those_of_all_pairs_across_many_small_blocks(spark, siz
 
 def test_the_threshold_is_inclusive_and_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     sent, map_groups = [], jaccard_join.map_groups
-    monkeypatch.setattr(jaccard_join, "map_groups", lambda rows, *how: sent.append(rows.count()) or map_groups(rows, *how))
+
+    def counting(rows, *arguments):
+        sent.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
     base = prose(0, 100)
     texts = {number: f"{base} w{number}" for number in range(10, 1510)}
-    texts |= {1: " ".join("abcdefghijk"), 2: " ".join("abcdefghijkl"), 3: " ".join("mnopqrstuv"), 4: " ".join("mnopqrstuvw")}
-    found = dict(tuples(jaccard_components(documents(spark, texts), 3, 90, block_bytes=30_000), "doc_id", "component_id"))
+    texts |= dict(enumerate(map(" ".join, ["abcdefghijk", "abcdefghijkl", "mnopqrstuv", "mnopqrstuvw"]), 1))
+    components = jaccard_components(documents(spark, texts), 3, 90, block_bytes=30_000)
+    found = dict(tuples(components, "doc_id", "component_id"))
     assert found == {1: 1, 2: 1, 3: 3, 4: 4} | dict.fromkeys(range(10, 1510), 10)
     assert sum(sent) < 6 * len(texts)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(0, 200)
-    rows = [(5, text), (3, text + " end"), (3, text + " end"), (9, text), (7, prose(1, 200)), (1, None), (2, ""), (None, text)]
+    rows = [(5, text), (3, text + " end"), (3, text + " end"), (9, text), (7, prose(1, 200))]
+    rows += [(1, None), (2, ""), (None, text)]
     given = with_clashing_columns(frame(spark, "doc_id long, text string", rows).select("text", "doc_id"))
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns

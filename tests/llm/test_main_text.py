@@ -63,7 +63,8 @@ def test_sharing_equals_counting_every_substring(pages, length):
 
 @pytest.mark.parametrize("page_count", [2, 30])
 def test_repeats_alone_reveal_an_unlabelled_template(page_count):
-    assert main_texts([unlabelled_page(n) for n in range(page_count)]) == ["\n".join(story(n)) for n in range(page_count)]
+    numbers = range(page_count)
+    assert main_texts([unlabelled_page(n) for n in numbers]) == ["\n".join(story(n)) for n in numbers]
     assert "All rights reserved" in main_texts([unlabelled_page(0)] * page_count)[0]
 
 
@@ -87,11 +88,11 @@ def test_an_article_published_on_every_page_is_kept():
         ("<title>T</title><style>p{}</style><script>var t='</p><p>x'</script><!-- <p>c -->a", "a"),
         ("<p>a &amp;&#32;&#x3C;b&gt;\n\t&eacute;&nbsp;<b>un</b><i>split</i><p>b<br>c", "a & <b> é unsplit\nb\nc"),
         ("<article><ul><li>a<li class=ad>b<li>c</ul><table><tr><td>d<td>e<tr><td>f</table>", "a\nc\nd\ne\nf"),
-        ("<div>x</div><article><header><h1>T</h1>By A</header><p>a<button>Like</button><article>reply</article>", "T\na"),
+        ("<p>x<article><header><h1>T</h1>By A</header><p>a<button>Like</button><article>reply</article>", "T\na"),
         ("<article><h1>T</h1><p class=cookieNotice>n<p>a<form>f</form><div id=comments><p>c</div></article>", "T\na"),
         ("<form><div class=has-sidebar><main><p>a</p><aside>s</aside></main></div></form><p>x", "a"),
         ("<nav>never closed<article><h1>T</h1><p>a</article><article><h2>Teaser</h2></article>", "T\na"),
-        ("<article><p hidden>h<p>a <span style='display: none'>h</span><pre><span class=comment>#</span></pre>", "a\n#"),
+        ("<article><p hidden>h<p>a <i style='display: none'>h</i><pre><span class=comment>#</span></pre>", "a\n#"),
         ("<nav>Home</nav><article></article><footer>End</footer>", ""),
         ("</p></b><![if x]><b><p>a</b> b</p>", "a b"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deeply nested"),
@@ -102,10 +103,11 @@ def test_markup_of_a_single_page(page, text):
 
 
 TAGS = "a b p li td tr h1 div nav main article script svg br".split()
+FRAGMENTS = [*"<>&![ x", *(f"<{end}{tag}>" for tag in TAGS for end in ("", "/"))]
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*"<>&![ x", *(f"<{end}{t}>" for t in TAGS for end in ("", "/"))])), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)), min_size=1))
 def test_any_markup_gives_trimmed_lines(pages):
     for text in main_texts(["".join(page) for page in pages]):
         assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))

@@ -27,7 +27,8 @@ def corpus_dir(spark, tmp_path_factory) -> str:
 
 def test_exactly_the_clean_documents_are_packed(spark, corpus_dir, word_vocabulary):
     packed = corpus_pipeline.run(spark, corpus_dir)
-    assert tuples(packed, "doc_id", "piece", "start", "length", "ids") == list(expected_pieces(word_vocabulary, CLEAN, 4096))
+    expected = list(expected_pieces(word_vocabulary, CLEAN, 4096))
+    assert tuples(packed, "doc_id", "piece", "start", "length", "ids") == expected
     assert count_gapless_sequences(dicts(packed), 4096) < 25
 
 

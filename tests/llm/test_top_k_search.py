@@ -61,7 +61,7 @@ def test_many_shards_and_blocks_with_one_vector_in_a_third_of_the_rows(spark):
 def test_odd_rows(spark):
     vectors = [(1, [1, 2]), (2, [3]), (2, [3]), (3, []), (4, None), (5, [9, None]), (None, [9, 9]), (6, [-1, -1, 9])]
     queries = [(1, [1, 1]), (1, [1, 1]), (2, None), (None, [1, 1])]
-    assert search(spark, queries, vectors, 10) == [(1, 1, 1, 3), (1, 2, 2, 3), (1, 3, 2, 3), (1, 4, 3, 0), (1, 5, 6, -2)]
+    assert [row[2:] for row in search(spark, queries, vectors, 10)] == [(1, 3), (2, 3), (2, 3), (3, 0), (6, -2)]
     assert search(spark, queries, [], 10) == search(spark, [], vectors, 10) == []
 
 

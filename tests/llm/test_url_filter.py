@@ -31,7 +31,8 @@ def judged(spark, captures, entries):
 
 
 def by_replaying(host: str, path: str, fetched: int, entries) -> tuple:
-    latest = {rule: (action, end) for rule, start, action, end in sorted(entries, key=lambda e: e[1]) if start <= fetched}
+    in_order = sorted(entries, key=lambda entry: entry[1])
+    latest = {rule: (action, end) for rule, start, action, end in in_order if start <= fetched}
     covering = []
     for rule, (action, end) in latest.items():
         domain, slash, prefix = rule.partition("/")
