@@ -19,7 +19,7 @@ from casemill.session import build_session, scratch_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows, unchanged, that the quality classifier accepts. A null text counts as empty; without labels all stay."""
+    """The rows, unchanged, that the quality classifier accepts. Null text counts as empty. Without labels all stay."""
     return spread(docs).where(queries.learned_quality(spark, sf_dir) >= queries.THRESHOLD)
 
 
