@@ -2,14 +2,14 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casemill.operators.series import fill_days
 from casemill.reports.volume import daily_counts
 
-HISTORY_DAYS = 364
-HALF_LIFE_DAYS = 28
+# After so many days a count weighs half as much in a type's level, and in the weekly pattern.
+LEVEL_HALF_LIFE, PATTERN_HALF_LIFE = 28, 364
 
 # A day this many Poisson deviations above its weekday's mean is an incident and counts only up to there.
 _INCIDENT_DEVIATIONS = 3
@@ -18,8 +18,8 @@ _INCIDENT_DEVIATIONS = 3
 def forecast_volume(complaints: DataFrame, first_day: date, days: int = 28) -> DataFrame:
     """``forecast`` and ``actual`` for ``days`` from ``first_day``, for each type seen before that day.
 
-    The weekly pattern is learned from the last year of all types together, the level from each
-    type's own days with the recent ones weighing most. After one count per type and day, all work
+    The weekly pattern is learned from all types together, the level from each type's own days. All
+    history counts, the recent days most. After one count per type and day, all work
     is on that calendar-sized table.
     """
     day, is_past = F.col("day"), F.col("day") < first_day
@@ -28,15 +28,21 @@ def forecast_volume(complaints: DataFrame, first_day: date, days: int = 28) -> D
 
     counted = daily_counts(complaints).where(day <= last_day).withColumn("since", F.min(day).over(of_type))
     series = fill_days(counted.where(F.col("since") < first_day), "type_id", ["complaints"], F.col("since"), last_day)
-    series = series.where(day >= first_day - timedelta(days=HISTORY_DAYS)).withColumn("weekday", F.weekday(day))
 
-    usual = F.avg(F.when(is_past, F.col("complaints"))).over(Window.partitionBy("type_id", "weekday"))
+    def faded_sum(value: Column, half_life: int, window: WindowSpec) -> Column:
+        return F.sum(F.when(is_past, value * F.pow(0.5, F.datediff(F.lit(first_day), day) / half_life))).over(window)
+
+    def faded_mean(value: Column, window: WindowSpec) -> Column:
+        days_counted = value.isNotNull().cast("int")
+        return F.try_divide(*[faded_sum(part, PATTERN_HALF_LIFE, window) for part in (value, days_counted)])
+
+    # Empty days are left out of what is usual, or one stray old date would make every busy day an incident.
+    usual = faded_mean(F.nullif("complaints", F.lit(0)), Window.partitionBy("type_id", "weekday"))
     ceiling = F.greatest(usual + _INCIDENT_DEVIATIONS * F.sqrt(usual) + 1, 1.5 * usual)
-    calm = series.withColumn("calm", F.when(is_past, F.least("complaints", ceiling)))
-    patterned = calm.withColumn("pattern", F.avg(F.try_divide("calm", F.avg("calm").over(of_type))).over(of_weekday))
+    calm = series.withColumn("weekday", F.weekday(day)).withColumn("calm", F.least("complaints", ceiling))
+    patterned = calm.withColumn("pattern", faded_mean(F.col("calm"), of_weekday))
 
-    weight = F.when(is_past, F.pow(0.5, F.datediff(F.lit(first_day), day) / HALF_LIFE_DAYS))
-    level = F.try_divide(F.sum(weight * F.col("calm")).over(of_type), F.sum(weight * F.col("pattern")).over(of_type))
-    forecast = F.coalesce(level, F.lit(0.0)) * F.coalesce("pattern", F.lit(1.0))
+    level = F.try_divide(*[faded_sum(F.col(name), LEVEL_HALF_LIFE, of_type) for name in ("calm", "pattern")])
+    forecast = F.coalesce(level, F.lit(0.0)) * F.coalesce("pattern", F.avg("pattern").over(of_type), F.lit(0.0))
     outlook = patterned.select("type_id", "day", F.col("complaints").alias("actual"), forecast.alias("forecast"))
     return outlook.where(~is_past)

@@ -8,31 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.learning.features import traits, with_hashed, words
+from casemill.operators.rows import literal_array
 
-MOST_LABELS = 100
 _FEATURES = 2**16
 
 
-def _known_labels(training: DataFrame, label: str) -> list:
-    labels = sorted(row[label] for row in training.select(label).distinct().take(MOST_LABELS + 1))
-    if len(labels) > MOST_LABELS:
-        raise ValueError(f"{label} has more than {MOST_LABELS} values, too many for a class label")
-    return labels
-
-
 def predict_label(training: DataFrame, cases: DataFrame, label: str, categories: Sequence[str] = ()) -> DataFrame:
     """Add ``predicted_<label>`` and its probability, ``confidence``, to ``cases``; nulls without training rows.
 
     The model is naive Bayes on the words of the whole text and the ``categories`` columns. Training
-    is a single aggregate, and the model's size doesn't depend on the data's.
+    is a single aggregate, and the model takes half a megabyte per label, whatever the number of rows.
     """
     kind = training.schema[label].dataType
-    labels = _known_labels(training, label)
+    labels = sorted(value for (value,) in training.select(label).distinct().collect())
     if not labels:
         unknown = F.lit(None)
         return cases.withColumns({f"predicted_{label}": unknown.cast(kind), "confidence": unknown.cast("double")})
 
-    classes = F.array(*[F.lit(value).cast(kind) for value in labels])
+    classes = literal_array(labels, kind.simpleString())
     tokens = F.concat(words("complaint_text"), traits(categories))
     examples = with_hashed(training, tokens, _FEATURES).withColumn("label", F.array_position(classes, F.col(label)) - 1)
     # Most hash slots are empty, so the usual smoothing of 1 would drown the counts of a small class.

@@ -1,15 +1,14 @@
 """Predicting how a case will end: how long it takes and whether the customer is dissatisfied."""
 
-import json
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.dates import hours_between
 from casemill.learning.features import traits, with_hashed
+from casemill.operators.rows import literal_array
 from casemill.reports.star import finished_resolutions, join_complaints, with_customer
 from casemill.sources.tables import Warehouse
 from casemill.transforms.cloud import with_sentiment
@@ -18,30 +17,38 @@ INTAKE_TRAITS = ("type_id", "severity_id", "priority", "channel")
 CASE_TRAITS = (*INTAKE_TRAITS, "sentiment", "resolution_status", "region", "age_group", "customer_type")
 LOW_SCORE = 2
 
-# The normal equations grow with the square of this; rarer categories get no coefficient.
-_MOST_TRAITS = 512
 _MOST_HOURS = 1e8
-_TRAIT_SLOTS = 2**12
+_TRAIT_SLOTS = 2**14
+
+
+def _summed_weights(weights: list[float]) -> Column:
+    """The sum of the weights of a row's hashed ``traits``.
+
+    ``model.transform`` would ship the training summary, and with it the session, to the executors;
+    Spark 4.1 cannot serialise a session that has observed a query.
+    """
+    values = literal_array(weights, "double")
+    return F.aggregate(F.unwrap_udt("traits")["indices"], F.lit(0.0), lambda total, slot: total + values[slot])
 
 
 def predict_hours(training: DataFrame, complaints: DataFrame) -> DataFrame:
     """Add ``predicted_hours`` to ``complaints``, from what is known at intake; null without training rows.
 
-    Hours are long-tailed and their causes multiply, so a linear model is fitted to their logarithm,
-    in one pass. That predicts the median, which is what keeps the absolute error low.
+    Hours are long-tailed and their causes multiply, so a linear model is fitted to their logarithm.
+    That predicts the median, which is what keeps the absolute error low.
     """
     labelled = training.where(F.isnotnull("resolution_time_hours"))
     if labelled.isEmpty():
         return complaints.withColumn("predicted_hours", F.lit(None).cast("double"))
 
     log_hours = F.log1p(F.greatest(F.col("resolution_time_hours").cast("double"), F.lit(0.0)))
-    examples = labelled.select(traits(INTAKE_TRAITS).alias("traits"), log_hours.alias("label"))
-    encoder = CountVectorizer(vocabSize=_MOST_TRAITS, inputCol="traits", outputCol="features").fit(examples)
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(encoder.transform(examples))
+    examples = with_hashed(labelled, traits(INTAKE_TRAITS), _TRAIT_SLOTS).select("features", log_hours.alias("label"))
+    model = LinearRegression(solver="l-bfgs", regParam=1e-3, tol=1e-5).fit(examples)
 
-    scored = model.transform(encoder.transform(complaints.withColumn("traits", traits(INTAKE_TRAITS))))
-    hours = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(_MOST_HOURS))
-    return scored.select(*complaints.columns, hours.alias("predicted_hours"))
+    fitted = model.intercept + _summed_weights(model.coefficients.toArray().tolist())
+    hours = F.least(F.greatest(F.expm1(fitted), F.lit(0.0)), F.lit(_MOST_HOURS))
+    described = with_hashed(complaints, traits(INTAKE_TRAITS), _TRAIT_SLOTS, "traits")
+    return described.select(*complaints.columns, hours.alias("predicted_hours"))
 
 
 def finished_cases(warehouse: Warehouse) -> DataFrame:
@@ -66,19 +73,6 @@ def _with_trait_vector(cases: DataFrame) -> DataFrame:
     return with_hashed(cases, traits(CASE_TRAITS), _TRAIT_SLOTS, "traits")
 
 
-def _risk(model: LogisticRegressionModel) -> Column:
-    """The fitted model as an expression.
-
-    ``model.transform`` would ship the training summary, and with it the session, to the executors;
-    Spark 4.1 cannot serialise a session that has observed a query.
-    """
-    *trait_weights, per_log_hour, if_untimed = model.coefficients.toArray().tolist()
-    weights = F.from_json(F.lit(json.dumps(trait_weights)), "array<double>")
-    start = model.intercept + per_log_hour * F.col("log_hours") + if_untimed * F.col("is_untimed").cast("int")
-    log_odds = F.aggregate(F.unwrap_udt("traits")["indices"], start, lambda odds, slot: odds + weights[slot])
-    return 1 / (1 + F.exp(-log_odds))
-
-
 def predict_dissatisfaction(training: DataFrame, cases: DataFrame) -> DataFrame:
     """Add ``risk``, the probability of a low score by logistic regression, to :func:`finished_cases` rows."""
     scored = training.where(F.isnotnull("is_low")).withColumn("label", F.col("is_low").cast("double"))
@@ -88,4 +82,7 @@ def predict_dissatisfaction(training: DataFrame, cases: DataFrame) -> DataFrame:
     assembler = VectorAssembler(inputCols=["traits", "log_hours", "is_untimed"], outputCol="features")
     regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-4)
     model = regression.fit(assembler.transform(_with_trait_vector(scored)))
-    return _with_trait_vector(cases).select(*cases.columns, _risk(model).alias("risk"))
+    *trait_weights, per_log_hour, if_untimed = model.coefficients.toArray().tolist()
+    timing = per_log_hour * F.col("log_hours") + if_untimed * F.col("is_untimed").cast("int")
+    log_odds = model.intercept + timing + _summed_weights(trait_weights)
+    return _with_trait_vector(cases).select(*cases.columns, (1 / (1 + F.exp(-log_odds))).alias("risk"))

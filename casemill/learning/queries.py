@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casemill.learning import forecast, labels, outcomes, segments, topics
 from casemill.learning.features import split_at
 from casemill.operators.skew import spread
-from casemill.session import materialize
+from casemill.session import materialize, scratch_tables
 from casemill.sources.tables import Warehouse
 from casemill.vocabulary import AS_OF
 
@@ -40,8 +40,10 @@ def learn_resolution_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_low_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last quarter's finished cases with the risk that the customer is dissatisfied."""
-    cases = materialize(outcomes.finished_cases(Warehouse.from_folder(spark, data_dir)), "cases")
-    return outcomes.predict_dissatisfaction(*split_at(cases, HELD_OUT_FROM)).select("resolution_id", "is_low", "risk")
+    with scratch_tables(spark) as saved:
+        cases = saved(outcomes.finished_cases(Warehouse.from_folder(spark, data_dir)))
+        rated = outcomes.predict_dissatisfaction(*split_at(cases, HELD_OUT_FROM))
+        return materialize(rated.select("resolution_id", "is_low", "risk"), "risks")
 
 
 def forecast_daily_volume(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.complaints import is_high_priority
 from casemill.reports.star import with_severity
-from casemill.session import materialize, together
+from casemill.session import materialize, scratch_tables, together
 from casemill.sources.tables import Warehouse
 
 BEHAVIOUR = ("complaints", "high_priority_share", "days_since_last")
@@ -45,8 +45,12 @@ def cluster(customers: DataFrame, clusters: int = 5) -> DataFrame:
     Most customers share their point with many others, so the model is fitted to the distinct points
     weighted by their customers. That has the same optimum at a fraction of the rows.
     """
-    customers = materialize(customers, "behaviour")
-    points = materialize(customers.groupBy(*BEHAVIOUR).count(), "points")
+    with scratch_tables(customers.sparkSession) as saved:
+        customers = saved(customers)
+        return materialize(_assigned(customers, saved(customers.groupBy(*BEHAVIOUR).count())), "segments")
+
+
+def _assigned(customers: DataFrame, points: DataFrame) -> DataFrame:
     if len(points.take(2)) < 2:
         return customers.withColumn("cluster", F.lit(0))
 

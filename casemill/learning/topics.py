@@ -1,99 +1,92 @@
 """Themes in complaint text that cut across the fixed complaint types.
 
 A topic model of the plain text would mostly find the types again. So the words that point to one
-type are left out first, and latent Dirichlet allocation looks for themes in the rest.
+type are left out first, and latent Dirichlet allocation looks for themes in the rest. All those words
+are hashed into the model, however rare, and every pass of the fit reads every complaint.
 """
 
-from collections.abc import Sequence
-
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.aggregates import ratio, share_within
-from casemill.learning.features import words
-from casemill.operators.skew import lookup, spread
-from casemill.session import materialize
+from casemill.learning.features import with_hashed, words
+from casemill.operators.rows import top, union_all
+from casemill.operators.skew import join_many_to_one, lookup, spread
+from casemill.session import Saver, materialize, scratch_tables
 
 # Complaints are short; with few topics each would be a mix of unrelated phrases.
 TOPICS = 40
-VOCABULARY_WORDS = 5000
 TOP_WORDS = 8
+WORD_SLOTS = 2**14
 
 _LEAST_COMPLAINTS = 3
 _COMMONEST_SHARE = 0.5
 # A word belongs to a type if that type's share of its uses is this far above the type's share of complaints.
 _TYPE_EXCESS = 0.3
-_UPDATES = 20
-_COMPLAINTS_PER_UPDATE = 2000
-
-
-def cross_type_vocabulary(complaints: DataFrame, total: int) -> list[str]:
-    """The most frequent telling words that no single type accounts for, among ``total`` complaints."""
-    uses = complaints.select("type_id", F.explode(F.array_distinct(words("complaint_text"))).alias("word"))
-    per_type = uses.where(F.length("word") > 2).groupBy("word", "type_id").agg(F.count("*").alias("uses"))
-    type_shares = complaints.groupBy("type_id").agg((F.count("*") / total).alias("type_share"))
-    per_word = (
-        per_type.join(lookup(materialize(type_shares, "type-shares"), "*"), "type_id")
-        .groupBy("word")
-        .agg(
-            F.sum("uses").alias("uses"),
-            (F.max("uses") / F.sum("uses") - F.max(F.struct("uses", "type_share"))["type_share"]).alias("excess"),
-        )
-    )
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    telling = F.col("uses").between(_LEAST_COMPLAINTS, _COMMONEST_SHARE * total) & (F.col("excess") < _TYPE_EXCESS)
-    ranked = per_word.where(telling).orderBy(F.desc("uses"), "word").take(VOCABULARY_WORDS)
-    return [row["word"] for row in ranked if row["word"] not in stop_words]
-
+_PASSES = 8
 
-def _topic_names(model: LDAModel, vocabulary: Sequence[str]) -> list[str]:
-    """Each topic's heaviest words, down to a quarter of the first one's weight."""
-    return [
-        ", ".join(vocabulary[index] for index, weight in zip(indices, weights) if weight >= weights[0] / 4)
-        for _, indices, weights in sorted(model.describeTopics(TOP_WORDS).collect())
-    ]
 
+def _cross_type_words(uses: DataFrame, type_sizes: DataFrame) -> DataFrame:
+    """The telling words that no single type accounts for."""
+    total = type_sizes.agg(F.sum("count")).first()[0] or 1
+    type_shares = lookup(type_sizes, "type_id", (F.col("count") / total).alias("type_share"))
+    per_type = uses.groupBy("word", "type_id").agg(F.count("*").alias("uses")).join(type_shares, "type_id")
+    per_word = per_type.groupBy("word").agg(
+        F.sum("uses").alias("uses"),
+        (F.max("uses") / F.sum("uses") - F.max(F.struct("uses", "type_share"))["type_share"]).alias("excess"),
+    )
+    is_content = (F.length("word") > 2) & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
+    telling = F.col("uses").between(_LEAST_COMPLAINTS, _COMMONEST_SHARE * total) & (F.col("excess") < _TYPE_EXCESS)
+    return per_word.where(is_content & telling).select("word")
+
+
+def _corpus(complaints: DataFrame, saved: Saver) -> DataFrame:
+    """Every complaint's ``type_id``, ``month`` and the telling ``words`` that it uses."""
+    about = ["complaint_id", "type_id", "month"]
+    dated = complaints.withColumn("month", F.trunc(F.col("complaint_date").cast("date"), "month"))
+    worded = saved(spread(dated).select(*about, F.array_distinct(words("complaint_text")).alias("words")))
+    uses = worded.select(*about, F.explode("words").alias("word"))
+    telling = saved(_cross_type_words(uses, saved(worded.groupBy("type_id").count())))
+    kept = join_many_to_one(uses, telling, "word", "left_semi", spread_by=["complaint_id"])
+    return union_all([kept, worded.select(about)]).groupBy(about).agg(F.collect_set("word").alias("words"))
+
+
+def _with_strongest_topic(corpus: DataFrame, topics: int, seed: int) -> DataFrame:
+    hashed, has_words = with_hashed(corpus, F.col("words"), WORD_SLOTS), F.size("words") > 0
+    if corpus.where(has_words).isEmpty():
+        return corpus.withColumn("topic", F.lit(None).cast("int"))
+    lda = LDA(k=topics, seed=seed, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=0.1)
+    model = lda.fit(hashed.where(has_words))
+    mixed = model.transform(hashed).withColumn("mix", vector_to_array(F.col("topicDistribution")))
+    strongest = F.when(has_words, F.array_position("mix", F.array_max("mix")) - 1).cast("int")
+    return mixed.select(*corpus.columns, strongest.alias("topic"))
 
-def with_topics(complaints: DataFrame, kept: Sequence[str], topics: int = TOPICS, seed: int = 0) -> DataFrame:
-    """Each complaint's ``kept`` columns, its strongest ``topic`` and that topic's ``top_words``.
 
-    The last two are null for a complaint in which no word of the vocabulary occurs.
-    """
-    total = complaints.count()
-    complaints = spread(complaints)
-    vocabulary = cross_type_vocabulary(complaints, total) if total else []
-    if not vocabulary:
-        return complaints.selectExpr(*kept, "CAST(NULL AS INT) AS topic", "CAST(NULL AS STRING) AS top_words")
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True)
-    counted = counter.transform(complaints.withColumn("words", words("complaint_text")))
-    has_words = F.size(F.unwrap_udt("features")["indices"]) > 0
-    corpus = materialize(counted.select(*kept, "features"), "corpus")
-
-    rate = min(1.0, max(1 / _UPDATES, _COMPLAINTS_PER_UPDATE / total))
-    lda = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=rate, learningOffset=1.0)
-    model = lda.fit(corpus.where(has_words))
-    names = _topic_names(model, vocabulary)
-
-    mixed = model.transform(corpus).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    strongest = F.when(has_words, F.array_position("mix", F.array_max("mix")) - 1).cast("int")
-    return mixed.select(*kept, strongest.alias("topic")).withColumn("top_words", F.get(F.lit(names), "topic"))
+def _topic_names(assigned: DataFrame) -> DataFrame:
+    """The words that a topic's complaints use most, down to a quarter of the first one's uses."""
+    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    leading = top(uses, TOP_WORDS, [F.desc("count"), "word"], "place", per=["topic"])
+    listed = leading.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top"))
+    frequent = F.filter("top", lambda entry: 4 * entry["count"] >= F.col("top")[0]["count"])
+    return listed.select("topic", F.array_join(frequent["word"], ", ").alias("top_words"))
 
 
-def monthly_topics(complaints: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """Each theme's complaints per month, its share of the month and the share of its commonest type.
+def monthly_topics(complaints: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
+    """Each theme's top words, complaints per month, share of the month and share of its commonest type.
 
-    A low ``largest_type_share`` shows a theme that the fixed types scatter.
+    A low ``largest_type_share`` shows a theme that the fixed types scatter. Complaints without any
+    telling word are counted under a null topic.
     """
-    month = F.trunc(F.col("complaint_date").cast("date"), "month").alias("month")
-    return (
-        with_topics(complaints, ["type_id", "complaint_date"], topics)
-        .groupBy("topic", "top_words", month, "type_id")
-        .count()
-        .groupBy("topic", "top_words", "month")
-        .agg(F.sum("count").alias("complaints"), ratio(F.max("count"), F.sum("count")).alias("largest_type_share"))
-        .withColumn("share_of_month", share_within("complaints", "month"))
-    )
+    with scratch_tables(complaints.sparkSession) as saved:
+        assigned = saved(_with_strongest_topic(spread(saved(_corpus(complaints, saved))), topics, seed))
+        volumes = (
+            assigned.groupBy("topic", "month", "type_id")
+            .count()
+            .join(_topic_names(assigned), "topic", "left")
+            .groupBy("topic", "top_words", "month")
+            .agg(F.sum("count").alias("complaints"), ratio(F.max("count"), F.sum("count")).alias("largest_type_share"))
+        )
+        return materialize(volumes.withColumn("share_of_month", share_within("complaints", "month")), "topics")

@@ -1,79 +1,107 @@
-"""Raking (iterative proportional fitting) of sample weights to known margins."""
+"""Raking of sample weights to known margins, by Newton's method with conjugate gradients.
 
-from collections.abc import Sequence
-from itertools import product
+The logarithm of a weight is a sum of one effect per label. Cells never leave Spark: each step sends
+a vector of effects out and gets one sum per label back. Sweeps of proportional fitting would crawl
+where a huge cell, such as a shared account, has labels that few others have; Newton steps do not.
+"""
+
+from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.operators.rows import literal_array
 from casemill.operators.skew import join_many_to_one
 from casemill.session import materialize, scratch_tables
 
-# A table with no more cells than this is fitted in memory; each sweep of a larger one is a Spark job.
-IN_MEMORY_CELLS = 50_000
-MAX_SWEEPS = 10_000
-
-_NEWTON_LABELS = 1000
-
-
-class NotConverged(RuntimeError):
-    """The weights were still moving after the last allowed sweep."""
-
+MOST_NEWTON_STEPS = 200
+MOST_GRADIENT_STEPS = 200
 
-def _newton_factors(codes: Sequence[np.ndarray], targets: np.ndarray, fitted: np.ndarray) -> np.ndarray:
-    """One damped Newton step on all labels at once.
+# The preconditioner inverts the equations of this many of the largest labels together, and the others one by one.
+BLOCK_LABELS = 512
 
-    Sweeps alone crawl when a huge cell, such as a shared account, has labels that few others have.
-    """
-    *starts, size = np.cumsum([0, *(code.max() + 1 for code in codes)])
-    labels = [start + code for start, code in zip(starts, codes)]
-    hessian = np.zeros((size, size))
-    for pair in product(labels, labels):
-        np.add.at(hessian, pair, fitted)
-    gradient = sum(np.bincount(label, targets - fitted, size) for label in labels)
-    effects = np.linalg.lstsq(hessian, gradient)[0]
-    step = sum(effects[label] for label in labels)
-    return np.exp(step / max(1.0, np.abs(step).max()))
-
-
-def _rake_in_memory(cells: DataFrame, dimensions: Sequence[str], target: str, sample: str, tolerance: float):
-    table = cells.toArrow()
-    targets, fitted = table[target].to_numpy(), table[sample].to_numpy().astype(float)
-    codes = [table[name].combine_chunks().dictionary_encode("encode").indices.to_numpy() for name in dimensions]
-    for _ in range(MAX_SWEEPS):
-        movement = 0.0
-        for code in codes:
-            factors = np.bincount(code, targets) / np.bincount(code, fitted)
-            fitted *= factors[code]
-            movement = np.abs(factors - 1).max(initial=movement)
-        if movement <= tolerance:
-            return cells.sparkSession.createDataFrame(table.append_column("_fitted", pa.array(fitted)))
-        if sum(code.max() + 1 for code in codes) <= _NEWTON_LABELS:
-            fitted *= _newton_factors(codes, targets, fitted)
-    raise NotConverged(f"no fit after {MAX_SWEEPS} sweeps")
-
-
-def _fit_margin(cells: DataFrame, name: str, dimensions: Sequence[str], target: str) -> DataFrame:
-    # As JSON a null label is a value that can be joined on.
-    labelled = cells.withColumn("_label", F.to_json(F.struct(name)))
-    factors = labelled.groupBy("_label").agg((F.sum(target) / F.sum("_fitted")).alias("_factor"))
-    factor = F.col("_factor")
-    scaled = {"_fitted": F.col("_fitted") * factor, "_movement": F.greatest("_movement", F.abs(factor - 1))}
-    return join_many_to_one(labelled, factors, "_label", spread_by=dimensions).withColumns(scaled).select(cells.columns)
+# Raising all labels of one dimension and lowering those of another changes no weight, so some eigenvalues are 0.
+_LEAST_EIGENVALUE = 1e-13
+_GRADIENT_PROGRESS = 1e-8
 
 
-def _rake_distributed(cells: DataFrame, dimensions: Sequence[str], target: str, sample: str, tolerance: float):
-    cells = cells.withColumn("_fitted", F.col(sample).cast("double"))
-    with scratch_tables(cells.sparkSession) as saved:
-        for _ in range(MAX_SWEEPS):
-            cells = cells.withColumn("_movement", F.lit(0.0))
-            for name in dimensions:
-                cells = saved(_fit_margin(cells, name, dimensions, target))
-            if cells.where(F.col("_movement") > tolerance).isEmpty():
-                return materialize(cells.drop("_movement"), "raked")
-    raise NotConverged(f"no fit after {MAX_SWEEPS} sweeps")
+class NotConverged(RuntimeError):
+    """The weights were still moving after the last allowed step."""
+
+
+class _Margins:
+    """Sums per label over ``cells``, whose ``_labels`` are numbered from the largest down."""
+
+    def __init__(self, cells: DataFrame, dimension_of_label: np.ndarray, block_labels: int):
+        self._cells, self._dimension_of_label = cells, dimension_of_label
+        self._dimensions = range(dimension_of_label.max() + 1)
+        self._block = min(block_labels, len(dimension_of_label))
+
+    def summed(self, effects: np.ndarray) -> Column:
+        """The sum of the ``effects`` of a cell's labels."""
+        values = literal_array(effects.tolist(), "double")
+        return F.aggregate("_labels", F.lit(0.0), lambda total, label: total + values[label])
+
+    def largest_change(self, effects: np.ndarray) -> float:
+        """A bound on the size of :meth:`summed` in any cell."""
+        by_dimension = [effects[self._dimension_of_label == dimension] for dimension in self._dimensions]
+        return max(sum(map(np.max, by_dimension)), -sum(map(np.min, by_dimension)))
+
+    def solve(self, weight: Column, residual: Column) -> np.ndarray:
+        """Effects such that ``weight`` times their sum has the same margins as ``residual``."""
+        remainder, precondition = self._right_side_and_preconditioner(weight, residual)
+        effects, direction = np.zeros(len(remainder)), precondition(remainder)
+        energy = first_energy = remainder @ direction
+        for _ in range(MOST_GRADIENT_STEPS):
+            if energy <= _GRADIENT_PROGRESS * first_energy:
+                break
+            response = self._per_label(weight * self.summed(direction))
+            if (curvature := direction @ response) <= 0:
+                break
+            effects, remainder = effects + energy / curvature * direction, remainder - energy / curvature * response
+            steepest, previous = precondition(remainder), energy
+            energy = remainder @ steepest
+            direction = steepest + energy / previous * direction
+        return effects
+
+    def _per_label(self, value: Column) -> np.ndarray:
+        labelled = self._cells.select(value.alias("value"), "_labels").withColumn("label", F.explode("_labels"))
+        labels, sums = labelled.groupBy("label").sum("value").toArrow().columns
+        return np.bincount(labels, sums, len(self._dimension_of_label))
+
+    def _right_side_and_preconditioner(self, weight: Column, residual: Column) -> tuple[np.ndarray, Callable]:
+        labels, places = F.col("_labels"), combinations_with_replacement(self._dimensions, 2)
+        pairs = F.array(*[F.struct(labels[one].alias("a"), labels[other].alias("b")) for one, other in places])
+        paired = self._cells.select(weight.alias("weight"), residual.alias("residual"), F.inline(pairs))
+        needed = paired.where((F.col("a") == F.col("b")) | (F.greatest("a", "b") < self._block))
+        a, b, weights, residuals = map(np.asarray, needed.groupBy("a", "b").sum("weight", "residual").toArrow().columns)
+
+        own, block = a == b, self._block
+        scales, matrix = np.bincount(a[own], weights[own]) ** -0.5, np.eye(block)
+        matrix[a[~own], b[~own]] = matrix[b[~own], a[~own]] = (weights * scales[a] * scales[b])[~own]
+        eigenvalues, vectors = np.linalg.eigh(matrix)
+
+        def precondition(margins: np.ndarray) -> np.ndarray:
+            scaled = margins * scales
+            scaled[:block] = vectors @ (scaled[:block] @ vectors / np.maximum(eigenvalues, _LEAST_EIGENVALUE))
+            return scaled * scales
+
+        return np.bincount(a[own], residuals[own]), precondition
+
+
+def _fitted_weight(margins: _Margins, target: Column, sample: Column, tolerance: float) -> Column:
+    # A least-squares fit to the cells' own log ratios starts close to the answer, however large they are.
+    effects = margins.solve(target, target * F.log(target / sample))
+    for _ in range(MOST_NEWTON_STEPS):
+        fitted = sample * F.exp(margins.summed(effects))
+        step = margins.solve(fitted, target - fitted)
+        change = margins.largest_change(step)
+        effects = effects + step / max(1.0, change)
+        if change <= tolerance:
+            return F.exp(margins.summed(effects))
+    raise NotConverged(f"no fit after {MOST_NEWTON_STEPS} steps")
 
 
 def rake(
@@ -81,16 +109,32 @@ def rake(
     dimensions: Sequence[str],
     target: str,
     sample: str,
-    tolerance: float = 1e-12,
-    in_memory_cells: int = IN_MEMORY_CELLS,
+    tolerance: float = 1e-7,
+    block_labels: int = BLOCK_LABELS,
 ) -> DataFrame:
     """Add the ``weight`` that makes ``sample`` add up to ``target`` for every label of every dimension.
 
-    ``cells`` has one row per combination of labels, and both counts are positive. A weight is a
-    product of one factor per label.
+    ``cells`` has one row per combination of labels, and both counts are positive. A weight is a product
+    of one factor per label. Fitting ends with a step that changes no weight by more than the share
+    ``tolerance``; the error then left is far smaller. ``block_labels`` affects only the number of jobs.
     """
-    with scratch_tables(cells.sparkSession) as saved:
-        cells = saved(cells)
-        fit = _rake_in_memory if cells.count() <= in_memory_cells else _rake_distributed
-        fitted = fit(cells, dimensions, target, sample, tolerance)
-    return fitted.withColumn("weight", F.col("_fitted") / F.col(sample)).drop("_fitted")
+    spark = cells.sparkSession
+    # As JSON a null label is a value that can be joined on.
+    keys = {f"_key{at}": F.xxhash64(F.lit(at), F.to_json(F.struct(name))) for at, name in enumerate(dimensions)}
+    with scratch_tables(spark) as saved:
+        keyed = numbered = saved(cells.withColumns(keys))
+        uses = keyed.select(F.col(target).alias("size"), F.posexplode(F.array(*keys)).alias("dimension", "key"))
+        labels = uses.groupBy("dimension", "key").agg(F.sum("size").alias("size")).toArrow()
+        labels = labels.sort_by([("size", "descending"), ("key", "ascending")])
+        if not len(labels):
+            return cells.limit(0).withColumn("weight", F.lit(1.0))
+
+        ranks = np.arange(len(labels), dtype=np.int32)
+        numbers = spark.createDataFrame(labels.select(["key"]).append_column("number", [ranks]))
+        for key in keys:
+            named = numbers.toDF(key, f"{key}_number")
+            numbered = join_many_to_one(numbered, named, key, spread_by=list(keys), profile=keyed)
+        numbered = saved(numbered.select(*cells.columns, F.array(*[f"{key}_number" for key in keys]).alias("_labels")))
+        margins = _Margins(numbered, labels["dimension"].to_numpy(), block_labels)
+        weight = _fitted_weight(margins, F.col(target).cast("double"), F.col(sample).cast("double"), tolerance)
+        return materialize(numbered.select(*cells.columns, weight.alias("weight")), "raked")

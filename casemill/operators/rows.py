@@ -1,5 +1,6 @@
 """Choosing, numbering and combining rows."""
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
@@ -49,6 +50,11 @@ def new_ids(above: Column | int = 0) -> Column:
     return F.monotonically_increasing_id() + above + 1
 
 
+def literal_array(values: Sequence, kind: str) -> Column:
+    """A constant array of any length. ``lit`` would build one expression for each element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that later filters read instead of computing again.
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from casemill.catalog import package_queries
-from casemill.learning import queries, topics
+from casemill.learning import labels, outcomes, queries, topics
 from casemill.learning.forecast import forecast_volume
 from casemill.learning.queries import HELD_OUT_FROM
 from casemill.learning.segments import cluster
@@ -32,6 +32,10 @@ def is_held_out(complaint: dict) -> bool:
     return complaint["complaint_date"] >= HELD_OUT_FROM
 
 
+def invented_word(number: int) -> str:
+    return "zq" + "".join("bcdfghjklm"[int(digit)] for digit in str(number))
+
+
 def predictions(spark, name: str, data_dir: str) -> dict:
     result = package_queries("learning")[name](spark, data_dir)
     return dict(tuples(result, result.columns[0], PREDICTIONS[name]))
@@ -122,6 +126,29 @@ def test_the_forecast_learns_weekends_and_ignores_incidents_and_the_future(spark
         assert forecast >= 0 and forecast == pytest.approx(expected, rel=0.25)
 
 
+def test_the_forecast_uses_history_older_than_a_year(spark):
+    first = datetime(2025, 6, 3)
+    days = [first - timedelta(back) for back in range(1, 729)]
+    rows = [(1, day) for day in days for _ in range(10 if day.weekday() == 0 and (first - day).days > 364 else 2)]
+    result = tuples(forecast_volume(frame(spark, "type_id long, complaint_date timestamp_ntz", rows), first.date(), 7))
+    by_weekday = {day.weekday(): forecast for _, day, _, forecast in result}
+    assert by_weekday[0] > 1.5 * by_weekday[1]
+
+
+def test_the_last_of_many_labels_is_learned(spark):
+    rows = frame(spark, "type_id long, complaint_text string", [(n, invented_word(n)) for n in range(120)])
+    predicted = labels.predict_label(rows, rows.where("type_id >= 100"), "type_id")
+    assert tuples(predicted, "type_id", "predicted_type_id") == [(n, n) for n in range(100, 120)]
+
+
+def test_the_rarest_of_many_categories_is_learned(spark):
+    rows = [(1, 1, 1, f"desk {n % 600}", 5) for n in range(2400)] + [(1, 1, 1, "rare desk", 200)] * 3
+    ddl = "type_id long, severity_id long, priority int, channel string, resolution_time_hours int"
+    training = frame(spark, ddl, rows)
+    hours = dict(tuples(outcomes.predict_hours(training, training), "channel", "predicted_hours"))
+    assert [hours["desk 0"], hours["rare desk"]] == pytest.approx([5, 200], rel=0.1)
+
+
 def test_customer_clusters_are_tight(spark, sample_dir):
     rows = dicts(queries.cluster_customers(spark, sample_dir))
     own = defaultdict(list)
@@ -169,6 +196,15 @@ def test_planted_themes_are_found_across_types(spark):
     assert volumes == {0: 300, 1: 300, 2: 300}
 
 
+def test_a_theme_of_words_rarer_than_thousands_of_others_is_found(spark):
+    # Made-up texts: eight themes of 650 common words each, and one of four rare words.
+    common = [" ".join(map(invented_word, range(650 * theme, 650 * theme + 650))) for theme in range(8)]
+    texts = [text for text in common for _ in range(30)] + ["mould damp smell cellar"] * 24
+    ddl = "complaint_id long, type_id long, complaint_date timestamp_ntz, complaint_text string"
+    found = topics.monthly_topics(frame(spark, ddl, [(n, n % 3, datetime(2025, 1, 5), t) for n, t in enumerate(texts)]))
+    assert ("cellar, damp, mould, smell", 24) in tuples(found, "top_words", "complaints")
+
+
 def test_topics_account_for_every_complaint(spark, awkward_dir):
     volumes = Counter()
     for row in dicts(queries.discover_complaint_topics(spark, awkward_dir)):

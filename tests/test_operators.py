@@ -216,8 +216,8 @@ def test_components_around_a_hub_with_salted_joins(spark, as_if_large):
         assert sorted(count for _, count in tuples(found.groupBy("component").count())) == [31, 60]
 
 
-@pytest.mark.parametrize("in_memory_cells", [0, 100])
-def test_raking_recovers_known_factors(spark, in_memory_cells):
+@pytest.mark.parametrize("block_labels", [0, 3, 100])
+def test_raking_recovers_known_factors(spark, block_labels):
     row_factors, column_factors = {"x": 2, None: 3}, {"p": 1, "q": 5, None: 2}
     cells = [
         (row, column, sample, sample * row_factors[row] * column_factors[column])
@@ -225,14 +225,26 @@ def test_raking_recovers_known_factors(spark, in_memory_cells):
         for column, sample in zip(column_factors, samples)
     ]
     table = frame(spark, "r string, c string, sample long, target long", cells)
-    raked = dicts(rake(table, ["r", "c"], "target", "sample", tolerance=1e-6, in_memory_cells=in_memory_cells))
+    raked = dicts(rake(table, ["r", "c"], "target", "sample", tolerance=1e-6, block_labels=block_labels))
     assert len(raked) == 6
     for cell in raked:
         assert cell["weight"] == pytest.approx(row_factors[cell["r"]] * column_factors[cell["c"]], rel=1e-6)
 
 
-@pytest.mark.parametrize("huge", [10**6, 10**10])
-def test_raking_converges_when_a_huge_cell_has_rare_labels(spark, huge):
+@pytest.mark.parametrize(("huge", "lone_cells", "block_labels"), [(10**6, 0, 0), (10**10, 0, 512), (10**10, 1000, 512)])
+def test_raking_converges_when_a_huge_cell_has_rare_labels(spark, as_if_large, huge, lone_cells, block_labels):
     cells = [("x", "p", huge, 2 * huge), ("y", "q", huge, 15 * huge), ("x", "q", 2, 20), ("y", "p", 1, 3)]
-    raked = rake(frame(spark, "r string, c string, sample long, target long", cells), ["r", "c"], "target", "sample")
-    assert [weight for *_, weight in tuples(raked)] == pytest.approx([2, 10, 3, 15], rel=1e-5)
+    cells += [(f"z{number:04}", f"z{number}", 1, 1 + number % 7) for number in range(lone_cells)]
+    table = frame(spark, "r string, c string, sample long, target long", cells)
+    weights = [weight for *_, weight in tuples(rake(table, ["r", "c"], "target", "sample", block_labels=block_labels))]
+    assert weights == pytest.approx([2, 10, 3, 15, *(1 + number % 7 for number in range(lone_cells))], rel=1e-5)
+
+
+@pytest.mark.parametrize("block_labels", [2, 512])
+def test_raking_meets_the_margins_when_no_product_fits_every_cell(spark, block_labels):
+    cells = [("x", "p", 10**7, 3 * 10**7), ("y", "q", 10**7, 10**8), ("x", "q", 2, 50), ("y", "p", 3, 4)]
+    table = frame(spark, "r string, c string, sample long, target long", cells)
+    raked = rake(table, ["r", "c"], "target", "sample", block_labels=block_labels)
+    xp, xq, yp, yq = (weight for *_, weight in tuples(raked))
+    assert xp * yq == pytest.approx(xq * yp) and 2 * xq - 3 * yp == pytest.approx(50 - 4)
+    assert 10**7 * xp + 2 * xq == pytest.approx(3 * 10**7 + 50, abs=1e-3)
