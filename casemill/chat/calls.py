@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from casemill.functions.aggregates import total
 from casemill.functions.dates import day_of
-from casemill.functions.json_text import json_integer, json_text, parse_object
+from casemill.functions.json_text import json_fields, json_integer, parse_object
 from casemill.operators.rows import evaluate_once
-from casemill.schemas import TEXT, record
+from casemill.schemas import texts
 
 # What a request holds unless the caller says otherwise.
 DEFAULT_MODEL = "gpt-4o-mini"
@@ -17,7 +16,7 @@ DEFAULT_PROMPT = "Tell me a three sentence bedtime story about a unicorn."
 
 TOKEN_COUNTS = ("prompt_tokens", "completion_tokens", "total_tokens")
 
-_RESPONSE = record(model=TEXT, choices=VariantType(), usage=VariantType())
+_RESPONSE = texts("model", "choices", "usage")
 
 
 def build_requests(calls: DataFrame, model: str = DEFAULT_MODEL, temperature: float = DEFAULT_TEMPERATURE) -> DataFrame:
@@ -33,14 +32,15 @@ def build_requests(calls: DataFrame, model: str = DEFAULT_MODEL, temperature: fl
 def _read_responses(calls: DataFrame) -> DataFrame:
     """Parsed before repeated log rows are removed, so that the long JSON texts are never shuffled."""
     answer = F.col("answer")
-    return evaluate_once(calls, "answer", parse_object("response", _RESPONSE)).select(
+    parsed = evaluate_once(calls, "answer", parse_object("response", _RESPONSE, ["choices", "usage", *TOKEN_COUNTS]))
+    return parsed.withColumn("usage", json_fields(answer["usage"], TOKEN_COUNTS)).select(
         "call_id",
         day_of("called_at").alias("call_day"),
         answer.isNotNull().alias("valid"),
         answer["model"].alias("model"),
-        json_text(answer["choices"], "$[0].message.content").alias("content"),
-        json_text(answer["choices"], "$[0].finish_reason").alias("finish_reason"),
-        *[json_integer(answer["usage"], f"$.{name}").alias(name) for name in TOKEN_COUNTS],
+        F.get_json_object(answer["choices"], "$[0].message.content").alias("content"),
+        F.get_json_object(answer["choices"], "$[0].finish_reason").alias("finish_reason"),
+        *[json_integer(F.col("usage")[name]).alias(name) for name in TOKEN_COUNTS],
     )
 
 

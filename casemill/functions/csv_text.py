@@ -14,10 +14,15 @@ _FILE = rf"\A\x{{FEFF}}?+{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 
 
+def is_well_quoted(file_text: Column) -> Column:
+    """Whether every quote in the file opens or closes a field, or is doubled inside one."""
+    return file_text.rlike(_FILE)
+
+
 def data_records(file_text: Column) -> Column:
     """The texts of the records after the header, without empty lines; null if the quoting is broken."""
     records = F.regexp_extract_all(file_text, F.lit(_RECORD), 0)
-    return F.when(file_text.rlike(_FILE), F.slice(records, 2, F.octet_length(file_text)))
+    return F.when(is_well_quoted(file_text), F.slice(records, 2, F.octet_length(file_text)))
 
 
 def raw_fields(record_text: Column) -> Column:

@@ -7,7 +7,8 @@ what its queries return over the input tables. The tests hold the Spark jobs aga
 from casemill import vocabulary as V
 
 NOW = f"TIMESTAMP '{V.AS_OF}'"
-SPACE = r"\t-\r\x1C-\x20\x{85}\p{Z}"
+SPACE = r"\t-\r\x{85}\p{Z}"
+SPACE_OR_SEPARATOR = SPACE + r"\x1C-\x1F"
 
 
 def listed(values) -> str:
@@ -15,21 +16,26 @@ def listed(values) -> str:
     return ", ".join(f"'{value}'" for value in values)
 
 
-def stripped(text: str) -> str:
+def stripped(text: str, space: str = SPACE) -> str:
     """``text`` without white space at its ends."""
-    return f"regexp_replace({text}, '^[{SPACE}]+|[{SPACE}]+$', '', 'g')"
+    return f"regexp_replace({text}, '^[{space}]+|[{space}]+$', '', 'g')"
+
+
+def trimmed(text: str) -> str:
+    """A field of a complaint without white space or separators at its ends."""
+    return stripped(text, SPACE_OR_SEPARATOR)
 
 
 def cleaned(text: str) -> str:
     """``text`` cleaned by the local rules."""
     given = f"coalesce({text}, '')"
-    collapsed = f"regexp_replace({stripped(given)}, '[{SPACE}]+', ' ', 'g')"
+    collapsed = f"regexp_replace({trimmed(given)}, '[{SPACE_OR_SEPARATOR}]+', ' ', 'g')"
     return rf"regexp_replace({collapsed}, '[^\p{{L}}\p{{N}}_ .,!?''-]', '', 'g')"
 
 
 def words_in(text: str) -> str:
     """The number of words in ``text``."""
-    return f"len(regexp_extract_all({text}, '[^{SPACE}]+'))::INT"
+    return f"len(regexp_extract_all({text}, '[^{SPACE_OR_SEPARATOR}]+'))::INT"
 
 
 def titled(text: str) -> str:

@@ -1,38 +1,52 @@
 """Strict reading of JSON held in a text column."""
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from casemill.schemas import FLAG, TEXT, record
+from casemill.schemas import FLAG, TEXT, record, texts
+
+# The parser's own fields have names that no document can know.
+_ITEMS, _END, _BROKEN = (f"{name}_{uuid.uuid4().hex}" for name in ("items", "end", "broken"))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+def _mark_strings(text: Column | str, fields: Sequence[str]) -> Column:
+    """Start with an ``s`` each string that is the value of one of ``fields``, however its name is escaped."""
+    spellings = ("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in fields)
+    return F.regexp_replace(text, rf'"(?:{"|".join(spellings)})"\s*+:\s*+"', "$0s")
 
-def parse_object(text: Column | str, schema: StructType) -> Column:
+
+def parse_object(text: Column | str, schema: StructType, not_strings: Sequence[str] = ()) -> Column:
     """The text as a struct if it is exactly one JSON object that fits ``schema``, else null.
 
     On its own ``from_json`` returns what it could read of a damaged text and ignores whatever
     follows the first value. So the text is parsed as the head of a list whose second element must
-    be reached without any error. Declare a field as text or variant to accept any JSON type in it.
+    be reached without any error.
+
+    A field declared as text accepts any JSON, even with repeated keys, and holds its source. Name it
+    in ``not_strings`` to read it further; a string such as ``"2"`` then cannot pass for what it spells.
     """
-    envelope = record(items=ArrayType(record(schema, _end=FLAG)), broken=TEXT)
-    parsed = F.from_json(F.concat(F.lit('{"items":['), text, F.lit(',{"_end":true}]}')), envelope, _STRICT)
+    envelope = record(**{_ITEMS: ArrayType(record(schema, **{_END: FLAG})), _BROKEN: TEXT})
+    marked = _mark_strings(text, not_strings) if not_strings else text
+    parsed = F.from_json(F.concat(F.lit(f'{{"{_ITEMS}":['), marked, F.lit(f',{{"{_END}":true}}]}}')), envelope, _STRICT)
 
     def head_if_whole(read: Column) -> Column:
-        items = read["items"]
-        return F.when(read["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1)["_end"], F.get(items, 0))
+        items = read[_ITEMS]
+        return F.when(read[_BROKEN].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END], F.get(items, 0))
 
     # The lambda names the parsed value, so that it is parsed once however often it is used.
     return F.get(F.transform(F.array(parsed), head_if_whole), 0)
 
 
-def json_integer(variant: Column, path: str = "$", kind: str = "bigint") -> Column:
-    """The value at ``path`` if it is a JSON integer that fits ``kind``; ``"2"`` and ``2.5`` give null."""
-    value = F.try_variant_get(variant, path, "variant")
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(variant, path, kind))
+def json_fields(source: Column, names: Sequence[str]) -> Column:
+    """The source of the named fields of a JSON object, as a struct; nulls for anything but an object."""
+    return F.when(source.startswith("{"), F.from_json(source, texts(*names)))
 
 
-def json_text(variant: Column, path: str) -> Column:
-    """The decoded text at ``path``; null if it is absent or null."""
-    return F.try_variant_get(variant, path, "string")
+def json_integer(source: Column, kind: str = "bigint") -> Column:
+    """The value of JSON ``source`` if it is an integer that fits ``kind``; ``"2"`` and ``2.0`` give null."""
+    return F.when(source.rlike(r"\A-?\d+\z"), source.try_cast(kind))

@@ -8,8 +8,10 @@ from operator import add, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space plus the separators U+001C to U+001F; none lies beyond U+3000.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# In the fields of a complaint, the separators U+001C to U+001F count as white space too.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+# Unicode white space; none lies beyond U+3000.
+WHITE_SPACE = "".join(space for space in map(chr, range(0x3001)) if space.isspace() and space not in SEPARATORS)
 
 _SPACE = r"\t-\r\x1C-\x20\x85\p{Z}"
 _CASED_RUN = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
@@ -19,13 +21,13 @@ _CASED_RUN = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
 _PLAIN = string.ascii_letters + string.digits + r"_ .,!?'\-"
 
 
-def strip(text: Column | str) -> Column:
-    """``text`` without white space of any kind at its ends (``trim`` removes plain spaces only)."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(text: Column | str, also: str = "") -> Column:
+    """``text`` without Unicode white space, or ``also``, at its ends (``trim`` removes plain spaces only)."""
+    return F.btrim(text, F.lit(WHITE_SPACE + also))
 
 
 def plain_spaces(text: Column | str) -> Column:
-    """``text`` with a plain space for every white space character."""
+    """``text`` with a plain space for every white space character and separator."""
     return F.regexp_replace(text, f"[^{_PLAIN}](?<=[{_SPACE}])", " ")
 
 

@@ -4,13 +4,18 @@ A document is ``{"customers": [...], "complaints": [...], "metadata": {...}}``.
 short and the full layout. A file is readable only as a whole: a cut-off one gives no records.
 """
 
+from functools import partial
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType
 
 from casemill import schemas
-from casemill.functions.json_text import json_integer, parse_object
-from casemill.operators.rows import evaluate_once
+from casemill.functions.json_text import json_fields, json_integer, parse_object
+from casemill.operators.rows import evaluate_once, union_all
+from casemill.operators.skew import unpack_evenly
 from casemill.sources.store import Store
 
 ENTITIES = {"customers": schemas.CUSTOMER, "complaints": schemas.COMPLAINT}
@@ -19,20 +24,21 @@ UNREADABLE_MESSAGE = "not one JSON object whose customers and complaints are lis
 
 _PLACE = schemas.record(file_name=schemas.TEXT, position=schemas.INT)
 
-# Fields whose type the desks get wrong are read as variants, so that a bad value spoils nothing else.
-_LOOSE_COMPLAINT = {field.name: field.dataType for field in schemas.COMPLAINT} | {"priority": VariantType()}
+LARGE_FILE_RECORDS, LARGE_FILE_BYTES = 5000, 2**21
+
+# Fields whose type the desks get wrong are read as text, so that a bad value spoils nothing else.
+_LOOSE_COMPLAINT = schemas.texts(*schemas.COMPLAINT.names)
 _DOCUMENT = schemas.record(
-    customers=ArrayType(schemas.CUSTOMER),
-    complaints=ArrayType(schemas.record(**_LOOSE_COMPLAINT)),
-    metadata=VariantType(),
+    customers=ArrayType(schemas.CUSTOMER), complaints=ArrayType(_LOOSE_COMPLAINT), metadata=schemas.TEXT
 )
+_COUNTS = [f"{word}_{entity}" for word in ("total", "num") for entity in ENTITIES]
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``landed_at`` and ``body`` of the documents at ``path``.
 
-    That is a Parquet table of them, or else a JSON file or a folder tree of JSON files. Spark does
-    not list files of zero bytes, so those give no row.
+    That is a Parquet table of them, or else a JSON file or a folder tree of JSON files. A file of
+    zero bytes has an empty body and no time.
     """
     if not path:
         raise ValueError("the path of the landed files is required")
@@ -40,9 +46,13 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(schemas.EXTRACT_FILES).parquet(path)
     found = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[jJ][sS][oO][nN]")
     landed_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-    return found.select(
+    filled = found.select(
         F.col("path").alias("file_name"), landed_at.alias("landed_at"), F.col("content").cast("string").alias("body")
     )
+    # Spark has listed the files of zero bytes too, but it reads no row from them.
+    names = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"file_name": names})).join(filled, "file_name", "left_anti")
+    return union_all([filled, empty.withColumn("body", F.lit(""))])
 
 
 def parse_documents(landed: DataFrame) -> DataFrame:
@@ -53,7 +63,8 @@ def parse_documents(landed: DataFrame) -> DataFrame:
         return F.forall(document[entity], lambda item: item.isNotNull())
 
     def declared(entity: str) -> Column:
-        return F.coalesce(*[json_integer(document["metadata"], f"$.{word}_{entity}") for word in ("total", "num")])
+        counts = json_fields(document["metadata"], _COUNTS)
+        return F.coalesce(*[json_integer(counts[name]) for name in _COUNTS if name.endswith(entity)])
 
     def typed(complaint: Column) -> Column:
         return complaint.withField("priority", json_integer(complaint["priority"], kind="int"))
@@ -65,7 +76,7 @@ def parse_documents(landed: DataFrame) -> DataFrame:
         "declared_complaints": declared("complaints"),
     }
     return (
-        evaluate_once(landed, "_document", parse_object("body", _DOCUMENT))
+        evaluate_once(landed, "_document", parse_object("body", _DOCUMENT, ["priority", "metadata", *_COUNTS]))
         .withColumn("readable", F.coalesce(holds_objects("customers") & holds_objects("complaints"), F.lit(False)))
         .withColumns({name: F.when(F.col("readable"), value) for name, value in content.items()})
         .drop("_document")
@@ -78,21 +89,31 @@ def records(parsed: DataFrame, entity: str) -> DataFrame:
     return listed.select("file_name", "position", "item.*")
 
 
+def dealt_records(parsed: DataFrame, entity: str) -> DataFrame:
+    """The :func:`records` of saved documents, with those of large files dealt out over all tasks."""
+    is_large = F.array_size(entity) > LARGE_FILE_RECORDS
+    return unpack_evenly(parsed, is_large, partial(records, entity=entity), _PLACE.names)
+
+
 def numbered_records(parsed: DataFrame, entity: str) -> DataFrame:
-    """The records in the shape of a feed, with the position in the file as ``record_no``."""
-    return records(parsed, entity).withColumn("record_no", F.col("position").cast("long")).drop("position")
+    """The :func:`dealt_records` in the shape of a feed, with the position in the file as ``record_no``."""
+    return dealt_records(parsed, entity).withColumn("record_no", F.col("position").cast("long")).drop("position")
 
 
 def flatten_into(store: Store, landed: DataFrame, entity: str) -> dict[str, int]:
     """Append the files' customers or complaints to that table of ``store`` and set unreadable files aside."""
     set_aside = [F.when(~F.col("readable"), F.col(name)).alias(name) for name in ("landed_at", "body")]
-    rows = (
-        parse_documents(landed)
-        .select("file_name", "readable", *set_aside, entity)
-        .select("*", F.posexplode_outer(entity).alias("position", "item"))
-        .where(~F.col("readable") | F.col("position").isNotNull())
-        .select("file_name", "readable", "landed_at", "body", "position", "item.*")
-    )
+
+    def unpack(some: DataFrame) -> DataFrame:
+        return (
+            parse_documents(some)
+            .select("file_name", "readable", *set_aside, entity)
+            .select("*", F.posexplode_outer(entity).alias("position", "item"))
+            .where(~F.col("readable") | F.col("position").isNotNull())
+            .select("file_name", "readable", "landed_at", "body", "position", "item.*")
+        )
+
+    rows = unpack_evenly(landed, F.octet_length("body") > LARGE_FILE_BYTES, unpack, _PLACE.names)
     tables = {entity: schemas.record(_PLACE, ENTITIES[entity]), UNREADABLE_FILES: schemas.EXTRACT_FILES}
     counts = store.append_split(rows, F.when(F.col("readable"), entity).otherwise(UNREADABLE_FILES), tables)
     store.publish(action="flatten documents", **counts)

@@ -15,7 +15,7 @@ from casemill import vocabulary as V
 from casemill.functions import dates
 from casemill.functions.complaints import sentiment, severity_level, urgency_score
 from casemill.functions.customers import clean_email, clean_name, clean_phone, customer_segment, email_domain, full_name
-from casemill.functions.text import count_contained, plain_spaces, strip, word_count
+from casemill.functions.text import SEPARATORS, count_contained, plain_spaces, strip, word_count
 from casemill.operators.rows import first_per_key
 
 DATE_FIELDS = {"customers": ("registration_date", "created_at"), "complaints": ("complaint_date", "created_at")}
@@ -65,7 +65,14 @@ def calendar_fields() -> dict[str, Column]:
 
 def trim_fields(complaints: DataFrame) -> DataFrame:
     """Remove the white space around the text and the four labels."""
-    return complaints.withColumns({name: strip(name) for name in _TRIMMED})
+    return complaints.withColumns({name: strip(name, also=SEPARATORS) for name in _TRIMMED})
+
+
+def with_scores(complaints: DataFrame) -> DataFrame:
+    """Add the text's measures, urgency, sentiment and calendar fields, given a parsed ``complaint_date``."""
+    text = F.col("complaint_text")
+    measures = {"complaint_length": F.length(text), "word_count": word_count(plain_spaces(text))}
+    return with_sentiment(with_urgency(complaints)).withColumns(measures | calendar_fields())
 
 
 def _first_records(rows: DataFrame, keys: Sequence[str], date_fields: Sequence[str]) -> DataFrame:
@@ -93,10 +100,7 @@ def transform_customers(customers: DataFrame, as_of: datetime, within: Sequence[
 def transform_complaints(complaints: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per ``complaint_uuid`` (and ``within`` columns), trimmed, measured and scored."""
     first = _first_records(complaints.drop("extracted_at"), [*within, "complaint_uuid"], DATE_FIELDS["complaints"])
-    text = F.col("complaint_text")
-    measures = {"complaint_length": F.length(text), "word_count": word_count(plain_spaces(text))}
-    enriched = with_sentiment(with_urgency(trim_fields(first))).withColumns(measures | calendar_fields())
-    return enriched.select(*within, *schemas.CLOUD_COMPLAINTS.names, *TALLIES)
+    return with_scores(trim_fields(first)).select(*within, *schemas.CLOUD_COMPLAINTS.names, *TALLIES)
 
 
 def transform(entity: str, raw: DataFrame, as_of: datetime, within: Sequence[str] = ()) -> DataFrame:

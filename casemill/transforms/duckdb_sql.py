@@ -92,9 +92,9 @@ FROM tidy
 CLOUD_COMPLAINTS = f"""
 WITH tidy AS (
     SELECT record_no, complaint_uuid, customer_uuid,
-           {rule.stripped("complaint_type")} AS complaint_type, {rule.stripped("complaint_text")} AS complaint_text,
-           {rule.stripped("severity")} AS severity, {rule.stripped("status")} AS status,
-           {rule.stripped("channel")} AS channel, priority,
+           {rule.trimmed("complaint_type")} AS complaint_type, {rule.trimmed("complaint_text")} AS complaint_text,
+           {rule.trimmed("severity")} AS severity, {rule.trimmed("status")} AS status,
+           {rule.trimmed("channel")} AS channel, priority,
            {rule.parsed("complaint_date")} AS complaint_date, {rule.parsed("created_at")} AS created_at
     FROM {rule.first_records("raw_complaints", "complaint_uuid")})
 SELECT *, length(complaint_text)::INT AS complaint_length, {rule.words_in("complaint_text")} AS word_count,

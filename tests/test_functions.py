@@ -16,6 +16,7 @@ from casemill.functions import complaints, csv_text, customers, dates, text
 from casemill.functions.draws import Draws
 from casemill.functions.json_text import json_integer, parse_object
 from casemill.schemas import texts
+from casemill.transforms.cloud import with_sentiment
 from tests.support import evaluate, frame, tuples
 
 a_few_batches = settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -40,14 +41,42 @@ def test_text_rules_agree_with_python(spark, values):
         return "".join(c for c in " ".join(value.split()) if unicodedata.category(c)[0] in "LN" or c in "_ .,!?'-")
 
     rules = F.struct(
-        text.clean_text("v"), text.strip("v"), text.title_case(F.col("v")), text.word_count(text.plain_spaces("v"))
+        text.clean_text("v"),
+        text.strip("v", also=text.SEPARATORS),
+        text.title_case(F.col("v")),
+        text.word_count(text.plain_spaces("v")),
     )
     found = [tuple(result.values()) for result in evaluate(spark, rules, values)]
     assert found == [(cleaned(v), v.strip(), v.title(), len(v.split())) for v in values]
 
 
 def test_every_white_space_character_is_known(spark):
-    assert evaluate(spark, text.plain_spaces("v"), [text.WHITE_SPACE]) == [" " * 29]
+    assert evaluate(spark, text.plain_spaces("v"), [text.WHITE_SPACE + text.SEPARATORS]) == [" " * 29]
+
+
+def test_separators_are_not_white_space_in_contact_details(spark):
+    assert_examples(spark, text.strip("v"), {"\u2003Low\x1f\x85": "Low\x1f"})
+    assert_examples(spark, customers.clean_name("v"), {"\x1cann ": "\x1cAnn"})
+    assert_examples(spark, customers.clean_email("v"), {"\xa0A@b\x1f": "a@b\x1f"})
+    assert_examples(spark, customers.clean_phone("v"), {"1\x1f2\xa03": "12\xa03"})
+
+
+def test_every_severity_keyword(spark):
+    keywords = {
+        "Critical": ["outage", "breach", "safety", "emergency", "urgent", "critical"],
+        "High": ["billing error", "major", "disruption", "serious", "important"],
+        "Medium": ["feature", "minor", "improvement", "moderate"],
+        "Low": ["inquiry", "question", "cosmetic", "suggestion"],
+    }
+    examples = {word: severity for severity, words in keywords.items() for word in words}
+    assert_examples(spark, complaints.keyword_severity(F.col("v")), examples)
+
+
+def test_every_sentiment_word(spark):
+    examples = [(word, "Negative") for word in "bad terrible awful horrible worst hate angry frustrated".split()]
+    examples += [(word, "Positive") for word in "good great excellent amazing love happy satisfied".split()]
+    scored = with_sentiment(frame(spark, "complaint_text string", [(word,) for word, _ in examples]))
+    assert tuples(scored, "complaint_text", "sentiment") == sorted(examples)
 
 
 def test_a_keyword_at_the_end_of_a_huge_text_counts(spark):
@@ -167,12 +196,15 @@ def test_only_one_whole_json_object_is_accepted(spark):
     # Deliberately damaged documents.
     damaged = [whole[:-1], whole + "}", whole + whole, f"{whole},{whole}", whole + "]}", f"[{whole}]", "{'a': 'x'}"]
     damaged += ['{"a": "x", "b": NaN}', '{"a": "x", "b": "\\q"}', '{"a": "x",}', "null", "", None]
+    damaged += [whole + ',{"_end":true}]}', whole + '],"items":[' + whole]
     assert_examples(spark, parse_object("v", texts("a"))["a"], {f" {whole}\n": "x"} | dict.fromkeys(damaged))
 
 
 def test_only_json_integers_are_integers(spark):
     examples = {"7": 7, "-7": -7} | dict.fromkeys(['"7"', "7.5", "7.0", "7e0", "true", "[7]", "null", "2147483648"])
-    assert_examples(spark, json_integer(F.parse_json("v"), kind="int"), examples)
+    for key in ("n", "\\u006E"):
+        parsed = parse_object(F.format_string(f'{{"{key}" : %s}}', "v"), texts("n"), not_strings=["n"])
+        assert_examples(spark, json_integer(parsed["n"], kind="int"), examples)
 
 
 def test_draws_follow_their_distributions(spark):
