@@ -23,6 +23,9 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 # A lookup has so few keys that a shuffle would be all skew, so up to this size it is always broadcast.
 LOOKUP_BYTES = 8 * 2**20
 
+# So many whole-number keys take some tens of megabytes in an executor.
+MOST_BROADCAST_KEYS = 2_000_000
+
 _WORTH_SPREADING_BYTES = 2**19
 _ROW_GROUP_BYTES = 128 * 2**20
 _TYPICAL_ROW_BYTES = 100
@@ -71,6 +74,19 @@ def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(keys), key, "left_semi")
 
 
+def restricted_to(table: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """``table`` for matching a filtered frame against, less rows whose whole-number ``key`` it cannot have.
+
+    The optimizer does not know how much a filter leaves, so the keys are counted. Their range reaches
+    the scan of ``table``, and if they are few enough to broadcast, only their own rows remain.
+    """
+    count, lowest, highest = chosen.agg(F.count(key), F.min(key), F.max(key)).first()
+    in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    if count > MOST_BROADCAST_KEYS:
+        return in_range
+    return in_range.join(F.broadcast(chosen.select(key)), key, "left_semi")
+
+
 def unpack_evenly(
     files: DataFrame, is_large: Column, unpack: Callable[[DataFrame], DataFrame], spread_by: Sequence[str]
 ) -> DataFrame:
@@ -121,15 +137,16 @@ def join_many_to_one(
     If ``one`` is within the session's broadcast threshold it is broadcast. Otherwise rows with a hot
     key are salted with a hash of ``spread_by``, columns that tell them apart, and that key's row of
     ``one`` is repeated for each salt. ``how`` is inner, left, left_semi, left_anti or right. Where
-    ``many`` is costly to compute, hot keys are looked for in a ``profile`` with like keys.
+    ``many`` is costly to compute, its keys are looked up in a ``profile``, which must hold them all.
     """
     if how == "right" and profile is not None:
         raise ValueError("a right join must find its hot keys in the joined rows themselves")
     if how != "right" and _fits_broadcast(one):
         return many.join(F.broadcast(one), key, how)
+    keyed = many if profile is None else profile
     if how.startswith("left"):
-        one = narrowed(one, many, key)
-    hot = hot_keys(many if profile is None else profile, [key])
+        one = narrowed(one, keyed, key)
+    hot = hot_keys(keyed, [key])
     if hot is None:
         return many.join(one, key, how)
 

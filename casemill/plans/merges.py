@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casemill.functions.dates import moment
 from casemill.functions.text import strip
 from casemill.operators.rows import last_per_key, new_ids
+from casemill.operators.skew import lookup
 from casemill.schemas import SURROGATE_KEYS
 from casemill.sources.store import Store
 from casemill.sources.tables import Feed
@@ -65,14 +66,16 @@ def save_merged(store: Store, table: str, merged: DataFrame) -> DataFrame:
 def _apply_changes(store: Store, table: str, changed: DataFrame) -> int:
     logged = store.append(CHANGE_LOGS[table], changed)
     if logged.count:
-        store.merge(table, logged.rows.select(store.read(table).columns), [SURROGATE_KEYS[table]])
+        stored, key = store.read(table), SURROGATE_KEYS[table]
+        unchanged = stored.join(lookup(logged.rows, key), key, "left_anti")
+        store.replace(table, logged.rows.select(stored.columns).unionByName(unchanged))
     return logged.count
 
 
 def merge_feed(store: Store, raw: Feed, as_of: datetime) -> dict[str, int]:
     """Apply both merges to a live store, publish them together and return how many rows changed.
 
-    The changed rows are appended to a log for each table, and only files that hold one are rewritten.
+    The changed rows are appended to a log for each table. A table without any is not rewritten.
     """
     customers = merged_customers(store.read("customers"), raw.customers, as_of, store.highest_id("customer_id"))
     complaints = merged_statuses(store.read("complaints"), raw.complaints)

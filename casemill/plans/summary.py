@@ -9,22 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.dates import day_of, moment
+from casemill.operators.skew import restricted_to
 from casemill.reports.local import analytics_view, summary_view
 from casemill.sources.store import Store
 from casemill.sources.tables import Warehouse
 
 TABLE = "daily_summary"
 
-# After this many refreshes the table is rewritten in one piece, to keep reading it cheap.
-_MOST_PARTS = 30
-
 
 def _is_new(since: datetime) -> Column:
     return F.col("created_at") >= moment(since)
 
 
 def _summary(warehouse: Warehouse, refreshed: bool) -> DataFrame:
-    return summary_view(analytics_view(warehouse)).withColumn("refreshed", F.lit(refreshed))
+    rows = summary_view(analytics_view(warehouse)).withColumn("refreshed", F.lit(refreshed))
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "complaint_day")
 
 
 def before(warehouse: Warehouse, moment_of_loading: datetime) -> Warehouse:
@@ -34,16 +33,18 @@ def before(warehouse: Warehouse, moment_of_loading: datetime) -> Warehouse:
 
 
 def save(store: Store, warehouse: Warehouse) -> None:
-    """Write the whole summary."""
-    store.replace(TABLE, _summary(warehouse, refreshed=False))
+    """Write the whole summary, with a partition for each day."""
+    rows = _summary(warehouse, refreshed=False)
+    store.declare(TABLE, rows.schema, partition_by="complaint_day")
+    store.replace(TABLE, rows)
     store.publish(action="save summary")
 
 
 def touched_days(warehouse: Warehouse, since: datetime) -> list[date]:
     """The days of complaints that were loaded, or got a resolution row, at or after ``since``."""
     handled = warehouse.resolutions.where(_is_new(since)).select("complaint_id").distinct()
-    complaints = warehouse.complaints
-    touched = complaints.where(_is_new(since)).unionByName(complaints.join(handled, "complaint_id", "left_semi"))
+    with_news = restricted_to(warehouse.complaints, handled, "complaint_id").join(handled, "complaint_id", "left_semi")
+    touched = warehouse.complaints.where(_is_new(since)).unionByName(with_news)
     return sorted(day for (day,) in touched.select(day_of("complaint_date")).distinct().collect())
 
 
@@ -51,11 +52,9 @@ def refresh(store: Store, warehouse: Warehouse, since: datetime) -> list[date]:
     """Replace the days touched since ``since``, however old they are, and return them."""
     days = touched_days(warehouse, since)
     if days:
-        listed = ", ".join(f"DATE '{day}'" for day in days)
         # The lower bound lets Parquet skip the older files, which the list of days alone would not.
         recent = F.col("complaint_date") >= moment(datetime.combine(days[0], time.min))
-        affected = warehouse.where(complaints=recent & F.expr(f"CAST(complaint_date AS DATE) IN ({listed})"))
-        store.replace_where(TABLE, _summary(affected, refreshed=True), f"complaint_day IN ({listed})")
-        store.compact(TABLE, _MOST_PARTS)
+        affected = warehouse.only_complaints(recent & day_of("complaint_date").isin(days))
+        store.replace(TABLE, _summary(affected, refreshed=True), partitions=days)
         store.publish(action="refresh summary", since=since, days=len(days))
     return days

@@ -81,14 +81,14 @@ def top_types_by_customer_type(detail: DataFrame, places: int = 10) -> DataFrame
     return top(pairs, places, order, "place").select("place", *pairs.columns)
 
 
-def daily_trend(detail: DataFrame, as_of: datetime) -> DataFrame:
+def daily_trend(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """The summary's last 30 days, newest first.
 
     ``total_complaints`` counts summary rows and ``avg_resolution_time`` is a mean of their means, so
     every group weighs the same. The weighted columns count lines and give their true mean.
     """
     first_day = datetime.combine(as_of.date() - timedelta(days=TREND_DAYS), time.min)
-    recent = _summary_totals(detail.where(F.col("complaint_date") >= moment(first_day)))
+    recent = _summary_totals(analytics_view(warehouse.only_complaints(F.col("complaint_date") >= moment(first_day))))
     return (
         recent.groupBy("complaint_day")
         .agg(

@@ -40,7 +40,7 @@ def top_types_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_daily_trend(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The last 30 days of the local summary, by groups and properly weighted."""
-    return local.daily_trend(_local_detail(spark, data_dir), as_of)
+    return local.daily_trend(Warehouse.from_folder(spark, data_dir), as_of)
 
 
 def open_high_priority(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,31 +3,29 @@
 Spark writes every change to a new folder under ``data/``. A small file under ``versions/``, written
 last, lists the folders that make up each table. Nothing is overwritten or deleted, so a job that
 dies leaves the last version intact and readers never see half a load. One job writes at a time.
+
+A table may be declared with a partition expression. Spark then writes one folder per value, and jobs
+read and replace only the partitions that they name.
 """
 
 import logging
 import threading
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemill import files
-from casemill.operators.rows import join_null_safe, union_all
 from casemill.schemas import conform
-from casemill.session import scratch_tables, small_frame, together
+from casemill.session import small_frame, together
 from casemill.sources.formats import write_rows
 
 logger = logging.getLogger(__name__)
 
-# A table's folders or files, each with SQL conditions for the rows in it that have been replaced.
-Parts = dict[str, list[str]]
-
 
 @dataclass(frozen=True)
 class Written:
@@ -47,34 +45,51 @@ class Store:
         saved = files.read_record(spark, self._version_path(self.version)) if self.version else {}
         self.note: dict = saved.get("note", {})
         self.progress: dict = saved.get("progress", {})
-        self._parts: dict[str, Parts] = saved.get("parts", {})
+        self._parts: dict[str, list[str]] = saved.get("parts", {})
+        self._partitioning: dict[str, str] = saved.get("partitioning", {})
         self._highest_ids: dict[str, int] = saved.get("highest_ids", {})
         self._ids_lock = threading.Lock()
         self._schemas = {table: StructType.fromJson(text) for table, text in saved.get("schemas", {}).items()}
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, **tables: DataFrame) -> "Store":
-        """Start a store from written copies of ``tables``."""
+    def new(cls, spark: SparkSession, root: str) -> "Store":
+        """An unpublished store at a ``root`` that holds none yet."""
         store = cls(spark, root)
         if store.version:
             raise FileExistsError(f"there is a store at {root} already")
+        return store
+
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, **tables: DataFrame) -> "Store":
+        """Start a store from written copies of ``tables``."""
+        store = cls.new(spark, root)
         together(spark, *[partial(store.replace, name, rows) for name, rows in tables.items()])
         store.publish(action="create")
         return store
 
+    def successor(self, root: str) -> "Store":
+        """A new store with this one's tables, still empty, whose keys go on from this one's."""
+        store = Store.new(self.spark, root)
+        for table, schema in self._schemas.items():
+            store.declare(table, schema, self._partitioning.get(table))
+        store._highest_ids |= self._highest_ids
+        return store
+
     def __contains__(self, table: str) -> bool:
         return table in self._schemas
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._schemas)
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later changes don't show in the returned frame."""
+    def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
+        """The table, or some of its partitions, as it is now. Later changes don't show in the returned frame."""
         if table not in self:
             raise LookupError(f"the store at {self.root} has no table {table!r}")
-        if not self._parts[table]:
-            return small_frame(self.spark, [], self._schemas[table])
-        return self._scan(table, self._parts[table], "*")
+        return self._scan(self._parts_in(table, partitions), self._schemas[table])
+
+    def partitions_of(self, table: str, rows: DataFrame) -> list[str]:
+        """The partitions of ``table`` that ``rows`` belong in."""
+        return [name for (name,) in rows.select(self._partition(table)).distinct().collect()]
 
     def highest_id(self, column: str) -> int:
         """The highest value written to any ``_id`` column of that name since the store was empty; at least 0.
@@ -83,14 +98,19 @@ class Store:
         """
         return self._highest_ids.get(column, 0)
 
-    def declare(self, table: str, schema: StructType) -> None:
-        """Add an empty table, unless there is one of that name."""
+    def declare(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
+        """Add an empty table, unless there is one of that name.
+
+        ``partition_by`` is an SQL expression that gives some thousands of numbers or dates at most.
+        """
         if table not in self:
-            self._schemas[table], self._parts[table] = schema.toNullable(), {}
+            self._schemas[table], self._parts[table] = schema.toNullable(), []
+            if partition_by:
+                self._partitioning[table] = partition_by
 
     def clear(self) -> None:
         """Start the next version without any tables."""
-        self._schemas, self._parts, self._highest_ids, self.progress = {}, {}, {}, {}
+        self._schemas, self._parts, self._partitioning, self._highest_ids, self.progress = {}, {}, {}, {}, {}
 
     def append(self, table: str, rows: DataFrame, keep: tuple[str, ...] = ()) -> Written:
         """Add ``rows``, with nulls for the columns they lack; a new table takes their schema.
@@ -98,7 +118,7 @@ class Store:
         The ``keep`` columns are no part of the table but come back with the written rows.
         """
         schema = self._schemas[table] if table in self else rows.drop(*keep).schema
-        return self._set_table(table, schema, self._parts.get(table, {}), rows, keep)
+        return self._set_table(table, schema, self._parts_in(table), rows, keep)
 
     def append_split(
         self, rows: DataFrame, table_of: Column, tables: Mapping[str, StructType], file_order: Sequence[str] = ()
@@ -111,63 +131,47 @@ class Store:
         for table, schema in tables.items():
             self.declare(table, schema)
             if counts[table]:
-                self._parts[table][f"{part}/table={table}"] = []
+                self._parts[table].append(f"{part}/table={table}")
         return {table: counts[table] for table in tables}
 
-    def replace(self, table: str, rows: DataFrame) -> Written:
-        """Make ``rows``, with their schema, the whole table."""
-        return self._set_table(table, rows.schema, {}, rows)
-
-    def replace_where(self, table: str, rows: DataFrame, condition: str) -> Written:
-        """Put ``rows`` in place of those that meet the SQL ``condition``, without rewriting the others."""
-        narrowed = {part: [*replaced, condition] for part, replaced in self._parts[table].items()}
-        return self._set_table(table, self._schemas[table], narrowed, rows)
-
-    def merge(
-        self,
-        table: str,
-        changes: DataFrame,
-        keys: Sequence[str],
-        fold: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Upsert ``changes`` by ``keys``, rewriting only the files that hold one of those keys.
-
-        Changes replace the key's stored rows, unless ``fold`` is given to reduce stored and new rows
-        to the current ones. Files cover ranges of keys, so changes to recent keys touch few of them.
-        """
-        self.declare(table, changes.schema)
-        with scratch_tables(self.spark) as saved:
-            merged = changes = saved(changes)
-            touched, untouched = self._split_by_keys(table, changes, keys)
-            if touched:
-                stored = self._scan(table, touched, "*")
-                if fold:
-                    merged = fold(stored.unionByName(changes))
-                else:
-                    merged = join_null_safe(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)
-            self._set_table(table, self._schemas[table], untouched, merged.repartitionByRange(*keys))
-
-    def compact(self, table: str, most_parts: int) -> None:
-        """Rewrite a table in one piece if it is scattered over more than ``most_parts``."""
-        if len(self._parts[table]) > most_parts:
-            self.replace(table, self.read(table).hint("rebalance"))
+    def replace(self, table: str, rows: DataFrame, partitions: Collection | None = None) -> Written:
+        """Make ``rows``, with their schema, the whole table or the whole of the named ``partitions``."""
+        replaced = set(self._parts_in(table, partitions))
+        kept = [part for part in self._parts_in(table) if part not in replaced]
+        return self._set_table(table, self._schemas[table] if kept else rows.schema, kept, rows)
 
     def publish(self, **note) -> None:
         """Make the changes so far, and ``progress``, the next version. Fails if another job was faster."""
         schemas = {table: schema.jsonValue() for table, schema in self._schemas.items()}
         content = {"note": note, "progress": self.progress, "highest_ids": self._highest_ids}
-        content |= {"parts": self._parts, "schemas": schemas}
+        content |= {"parts": self._parts, "partitioning": self._partitioning, "schemas": schemas}
         files.write_record(self.spark, self._version_path(self.version + 1), content)
         self.version, self.note = self.version + 1, note
         logger.info("published version %d of %s: %s", self.version, self.root, note)
 
-    def _set_table(self, table: str, schema: StructType, kept: Parts, rows: DataFrame, keep: tuple = ()) -> Written:
+    def _parts_in(self, table: str, partitions: Collection | None = None) -> list[str]:
+        if partitions is None:
+            return self._parts.get(table, [])
+        if table not in self._partitioning:
+            raise ValueError(f"the table {table!r} has no partitions")
+        names = set(map(str, partitions))
+        return [part for part in self._parts[table] if part.rpartition("=")[2] in names]
+
+    def _partition(self, table: str) -> Column:
+        return F.coalesce(F.expr(self._partitioning[table]).cast("string"), F.lit("None"))
+
+    def _set_table(self, table: str, schema: StructType, kept: list[str], rows: DataFrame, keep: tuple = ()) -> Written:
         """Make the table its ``kept`` parts plus ``rows``; if the write fails it stays as it was."""
-        rows = conform(rows, schema, keep)
-        part = f"{table}-{uuid.uuid4().hex}"
-        count = self._write(rows, part)["rows"]
-        self._schemas[table], self._parts[table] = schema.toNullable(), kept | ({part: []} if count else {})
-        return Written(self.spark.read.schema(rows.schema).parquet(self._data_path(part)), count)
+        rows, folder = conform(rows, schema, keep), f"{table}-{uuid.uuid4().hex}"
+        if table in self._partitioning:
+            placed = rows.withColumn("partition", self._partition(table))
+            count = self._write(placed, folder, partition_by="partition")["rows"]
+            parts = [f"{folder}/{name}" for name in files.list_names(self.spark, self._data_path(folder))]
+        else:
+            count = self._write(rows, folder)["rows"]
+            parts = [folder] if count else []
+        self._schemas[table], self._parts[table] = schema.toNullable(), [*kept, *parts]
+        return Written(self._scan(parts, rows.schema), count)
 
     def _write(self, rows: DataFrame, part: str, **options) -> dict:
         ids = {name: F.max(name) for name, kind in rows.dtypes if name.endswith("_id") and kind == "bigint"}
@@ -176,6 +180,11 @@ class Store:
             self._highest_ids |= {name: max(self.highest_id(name), figures[name] or 0) for name in ids}
         return figures
 
+    def _scan(self, parts: Collection[str], schema: StructType) -> DataFrame:
+        if not parts:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(self._data_path, parts))
+
     def _data_path(self, part: str) -> str:
         return f"{self.root}/data/{part}"
 
@@ -191,24 +200,3 @@ class Store:
             else:
                 step //= 2
         return latest
-
-    def _scan(self, table: str, parts: Parts, *columns) -> DataFrame:
-        alike = defaultdict(list)
-        for part, replaced in parts.items():
-            alike[tuple(f"({condition}) IS NOT TRUE" for condition in replaced)].append(self._data_path(part))
-        reader = self.spark.read.schema(self._schemas[table])
-        scans = (reduce(DataFrame.where, current, reader.parquet(*paths)) for current, paths in alike.items())
-        return union_all(scan.select(*columns) for scan in scans)
-
-    def _split_by_keys(self, table: str, changes: DataFrame, keys: Sequence[str]) -> tuple[Parts, Parts]:
-        """The table's files that hold a key of ``changes``, and the rest of the table."""
-        parts = dict(self._parts[table])
-        if not parts:
-            return {}, {}
-        located = self._scan(table, parts, *keys, F.substring_index("_metadata.file_path", "/data/", -1).alias("_file"))
-        holding = join_null_safe(located, changes.select(*keys), keys, "left_semi").select("_file").distinct()
-        names = [row["_file"] for row in holding.collect()]
-        for folder in {name.rpartition("/")[0] for name in names} & parts.keys():
-            replaced = parts.pop(folder)
-            parts |= {f"{folder}/{name}": replaced for name in files.list_names(self.spark, self._data_path(folder))}
-        return {name: parts.pop(name) for name in names}, parts

@@ -1,7 +1,7 @@
 """The input tables, and the groups of tables that jobs pass around."""
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from casemill import schemas
 from casemill import vocabulary as V
 from casemill.files import exists
-from casemill.operators.skew import lookup, spread
-from casemill.session import new_folder, small_frame
+from casemill.operators.skew import lookup, restricted_to, spread
+from casemill.session import new_folder, small_frame, together
 from casemill.sources.store import Store
 
 # The warehouse's tables: the name in a store, and the name in a folder of input tables.
@@ -105,6 +105,14 @@ class Warehouse:
         """This warehouse with the named tables filtered."""
         return Warehouse(lambda name: self.read(name).where(conditions.get(name, "true")))
 
+    def only_complaints(self, condition: Column) -> "Warehouse":
+        """This warehouse for a report on a few complaints, whose joins then leave most other rows where they are."""
+        chosen = self.complaints.where(condition)
+        keys = {"customers": "customer_id", "complaint_resolutions": "complaint_id"}
+        narrowing = [partial(restricted_to, self.read(table), chosen, key) for table, key in keys.items()]
+        tables = dict(zip(keys, together(chosen.sparkSession, *narrowing)), complaints=chosen)
+        return Warehouse(lambda name: tables[name] if name in tables else self.read(name))
+
     def publish_tables(self) -> None:
         """Offer the five tables to the session's SQL users."""
         for name in WAREHOUSE_TABLES:

@@ -1,9 +1,11 @@
 """Streams that follow single complaints and customers.
 
 Any complaint may be heard of again at any time, so nothing could ever be evicted from a state store.
-The written table is the state: each batch is reduced to one row per key and merged into it.
+The written table is the state: each batch is reduced to few rows per key and folded into it. The table
+is partitioned by ranges of its key, and a batch reads and replaces only the ranges that it falls in.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -12,19 +14,36 @@ from pyspark.sql import functions as F
 from casemill.functions.complaints import is_finished, is_high_priority
 from casemill.functions.dates import day_of, hours, moment
 from casemill.operators.rows import union_all
-from casemill.reports.star import join_complaints, with_severity
-from casemill.schemas import TIME, record
+from casemill.operators.skew import join_many_to_one, lookup
+from casemill.reports.star import with_severity
+from casemill.session import scratch_tables
 from casemill.sources.store import Store
 from casemill.sources.tables import Warehouse
 from casemill.streaming.job import StreamJob
 
 CURRENT_STATUS = "current_status"
 EPISODES = "episodes"
-DEADLINES, FINISHES = "deadlines", "finishes"
+DEADLINES = "deadlines"
 
 EPISODE_GAP_HOURS = 24
 DEADLINE_HOURS = 24
 
+# Keys rise with time, so a batch falls in few ranges. Ranges take turns in the partitions, which
+# keeps their number bounded however sparse the keys are.
+RANGE_KEYS = 2**22
+PARTITIONS = 1024
+
+
+def _fold_into(store: Store, table: str, changes: DataFrame, key: str, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Let ``fold`` reduce the stored and new rows of each changed key to its current ones. Only those are shuffled."""
+    store.declare(table, changes.schema, partition_by=f"pmod({key} div {RANGE_KEYS}, {PARTITIONS})")
+    with scratch_tables(store.spark) as saved:
+        changes = saved(changes)
+        partitions, keys = store.partitions_of(table, changes), lookup(changes, key)
+        stored = store.read(table, partitions)
+        current = fold(stored.join(keys, key, "left_semi").unionByName(changes))
+        store.replace(table, stored.join(keys, key, "left_anti").unionByName(current), partitions)
+
 
 def _fold_statuses(statuses: DataFrame) -> DataFrame:
     """Reduce partial statuses to one per complaint; the order in which they are folded doesn't matter."""
@@ -52,7 +71,7 @@ def current_status(resolutions: DataFrame) -> StreamJob:
     )
 
     def apply(store: Store, batch: DataFrame) -> None:
-        store.merge(CURRENT_STATUS, _fold_statuses(batch), ["complaint_id"], _fold_statuses)
+        _fold_into(store, CURRENT_STATUS, _fold_statuses(batch), "complaint_id", _fold_statuses)
 
     return StreamJob(entries, apply)
 
@@ -87,36 +106,35 @@ def customer_episodes(complaints: DataFrame) -> StreamJob:
             F.max("complaint_date").alias("episode_end"),
             F.count("*").alias("complaints"),
         )
-        store.merge(EPISODES, _join_stretches(days), ["customer_id"], _join_stretches)
+        _fold_into(store, EPISODES, _join_stretches(days), "customer_id", _join_stretches)
 
     return StreamJob(complaints.select("customer_id", "complaint_date"), apply)
 
 
+def _match_finishes(rows: DataFrame) -> DataFrame:
+    """Reduce a complaint with a deadline to one row with its first finish in time; one without keeps all finishes."""
+    watched = rows.where(F.isnotnull("deadline")).select("complaint_id", "complaint_date", "deadline").distinct()
+    times = rows.select("complaint_id", "finished_at")
+    matched = join_many_to_one(times, watched, "complaint_id", "left", spread_by=["finished_at"])
+    waiting = F.when(F.isnull("deadline"), F.col("finished_at")).alias("waiting")
+    in_time = F.when(F.expr("finished_at BETWEEN complaint_date AND deadline"), F.col("finished_at"))
+    reduced = matched.groupBy(*watched.columns, waiting).agg(F.min(in_time).alias("in_time"))
+    return reduced.select(*watched.columns, F.coalesce("in_time", "waiting").alias("finished_at"))
+
+
 def deadlines(complaints: DataFrame, resolutions: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Match two streams to keep, for each Critical or High complaint, its first finish within the deadline.
 
-    Either side may come first, so finishing times are kept. A batch looks at its new complaints and
-    those stored ones for which it brings a finishing time.
+    Either side may come first, so the finishing times of all other complaints wait in the same table.
     """
     pressing = with_severity(complaints, warehouse).where(is_high_priority(F.col("severity_name")))
     deadline = (F.col("complaint_date") + hours(DEADLINE_HOURS)).alias("deadline")
     watched = pressing.select("complaint_id", "complaint_date", deadline)
     dated = resolutions.where(is_finished("resolution_status") & F.isnotnull("resolution_date"))
-    finishes = dated.select("complaint_id", "resolution_id", "resolution_date")
+    finishes = dated.select("complaint_id", F.col("resolution_date").alias("finished_at"))
 
     def apply(store: Store, batch: DataFrame) -> None:
-        store.declare(DEADLINES, record(watched.schema, finished_at=TIME))
-        batch.persist()
-        try:
-            finished = store.append(FINISHES, batch.where(F.isnull("deadline")).select(finishes.columns)).rows
-            again = store.read(DEADLINES).join(finished.select("complaint_id").distinct(), "complaint_id", "left_semi")
-            affected = union_all(rows.select(watched.columns) for rows in (batch.where(F.isnotnull("deadline")), again))
-            in_time = F.when(F.expr("resolution_date BETWEEN complaint_date AND deadline"), F.col("resolution_date"))
-            matched = join_complaints(store.read(FINISHES), affected, "right")
-            verdicts = matched.groupBy(*watched.columns).agg(F.min(in_time).alias("finished_at"))
-            store.merge(DEADLINES, verdicts, ["complaint_id"])
-        finally:
-            batch.unpersist()
+        _fold_into(store, DEADLINES, batch.distinct(), "complaint_id", _match_finishes)
 
     return StreamJob(union_all([watched, finishes]), apply)
 

@@ -10,7 +10,7 @@ from casemill.functions.aggregates import total
 from casemill.functions.dates import day_of
 from casemill.operators.rows import first_per_key, union_all
 from casemill.operators.skew import narrowed, spread
-from casemill.session import together
+from casemill.session import scratch_tables, together
 from casemill.sources import documents
 from casemill.sources.store import Store
 from casemill.streaming.job import StreamJob
@@ -24,17 +24,15 @@ NEW_COMPLAINTS = "new_complaints"
 def split_documents(landed: DataFrame) -> StreamJob:
     """Append each document's customers and complaints to two tables, log it, and set it aside if unreadable."""
 
-    def apply(store: Store, parsed: DataFrame) -> None:
+    def apply(store: Store, batch: DataFrame) -> None:
         sizes = [F.array_size(entity).alias(entity) for entity in documents.ENTITIES]
-        tables = {entity: documents.records(parsed, entity) for entity in documents.ENTITIES} | {
-            documents.UNREADABLE_FILES: parsed.where(~F.col("readable")).select("file_name", "landed_at", "body"),
-            FILE_LOG: parsed.select("file_name", "landed_at", "readable", *sizes),
-        }
-        parsed.persist()
-        try:
+        with scratch_tables(store.spark) as saved:
+            parsed = saved(batch)
+            tables = {entity: documents.dealt_records(parsed, entity) for entity in documents.ENTITIES} | {
+                documents.UNREADABLE_FILES: parsed.where(~F.col("readable")).select("file_name", "landed_at", "body"),
+                FILE_LOG: parsed.select("file_name", "landed_at", "readable", *sizes),
+            }
             together(store.spark, *[partial(store.append, table, rows) for table, rows in tables.items()])
-        finally:
-            parsed.unpersist()
 
     unreadable_body = F.when(~F.col("readable"), F.col("body"))
     return StreamJob(documents.parse_documents(landed).withColumn("body", unreadable_body), apply)

@@ -1,6 +1,6 @@
 """Running a stream into a store with exactly-once effect."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casemill.files import read_record
 from casemill.schemas import INPUT_TABLES
-from casemill.session import session_settings
+from casemill.session import session_settings, small_frame
 from casemill.sources.store import Store
 
 # A long backlog is worked off in batches of this size, so that a failure costs at most one of them.
@@ -43,9 +43,9 @@ class StreamJob:
     partitions: int | None = None
 
     @classmethod
-    def summarising(cls, aggregate: DataFrame, table: str, keys: Sequence[str]) -> "StreamJob":
-        """The job that keeps one current row per key in ``table``, for a streaming aggregate with few keys."""
-        return cls(aggregate, lambda store, changed: store.merge(table, changed, keys), "update", SUMMARY_PARTITIONS)
+    def summarising(cls, aggregate: DataFrame, table: str) -> "StreamJob":
+        """The job that keeps ``table`` equal to a streaming aggregate with few keys."""
+        return cls(aggregate, lambda store, current: store.replace(table, current), "complete", SUMMARY_PARTITIONS)
 
     def process(self, root: str, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch to the store at ``root``, unless the store has it already."""
@@ -71,6 +71,9 @@ class StreamJob:
             return writer.start()
 
     def catch_up(self, root: str) -> Store:
-        """Process everything that has arrived, stop, and return the store."""
+        """Process everything that has arrived, stop, and return the store. Before any batch its tables are empty."""
         self.start(root, availableNow=True).awaitTermination()
-        return Store(self.stream.sparkSession, root)
+        store = Store(self.stream.sparkSession, root)
+        if not store.version:
+            self.apply(store, small_frame(store.spark, [], self.stream.schema))
+        return store

@@ -43,7 +43,7 @@ def daily_summary(complaints: DataFrame, warehouse: Warehouse) -> StreamJob:
             mean("resolution_time_hours").alias("avg_resolution_hours"),
         )
     )
-    return StreamJob.summarising(summary, DAILY_SUMMARY, ["complaint_day", "severity_name"])
+    return StreamJob.summarising(summary, DAILY_SUMMARY)
 
 
 def extract_quality(raw_complaints: DataFrame) -> StreamJob:
@@ -58,7 +58,7 @@ def extract_quality(raw_complaints: DataFrame) -> StreamJob:
     }
     counts = [F.count("*").alias("records"), *[F.count_if(fault).alias(name) for name, fault in faults.items()]]
     quality = with_parsed_date(raw_complaints).groupBy("extracted_at").agg(*counts)
-    return StreamJob.summarising(quality, EXTRACT_QUALITY, ["extracted_at"])
+    return StreamJob.summarising(quality, EXTRACT_QUALITY)
 
 
 def _add_up_windows(counts: DataFrame) -> DataFrame:
@@ -83,7 +83,8 @@ def high_priority_windows(complaints: DataFrame, warehouse: Warehouse) -> Stream
             F.lit(1).alias("high_priority"),
             (F.col("severity_name") == "Critical").cast("int").alias("critical"),
         )
-        store.merge(PRIORITY_WINDOWS, _add_up_windows(placed), ["window_start", "region"], _add_up_windows)
+        earlier = [store.read(PRIORITY_WINDOWS)] if PRIORITY_WINDOWS in store else []
+        store.replace(PRIORITY_WINDOWS, _add_up_windows(union_all([placed, *earlier])))
 
     pressing = with_severity(complaints, warehouse).where(is_high_priority(F.col("severity_name")))
     return StreamJob(pressing.select("complaint_id", "customer_id", "complaint_date", "severity_name"), apply)

@@ -1,9 +1,11 @@
 """Building small input tables and comparing results."""
 
 import math
+import uuid
 from datetime import datetime
 from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -88,8 +90,8 @@ def evaluate(spark, expression, values, kind: str = "string") -> list:
 @cache
 def _tables_in_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
@@ -122,5 +124,25 @@ def assert_matches_sql(result, data_dir: str, statement: str) -> None:
         assert all(map(_alike, found_row, expected_row)), f"\n{found_row}\n{expected_row}"
 
 
+class Work(NamedTuple):
+    rows_read: int
+    rows_shuffled: int
+
+
+def work_of(spark, action) -> Work:
+    """The rows that the Spark jobs of ``action`` read from files and shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages = [status.lastStageAttempt(number) for number in numbers]
+    return Work(sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages))
+
+
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

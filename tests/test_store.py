@@ -1,4 +1,4 @@
-"""The store's all-or-nothing versions and its partial rewrites, and the shared folder."""
+"""The store's all-or-nothing versions and its partitions, and the shared folder."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -66,31 +66,24 @@ def test_highest_id_covers_all_tables_and_replaced_rows(spark, store, rows):
     assert Store(spark, store.root).highest_id("row_id") == 50
 
 
-def test_merge_rewrites_only_the_files_with_changed_keys(store, rows):
-    untouched = set(store.append("things", rows((7, "g"))).rows.inputFiles())
-    touched = set(store.read("things").inputFiles()) - untouched
-    store.merge("things", rows((None, "N"), (2, "b")), ["row_id"])
-    store.merge("things", rows((2, "B")), ["row_id"])
-    store.publish()
-    assert saved(store) == [(None, "N"), (1, "a"), (2, "B"), (7, "g")]
-    assert set(store.read("things").inputFiles()) & (untouched | touched) == untouched
-
-
-def test_merge_keeps_the_other_files_of_a_folder(spark, store, rows):
-    store.replace("things", spark.range(0, 40, 1, 4).toDF("row_id").withColumn("v", F.lit("old")))
-    before = set(store.read("things").inputFiles())
-    store.merge("things", rows((5, "new")), ["row_id"], lambda both: both.groupBy("row_id").agg(F.min("v").alias("v")))
-    store.merge("things", rows((35, "new")), ["row_id"])
-    assert tuples(store.read("things")) == [(n, "new" if n in (5, 35) else "old") for n in range(40)]
-    assert len(before & set(store.read("things").inputFiles())) == 2
+def test_partitions_are_read_and_replaced_on_their_own(spark, store, rows, tmp_path):
+    store.declare("ranges", rows().schema, partition_by="row_id div 10")
+    store.append("ranges", rows((1, "a"), (12, "b"), (25, "c"), (None, "n")))
+    store.append("ranges", rows((13, "d")))
+    untouched = set(store.read("ranges", [0, None]).inputFiles())
+    assert sorted(store.partitions_of("ranges", rows((19, "x"), (None, "x")))) == ["1", "None"]
+    assert tuples(store.read("ranges", [1])) == [(12, "b"), (13, "d")]
 
-
-def test_replace_where_and_compact(store, rows):
-    for value in "bc":
-        store.replace_where("things", rows((1, value)), "row_id = 1")
-    assert tuples(store.read("things")) == [(None, "n"), (1, "c")]
-    store.compact("things", most_parts=2)
-    assert tuples(store.read("things")) == [(None, "n"), (1, "c")] and len(store.read("things").inputFiles()) == 1
+    store.replace("ranges", rows((14, "e")), partitions=[1, 2])
+    store.publish()
+    assert saved(store, "ranges") == [(None, "n"), (1, "a"), (14, "e")]
+    assert untouched < set(store.read("ranges").inputFiles())
+    with pytest.raises(ValueError, match="no partitions"):
+        store.replace("things", rows(), partitions=[1])
+
+    successor = Store(spark, store.root).successor(str(tmp_path / "next"))
+    successor.replace("ranges", store.read("ranges"))
+    assert tuples(successor.read("ranges", [1])) == [(14, "e")] and successor.highest_id("row_id") == 25
 
 
 def test_append_split_routes_and_counts(store, rows):

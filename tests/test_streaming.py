@@ -152,3 +152,13 @@ def test_a_closed_day_is_never_written_again(spark, tmp_path):
     store = arrive((6, "2025-06-01", 2))
     assert tuples(store.read(monitors.CLOSED_DAYS), "complaint_day", "complaints") == [(date(2025, 6, 1), 2)]
     assert tuples(store.read(monitors.LATE_RECORDS), "record_no") == [(3,), (5,), (6,)]
+
+
+@pytest.mark.parametrize("name", package_queries("streaming"))
+def test_a_stream_on_an_empty_folder_has_no_rows(spark, empty_dir, tmp_path, name):
+    for table in INPUT_TABLES:
+        if table in STREAMED[name][0]:
+            (tmp_path / f"{table}.parquet").mkdir()
+        else:
+            deliver(tmp_path, table, table_rows(empty_dir, table))
+    assert_matches_sql(package_queries("streaming")[name](spark, str(tmp_path)), empty_dir, STATEMENTS[name])
