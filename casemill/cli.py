@@ -9,12 +9,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from casemill import catalog, files
-from casemill.plans import batches, cloud_run, landed, local_load, local_run, merges, runs, summary
+from casemill.plans import (
+    archive,
+    batches,
+    cloud_run,
+    erasure,
+    key_gate,
+    landed,
+    local_load,
+    local_run,
+    merges,
+    runs,
+    summary,
+)
 from casemill.reports import cloud, local
 from casemill.session import build_session
 from casemill.sources.documents import read_landed_files
 from casemill.sources.formats import write_rows
-from casemill.sources.jdbc import export_warehouse
+from casemill.sources.jdbc import append_new_rows, export_warehouse
 from casemill.sources.store import Store
 from casemill.sources.tables import WAREHOUSE_TABLES, Feed, Lookups, Warehouse, read_table
 
@@ -88,8 +100,14 @@ def transform_files(args: argparse.Namespace) -> None:
 def copy_store(args: argparse.Namespace) -> None:
     """Start a store from a folder's warehouse tables, or from the current tables of another store."""
     spark = build_session()
-    tables = list(Store(spark, args.data)) or WAREHOUSE_TABLES
-    Warehouse.from_folder(spark, args.data).copy(*tables, root=args.store)
+    source = Store(spark, args.data)
+    if not source.version:
+        Warehouse.from_folder(spark, args.data).copy(*WAREHOUSE_TABLES, root=args.store)
+        return
+    successor = source.successor(args.store)
+    for table in source:
+        successor.replace(table, source.read(table))
+    successor.publish(action="copy")
 
 
 def catch_up(args: argparse.Namespace) -> None:
@@ -98,6 +116,17 @@ def catch_up(args: argparse.Namespace) -> None:
     _deliver(batches.catch_up(store, Feed.from_folder(store.spark, args.data), _now(args), args.until), args)
 
 
+def retry_dropped(args: argparse.Namespace) -> None:
+    """Load the complaints that catch-up dropped and whose customer has arrived since."""
+    _deliver(batches.retry_dropped(Store(build_session(), args.store), _now(args)), args)
+
+
+def admit_uploads(args: argparse.Namespace) -> None:
+    """Save the records of the CSV uploads that repeat no key, and error records for the others."""
+    store = Store.new(build_session(), args.output)
+    _deliver(key_gate.admit_unique_pairs(store, read_table(store.spark, args.data, "csv_uploads")), args)
+
+
 def load_uploads(args: argparse.Namespace) -> None:
     """Load the CSV uploads that the store has no record of yet."""
     store = _store_for_loading(args)
@@ -119,6 +148,18 @@ def refresh_summary(args: argparse.Namespace) -> None:
         summary.save(store, Warehouse(store.read))
 
 
+def archive_finished(args: argparse.Namespace) -> None:
+    """Move long-finished complaints and their entries to the store's monthly archive."""
+    print(files.to_json(archive.archive_finished(Store(build_session(), args.store), args.before)))
+
+
+def erase(args: argparse.Namespace) -> None:
+    """Write the store anew without the personal details of the customers who asked for that."""
+    store = Store(build_session(), args.store)
+    successor = erasure.erase(store, read_table(store.spark, args.data, "erasure_requests"), args.into)
+    print(files.to_json(successor.note | {"still_holds_the_details": store.root}))
+
+
 def sql(args: argparse.Namespace) -> None:
     """Run SQL on the five tables and the views complaint_analytics and complaint_summary."""
     spark = build_session()
@@ -132,10 +173,14 @@ def sql(args: argparse.Namespace) -> None:
 
 
 def export(args: argparse.Namespace) -> None:
-    """Copy the five tables into a relational database."""
+    """Copy the five tables into a relational database, or add the rows that an earlier export lacks."""
     spark = build_session()
     properties = files.read_record(spark, args.properties) if args.properties else {}
-    export_warehouse(Warehouse.from_folder(spark, args.store), args.url, properties, args.prefix)
+    warehouse = Warehouse.from_folder(spark, args.store)
+    if args.append:
+        print(files.to_json(append_new_rows(warehouse, args.url, properties, args.prefix)))
+    else:
+        export_warehouse(warehouse, args.url, properties, args.prefix)
 
 
 def query(args: argparse.Namespace) -> None:
@@ -197,15 +242,21 @@ def build_parser() -> argparse.ArgumentParser:
     command(copy_store, "--data", "--store")
     option = command(catch_up, "--data", "--store", "--as-of", gives_rows=True).add_argument
     option("--until", type=datetime.fromisoformat, help="leave extracts after this time for later")
+    command(retry_dropped, "--store", "--as-of", gives_rows=True)
+    command(admit_uploads, "--data", "--output", gives_rows=True)
     command(load_uploads, "--data", "--store", "--as-of", gives_rows=True)
     command(merge, "--data", "--store", "--as-of")
     command(refresh_summary, "--store").add_argument("--since", type=datetime.fromisoformat)
+    option = command(archive_finished, "--store").add_argument
+    option("--before", required=True, type=datetime.fromisoformat, help="archive what has been quiet since before this")
+    command(erase, "--data", "--store").add_argument("--into", required=True, help="root of the new store")
     command(sql, "rules", "--store", "--as-of", gives_rows=True).add_argument("statement")
 
     option = command(export, "--store").add_argument
     option("--url", required=True, help="JDBC URL")
     option("--properties", help="JSON file with connection properties such as user and password")
     option("--prefix", default="", help="put before each table's name")
+    option("--append", action="store_true", help="insert only the rows that the existing tables lack")
 
     option = command(query, "--data", "--as-of", gives_rows=True).add_argument
     option("name", choices=list(catalog.all_queries()), metavar="NAME", help="see list-queries")

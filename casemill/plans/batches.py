@@ -1,10 +1,11 @@
 """Loading many deliveries at once with the outcome of loading them one after another.
 
 In a sequence of insert-if-absent loads a key is inserted by the first delivery that has a loadable
-record of it, and a customer is known from then on. Both facts are aggregates, so catching up ninety
+record of it, and a customer is known from then on. Both facts are aggregates, so catching up many
 days takes the same few Spark jobs as one day.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
 
@@ -12,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.aggregates import total
-from casemill.functions.dates import moment
+from casemill.functions.dates import day_of, moment
 from casemill.operators.rows import first_per_key, union_all
 from casemill.operators.skew import join_many_to_one, lookup
 from casemill.plans.local_load import LOADED_COLUMNS, append_new, is_complete, run_steps, stored_keys, stored_lookups
-from casemill.schemas import NATURAL_KEYS, SHORT_COMPLAINT
-from casemill.session import scratch_tables
+from casemill.schemas import LONG, NATURAL_KEYS, NUMBERED, SHORT_COMPLAINT, TIME, record
+from casemill.session import scratch_tables, together
 from casemill.sources.store import Store
 from casemill.sources.tables import Feed
 from casemill.sources.uploads import upload_records
@@ -25,18 +26,24 @@ from casemill.transforms import local
 
 UPLOAD_LOG = "upload_loads"
 SCHEDULE_LOG = "scheduled_loads"
+DROPPED = "dropped_complaints"
+RETRY_LOG = "retried_complaints"
 
 OUTCOMES = [f"{table}_{outcome}" for table in Feed._fields for outcome in ("inserted", "skipped", "dropped")]
+RETRY_OUTCOMES = ("invalid", "waiting", "skipped", "inserted")
 
+# A catch-up publishes after about this many records, so that a stop costs no more than their work.
+GROUP_RECORDS = 10**9
+
+_DROPPED_RECORDS = record(NUMBERED, SHORT_COMPLAINT[:-1], complaint_date=TIME, extracted_at=TIME)
 
-def _insert_firsts(
-    store: Store, table: str, marked: DataFrame, stored: DataFrame, batch: str, as_of: datetime
-) -> DataFrame:
-    """Insert the earliest loadable record of each key not in ``stored``; return those rows with their ``batch``."""
-    key = NATURAL_KEYS[table]
-    loadable = marked.where("loadable").select(*LOADED_COLUMNS[table], batch, "record_no")
-    new = first_per_key(loadable, [key], [batch, "record_no"]).join(stored, key, "left_anti")
-    return append_new(store, table, new, as_of, keep=(batch,)).rows
+
+def _insert_firsts(store: Store, table: str, marked: DataFrame, batch: str, as_of: datetime) -> DataFrame:
+    """Insert the earliest loadable record of each key not yet stored; return them with ``batch`` and ``record_no``."""
+    key, order = NATURAL_KEYS[table], (batch, "record_no")
+    loadable = marked.where("loadable").select(*LOADED_COLUMNS[table], *order)
+    new = first_per_key(loadable, [key], order).join(stored_keys(store, table, marked), key, "left_anti")
+    return append_new(store, table, new, as_of, keep=order).rows
 
 
 def _tallies(table: str, marked: DataFrame, inserted: DataFrame, batch: str) -> list[DataFrame]:
@@ -48,28 +55,35 @@ def _tallies(table: str, marked: DataFrame, inserted: DataFrame, batch: str) ->
     ]
 
 
-def _map_complaints(store: Store, complaints: DataFrame, customers: DataFrame, batch: str) -> DataFrame:
-    """Map complaints to keys and mark the ``loadable`` ones, given each customer's ``known_from`` batch."""
-    owned = join_many_to_one(complaints, customers, "customer_uuid", "left", spread_by=[batch, "record_no"])
-    in_time = F.isnull("known_from") | (F.col("known_from") <= F.col(batch))
-    loadable = (is_complete("complaints") & in_time).alias("loadable")
-    return stored_lookups(store).with_ids(owned).select(*LOADED_COLUMNS["complaints"], batch, "record_no", loadable)
+def _with_keys(store: Store, complaints: DataFrame, customers: DataFrame, batch: str, profile: DataFrame) -> DataFrame:
+    spread_by = [batch, "record_no"]
+    owned = join_many_to_one(complaints, customers, "customer_uuid", "left", spread_by=spread_by, profile=profile)
+    return stored_lookups(store).with_ids(owned)
 
 
-def _load_batches(store: Store, log: str, feed: Feed, batches: DataFrame, as_of: datetime) -> dict:
+def _load_batches(store: Store, log: str, feed: Feed, profile: DataFrame, batches: DataFrame, as_of: datetime) -> dict:
+    """Load ``feed`` as if batch by batch, and add each batch's counts to the table ``log``.
+
+    ``batches`` has one column, which orders the deliveries and which the feed's records carry too.
+    A record is dropped if a value is missing or, for a complaint, if a name is unknown or its
+    customer comes only in a later batch. Hot customers are looked for in ``profile``.
+    """
     (batch,) = batches.columns
     customers = feed.customers.withColumn("loadable", is_complete("customers"))
     old_customers = store.read("customers").select("customer_uuid", "customer_id")
-    stored = stored_keys(store, "customers", customers)
-    new_customers = _insert_firsts(store, "customers", customers, stored, batch, as_of)
+    new_customers = _insert_firsts(store, "customers", customers, batch, as_of)
     arrivals = new_customers.select("customer_uuid", "customer_id", F.col(batch).alias("known_from"))
 
+    records = feed.complaints.select(batch, "record_no", *SHORT_COMPLAINT.names)
+    keyed = _with_keys(store, records, union_all([old_customers, arrivals]), batch, profile)
+    in_time = F.isnull("known_from") | (F.col("known_from") <= F.col(batch))
     with scratch_tables(store.spark) as saved:
-        # Parsing and cleaning are the costly part, and several plans read their result.
-        records = saved(feed.complaints.select(batch, "record_no", *SHORT_COMPLAINT.names))
-        complaints = _map_complaints(store, records, union_all([old_customers, arrivals]), batch)
-        stored = stored_keys(store, "complaints", records)
-        new_complaints = _insert_firsts(store, "complaints", complaints, stored, batch, as_of)
+        # Cleaning and the customer join are the costly part, and several plans read their result.
+        complaints = saved(keyed.withColumn("loadable", is_complete("complaints") & in_time))
+        writes = [partial(_insert_firsts, store, "complaints", complaints, batch, as_of)]
+        if log == SCHEDULE_LOG:
+            writes.append(partial(store.append, DROPPED, complaints.where("NOT loadable")))
+        new_complaints = together(store.spark, *writes)[0]
         tallies = _tallies("customers", customers, new_customers, batch)
         tallies += _tallies("complaints", complaints, new_complaints, batch)
         sums = [total(name).alias(name) for name in OUTCOMES]
@@ -77,41 +91,84 @@ def _load_batches(store: Store, log: str, feed: Feed, batches: DataFrame, as_of:
     return {"batches": logged.count, **logged.rows.agg(*sums).first().asDict()}
 
 
-def load_batches(store: Store, log: str, feed: Feed, batches: DataFrame, as_of: datetime) -> DataFrame:
-    """Load ``feed`` as if batch by batch, add each batch's counts to the table ``log`` and return that table.
+def load_uploads(store: Store, uploads: DataFrame, as_of: datetime) -> DataFrame:
+    """Load the CSV uploads that the store has not seen, untransformed; return the record of every upload."""
+    pending = uploads.join(store.read(UPLOAD_LOG), "upload_id", "left_anti") if UPLOAD_LOG in store else uploads
+    with scratch_tables(store.spark) as saved:
+        parsed = (upload_records(pending, entity).withColumnRenamed("position", "record_no") for entity in Feed._fields)
+        customers, complaints = together(store.spark, *[partial(saved, rows) for rows in parsed])
+        feed = Feed(customers, local.with_parsed_date(complaints).fillna({"complaint_text": ""}))
+        load = partial(_load_batches, store, UPLOAD_LOG, feed, complaints, pending.select("upload_id"), as_of)
+        run_steps(store, {UPLOAD_LOG: load})
+    return store.read(UPLOAD_LOG)
+
+
+def _groups_of_days(runs: DataFrame, group_records: int) -> Iterator[tuple[datetime, datetime]]:
+    """The first and last run of stretches of whole days that hold about ``group_records`` records each."""
+    days = runs.groupBy(day_of("extracted_at")).agg(F.min("extracted_at"), F.max("extracted_at"), F.sum("count"))
+    first, records = None, 0
+    for _, earliest, latest, count in sorted(days.collect()):
+        first, records = first or earliest, records + count
+        if records >= group_records:
+            yield first, latest
+            first, records = None, 0
+    if first:
+        yield first, latest
+
+
+def catch_up(
+    store: Store, raw: Feed, as_of: datetime, until: datetime | None = None, group_records: int = GROUP_RECORDS
+) -> DataFrame:
+    """Load, oldest first, the daily extracts that have no load record yet; return the record of every run.
 
-    ``batches`` has one column, which orders the deliveries and which the feed's records carry too.
-    A record is dropped if a value is missing or, for a complaint, if a name is unknown or its
-    customer comes only in a later batch. Rows and counts are published together or not at all.
+    Each group of runs is published with its records, or not at all. Dropped complaints are kept for
+    :func:`retry_dropped`.
     """
-    run_steps(store, {log: partial(_load_batches, store, log, feed, batches, as_of)})
-    return store.read(log)
+    store.declare(SCHEDULE_LOG, record(extracted_at=TIME, **dict.fromkeys(OUTCOMES, LONG)))
+    store.declare(DROPPED, _DROPPED_RECORDS)
+    recorded, extracted_at = lookup(store.read(SCHEDULE_LOG), "extracted_at"), F.col("extracted_at")
+
+    def load_runs(runs: DataFrame, first: datetime, last: datetime) -> dict:
+        # The range lets Parquet skip the files of all other extracts.
+        in_group = extracted_at.between(moment(first), moment(last))
+        due = Feed(*(rows.where(in_group).join(recorded, "extracted_at", "left_anti") for rows in raw))
+        customers = local.transform_customers(due.customers, keep=["extracted_at"])
+        feed = Feed(customers, local.enrich_complaints(due.complaints, as_of))
+        return _load_batches(store, SCHEDULE_LOG, feed, due.complaints, runs.where(in_group).drop("count"), as_of)
+
+    stamps = union_all(rows.select("extracted_at") for rows in raw).where(extracted_at <= moment(until or datetime.max))
+    with scratch_tables(store.spark) as saved:
+        runs = saved(stamps.groupBy("extracted_at").count().join(recorded, "extracted_at", "left_anti"))
+        groups = _groups_of_days(runs, group_records)
+        run_steps(store, {f"runs up to {last}": partial(load_runs, runs, first, last) for first, last in groups})
+    return store.read(SCHEDULE_LOG)
 
 
-def load_uploads(store: Store, uploads: DataFrame, as_of: datetime) -> DataFrame:
-    """Load the CSV uploads that the store has not seen, untransformed; return the record of every upload."""
-    pending = uploads.join(store.read(UPLOAD_LOG), "upload_id", "left_anti") if UPLOAD_LOG in store else uploads
-    customers, complaints = (
-        upload_records(pending, entity).withColumnRenamed("position", "record_no") for entity in Feed._fields
-    )
-    feed = Feed(customers, local.with_parsed_date(complaints).fillna({"complaint_text": ""}))
-    return load_batches(store, UPLOAD_LOG, feed, pending.select("upload_id"), as_of)
-
-
-def _unrecorded(rows: DataFrame, log: DataFrame) -> DataFrame:
-    """The raw rows of extracts that have no load record."""
-    pending = rows.join(lookup(log, "extracted_at"), "extracted_at", "left_anti")
-    # Reading one column to find the oldest of them lets the load skip the files of all older extracts.
-    oldest = pending.agg(F.min("extracted_at")).first()[0]
-    return pending.where(F.col("extracted_at") >= moment(oldest or datetime.max))
-
-
-def catch_up(store: Store, raw: Feed, as_of: datetime, until: datetime | None = None) -> DataFrame:
-    """Load, oldest first, the daily extracts that have no load record yet; return the record of every run."""
-    due = [rows.where(F.col("extracted_at") <= moment(until)) if until else rows for rows in raw]
-    if SCHEDULE_LOG in store:
-        due = [_unrecorded(rows, store.read(SCHEDULE_LOG)) for rows in due]
-    customers, complaints = due
-    feed = Feed(local.transform_customers(customers, keep=["extracted_at"]), local.enrich_complaints(complaints, as_of))
-    runs = union_all(rows.select("extracted_at") for rows in (customers, complaints))
-    return load_batches(store, SCHEDULE_LOG, feed, runs, as_of)
+def _retry(store: Store, as_of: datetime) -> dict:
+    dropped, customers = store.read(DROPPED), store.read("customers").select("customer_uuid", "customer_id")
+    keyed = _with_keys(store, dropped, customers, "extracted_at", profile=dropped)
+    needed = ("complaint_uuid", "customer_uuid", "complaint_date", "type_id", "severity_id")
+    obstacle = F.when(F.greatest(*map(F.isnull, needed)), "invalid").when(F.isnull("customer_id"), "waiting")
+    with scratch_tables(store.spark) as saved:
+        marked = saved(keyed.withColumns({"obstacle": obstacle, "loadable": obstacle.isNull()}))
+        inserted = _insert_firsts(store, "complaints", marked, "extracted_at", as_of)
+        store.replace(DROPPED, marked.where("obstacle = 'waiting'").select(dropped.columns))
+
+        facts = ("complaint_id", "type_id", "severity_id", "complaint_text", "complaint_date")
+        records = marked.select("record_no", "complaint_uuid", "customer_uuid", F.col("obstacle").alias("outcome"))
+        outcome = F.coalesce("outcome", F.when(F.isnull("complaint_id"), "skipped"), F.lit("inserted"))
+        judged = records.join(inserted.select("record_no", *facts), "record_no", "left").withColumn("outcome", outcome)
+        logged = store.replace(RETRY_LOG, judged)
+    counts = dict(logged.rows.groupBy("outcome").count().collect())
+    return {"dropped": logged.count} | {name: counts.get(name, 0) for name in RETRY_OUTCOMES}
+
+
+def retry_dropped(store: Store, as_of: datetime) -> DataFrame:
+    """Load the complaints that daily loads dropped and whose customer has arrived since; return each one's outcome.
+
+    A record is invalid for good, still waiting for its customer, skipped because its complaint is
+    stored by now, or inserted. Only the waiting ones remain for the next retry.
+    """
+    store.declare(DROPPED, _DROPPED_RECORDS)
+    run_steps(store, {RETRY_LOG: partial(_retry, store, as_of)})
+    return store.read(RETRY_LOG)

@@ -34,9 +34,21 @@ REQUIRED = {
         "customer_id",
     ),
 }
+_REPEATS_NAMED = 10
 _LAYOUTS = {"customers": schemas.CLOUD_STORED_CUSTOMERS, "complaints": schemas.CLOUD_STORED_COMPLAINTS}
 
 
+class RepeatedKey(ValueError):
+    """Two rows that were to be loaded have the same uuid."""
+
+
+def _require_unique_keys(store: Store, table: str) -> None:
+    key = schemas.NATURAL_KEYS[table]
+    repeated = store.read(table).groupBy(key).count().where("count > 1").orderBy(key).take(_REPEATS_NAMED)
+    if repeated:
+        raise RepeatedKey(f"the {table} repeat a {key}, such as {', '.join(repr(row[key]) for row in repeated)}")
+
+
 def _load_or_set_aside(store: Store, table: str, rows: DataFrame, *file_order: str) -> dict[str, int]:
     """In one pass, key the complete rows into ``table`` and put the others in ``rejected_<table>``."""
     layout, key = _LAYOUTS[table], schemas.SURROGATE_KEYS[table]
@@ -54,9 +66,9 @@ def _with_lookup(rows: DataFrame, label: str, table: DataFrame, name: str, *colu
     return rows.join(lookup(entries, "*"), F.lower(label) == F.col("_name"), "left").drop("_name")
 
 
-def _load_complaints(store: Store, complaints: DataFrame, lookups: Lookups, hours: Column) -> dict[str, int]:
+def _load_complaints(store: Store, complaints: DataFrame, keys: DataFrame, lookups: Lookups, hours: Column) -> dict:
     ids = store.read("customers").select("customer_uuid", "customer_id")
-    rows = join_many_to_one(complaints, ids, "customer_uuid", "left", spread_by=["record_no"])
+    rows = join_many_to_one(complaints, ids, "customer_uuid", "left", spread_by=["record_no"], profile=keys)
     rows = _with_lookup(rows, "severity", lookups.severity_levels, "severity_name", "severity_level", "severity_id")
     rows = _with_lookup(rows, "complaint_type", lookups.complaint_types, "type_name", "type_id")
     dated = rows.withColumns({"complaint_date": day_of("complaint_date"), "resolution_time_hours": hours})
@@ -81,19 +93,22 @@ def write_resolutions(store: Store, complaints: DataFrame, as_of: datetime, inve
 
 
 def replace_warehouse(
-    store: Store, feed: Feed, lookups: Lookups, as_of: datetime, invent_outcomes: bool = False
+    store: Store, feed: Feed, keys: DataFrame, lookups: Lookups, as_of: datetime, invent_outcomes: bool = False
 ) -> dict:
     """Replace all five tables with a transformed feed, publish the views and return counts and statistics.
 
-    The feed holds no resolution hours or satisfaction scores. They stay null unless
-    ``invent_outcomes`` asks for made-up ones, for a demonstration.
+    ``keys`` is a narrow copy of the complaints. If loaded rows repeat a uuid, :class:`RepeatedKey` is
+    raised and nothing is published. Resolution hours are the feed's and satisfaction scores stay null,
+    unless ``invent_outcomes`` asks for made-up ones, for a demonstration.
     """
     store.clear()
     fills = [partial(store.append, table, rows) for table, rows in lookups._asdict().items()]
     counts = together(store.spark, partial(_load_or_set_aside, store, "customers", feed.customers), *fills)[0]
-    hours = mock_resolution_hours() if invent_outcomes else F.lit(None)
-    counts |= _load_complaints(store, feed.complaints, lookups, hours)
-    counts["resolutions"] = write_resolutions(store, store.read("complaints"), as_of, invent_outcomes).count
+    _require_unique_keys(store, "customers")
+    hours = mock_resolution_hours() if invent_outcomes else F.col("resolution_time_hours")
+    counts |= _load_complaints(store, feed.complaints, keys, lookups, hours)
+    resolve = partial(write_resolutions, store, store.read("complaints"), as_of, invent_outcomes)
+    counts["resolutions"] = together(store.spark, resolve, partial(_require_unique_keys, store, "complaints"))[0].count
     store.publish(action="replace warehouse", **counts)
 
     warehouse = Warehouse(store.read)

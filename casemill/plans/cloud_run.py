@@ -3,23 +3,25 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill import schemas
 from casemill.functions.aggregates import total
+from casemill.functions.customers import email_domain, full_name
 from casemill.functions.dates import is_unreadable
-from casemill.plans import cloud_load, runs
+from casemill.plans import cloud_load, handover, runs
 from casemill.plans.runs import RunOptions
 from casemill.quality import metrics
-from casemill.session import together
+from casemill.reports.star import with_customer, with_severity, with_type
+from casemill.session import scratch_tables, together
 from casemill.sources.extracts import check_format, read_extract
 from casemill.sources.formats import read_rows, read_transformed_csv, write_rows
 from casemill.sources.store import Store
-from casemill.sources.tables import Feed, Lookups
+from casemill.sources.tables import Feed, Lookups, Warehouse
 from casemill.transforms import cloud
 
-TRANSFORMED = {"customers": schemas.CLOUD_CUSTOMERS, "complaints": schemas.CLOUD_COMPLAINTS}
+TRANSFORMED = {"customers": schemas.CLOUD_CUSTOMERS, "complaints": schemas.CLOUD_TIMED_COMPLAINTS}
 
 
 class UnreadableDate(ValueError):
@@ -46,53 +48,83 @@ def require_readable_dates(entity: str, raw: DataFrame) -> None:
         raise UnreadableDate(f"unreadable date among the {entity}: {bad.asDict()}")
 
 
-def write_transformed(entity: str, raw: DataFrame, folder: str, as_of: datetime, strict: bool = False) -> dict:
-    """Transform raw customers or complaints into CSV under ``folder``; return counts and quality report.
+def _write_half(entity: str, rows: DataFrame, folder: str, **measures: Column) -> dict:
+    hidden = tuple(name for name in rows.columns if name.startswith("_"))
+    return handover.write_half(schemas.conform(rows, TRANSFORMED[entity], hidden), f"{folder}/{entity}", **measures)
 
-    With ``strict`` an unreadable date stops it before anything is written.
-    """
-    if strict:
-        require_readable_dates(entity, raw)
-    rows = cloud.transform(entity, raw, as_of)
+
+def _write_and_assess(entity: str, rows: DataFrame, folder: str) -> dict:
     tallies = {"input": total("_copies"), "unreadable_dates": total("_unreadable_dates")}
-    figures = write_rows(rows, f"{folder}/{entity}", "csv", **tallies, **metrics.basic_counts(rows))
+    figures = _write_half(entity, rows, folder, **tallies, **metrics.basic_counts(rows))
     counts = {"output": figures.pop("rows")} | {name: figures.pop(name) for name in tallies}
+    # One row is left of each key, so no two rows can be equal.
+    figures |= {"duplicates": 0, "removed_duplicates": counts["input"] - counts["output"]}
+    return {**counts, "quality": metrics.as_report(figures) | {"data_types": metrics.column_types(rows)}}
 
-    # Equal rows share their key, so whole rows need comparing only if a key repeats.
-    written = read_transformed(raw.sparkSession, f"{folder}/{entity}", entity)
-    keys_repeat = metrics.count_repeats(written, [schemas.NATURAL_KEYS[entity]]) > 0
-    figures["duplicates"] = metrics.count_repeats(written, metrics.whole_row(written)) if keys_repeat else 0
-    figures["removed_duplicates"] = counts["input"] - counts["output"]
-    return {**counts, "quality": metrics.as_report(figures) | {"data_types": metrics.column_types(written)}}
 
-
-def _report_orphans(spark: SparkSession, folder: str) -> dict:
+def _report_orphans(folder: str, customers: DataFrame, complaints: DataFrame) -> dict:
     """Save the customer keys that the pair in ``folder`` lacks beside it; return their number and the first few."""
-    written = {entity: read_transformed(spark, f"{folder}/{entity}", entity) for entity in Feed._fields}
-    orphans = metrics.orphaned_customers(**written)
+    orphans = metrics.orphaned_customers(complaints, customers)
     count = write_rows(orphans, f"{folder}/orphans", "parquet")["rows"]
-    examples = metrics.orphan_examples(read_rows(spark, f"{folder}/orphans", "parquet", orphans.schema))
+    examples = metrics.orphan_examples(read_rows(orphans.sparkSession, f"{folder}/orphans", "parquet", orphans.schema))
     return {"orphaned_complaints": count, "orphaned_customer_uuids": examples}
 
 
+def write_transformed(spark: SparkSession, output: str, as_of: datetime, strict: bool, **raw: DataFrame) -> dict:
+    """Transform raw ``customers``, ``complaints`` or both into CSV under ``output``; return the transform record.
+
+    With ``strict`` an unreadable date stops it before anything is written. Orphans are reported, not removed.
+    """
+    with scratch_tables(spark) as saved:
+        results = (cloud.transform(entity, rows, as_of) for entity, rows in raw.items())
+        tables = dict(zip(raw, together(spark, *[partial(saved, rows) for rows in results])))
+        for entity, rows in tables.items():
+            if strict and not rows.where("_unreadable_dates > 0").isEmpty():
+                require_readable_dates(entity, raw[entity])
+
+        folder = runs.transform_folder(spark, output)
+        jobs = {entity: partial(_write_and_assess, entity, rows, folder) for entity, rows in tables.items()}
+        if len(tables) == len(Feed._fields):
+            jobs["orphans"] = partial(_report_orphans, folder, **tables)
+        outcomes = dict(zip(jobs, together(spark, *jobs.values())))
+    if "orphans" in outcomes:
+        outcomes["complaints"]["quality"] |= outcomes.pop("orphans")
+    return runs.save_transform_record(spark, folder, **outcomes)
+
+
+def write_pair_from_warehouse(warehouse: Warehouse, output: str, as_of: datetime) -> dict:
+    """Write a warehouse's customers and complaints, uncleaned and with their hours, as a pair; return its record."""
+    spark = warehouse.customers.sparkSession
+    derived = {"full_name": full_name("first_name", "last_name"), "email_domain": email_domain("email")}
+    customers = cloud.with_segment(warehouse.customers, as_of).withColumns(derived)
+    named = with_customer(warehouse.complaints, warehouse, "customer_uuid", how="left")
+    named = with_severity(with_type(named, warehouse, "left"), warehouse, "left")
+    labels = {"complaint_type": F.col("type_name"), "severity": F.col("severity_name")}
+    complaints = cloud.with_scores(named.withColumns(labels))
+
+    folder = runs.transform_folder(spark, output)
+    with scratch_tables(spark) as saved:
+
+        def write(entity: str, rows: DataFrame) -> dict:
+            numbered = rows.withColumn("record_no", F.col(schemas.SURROGATE_KEYS[entity]))
+            return {"output": _write_half(entity, saved(numbered), folder)["rows"]}
+
+        counts = together(spark, partial(write, "customers", customers), partial(write, "complaints", complaints))
+    return runs.save_transform_record(spark, folder, **dict(zip(Feed._fields, counts)))
+
+
 def transform(spark: SparkSession, options: RunOptions) -> dict:
-    """The transform phase: from a JSON extract to a CSV pair. Orphans are reported, not removed."""
+    """The transform phase: from a JSON extract, which is parsed once, to a CSV pair."""
     feed, _ = read_extract(spark, options.extract_path)
-    folder = runs.transform_folder(spark, options.output)
-    write = partial(write_transformed, folder=folder, as_of=options.as_of, strict=options.strict_dates)
-    customers, complaints = together(spark, *[partial(write, entity, raw) for entity, raw in feed._asdict().items()])
-    complaints["quality"] |= _report_orphans(spark, folder)
-    return runs.save_transform_record(spark, folder, customers=customers, complaints=complaints)
+    return write_transformed(spark, options.output, options.as_of, options.strict_dates, **feed._asdict())
 
 
 def load(spark: SparkSession, options: RunOptions) -> dict:
-    """The load phase: replace the warehouse with a transformed CSV pair."""
-    feed = Feed(
-        read_transformed(spark, options.customers_path, "customers"),
-        read_transformed(spark, options.complaints_path, "complaints"),
-    )
-    lookups = Lookups.given_or_standard(spark, options.data_dir)
-    return cloud_load.replace_warehouse(Store(spark, options.store), feed, lookups, options.as_of, options.is_mock)
+    """The load phase: replace the warehouse with a transformed CSV pair, unless that repeats a key."""
+    store, lookups = Store(spark, options.store), Lookups.given_or_standard(spark, options.data_dir)
+    with scratch_tables(spark) as saved:
+        feed, keys = handover.read_pair(spark, options.customers_path, options.complaints_path, TRANSFORMED, saved)
+        return cloud_load.replace_warehouse(store, feed, keys, lookups, options.as_of, options.is_mock)
 
 
 def run(spark: SparkSession, options: RunOptions) -> dict:

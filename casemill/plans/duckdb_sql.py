@@ -1,6 +1,7 @@
 """What the writing jobs return, in DuckDB's SQL, less new surrogate keys and run times."""
 
 from casemill.functions import duckdb_sql as rule
+from casemill.quality.duckdb_sql import REJECTED_COMPLAINTS
 from casemill.reports.duckdb_sql import LOCAL_SUMMARY
 from casemill.sources import duckdb_sql as landed
 from casemill.transforms import duckdb_sql as transformed
@@ -111,6 +112,32 @@ UPLOAD_OUTCOMES = _batch_outcomes(
         FROM ({landed.UPLOADED_COMPLAINTS})""",
 )
 
+GATED_UPLOADS = f"""
+WITH uploads AS (
+    SELECT upload_id, (customers_csv <> '' AND {landed.well_quoted("customers_csv")}
+                       AND complaints_csv <> '' AND {landed.well_quoted("complaints_csv")}) IS TRUE AS readable
+    FROM csv_uploads),
+people AS ({landed.UPLOADED_CUSTOMERS}),
+records AS (
+    SELECT upload_id AS pair, customer_uuid AS customer, NULL AS complaint FROM people
+    UNION ALL
+    SELECT upload_id, NULL,
+           if(customer_uuid IN (SELECT customer_uuid FROM people WHERE upload_id = c.upload_id), complaint_uuid, NULL)
+    FROM ({landed.UPLOADED_COMPLAINTS}) c),
+counts AS (
+    SELECT upload_id, readable, count(customer) AS people, count(complaint) AS cases,
+           count(pair) - people - cases AS set_aside,
+           people - count(DISTINCT customer) AS repeated_customers,
+           cases - count(DISTINCT complaint) AS repeated_complaints,
+           repeated_customers + repeated_complaints > 0 AS refused
+    FROM uploads LEFT JOIN records ON pair = upload_id AND readable
+    GROUP BY upload_id, readable)
+SELECT upload_id, CASE WHEN NOT readable THEN 'unreadable' WHEN refused THEN 'refused' ELSE 'accepted' END AS status,
+       set_aside, repeated_customers, repeated_complaints,
+       if(refused, 0, people) AS customers, if(refused, 0, cases) AS complaints
+FROM counts
+"""
+
 _RUN_OUTCOMES = _batch_outcomes(
     "extracted_at",
     batches="SELECT extracted_at FROM raw_customers UNION SELECT extracted_at FROM raw_complaints",
@@ -123,6 +150,45 @@ _RUN_OUTCOMES = _batch_outcomes(
 )
 SCHEDULED_RUN_OUTCOMES = f"SELECT * EXCLUDE (customers_skipped, customers_dropped) FROM ({_RUN_OUTCOMES})"
 
+_RETRIES = f"""
+arrivals AS (
+    SELECT customer_uuid, min(extracted_at) AS customer_arrived_at
+    FROM (SELECT customer_uuid, extracted_at FROM raw_customers
+          UNION ALL SELECT customer_uuid, TIMESTAMP '0001-01-01' FROM stored_customers)
+    GROUP BY ALL),
+records AS (
+    SELECT c.*, extracted_at, customer_arrived_at, type_id, severity_id,
+           (c.complaint_uuid || c.customer_uuid || c.complaint_date || type_id || severity_id) IS NOT NULL AS sound,
+           sound AND coalesce(customer_arrived_at <= extracted_at, false) AS in_time
+    FROM ({transformed.ENRICHED_COMPLAINTS}) c JOIN raw_complaints USING (record_no)
+    LEFT JOIN arrivals ON arrivals.customer_uuid = c.customer_uuid
+    LEFT JOIN complaint_types ON type_name = c.complaint_type LEFT JOIN severity_levels ON severity_name = c.severity),
+loaded AS (SELECT complaint_uuid FROM stored_complaints UNION SELECT complaint_uuid FROM records WHERE in_time),
+retries AS (
+    SELECT *, CASE
+        WHEN NOT sound THEN 'invalid'
+        WHEN customer_arrived_at IS NULL THEN 'waiting'
+        WHEN complaint_uuid IN (FROM loaded) OR row_number() OVER earlier > 1 THEN 'skipped'
+        ELSE 'inserted' END AS outcome
+    FROM records WHERE NOT in_time
+    WINDOW earlier AS (
+        PARTITION BY complaint_uuid, sound, customer_arrived_at IS NULL ORDER BY extracted_at, record_no))
+"""
+
+RETRY_OUTCOMES = f"""
+WITH {_RETRIES}
+SELECT r.record_no, r.complaint_uuid, r.customer_uuid, r.outcome,
+       i.type_id, i.severity_id, i.complaint_text, i.complaint_date
+FROM retries r LEFT JOIN retries i ON i.record_no = r.record_no AND i.outcome = 'inserted'
+"""
+
+AHEAD_OF_CUSTOMER = f"""
+WITH {_RETRIES}
+SELECT record_no, complaint_uuid, customer_uuid, extracted_at, customer_arrived_at,
+       {rule.hours_from("extracted_at", "customer_arrived_at")} AS hours_ahead
+FROM retries WHERE outcome = 'inserted'
+"""
+
 LOCAL_FILE_OUTCOMES = f"""
 WITH people AS ({landed.DOCUMENT_CUSTOMERS}),
 kept AS (
@@ -193,6 +259,17 @@ SELECT complaint_uuid, customer_uuid, full_name, customer_segment, complaint_typ
 FROM loaded
 """
 
+CLOUD_LOADED_FROM_STORE = f"""
+SELECT complaint_uuid, customer_uuid, type_name AS complaint_type, severity_name AS severity, priority, status,
+       complaint_text, complaint_date::DATE AS complaint_date, resolution_time_hours,
+       if({rule.finished("status")}, status, NULL) AS resolution_status,
+       if({rule.finished("status")}, resolution_time_hours, NULL) AS resolution_hours,
+       avg(resolution_time_hours) OVER (PARTITION BY complaint_date::DATE) AS day_avg_hours
+FROM stored_complaints JOIN stored_customers USING (customer_id)
+JOIN complaint_types USING (type_id) JOIN severity_levels USING (severity_id)
+WHERE (first_name || last_name || email || priority || status) IS NOT NULL
+"""
+
 RESOLUTIONS_ON_ARRIVAL = f"""
 SELECT complaint_id, complaint_uuid, status AS resolution_status, {rule.NOW} AS resolution_date, resolution_time_hours,
        'Agent_' || ((complaint_id % 10 + 10) % 10 + 1) AS resolver_name
@@ -240,3 +317,41 @@ WITH touched AS (
     WHERE greatest(c.created_at, r.created_at) >= {rule.NOW}::DATE - 7)
 SELECT *, complaint_day IN (FROM touched) AS refreshed FROM ({LOCAL_SUMMARY})
 """
+
+ROWS_AFTER_ARCHIVING = f"""
+WITH due AS (
+    SELECT complaint_id, date_trunc('month', complaint_date)::DATE AS archive_month
+    FROM stored_complaints LEFT JOIN stored_resolutions r USING (complaint_id)
+    GROUP BY complaint_id, complaint_date, status
+    HAVING {rule.finished("coalesce(arg_max(resolution_status, resolution_id), status)")}
+       AND max(greatest(complaint_date, resolution_date, r.created_at)) < TIMESTAMP '2025-01-01')
+SELECT 'complaints' AS table_name, complaint_id AS row_id, complaint_id, status, archive_month
+FROM stored_complaints LEFT JOIN due USING (complaint_id)
+UNION ALL
+SELECT 'resolutions', resolution_id, complaint_id, resolution_status, archive_month
+FROM stored_resolutions LEFT JOIN due USING (complaint_id)
+"""
+
+DETAILS_AFTER_ERASURE = f"""
+WITH owned AS (FROM stored_complaints LEFT JOIN stored_customers USING (customer_id)),
+details AS (
+    SELECT 'customers' AS table_name, customer_id AS row_id, customer_uuid, first_name, last_name, email, phone
+    FROM stored_customers
+    UNION ALL BY NAME
+    SELECT 'complaints' AS table_name, complaint_id AS row_id, customer_uuid, complaint_text AS free_text, '' AS blank
+    FROM owned
+    UNION ALL BY NAME
+    SELECT 'resolutions' AS table_name, resolution_id AS row_id, customer_uuid, resolution_notes AS free_text
+    FROM stored_resolutions LEFT JOIN owned USING (complaint_id)
+    UNION ALL BY NAME
+    SELECT 'quarantine' AS table_name, record_no AS row_id, customer_uuid, complaint_text AS free_text
+    FROM raw_complaints SEMI JOIN ({REJECTED_COMPLAINTS}) USING (record_no)),
+marked AS (
+    SELECT *, EXISTS (
+            FROM erasure_requests r WHERE lower(r.customer_uuid) = nullif(lower(d.customer_uuid), '')) AS erased
+    FROM details d)
+SELECT table_name, row_id, customer_uuid, erased,
+       if(erased, NULL, first_name) AS first_name, if(erased, NULL, last_name) AS last_name,
+       if(erased, NULL, email) AS email, if(erased, NULL, phone) AS phone, if(erased, blank, free_text) AS free_text
+FROM marked
+"""

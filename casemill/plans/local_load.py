@@ -99,12 +99,15 @@ def load_customers(store: Store, customers: DataFrame, as_of: datetime) -> dict:
     return _insert_absent(store, "customers", customers, stored_keys(store, "customers", customers), as_of)
 
 
-def load_complaints(store: Store, complaints: DataFrame, as_of: datetime) -> dict:
-    """Insert the transformed complaints whose key is new; drop those with an unknown customer, type or severity."""
+def load_complaints(store: Store, complaints: DataFrame, keys: DataFrame, as_of: datetime) -> dict:
+    """Insert the transformed complaints whose key is new; drop those with an unknown customer, type or severity.
+
+    ``keys`` holds the same rows' uuids and is cheap to read.
+    """
     ids = store.read("customers").select("customer_uuid", "customer_id")
-    owned = join_many_to_one(complaints, ids, "customer_uuid", "left", spread_by=["record_no"])
+    owned = join_many_to_one(complaints, ids, "customer_uuid", "left", spread_by=["record_no"], profile=keys)
     mapped = stored_lookups(store).with_ids(owned).fillna({"complaint_text": ""})
-    return _insert_absent(store, "complaints", mapped, stored_keys(store, "complaints", complaints), as_of)
+    return _insert_absent(store, "complaints", mapped, stored_keys(store, "complaints", keys), as_of)
 
 
 def pick_unhandled(complaints: DataFrame, resolutions: DataFrame, count: int = SAMPLED_COMPLAINTS) -> DataFrame:
@@ -121,11 +124,11 @@ def open_unhandled(store: Store, complaints: DataFrame, as_of: datetime, invent_
     return append_new(store, "complaint_resolutions", picked, as_of, keep=("complaint_uuid", "pick"))
 
 
-def insert_steps(store: Store, feed: Feed, as_of: datetime) -> dict[str, Step]:
-    """The steps that load a transformed feed, customers first."""
+def insert_steps(store: Store, feed: Feed, as_of: datetime, keys: DataFrame | None = None) -> dict[str, Step]:
+    """The steps that load a transformed feed, customers first. ``keys`` is a narrow copy of costly complaints."""
     return {
         "customers": partial(load_customers, store, feed.customers, as_of),
-        "complaints": partial(load_complaints, store, feed.complaints, as_of),
+        "complaints": partial(load_complaints, store, feed.complaints, keys or feed.complaints, as_of),
     }
 
 

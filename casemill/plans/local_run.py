@@ -6,15 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill import schemas
-from casemill.plans import local_load, runs
+from casemill.plans import handover, local_load, runs
 from casemill.plans.runs import RunOptions
 from casemill.quality import metrics
 from casemill.schemas import NATURAL_KEYS
-from casemill.session import together
+from casemill.session import scratch_tables, together
 from casemill.sources.extracts import read_extract
-from casemill.sources.formats import read_transformed_csv, write_rows
+from casemill.sources.formats import read_keys_beside, read_transformed_csv
 from casemill.sources.store import Store
-from casemill.sources.tables import Feed, Lookups
+from casemill.sources.tables import Lookups
 from casemill.transforms import local
 
 TRANSFORMED = {"customers": schemas.LOCAL_CUSTOMERS, "complaints": schemas.LOCAL_COMPLAINTS}
@@ -26,54 +26,55 @@ def read_transformed(spark: SparkSession, path: str, entity: str) -> DataFrame:
 
 
 def _write_and_assess(entity: str, rows: DataFrame, counts: metrics.Counts, received: int, folder: str) -> dict:
-    figures = write_rows(rows, f"{folder}/{entity}", "csv", **counts)
+    write = partial(handover.write_half, rows, f"{folder}/{entity}", **counts)
+    figures, repeats = together(rows.sparkSession, write, partial(metrics.count_repeats, rows, [NATURAL_KEYS[entity]]))
     kept = figures.pop("rows")
-    written = read_transformed(rows.sparkSession, f"{folder}/{entity}", entity)
-    figures["duplicate_uuids"] = metrics.count_repeats(written, [NATURAL_KEYS[entity]])
-    return {"input": received, "output": kept, "removed": received - kept, "quality": metrics.as_report(figures)}
+    quality = metrics.as_report(figures | {"duplicate_uuids": repeats})
+    return {"input": received, "output": kept, "removed": received - kept, "quality": quality}
 
 
-def write_customers(customers: DataFrame, received: int, folder: str) -> dict:
-    """Transform ``received`` raw customers into CSV under ``folder``; return counts and quality report."""
-    rows = local.transform_customers(customers)
-    return _write_and_assess("customers", rows, metrics.local_customer_counts(rows), received, folder)
+def write_customers(transformed: DataFrame, received: int, folder: str) -> dict:
+    """Write the saved result of transforming ``received`` customers under ``folder``; return counts and quality."""
+    return _write_and_assess("customers", transformed, metrics.local_customer_counts(transformed), received, folder)
 
 
-def write_complaints(feed: Feed, received: int, folder: str, complaint_types: DataFrame, as_of: datetime) -> dict:
-    """Transform ``received`` raw complaints into CSV under ``folder``; return counts and quality report."""
-    rows = metrics.with_listed_type(local.transform_complaints(feed.complaints, feed.customers, as_of), complaint_types)
+def write_complaints(transformed: DataFrame, received: int, folder: str, types: DataFrame, as_of: datetime) -> dict:
+    """The same for complaints, whose ``complaint_type`` should be among ``types``."""
+    rows = metrics.with_listed_type(transformed, types)
     return _write_and_assess("complaints", rows, metrics.local_complaint_counts(rows, as_of), received, folder)
 
 
 def transform(spark: SparkSession, options: RunOptions) -> dict:
-    """The transform phase: from an extract to a CSV pair with its quality report."""
+    """The transform phase: from an extract, which is parsed once, to a CSV pair with its quality report."""
     feed, sizes = read_extract(spark, options.extract_path)
+    keys = read_keys_beside(spark, f"{options.extract_path}/complaints")
     folder = runs.transform_folder(spark, options.output)
     types = Lookups.given_or_standard(spark, options.data_dir).complaint_types
-    customers, complaints = together(
-        spark,
-        lambda: write_customers(feed.customers, sizes["total_customers"], folder),
-        lambda: write_complaints(feed, sizes["total_complaints"], folder, types, options.as_of),
-    )
+    with scratch_tables(spark) as saved:
+        known = saved(local.transform_customers(feed.customers))
+        owned = local.transform_complaints(feed.complaints, known, options.as_of, keys=keys)
+        customers, complaints = together(
+            spark,
+            lambda: write_customers(known, sizes["total_customers"], folder),
+            lambda: write_complaints(saved(owned), sizes["total_complaints"], folder, types, options.as_of),
+        )
     return runs.save_transform_record(spark, folder, customers=customers, complaints=complaints)
 
 
 def load(spark: SparkSession, options: RunOptions) -> dict:
     """The load phase: from a transformed CSV pair into the warehouse, whose views it then publishes."""
-    feed = Feed(
-        read_transformed(spark, options.customers_path, "customers"),
-        read_transformed(spark, options.complaints_path, "complaints"),
-    )
     store = Store(spark, options.store)
     if not options.keep_store:
         store.clear()
     local_load.add_missing_tables(store, Lookups.given_or_standard(spark, options.data_dir))
-    steps = local_load.insert_steps(store, feed, options.as_of)
-    steps["resolutions"] = lambda: {
-        "created": local_load.open_unhandled(store, store.read("complaints"), options.as_of, options.is_mock).count
-    }
-    # Readers keep the old warehouse until its replacement is complete.
-    summary = local_load.run_steps(store, steps, publish_each=options.keep_store)
+    with scratch_tables(spark) as saved:
+        feed, keys = handover.read_pair(spark, options.customers_path, options.complaints_path, TRANSFORMED, saved)
+        steps = local_load.insert_steps(store, feed, options.as_of, keys)
+        steps["resolutions"] = lambda: {
+            "created": local_load.open_unhandled(store, store.read("complaints"), options.as_of, options.is_mock).count
+        }
+        # Readers keep the old warehouse until its replacement is complete.
+        summary = local_load.run_steps(store, steps, publish_each=options.keep_store)
     local_load.publish_views(store)
     return summary
 

@@ -12,18 +12,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from casemill import schemas
-from casemill.plans import batches, cloud_load, cloud_run, landed, local_load, local_run, merges, restart, runs, summary
+from casemill.files import temporary_folder
+from casemill.plans import (
+    archive,
+    batches,
+    cloud_load,
+    cloud_run,
+    erasure,
+    key_gate,
+    landed,
+    local_load,
+    local_run,
+    merges,
+    restart,
+    runs,
+    summary,
+)
 from casemill.plans.runs import RunOptions
+from casemill.quality.feed import rejected_complaints
 from casemill.reports import cloud as cloud_reports
 from casemill.reports.star import with_customer
-from casemill.session import materialize, new_folder, small_frame, together
+from casemill.session import Saver, new_folder, scratch_tables, shared_folder, small_frame, together
 from casemill.sources.documents import read_landed_files
 from casemill.sources.store import Store
-from casemill.sources.tables import Feed, Lookups, Warehouse, read_table
+from casemill.sources.tables import Feed, Lookups, Warehouse, read_spread, read_table
 from casemill.transforms import local
 from casemill.vocabulary import AS_OF
 
 REFRESH_DAYS = 7
+ARCHIVE_BEFORE = datetime(2025, 1, 1)
 
 
 def _full_run(spark: SparkSession, data_dir: str, as_of: datetime, run: runs.Phase) -> dict:
@@ -57,12 +74,12 @@ def _loadable_copy(spark: SparkSession, data_dir: str) -> Store:
     return store
 
 
-def _copy_and_transformed_feed(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[Store, Feed]:
+def _copy_and_transformed_feed(spark: SparkSession, data_dir: str, as_of: datetime, saved: Saver) -> tuple[Store, Feed]:
     raw = Feed.from_folder(spark, data_dir).spread()
 
     def transformed_complaints() -> DataFrame:
         rows = local.transform_complaints(raw.complaints, raw.customers, as_of)
-        return materialize(rows.select("record_no", *schemas.SHORT_COMPLAINT.names), "transformed")
+        return saved(rows.select("record_no", *schemas.SHORT_COMPLAINT.names))
 
     store, complaints = together(spark, partial(_loadable_copy, spark, data_dir), transformed_complaints)
     return store, Feed(local.transform_customers(raw.customers), complaints)
@@ -94,7 +111,8 @@ def local_transform_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the locally transformed customers as CSV, with their phase record, and return them."""
     raw = read_table(spark, data_dir, "raw_customers")
     folder = runs.transform_folder(spark, new_folder(spark, "run"))
-    record = runs.save_transform_record(spark, folder, customers=local_run.write_customers(raw, raw.count(), folder))
+    outcome = local_run.write_customers(local.transform_customers(raw), raw.count(), folder)
+    record = runs.save_transform_record(spark, folder, customers=outcome)
     return local_run.read_transformed(spark, record["customers_path"], "customers")
 
 
@@ -103,7 +121,10 @@ def local_transform_complaints(spark: SparkSession, data_dir: str, *, as_of: dat
     raw = Feed.from_folder(spark, data_dir)
     folder = runs.transform_folder(spark, new_folder(spark, "run"))
     types = Lookups.standard(spark).complaint_types
-    outcome = local_run.write_complaints(raw.spread(), raw.complaints.count(), folder, types, as_of)
+    with scratch_tables(spark) as saved:
+        rows = local.transform_complaints(raw.spread().complaints, raw.customers, as_of)
+        rows, received = together(spark, partial(saved, rows), raw.complaints.count)
+        outcome = local_run.write_complaints(rows, received, folder, types, as_of)
     record = runs.save_transform_record(spark, folder, complaints=outcome)
     return local_run.read_transformed(spark, record["complaints_path"], "complaints")
 
@@ -125,9 +146,10 @@ def local_load_customers(spark: SparkSession, data_dir: str, *, as_of: datetime
 
 def local_load_complaints(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Insert the feed's new customers and complaints into a copy of the store and return the complaint table."""
-    store, feed = _copy_and_transformed_feed(spark, data_dir, as_of)
-    inserted = _inserted_from_now_on(store, "complaint_id")
-    local_load.run_steps(store, local_load.insert_steps(store, feed, as_of))
+    with scratch_tables(spark) as saved:
+        store, feed = _copy_and_transformed_feed(spark, data_dir, as_of, saved)
+        inserted = _inserted_from_now_on(store, "complaint_id")
+        local_load.run_steps(store, local_load.insert_steps(store, feed, as_of))
     warehouse = Warehouse(store.read)
     facts = ("type_id", "severity_id", "complaint_text", "complaint_date")
     named = with_customer(warehouse.complaints, warehouse, "customer_uuid", how="left")
@@ -139,10 +161,17 @@ def local_load_csv_uploads(spark: SparkSession, data_dir: str, *, as_of: datetim
     return batches.load_uploads(_loadable_copy(spark, data_dir), read_table(spark, data_dir, "csv_uploads"), as_of)
 
 
+def load_unique_key_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the records of the uploaded CSV pairs that repeat no key, and report every pair."""
+    store = Store(spark, new_folder(spark, "admitted"))
+    return key_gate.admit_unique_pairs(store, read_spread(spark, data_dir, "csv_uploads"))
+
+
 def local_load_resume(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Stop a load half way, restart it and repeat it, measuring the saved tables after each attempt."""
-    store, feed = _copy_and_transformed_feed(spark, data_dir, as_of)
-    return restart.drill(spark, store.root, feed, as_of)
+    with scratch_tables(spark) as saved:
+        store, feed = _copy_and_transformed_feed(spark, data_dir, as_of, saved)
+        return restart.drill(spark, store.root, feed, as_of)
 
 
 def scheduled_daily_loads(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -151,6 +180,13 @@ def scheduled_daily_loads(spark: SparkSession, data_dir: str, *, as_of: datetime
     return records.drop("customers_skipped", "customers_dropped")
 
 
+def retry_dropped_complaints(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """After the daily loads, load the dropped complaints whose customer has arrived, and account for the others."""
+    store = _loadable_copy(spark, data_dir)
+    batches.catch_up(store, Feed.from_folder(spark, data_dir).spread(), as_of)
+    return batches.retry_dropped(store, as_of)
+
+
 def sample_unresolved(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Pick 100 complaints that nobody has handled and open a row for each in a copy of the resolution table."""
     warehouse = Warehouse.from_folder(spark, data_dir)
@@ -177,10 +213,17 @@ def cloud_full_run(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_O
 
 
 def _cloud_transformed(spark: SparkSession, data_dir: str, entity: str, as_of: datetime, strict: bool) -> DataFrame:
-    folder = runs.transform_folder(spark, new_folder(spark, "run"))
-    outcome = cloud_run.write_transformed(entity, read_table(spark, data_dir, f"raw_{entity}"), folder, as_of, strict)
-    record = runs.save_transform_record(spark, folder, **{entity: outcome})
-    return cloud_run.read_transformed(spark, record[f"{entity}_path"], entity)
+    raw = {entity: read_table(spark, data_dir, f"raw_{entity}")}
+    record = cloud_run.write_transformed(spark, new_folder(spark, "run"), as_of, strict, **raw)
+    return cloud_run.read_transformed(spark, record[f"{entity}_path"], entity).drop("resolution_time_hours")
+
+
+def _cloud_loaded(spark: SparkSession, data_dir: str, output: str, transformed: dict, as_of: datetime) -> Warehouse:
+    """The new warehouse that a load-only run makes of the pair that a transform record names."""
+    pair = {name: transformed[name] for name in ("customers_path", "complaints_path")}
+    options = RunOptions(output, f"{output}/warehouse", runs.MODES["load"], data_dir, as_of=as_of, **pair)
+    cloud_run.run(spark, options)
+    return Warehouse.from_folder(spark, options.store)
 
 
 def cloud_transform_customers(
@@ -206,13 +249,9 @@ def cloud_transform_files(spark: SparkSession, data_dir: str, *, as_of: datetime
 def cloud_load_refresh(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Replace the store from the cloud-transformed CSV pair and return its complaints from the detail view."""
     output = new_folder(spark, "run")
-    folder = runs.transform_folder(spark, output)
     raw = Feed.from_folder(spark, data_dir)._asdict()
-    together(spark, *[partial(cloud_run.write_transformed, name, rows, folder, as_of) for name, rows in raw.items()])
-    pair = {f"{entity}_path": f"{folder}/{entity}" for entity in raw}
-    options = RunOptions(output, f"{output}/warehouse", runs.MODES["load"], data_dir, as_of=as_of, **pair)
-    cloud_run.run(spark, options)
-    return cloud_reports.analytics_view(Warehouse.from_folder(spark, options.store), as_of).select(
+    transformed = cloud_run.write_transformed(spark, output, as_of, strict=False, **raw)
+    return cloud_reports.analytics_view(_cloud_loaded(spark, data_dir, output, transformed, as_of), as_of).select(
         "complaint_uuid",
         "complaint_id",
         "customer_id",
@@ -231,6 +270,23 @@ def cloud_load_refresh(spark: SparkSession, data_dir: str, *, as_of: datetime =
     )
 
 
+def cloud_load_from_store(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Fill a cloud store from the existing one through a CSV pair; return its complaints with their hours."""
+    output = new_folder(spark, "run")
+    exported = cloud_run.write_pair_from_warehouse(Warehouse.from_folder(spark, data_dir), output, as_of)
+    loaded = _cloud_loaded(spark, data_dir, output, exported, as_of)
+    noted_hours = F.col("resolution_time_hours").alias("resolution_hours")
+    entries = loaded.resolutions.select("complaint_id", "resolution_status", noted_hours)
+    # The summary has one row per calendar day.
+    days = cloud_reports.summary_view(loaded).select("complaint_day", "avg_resolution_hours")
+    days = F.broadcast(days.toDF("complaint_date", "day_avg_hours"))
+    complaints = loaded.complaints.withColumn("complaint_date", F.col("complaint_date").cast("date"))
+    about = ("complaint_uuid", "customer_uuid", "complaint_type", "severity", "priority", "status", "complaint_text")
+    hours = ("resolution_time_hours", "resolution_status", "resolution_hours", "day_avg_hours")
+    joined = complaints.join(entries, "complaint_id", "left").join(days, "complaint_date")
+    return joined.select(*about, "complaint_date", *hours)
+
+
 def cloud_load_resolutions(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Write a resolution table for the stored complaints that arrived already finished, and return it."""
     store = Store(spark, new_folder(spark, "store"))
@@ -264,3 +320,22 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str, *, as_of: datetime
     summary.save(store, summary.before(warehouse, since))
     summary.refresh(store, warehouse, since)
     return store.read(summary.TABLE)
+
+
+def archive_finished_complaints(spark: SparkSession, data_dir: str, *, cutoff: datetime = ARCHIVE_BEFORE) -> DataFrame:
+    """In a copy of the store, move the complaints finished before 2025 to a monthly archive; say where each row is."""
+    store = Warehouse.from_folder(spark, data_dir).copy(*archive.ARCHIVES)
+    archive.archive_finished(store, cutoff)
+    return archive.whereabouts(store)
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers who asked from copies of the store and the quarantine; return what every row still holds."""
+    warehouse, requests = Warehouse.from_folder(spark, data_dir), read_table(spark, data_dir, "erasure_requests")
+    # The copies that still hold the details vanish with their folders at the end of this block.
+    with temporary_folder(spark, shared_folder(spark)) as folder, scratch_tables(spark) as saved:
+        raw, lookups = Feed.from_folder(spark, data_dir).spread(), Lookups.from_folder(spark, data_dir)
+        tables = {table: warehouse.read(table) for table in local_load.TABLES}
+        before = Store.create(spark, folder, **tables, **{erasure.QUARANTINE: rejected_complaints(raw, lookups, saved)})
+        after = erasure.erase(before, requests, new_folder(spark, "store"))
+    return erasure.remaining_details(after, requests)

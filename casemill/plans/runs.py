@@ -12,7 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from casemill import files
+from casemill import __version__, files
 from casemill.sources.extracts import check_format, write_extract
 from casemill.sources.mock import mock_feed
 from casemill.sources.tables import Feed
@@ -123,8 +123,9 @@ def transform_folder(spark: SparkSession, output: str) -> str:
 
 
 def save_transform_record(spark: SparkSession, folder: str, **tables: dict) -> dict:
-    """Save and return the record of a transform: each table's counts and quality report, and its path."""
-    record = {f"{name}_path": f"{folder}/{name}" for name in tables if name in Feed._fields} | tables
+    """Save and return the record of a transform: its time and version, and each table's path, counts and report."""
+    record = {"transformed_at": files.utc_now(), "version": __version__}
+    record |= {f"{name}_path": f"{folder}/{name}" for name in tables if name in Feed._fields} | tables
     files.write_record(spark, f"{folder}/transform.json", record)
     return record
 

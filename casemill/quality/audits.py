@@ -17,6 +17,8 @@ TOLERATED_HOURS = 1
 
 # The warehouse's keys, and its references as (table, column, table referred to).
 UNIQUE_COLUMNS = {
+    "severity_levels": ("severity_id", "severity_name", "severity_level"),
+    "complaint_types": ("type_id", "type_name"),
     "customers": ("customer_id", "customer_uuid"),
     "complaints": ("complaint_id", "complaint_uuid"),
     "complaint_resolutions": ("resolution_id",),

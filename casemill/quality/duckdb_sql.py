@@ -222,20 +222,15 @@ SELECT table_name, metric AS rule, column_name, value AS violations, value = 0 A
 FROM ({_unique("customers", "customer_id")} UNION ALL {_unique("customers", "customer_uuid")}
       UNION ALL {_unique("complaints", "complaint_id")} UNION ALL {_unique("complaints", "complaint_uuid")}
       UNION ALL {_unique("complaint_resolutions", "resolution_id")}
+      UNION ALL {_unique("severity_levels", "severity_id")} UNION ALL {_unique("severity_levels", "severity_name")}
+      UNION ALL {_unique("severity_levels", "severity_level")}
+      UNION ALL {_unique("complaint_types", "type_id")} UNION ALL {_unique("complaint_types", "type_name")}
       UNION ALL {_foreign_key("complaints", "customer_id", "customers")}
       UNION ALL {_foreign_key("complaints", "type_id", "complaint_types")}
       UNION ALL {_foreign_key("complaints", "severity_id", "severity_levels")}
       UNION ALL {_foreign_key("complaint_resolutions", "complaint_id", "complaints")})
 """
 
-AHEAD_OF_CUSTOMER = f"""
-WITH arrivals AS (SELECT customer_uuid, min(extracted_at) AS customer_arrived_at FROM raw_customers GROUP BY ALL)
-SELECT record_no, complaint_uuid, customer_uuid, extracted_at, customer_arrived_at,
-       {rule.hours_from("extracted_at", "customer_arrived_at")} AS hours_ahead
-FROM raw_complaints JOIN arrivals USING (customer_uuid) ANTI JOIN stored_customers USING (customer_uuid)
-WHERE customer_arrived_at > extracted_at
-"""
-
 LABEL_DRIFT = """
 WITH labels AS (
     SELECT extracted_at::DATE AS day, unnest(['complaint_type', 'severity', 'status', 'channel']) AS field,

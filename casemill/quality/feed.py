@@ -1,16 +1,18 @@
 """Audits of the raw feed: what a load would refuse, and where records disagree."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.dates import hours_between
+from casemill.functions.dates import hours_between, moment
 from casemill.functions.text import strip
 from casemill.operators.rows import first_per_key, union_all
 from casemill.operators.skew import join_many_to_one
 from casemill.quality.metrics import as_violations, measure, orphaned_customers
 from casemill.reports.star import with_customer, with_severity, with_type
 from casemill.schemas import NATURAL_KEYS
-from casemill.session import materialize
+from casemill.session import Saver
 from casemill.sources.tables import Feed, Lookups, Warehouse
 from casemill.transforms import local
 
@@ -44,6 +46,10 @@ def _with_customer_flag(complaints: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _as_a_load_sees(complaints: DataFrame, lookups: Lookups) -> DataFrame:
+    return lookups.with_ids(local.with_assessed_severity(local.with_clean_text(local.with_parsed_date(complaints))))
+
+
 def _own_violations(table: str, rows: DataFrame) -> DataFrame:
     key = NATURAL_KEYS[table]
     nulls = {f"not_null:{name}": F.count_if(F.isnull(name)) for name in REQUIRED[table]}
@@ -61,9 +67,8 @@ def constraint_violations(feed: Feed, lookups: Lookups) -> DataFrame:
     return as_violations(checks)
 
 
-def rejected_complaints(feed: Feed, lookups: Lookups) -> DataFrame:
+def rejected_complaints(feed: Feed, lookups: Lookups, saved: Saver) -> DataFrame:
     """The raw complaints that a local run into an empty store would not load, with the first ``reason``."""
-    assessed = local.with_assessed_severity(local.with_clean_text(local.with_parsed_date(feed.complaints)))
     # In order of precedence: the reason, and the column that is null when it applies.
     faults = {
         "missing_uuid": "complaint_uuid",
@@ -74,8 +79,8 @@ def rejected_complaints(feed: Feed, lookups: Lookups) -> DataFrame:
         "unknown_type": "type_id",
     }
     fault = F.coalesce(*[F.when(F.isnull(column), reason) for reason, column in faults.items()])
-    matched = _with_customer_flag(lookups.with_ids(assessed), feed)
-    verdicts = materialize(matched.select("record_no", "complaint_uuid", fault.alias("reason")), "verdicts")
+    matched = _with_customer_flag(_as_a_load_sees(feed.complaints, lookups), feed)
+    verdicts = saved(matched.select("record_no", "complaint_uuid", fault.alias("reason")))
 
     # Joining on record_no, which is unique, keeps a key that is sent endlessly out of any one task.
     loaded = verdicts.where(F.isnull("reason")).groupBy("complaint_uuid").agg(F.min("record_no").alias("record_no"))
@@ -94,17 +99,25 @@ def orphan_customer_uuids(feed: Feed) -> DataFrame:
     )
 
 
-def ahead_of_their_customer(feed: Feed, stored_customers: DataFrame) -> DataFrame:
-    """Complaint records whose customer came only in a later extract.
+def ahead_of_their_customer(feed: Feed, warehouse: Warehouse) -> DataFrame:
+    """The complaints that the daily loads lose only because their customer comes in a later extract.
 
-    The daily loads drop these and never retry them, although they could be loaded now.
+    These are the records that a retry would insert: sound ones, each the first of a complaint that is
+    not stored and of which no sound record came in time.
     """
-    arrivals = feed.customers.groupBy("customer_uuid").agg(F.min("extracted_at").alias("customer_arrived_at"))
-    newcomers = arrivals.join(stored_customers, "customer_uuid", "left_anti")
-    records = feed.complaints.select("record_no", "complaint_uuid", "customer_uuid", "extracted_at")
-    matched = join_many_to_one(records, newcomers, "customer_uuid", spread_by=["record_no"])
+    stored = warehouse.customers.select("customer_uuid", moment(datetime.min).alias("extracted_at"))
+    known = stored.union(feed.customers.select(stored.columns))
+    arrivals = known.groupBy("customer_uuid").agg(F.min("extracted_at").alias("customer_arrived_at"))
+    assessed = _as_a_load_sees(feed.complaints, Lookups(warehouse.severities, warehouse.types))
+    sound = assessed.dropna(subset=["complaint_uuid", "complaint_date", "type_id", "severity_id"])
+    records = sound.select("record_no", "complaint_uuid", "customer_uuid", "extracted_at")
+    matched = join_many_to_one(records, arrivals, "customer_uuid", spread_by=["record_no"], profile=feed.complaints)
+
+    timed = matched.withColumn("ahead", F.col("customer_arrived_at") > F.col("extracted_at"))
+    firsts = first_per_key(timed, ["complaint_uuid"], ["ahead", "extracted_at", "record_no"])
+    lost = firsts.where("ahead").join(warehouse.complaints, "complaint_uuid", "left_anti")
     lead = hours_between(F.col("extracted_at"), F.col("customer_arrived_at")).alias("hours_ahead")
-    return matched.select(*records.columns, "customer_arrived_at", lead).where(F.col("hours_ahead") > 0)
+    return lost.select(*records.columns, "customer_arrived_at", lead)
 
 
 def conflicting_duplicates(raw_complaints: DataFrame) -> DataFrame:

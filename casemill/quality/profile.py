@@ -1,5 +1,7 @@
 """Profiles of the feed. Tasks reduce their rows to sketches or label counts, so no record is shuffled."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,13 +40,17 @@ def profile_texts(table_name: str, rows: DataFrame) -> DataFrame:
 def frequent_complainants(raw_complaints: DataFrame, share: float = FLOODING_SHARE) -> DataFrame:
     """The accounts behind at least ``share`` of the records that name a customer.
 
-    A frequent-items sketch, which cannot miss such an account, names at most ``2 / share``
-    candidates. A second pass counts only those, so no pass shuffles the customer keys.
+    Groups of tasks name their ``2 / share`` most frequent accounts by a sketch. An account is missing
+    from such a list only where it has under half the ``share``, so its listed counts still rank it
+    among the candidates. A second pass counts only those, and no pass shuffles the customer keys.
     """
     named = raw_complaints.select("customer_uuid").where(F.isnotnull("customer_uuid"))
-    # One task merges the sketches, so their number must not grow with the number of files.
-    sketched = named.coalesce(shuffle_partitions(named.sparkSession))
-    candidates = sketched.freqItems(["customer_uuid"], share / 2).first()[0]
+    places = math.ceil(2 / share)
+    grouped = named.withColumn("tasks", F.spark_partition_id() % shuffle_partitions(named.sparkSession))
+    sketch = F.expr(f"approx_top_k(customer_uuid, {places}, {8 * places})")
+    leaders = grouped.groupBy("tasks").agg(sketch.alias("top")).select(F.inline("top"))
+    ranked = leaders.groupBy("item").agg(F.sum("count").alias("records")).orderBy(F.desc("records"))
+    candidates = [row["item"] for row in ranked.take(2 * places)]
 
     candidate = F.when(F.col("customer_uuid").isin(candidates), F.col("customer_uuid")).alias("customer_uuid")
     counts = named.groupBy(candidate).agg(F.count("*").alias("approx_records"))

@@ -11,7 +11,7 @@ from casemill.functions.aggregates import total
 from casemill.operators.rows import union_all
 from casemill.quality import audits, feed, metrics, profile
 from casemill.schemas import NATURAL_KEYS
-from casemill.session import materialize, new_folder, together
+from casemill.session import materialize, new_folder, scratch_tables, together
 from casemill.sources.tables import Feed, Lookups, Warehouse, read_spread, read_table
 from casemill.transforms import cloud, local
 from casemill.vocabulary import AS_OF
@@ -67,8 +67,9 @@ def orphan_customer_uuids(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the complaints that a local run would not load to a quarantine table, and list the reasons."""
     raw = Feed.from_folder(spark, data_dir).spread()
-    rejected = feed.rejected_complaints(raw, Lookups.from_folder(spark, data_dir))
-    return materialize(rejected, "quarantine").select("record_no", "complaint_uuid", "customer_uuid", "reason")
+    with scratch_tables(spark) as saved:
+        rejected = materialize(feed.rejected_complaints(raw, Lookups.from_folder(spark, data_dir), saved), "quarantine")
+    return rejected.select("record_no", "complaint_uuid", "customer_uuid", "reason")
 
 
 def load_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +115,8 @@ def store_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaints_ahead_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints that the daily loads lose only because their customer arrives in a later extract."""
-    stored = Warehouse.from_folder(spark, data_dir).customers
-    return feed.ahead_of_their_customer(Feed.from_folder(spark, data_dir), stored)
+    raw = Feed.from_folder(spark, data_dir).spread()
+    return feed.ahead_of_their_customer(raw, Warehouse.from_folder(spark, data_dir))
 
 
 def extract_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,7 @@ RAW_COMPLAINTS = record(_DELIVERED, COMPLAINT)
 EXTRACT_FILES = record(file_name=TEXT, landed_at=TIME, body=TEXT)
 CSV_UPLOADS = record(upload_id=LONG, uploaded_at=TIME, customers_csv=TEXT, complaints_csv=TEXT)
 CHAT_CALLS = record(call_id=LONG, called_at=TIME, prompt=TEXT, response=TEXT)
+ERASURE_REQUESTS = record(request_id=LONG, customer_uuid=TEXT, requested_at=TIME)
 
 # What the transforms hand to the loads.
 LOCAL_CUSTOMERS = record(NUMBERED, SHORT_CUSTOMER)
@@ -106,6 +107,8 @@ CLOUD_COMPLAINTS = record(
     urgency_score=LONG,
     sentiment=TEXT,
 )
+# The feed tells no hours, but a pair from elsewhere may.
+CLOUD_TIMED_COMPLAINTS = record(CLOUD_COMPLAINTS, resolution_time_hours=HOURS)
 
 # The warehouse.
 SEVERITY_LEVELS = record(severity_id=LONG, severity_name=TEXT, severity_level=INT, description=TEXT)
@@ -165,6 +168,7 @@ INPUT_TABLES = {
     "extract_files": EXTRACT_FILES,
     "csv_uploads": CSV_UPLOADS,
     "chat_calls": CHAT_CALLS,
+    "erasure_requests": ERASURE_REQUESTS,
     "severity_levels": SEVERITY_LEVELS,
     "complaint_types": COMPLAINT_TYPES,
     "stored_customers": STORED_CUSTOMERS,

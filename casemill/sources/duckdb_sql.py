@@ -50,17 +50,24 @@ DOCUMENT_CUSTOMERS = _document_records("customers", schemas.CUSTOMER.names)
 DOCUMENT_COMPLAINTS = _document_records("complaints", schemas.COMPLAINT.names)
 
 
+_QUOTED = '"(?:[^"]|"")*"'
+
+
+def well_quoted(file_text: str) -> str:
+    """Whether a CSV file's quoting is sound."""
+    return rf"""regexp_full_match({file_text} || ',', '(?:(?:{_QUOTED}|[^",\n]*)(?:,|\r?\n))*')"""
+
+
 def _upload_records(entity: str, names: list[str]) -> str:
-    quoted = '"(?:[^"]|"")*"'
     columns = [f"CASE WHEN NOT malformed THEN nullif(fields[{at}], '') END AS {n}" for at, n in enumerate(names, 1)]
     return rf"""
     WITH split AS (
-        SELECT upload_id, regexp_extract_all({entity}_csv, '(?:{quoted}|[^"\r\n])+')[2:] AS lines
+        SELECT upload_id, regexp_extract_all({entity}_csv, '(?:{_QUOTED}|[^"\r\n])+')[2:] AS lines
         FROM csv_uploads
-        WHERE regexp_full_match({entity}_csv || ',', '(?:(?:{quoted}|[^",\n]*)(?:,|\r?\n))*')),
+        WHERE {well_quoted(f"{entity}_csv")}),
     fielded AS (
         SELECT upload_id, place,
-               list_transform(regexp_extract_all(line || ',', '({quoted}|[^",]*),', 1),
+               list_transform(regexp_extract_all(line || ',', '({_QUOTED}|[^",]*),', 1),
                               lambda f: CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
         FROM (SELECT upload_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split))
     SELECT upload_id, '{entity}' AS entity, (place - 1)::INT AS position, len(fields) <> {len(names)} AS malformed,

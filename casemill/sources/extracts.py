@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casemill import __version__, files, schemas
 from casemill.session import materialize, together
 from casemill.sources import documents
-from casemill.sources.formats import read_rows, write_rows
+from casemill.sources.formats import read_rows, write_keys_beside, write_rows
 from casemill.sources.tables import Feed
 
 # What each format holds of customers and of complaints: JSON everything, CSV the short layout.
@@ -41,7 +41,8 @@ def write_extract(feed: Feed, parent: str, file_format: str, run_time: datetime)
         partial(write_rows, schemas.conform(rows, layout), f"{path}/{entity}", file_format)
         for entity, rows, layout in zip(Feed._fields, feed, LAYOUTS[file_format])
     ]
-    customers, complaints = together(spark, *writes)
+    keys = partial(write_keys_beside, feed.complaints, f"{path}/complaints")
+    customers, complaints, _ = together(spark, *writes, keys)
     metadata = {
         "extract_path": path,
         "format": file_format,
@@ -75,4 +76,4 @@ def _read_document(spark: SparkSession, path: str) -> tuple[Feed, dict]:
     if len(sizes) != 1:
         raise ValueError(f"{path} is not one JSON object with lists of customers and complaints")
     records = (documents.numbered_records(parsed, entity).drop("file_name") for entity in Feed._fields)
-    return Feed(*(rows.repartition("record_no") for rows in records)), sizes[0].asDict()
+    return Feed(*records), sizes[0].asDict()

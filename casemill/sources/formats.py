@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemill import schemas
+from casemill import files, schemas
 from casemill.functions.dates import parse_timestamp
+from casemill.session import shuffle_partitions
 
 # Spark's default pattern stops at milliseconds.
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -16,6 +17,8 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 # A CSV file with quoted line breaks is read by one task, so no file may grow without limit.
 _CSV_RECORDS_PER_FILE = 1_000_000
 
+_KEYS = schemas.texts(*schemas.NATURAL_KEYS.values())
+
 _WRITE_OPTIONS = {
     "parquet": {},
     "json": _TIMES,
@@ -48,6 +51,17 @@ def read_rows(spark: SparkSession, path: str, file_format: str, schema: StructTy
     return reader.load(path, file_format)
 
 
+def write_keys_beside(complaints: DataFrame, path: str) -> None:
+    """Save the keys of the complaints that go to ``path`` as Parquet, for jobs that would else parse them all."""
+    complaints.select(_KEYS.names).write.parquet(f"{path}_keys")
+
+
+def read_keys_beside(spark: SparkSession, path: str) -> DataFrame | None:
+    """What :func:`write_keys_beside` saved for ``path``, if anything."""
+    folder = f"{path.rstrip('/')}_keys"
+    return spark.read.schema(_KEYS).parquet(folder) if files.exists(spark, folder) else None
+
+
 def read_transformed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Transformed records: a folder that a transform wrote, or one ``.csv`` file from another tool.
 
@@ -66,4 +80,6 @@ def read_transformed_csv(spark: SparkSession, path: str, schema: StructType) ->
 
     given = spark.read.options(**_CSV, multiLine=True, mode="FAILFAST").csv(path)
     values = {name: typed(name) for name in given.columns if name in schema.names}
-    return schemas.conform(given.withColumns(values | {"record_no": F.monotonically_increasing_id()}), schema)
+    # One task has to split the file, but all share the work on its records.
+    numbered = given.withColumn("record_no", F.monotonically_increasing_id())
+    return schemas.conform(numbered.repartition(shuffle_partitions(spark), "record_no").withColumns(values), schema)

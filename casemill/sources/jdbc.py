@@ -1,20 +1,52 @@
-"""Handing the warehouse to a relational database, for tools that cannot read Parquet."""
+"""Handing the warehouse to a relational database, for tools that cannot read Parquet.
+
+Executors read and insert in batches over at most ``connections`` connections. The database's JDBC jar
+must be on Spark's class path.
+"""
 
 from collections.abc import Mapping
 
+from pyspark.sql import functions as F
+
+from casemill.schemas import SURROGATE_KEYS
+from casemill.session import scratch_tables
 from casemill.sources.tables import WAREHOUSE_TABLES, Warehouse
 
 BATCH_ROWS = 1000
 
+_KEYS = {"severity_levels": "severity_id", "complaint_types": "type_id"} | SURROGATE_KEYS
+
+
+def _options(properties: Mapping[str, str], connections: int) -> dict[str, str]:
+    return {"batchsize": str(BATCH_ROWS), "numPartitions": str(connections), **properties}
+
 
 def export_warehouse(
     warehouse: Warehouse, url: str, properties: Mapping[str, str], prefix: str = "", connections: int = 8
 ) -> None:
-    """Create the five tables, named with ``prefix``, in the database at the JDBC ``url``.
+    """Create the five tables, named with ``prefix``, at the JDBC ``url``. An existing table is an error."""
+    options = _options(properties, connections)
+    for table in WAREHOUSE_TABLES:
+        warehouse.read(table).write.jdbc(url, prefix + table, mode="errorifexists", properties=options)
+
 
-    Executors insert in batches over at most ``connections`` connections. An existing table is an
-    error and is left alone. The database's JDBC jar must be on Spark's class path.
+def append_new_rows(
+    warehouse: Warehouse, url: str, properties: Mapping[str, str], prefix: str = "", connections: int = 8
+) -> dict[str, int]:
+    """Insert the rows whose key an earlier export of this warehouse lacks, and return their number per table.
+
+    Only keys are read from the database, in ranges. Tables go in the order of their references, and an
+    append that was stopped is finished by running it again.
     """
-    options = {"batchsize": str(BATCH_ROWS), "numPartitions": str(connections), **properties}
+    spark, options, inserted = warehouse.types.sparkSession, _options(properties, connections), {}
     for table in WAREHOUSE_TABLES:
-        warehouse.read(table).write.jdbc(url, prefix + table, mode="errorifexists", properties=options)
+        rows, key = warehouse.read(table), _KEYS[table]
+        lowest, highest = (bound or 0 for bound in rows.agg(F.min(key), F.max(key)).first())
+        reading = {"fetchsize": str(BATCH_ROWS)} | options
+        exported = spark.read.jdbc(url, prefix + table, key, lowest, highest, connections, properties=reading)
+        # The keys are read to the end before the first insert changes them.
+        with scratch_tables(spark) as saved:
+            new = saved(rows.join(exported.select(key), key, "left_anti"))
+            new.write.jdbc(url, prefix + table, mode="append", properties=options)
+            inserted[table] = new.count()
+    return inserted

@@ -15,6 +15,7 @@ from casemill.functions.complaints import is_finished, keyword_severity
 from casemill.functions.dates import moment
 from casemill.functions.draws import Draws
 from casemill.functions.text import translate_label
+from casemill.operators.rows import new_ids
 from casemill.sources.tables import Feed
 
 # The usual mix of severities, in percent.
@@ -146,11 +147,25 @@ def mock_handling(as_of: datetime) -> dict[str, Column]:
 
 
 def resolutions_for_unhandled(complaints: DataFrame, resolutions: DataFrame, as_of: datetime) -> DataFrame:
-    """An invented resolution row for every stored complaint that has none; finished ones get a score."""
+    """An invented row of the resolution table, with a fresh key, for every stored complaint that has none.
+
+    A finished one ends its hours after the complaint was made and has a score. One that could not
+    have ended by ``as_of`` is still in progress.
+    """
     handled = resolutions.select("complaint_id").distinct()
-    waiting = complaints.select("complaint_id", "complaint_uuid").join(handled, "complaint_id", "left_anti")
-    score = F.when(is_finished("resolution_status"), mock_satisfaction())
-    return waiting.withColumns(mock_handling(as_of)).withColumn("customer_satisfaction_score", score)
+    waiting = complaints.join(handled, "complaint_id", "left_anti")
+    drawn = waiting.withColumns(mock_handling(as_of))
+    finished_at = F.col("complaint_date") + F.make_dt_interval(hours=F.col("resolution_time_hours").cast("int"))
+    has_ended, highest_id = finished_at <= moment(as_of), resolutions.agg(F.max("resolution_id")).first()[0] or 0
+    entries = {
+        "resolution_id": new_ids(above=highest_id),
+        "resolution_status": F.when(~has_ended, "In Progress").otherwise(F.col("resolution_status")),
+        "resolution_date": F.when(has_ended, finished_at),
+        "resolution_time_hours": F.when(has_ended, F.col("resolution_time_hours")),
+        "customer_satisfaction_score": F.when(has_ended, mock_satisfaction()),
+        "created_at": moment(as_of),
+    }
+    return schemas.conform(drawn.withColumns(entries), schemas.STORED_RESOLUTIONS)
 
 
 def mock_resolution_hours() -> Column:

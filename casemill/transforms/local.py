@@ -69,17 +69,22 @@ def transform_customers(customers: DataFrame, keep: Sequence[str] = ()) -> DataF
 
 
 def transform_complaints(
-    complaints: DataFrame, customers: DataFrame, as_of: datetime, within: Sequence[str] = ()
+    complaints: DataFrame,
+    customers: DataFrame,
+    as_of: datetime,
+    within: Sequence[str] = (),
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """The enriched complaints that have a key, a readable date and one of ``customers``.
 
-    With ``within``, such as a file name, the customer must come from the same delivery.
+    With ``within``, such as a file name, the customer must come from the same delivery. Where the
+    complaints are costly to read, ``keys`` is a narrow copy in which to look for hot customers.
     """
     key = F.col("customer_uuid")
     if within:
         key = F.when(key.isNotNull(), F.array(*within, key))
     known = customers.select(key.alias("_customer")).distinct()
-    keyed = complaints.withColumn("_customer", key)
-    matched = join_many_to_one(keyed, known, "_customer", "left_semi", spread_by=["record_no"])
+    keyed, profile = (rows.withColumn("_customer", key) for rows in (complaints, keys or complaints))
+    matched = join_many_to_one(keyed, known, "_customer", "left_semi", spread_by=["record_no"], profile=profile)
     complete = F.col("complaint_uuid").isNotNull() & F.col("complaint_date").isNotNull()
     return enrich_complaints(matched, as_of).where(complete).select(*within, *schemas.LOCAL_COMPLAINTS.names)

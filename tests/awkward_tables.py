@@ -211,4 +211,10 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     }
     for rows in tables.values():
         invent.shuffle(rows)
+    for number, row in enumerate(tables["stored_resolutions"][::2]):
+        row["resolution_notes"] = f"Called back, note {number}."
+    tables["erasure_requests"] = [
+        {"request_id": number, "customer_uuid": uuid, "requested_at": datetime(2025, 6, 1)}
+        for number, uuid in enumerate(["k3", "k3", "K0", "k7", " k6", "", None, "nobody"])
+    ]
     return write_tables(folder, **tables)

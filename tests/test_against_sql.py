@@ -46,6 +46,11 @@ STATEMENTS = {
     "upsert_customers": plans.MERGED_CUSTOMERS,
     "merge_complaint_status": plans.MERGED_STATUSES,
     "refresh_daily_summary": plans.REFRESHED_SUMMARY,
+    "retry_dropped_complaints": plans.RETRY_OUTCOMES,
+    "load_unique_key_gate": plans.GATED_UPLOADS,
+    "cloud_load_from_store": plans.CLOUD_LOADED_FROM_STORE,
+    "archive_finished_complaints": plans.ROWS_AFTER_ARCHIVING,
+    "erase_customers": plans.DETAILS_AFTER_ERASURE,
     "parse_chat_completions": chat.COMPLETIONS,
     "chat_usage_by_model": chat.USAGE_BY_MODEL,
     "local_quality_report": quality.LOCAL_QUALITY,
@@ -59,7 +64,7 @@ STATEMENTS = {
     "resolution_hours_audit": quality.HOURS_FINDINGS,
     "approx_frequent_complainants": quality.FREQUENT_COMPLAINANTS,
     "store_integrity_check": quality.STORE_VIOLATIONS,
-    "complaints_ahead_of_customer": quality.AHEAD_OF_CUSTOMER,
+    "complaints_ahead_of_customer": plans.AHEAD_OF_CUSTOMER,
     "extract_label_drift": quality.LABEL_DRIFT,
     "resolution_waiting_curve": reports.WAITING_CURVE,
     "local_analytics_view": reports.LOCAL_DETAIL,
@@ -108,6 +113,7 @@ UNSTATED = {
     "cloud_full_run": ["duration_seconds"],
     "local_load_customers": ["customer_id"],
     "local_load_complaints": ["complaint_id"],
+    "retry_dropped_complaints": ["complaint_id"],
     "cloud_load_refresh": ["complaint_id", "customer_id"],
     "cloud_load_resolutions": ["resolution_id"],
     "upsert_customers": ["customer_id"],

@@ -132,6 +132,33 @@ def test_a_cloud_run_resumes_at_the_failed_phase(spark, options, monkeypatch):
     assert tuples(spark.sql("SELECT DISTINCT customer_satisfaction_score FROM complaint_analytics")) == [(None,)]
 
 
+def test_a_cloud_load_keeps_real_hours_and_refuses_repeated_keys(spark, options, tmp_path):
+    # Made-up files from another tool.
+    customers = ["customer_uuid,first_name,last_name,email", "bo,Bo,Lee,bo@mail.example"]
+    complaints = [
+        "complaint_uuid,customer_uuid,complaint_type,severity,complaint_text,complaint_date,priority,status,"
+        "resolution_time_hours",
+        "c1,bo,Service Issues,Low,Late.,2025-06-01,3,Resolved,12.5",
+    ]
+
+    def load(**lines: list[str]) -> None:
+        for name, content in lines.items():
+            (tmp_path / f"{name}.csv").write_text("\n".join(content))
+        paths = {f"{name}_path": str(tmp_path / f"{name}.csv") for name in lines}
+        cloud_run.run(spark, replace(options, phases=MODES["load"], **paths))
+
+    load(customers=customers, complaints=complaints)
+    with pytest.raises(cloud_run.RunFailed, match="repeat a customer_uuid, such as 'bo'"):
+        load(customers=customers + customers[1:], complaints=complaints)
+    with pytest.raises(cloud_run.RunFailed, match="repeat a complaint_uuid, such as 'c1'"):
+        load(customers=customers, complaints=complaints + complaints[1:])
+
+    store = Store(spark, options.store)
+    hours = [tuples(store.read(table), "resolution_time_hours") for table in ("complaints", "complaint_resolutions")]
+    assert store.version == 1 and hours == [[(12.5,)]] * 2
+    assert tuples(spark.sql("SELECT avg_resolution_hours FROM complaint_summary")) == [(12.5,)]
+
+
 @pytest.mark.parametrize("transform", [landed.transform_local, landed.transform_cloud])
 def test_a_failed_file_gets_an_error_record_and_no_rows(spark, awkward_dir, tmp_path, transform):
     outcomes = dicts(transform(read_table(spark, awkward_dir, "extract_files"), str(tmp_path), AS_OF))
@@ -179,10 +206,14 @@ def test_command_line_from_mock_records_to_reports(spark, tmp_path, capsys):
 def test_command_line_upkeep_of_a_store(spark, options, tmp_path):
     for command in ("copy-store", "catch-up", "load-uploads", "merge"):
         assert cli.main([command, "--data", options.data_dir, "--store", options.store]) == 0
-    assert cli.main(["refresh-summary", "--store", options.store]) == 0
-    assert cli.main(["copy-store", "--data", options.store, "--store", str(tmp_path / "successor")]) == 0
-
-    store = Store(spark, str(tmp_path / "successor"))
+    copied, erased = str(tmp_path / "copy"), str(tmp_path / "successor")
+    for command in (["refresh-summary"], ["retry-dropped"], ["archive-finished", "--before", "2025-01-01"]):
+        assert cli.main([*command, "--store", options.store]) == 0
+    assert cli.main(["copy-store", "--data", options.store, "--store", copied]) == 0
+    assert cli.main(["erase", "--data", options.data_dir, "--store", copied, "--into", erased]) == 0
+    assert cli.main(["admit-uploads", "--data", options.data_dir, "--output", options.output]) == 0
+
+    store = Store(spark, erased)
     assert tuples(store.read("complaints"), "complaint_uuid", "status") == [("c1", "Open"), ("c3", "Open")]
     assert tuples(store.read("daily_summary"), "complaint_count") == [(2,)]
     assert tuples(store.read("scheduled_loads"), "complaints_inserted") == [(2,)]

@@ -9,20 +9,21 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from casemill import vocabulary as V
 from casemill.chat import calls
 from casemill.chat.queries import build_chat_requests
+from casemill.quality.audits import audit_resolution_hours, integrity_violations
 from casemill.sources import documents, mock, uploads
 from casemill.sources.extracts import read_extract, write_extract
 from casemill.sources.formats import read_rows, write_rows
-from casemill.sources.jdbc import export_warehouse
+from casemill.sources.jdbc import append_new_rows, export_warehouse
 from casemill.sources.queries import generate_mock_complaints, generate_mock_resolutions
 from casemill.sources.store import Store
 from casemill.sources.tables import WAREHOUSE_TABLES, Feed, Warehouse, read_table
-from tests.support import dicts, frame, table_rows, tuples
+from tests.support import dicts, frame, table_rows, tuples, write_tables
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
@@ -56,14 +57,43 @@ def test_documents_in_a_folder_are_flattened_and_bad_ones_set_aside(spark, tmp_p
     # Made-up documents; the second is deliberately cut off.
     body = json.dumps({"customers": [{"customer_uuid": "é"}, {"region": 5}], "complaints": []}, ensure_ascii=False)
     (tmp_path / "in/desk").mkdir(parents=True)
-    (tmp_path / "in/desk/good.json").write_text(body, encoding="utf-8")
+    (tmp_path / "in/desk/100% good.json").write_text(body, encoding="utf-8")
     (tmp_path / "in/cut.json").write_text(body[:-1], encoding="utf-8")
+    (tmp_path / "in/no bytes.json").touch()
     store = Store(spark, str(tmp_path / "store"))
     documents.flatten_into(store, documents.read_landed_files(spark, str(tmp_path / "in")), "customers")
 
     assert tuples(store.read("customers"), "position", "customer_uuid", "region") == [(0, "é", None), (1, None, "5")]
-    ((name, kept_body),) = tuples(store.read(documents.UNREADABLE_FILES), "file_name", "body")
-    assert name.endswith("cut.json") and kept_body == body[:-1]
+    set_aside = tuples(store.read(documents.UNREADABLE_FILES), "file_name", "body")
+    assert [(Path(name).name, kept) for name, kept in set_aside] == [("cut.json", body[:-1]), ("no bytes.json", "")]
+
+
+def test_unknown_fields_and_repeated_keys_spoil_no_document(spark):
+    # Made-up documents, all valid JSON.
+    starts = ['"_end": "2025-06-01"', '"metadata": {"a": 1, "a": 2, "num_complaints": 2}', '"metadata": "{\\"a\\": 1}"']
+    complaints = r'[{"priority": {"a": 1, "a": 2}}, {"priority": 3, "status": "\"priority\": \"x"}]'
+    bodies = [f'{{{start}, "customers": [], "complaints": {complaints}}}' for start in starts]
+    parsed = documents.parse_documents(frame(spark, "file_name int, body string", enumerate(bodies)))
+    assert tuples(parsed.where("readable"), "file_name", "declared_complaints") == [(0, None), (1, 2), (2, None)]
+    records = tuples(documents.records(parsed, "complaints"), "priority", "status")
+    assert set(records) == {(None, None), (3, '"priority": "x')}
+
+
+def test_repeated_keys_spoil_no_chat_response(spark):
+    # A made-up response.
+    choices = '[{"i": 0, "i": 0, "message": {"content": "Hi"}}]'
+    response = f'{{"choices": {choices}, "usage": {{"a": 1, "a": 1, "total_tokens": 5}}}}'
+    logged = frame(spark, "call_id long, called_at timestamp_ntz, response string", [(1, V.AS_OF, response)])
+    assert tuples(calls.parse_completions(logged), "valid", "content", "total_tokens") == [(True, "Hi", 5)]
+
+
+def test_the_records_of_a_large_document_go_to_several_tasks(spark, tmp_path):
+    body = json.dumps({"customers": [{"customer_uuid": "k" * 400}] * 6000, "complaints": []})
+    landed = frame(spark, "file_name string, landed_at timestamp_ntz, body string", [("large.json", V.AS_OF, body)])
+    store = Store(spark, str(tmp_path))
+    assert documents.flatten_into(store, landed, "customers")["customers"] == 6000
+    dealt = documents.dealt_records(documents.parse_documents(landed), "customers")
+    assert len(store.read("customers").inputFiles()) == dealt.select(F.spark_partition_id()).distinct().count() == 4
 
 
 def test_landed_files_need_a_path(spark):
@@ -140,11 +170,32 @@ def test_every_unhandled_complaint_gets_a_plausible_mock_resolution(spark, awkwa
     for row in rows:
         ended, hours, score = row["resolution_date"], row["resolution_time_hours"], row["customer_satisfaction_score"]
         if row["resolution_status"] in ("Resolved", "Closed"):
-            assert 1 <= (V.AS_OF - ended).days <= 30 and 1 <= hours <= 168 and 3 <= score <= 5
+            assert ended <= V.AS_OF and 1 <= hours <= 168 and 3 <= score <= 5
         else:
             assert ended is hours is score is None
 
 
+def test_mock_resolutions_raise_no_audit_finding_in_a_store(spark, sample_dir, tmp_path):
+    store = Warehouse.from_folder(spark, sample_dir).copy(*WAREHOUSE_TABLES, root=str(tmp_path))
+
+    def findings() -> list:
+        return [tuples(audit(Warehouse(store.read))) for audit in (audit_resolution_hours, integrity_violations)]
+
+    before = findings()
+    assert store.append("complaint_resolutions", generate_mock_resolutions(spark, sample_dir)).count > 100
+    assert findings() == before
+
+
+def test_a_repeated_lookup_key_is_counted(spark, tmp_path):
+    types = [{"type_id": 1, "type_name": "A"}, {"type_id": 1, "type_name": "B"}]
+    severities = [{"severity_id": n, "severity_name": "Low", "severity_level": n} for n in range(3)]
+    warehouse = Warehouse.from_folder(spark, write_tables(tmp_path, complaint_types=types, severity_levels=severities))
+    assert tuples(integrity_violations(warehouse).where("NOT passed"), "column_name", "violations") == [
+        ("severity_name", 2),
+        ("type_id", 1),
+    ]
+
+
 @pytest.mark.parametrize(("severity", "expected"), [("Critical", (2, 0.5)), ("Medium", (24, 6)), ("P1", (72, 12))])
 def test_mock_hours_depend_on_severity(spark, severity, expected):
     cases = spark.range(8000).selectExpr(
@@ -172,3 +223,19 @@ def test_export_creates_the_five_tables_without_replacing_any(spark, awkward_dir
     assert [call.args[1] for call in write.call_args_list] == [f"new_{table}" for table in WAREHOUSE_TABLES]
     options = {"batchsize": "1000", "numPartitions": "8", "user": "nobody"}
     assert write.call_args.kwargs == {"mode": "errorifexists", "properties": options}
+
+
+def test_a_second_export_appends_only_the_rows_that_the_database_lacks(spark, awkward_dir):
+    warehouse, sent = Warehouse.from_folder(spark, awkward_dir), {}
+    exported = warehouse.where(customers=F.col("customer_id") < 18, complaints=F.col("complaint_id") != 7)
+
+    def read(reader, url, table, *bounds, properties):
+        return exported.read(table)
+
+    def write(writer, url, table, mode, properties):
+        sent[table] = (mode, [row[0] for row in tuples(writer._df)])
+
+    with patch.object(DataFrameReader, "jdbc", read), patch.object(DataFrameWriter, "jdbc", write):
+        assert list(append_new_rows(warehouse, "jdbc:made-up:", {}).values()) == [0, 0, 2, 1, 0]
+    assert list(sent) == list(WAREHOUSE_TABLES)
+    assert (sent["customers"], sent["complaints"]) == (("append", [18, 19]), ("append", [7]))
