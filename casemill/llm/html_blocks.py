@@ -6,11 +6,15 @@ from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
 
+from xxhash import xxh3_64_intdigest
+
 # Elements that continue a block of text. Every other tag ends it.
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span
     strike strong sub sup time tt u var wbr""".split()
 )
+# Elements that divide a page into regions.
+BOXES = frozenset("article body center div form main section td".split())
 # Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not running text.
@@ -25,9 +29,10 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 # Tags, and words in class names, ids and roles, by which pages label what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog footer header login masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # A class name that starts with one of these describes the page, as in "has-sidebar" or "tag-social".
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with".split())
@@ -40,6 +45,7 @@ class Element:
 
     ``label`` is two tokens, its tag and its classes, and ``path`` is equal for elements reached through the
     same labels. ``furniture`` says that the markup calls it, or an ancestor, a menu, advert, comment or the like.
+    ``box`` is the nearest element around it that divides the page and not just a text.
     """
 
     tag: str
@@ -53,6 +59,7 @@ class Element:
     in_link: bool = False
     in_main: bool = False
     article: "Element | None" = None
+    box: "Element | None" = None
 
 
 @dataclass(slots=True, eq=False)
@@ -63,7 +70,7 @@ class Block:
     item: int
     text: str
     element: Element
-    mostly_links: bool
+    link_share: float
 
 
 @lru_cache(maxsize=4096)
@@ -83,7 +90,6 @@ class Page(HTMLParser):
         self._current = self._elements[0]
         self._containers = [self._current]
         self._open_tags = Counter()
-        self._paths = {}
         self._pieces: list[str] = []
         self._link_characters = 0
         self.feed(html)
@@ -97,7 +103,8 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._current.silent:
             self._pieces.append(data)
-            self._link_characters += len(data.strip()) * self._current.in_link
+            if self._current.in_link:
+                self._link_characters += sum(map(len, data.split()))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         given = {name: value or "" for name, value in attrs}
@@ -111,7 +118,7 @@ class Page(HTMLParser):
             return
 
         parent, role = self._current, given.get("role", "")
-        path = self._paths.setdefault((self._containers[-1].path, label), len(self._paths) + 1)
+        path = xxh3_64_intdigest(label.encode(), self._containers[-1].path)
         element = Element(tag, parent, label, path, len(self.blocks), in_main=parent.in_main, article=parent.article)
         named = tag not in ("html", "body") and _names_furniture(f"{classes} {given.get('id', '')} {role}")
         hidden = bool(given) and ("hidden" in given or bool(_HIDING_STYLE.search(given.get("style", ""))))
@@ -119,6 +126,7 @@ class Page(HTMLParser):
         inline_furniture = inline and named and not (self._open_tags["pre"] or self._open_tags["code"])
         element.silent = parent.silent or tag in _SILENT or hidden or inline_furniture
         element.furniture = not inline and (named or tag in _FURNITURE_TAGS)
+        element.box = parent if parent.tag in BOXES or parent.box is None else parent.box
         element.in_link = parent.in_link or (tag == "a" and "href" in given)
         self._note_landmarks(element, role, given.get("itemprop"))
 
@@ -179,7 +187,7 @@ class Page(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                mostly_links = 2 * self._link_characters > len(text)
-                self.blocks.append(Block(len(self.blocks), len(self.items), text, self._containers[-1], mostly_links))
+                link_share = self._link_characters / (len(text) - text.count(" "))
+                self.blocks.append(Block(len(self.blocks), len(self.items), text, self._containers[-1], link_share))
                 self.items.append(text)
             self._pieces, self._link_characters = [], 0

@@ -8,7 +8,10 @@ inside a marked article only what nearly every page repeats counts as boilerplat
 """
 
 import math
-from itertools import groupby, pairwise
+from collections import Counter, defaultdict
+from functools import partial
+from itertools import pairwise
+from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.arrays import Words, borders_of
-from casemill.llm.html_blocks import Block, Page
+from casemill.llm.html_blocks import BOXES, Block, Element, Page
 from casemill.llm.suffix_array import pages_sharing
 from casemill.llm.tables import filled
 from casemill.llm.tasks import map_groups
@@ -30,6 +33,8 @@ GROUP_BYTES = 2**20
 
 # However large its pages, a share of a host has about this many, or repeats would not show.
 _LEAST_GROUP_PAGES = 24
+_MENU_LINK_SHARE = 0.6
+_HEADLINE_WEIGHT = 3
 
 
 class _Quorum(NamedTuple):
@@ -60,8 +65,11 @@ def _unique_part(text: str, covered: np.ndarray) -> str:
 
 def _is_furniture(block: Block) -> bool:
     element = block.element
-    is_headline = element.tag == "h1" and element.article is not None and not element.article.furniture
-    return element.furniture and not is_headline
+    if element.tag == "h1":
+        return (element.article or element).furniture
+    if element.article is None:
+        return element.furniture or block.link_share > _MENU_LINK_SHARE
+    return element.furniture or (block.link_share == 1 and element.tag in ("li", "div"))
 
 
 def _in_articles(blocks: list[Block]) -> list[Block]:
@@ -71,24 +79,10 @@ def _in_articles(blocks: list[Block]) -> list[Block]:
     return [block for block in inside if block.element.article in headed] if headed else inside
 
 
-def _around_longest_run(texts: dict[Block, str]) -> list[Block]:
-    """The longest run of unique blocks, its headline, and the blocks in its container or marked up like it."""
-    numbered = groupby(enumerate(texts), lambda placed: placed[1].number - placed[0])
-    runs = ([block for _, block in run] for _, run in numbered)
-    longest = max(runs, key=lambda run: sum(len(texts[block]) for block in run))
-    container = longest[0].element
-    while container.parent and (container.end_block <= longest[-1].number or container.tag == "p"):
-        container = container.parent
-    paths = {block.element.path for block in longest}
-    headlines = [block.number for block in texts if block.element.tag == "h1" and block.number <= longest[0].number]
-    inside = {*range(container.first_block, container.end_block), *headlines[-1:]}
-    return [block for block in texts if block.number in inside or block.element.path in paths]
+def _unique_texts(page: Page, sharing: list[np.ndarray], page_count: int) -> dict[Block, str]:
+    """What is left of a page's blocks, given for each word on how many of the ``page_count`` pages it recurs."""
 
-
-def _main_text(page: Page, sharing: list[np.ndarray], page_count: int) -> str:
-    """``sharing`` tells, for each word of each block, on how many of the ``page_count`` pages it recurs."""
-
-    def unique_texts(blocks: list[Block], quorum: int) -> dict[Block, str]:
+    def below(quorum: int, blocks: list[Block]) -> dict[Block, str]:
         texts = {block: _unique_part(block.text, sharing[block.number] >= quorum) for block in blocks}
         return {block: text for block, text in texts.items() if text}
 
@@ -96,11 +90,55 @@ def _main_text(page: Page, sharing: list[np.ndarray], page_count: int) -> str:
     content = [block for block in content if block.element.in_main] or content
     # Where nothing is unique, the article itself was published repeatedly, and the quorum is raised.
     if article := _in_articles(content):
-        texts = unique_texts(article, _IN_ARTICLES.of(page_count)) or unique_texts(article, page_count + 1)
-        return "\n".join(texts.values())
-    prose = [block for block in content if not block.mostly_links or block.element.tag == "h1"]
-    texts = unique_texts(prose, _ELSEWHERE.of(page_count)) or unique_texts(prose, max(2, page_count))
-    return "\n".join(texts[block] for block in _around_longest_run(texts)) if texts else ""
+        return below(_IN_ARTICLES.of(page_count), article) or below(page_count + 1, article)
+    return below(_ELSEWHERE.of(page_count), content) or below(max(2, page_count), content)
+
+
+def _box_of(block: Block) -> Element:
+    """The region that a block belongs to. An element that holds nothing else is only a paragraph."""
+    element = block.element
+    holds_more = element.end_block - element.first_block > 1
+    return element if element.box is None or (holds_more and element.tag in BOXES) else element.box
+
+
+def _box_sizes(texts: dict[Block, str]) -> Counter[Element]:
+    """The amount of unique text in each box. That of a box which follows a headline weighs more."""
+    sizes = Counter()
+    headed = {_box_of(block) for before, block in pairwise(texts) if before.element.tag == "h1"}
+    for block, text in texts.items():
+        sizes[_box_of(block)] += len(text) * (_HEADLINE_WEIGHT if _box_of(block) in headed else 1)
+    return sizes
+
+
+def _usual_sizes(pages: list[Counter[Element]]) -> dict[int, float]:
+    """For each path, the mean amount of unique text in a page's largest box of that path."""
+    largest = defaultdict(list)
+    for sizes in pages:
+        for path, size in {box.path: size for box, size in reversed(sizes.most_common())}.items():
+            largest[path].append(size)
+    return {path: fmean(sizes) for path, sizes in largest.items()}
+
+
+def _runs_in(box: Element, blocks: list[Block]) -> list[Block]:
+    """The unique runs that a box and its like siblings hold, and the headline before them."""
+    boxes = {own for own in map(_box_of, blocks) if own.box is box.box and own.path == box.path}
+    own = [place for place, block in enumerate(blocks) if _box_of(block) in boxes]
+    first_block, end_block = min(b.first_block for b in boxes), max(b.end_block for b in boxes)
+    first, last = own[0], own[-1]
+    while first and first_block <= blocks[first - 1].number == blocks[first].number - 1:
+        first -= 1
+    while last + 1 < len(blocks) and blocks[last].number + 1 == blocks[last + 1].number < end_block:
+        last += 1
+    headlines = [block for block in blocks[: first + 1] if block.element.tag == "h1"]
+    return list(dict.fromkeys([*headlines[-1:], *blocks[first : last + 1]]))
+
+
+def _main_text(page: Page, texts: dict[Block, str], sizes: Counter[Element], usual: dict[int, float]) -> str:
+    """All unique text of a marked article or a bare page; else that of the box which usually holds the most."""
+    blocks = list(texts)
+    if blocks and len(blocks) < len(page.blocks) and blocks[0].element.article is None:
+        blocks = _runs_in(max(sizes, key=lambda box: (usual[box.path], sizes[box])), blocks)
+    return "\n".join(texts[block] for block in blocks)
 
 
 def main_texts(documents: list[str]) -> list[str]:
@@ -116,11 +154,13 @@ def main_texts(documents: list[str]) -> list[str]:
     page_of_token = np.repeat(np.arange(len(distinct)), np.diff(first_tokens[first_items]))
     sharing = pages_sharing(stream.codes, page_of_token, REPEAT_TOKENS)
 
-    texts = []
+    unique = []
     for page, first_item in zip(distinct, first_items.tolist()):
         items = (first_item + block.item for block in page.blocks)
         by_block = [sharing[first_tokens[item] : first_tokens[item + 1]] for item in items]
-        texts.append(_main_text(page, by_block, len(distinct)))
+        unique.append(_unique_texts(page, by_block, len(distinct)))
+    sizes = [_box_sizes(texts) for texts in unique]
+    texts = list(map(partial(_main_text, usual=_usual_sizes(sizes)), distinct, unique, sizes))
     return [texts[number] for number in numbers]
 
 

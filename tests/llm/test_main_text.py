@@ -65,7 +65,37 @@ def test_sharing_equals_counting_every_substring(pages, length):
 def test_repeats_alone_reveal_an_unlabelled_template(page_count):
     numbers = range(page_count)
     assert main_texts([unlabelled_page(n) for n in numbers]) == ["\n".join(story(n)) for n in numbers]
-    assert "All rights reserved" in main_texts([unlabelled_page(0)] * page_count)[0]
+    assert "Story continues below" in main_texts([unlabelled_page(0)] * page_count)[0]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{menu}</div><div><div><h1>{title}</h1>{paragraphs}</div>{comments}</div><div>{legal}</div>",
+        "<table><tr><td class=l>{menu}<td class=m><h1>{title}</h1>{breaks}<tr><td class=n>{comments}</table>{legal}",
+        "{menu}<div class=a>{teaser}</div><div class=b><h1>{title}</h1>{divisions}<h3>Your views</h3>{comments}</div>",
+        "<div class=a>{menu}</div><h1>{title}</h1><div class=b>{sections}</div>{comments}<p>{legal}",
+        "<article><h1>{title}</h1>{paragraphs}<ul><li><a href=/more>{teaser}</a></ul></article>{comments}",
+    ],
+)
+def test_changing_comments_and_teasers_go_even_where_they_outweigh_the_article(layout):
+    pages, expected = [], []
+    for number in range(12):
+        title, *body = story(number) if number else ["Short", "Just one line."]
+        comments = "".join(f"<div class=c><p>{line(900 + 3 * number + n, 40)}</p></div>" for n in range(3))
+        parts = {
+            "menu": "<a href=/>Home</a> | <a href=/w>World</a>",
+            "legal": "Nothing on this site may be copied without our written consent.",
+            "teaser": line(700 + number, 9),
+            "comments": f"<div class=t>{comments}</div>",
+            "paragraphs": f"<p>{body[0]}</p><ul>" + "".join(f"<li>{text}" for text in body[1:]) + "</ul>",
+            "breaks": "<br><br>".join(body),
+            "divisions": "".join(f"<div>{text}</div>" for text in body),
+            "sections": "<div>Advertisement</div>".join(f"<section><p>{text}</p></section>" for text in body),
+        }
+        pages.append(layout.format(title=title, **parts))
+        expected.append("\n".join([title, *body]))
+    assert main_texts(pages) == expected
 
 
 def test_inside_an_article_only_what_nearly_all_pages_repeat_goes():
