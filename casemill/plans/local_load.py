@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from casemill import files, schemas
 from casemill.functions.aggregates import total
 from casemill.functions.dates import moment
-from casemill.operators.rows import first_per_key, new_ids, top
+from casemill.operators.rows import first_per_key, new_ids, top, union_all
 from casemill.operators.skew import join_many_to_one, narrowed
+from casemill.plans.archive import ARCHIVES
 from casemill.plans.runs import timed
 from casemill.reports import local as local_reports
 from casemill.reports.statistics import store_statistics
@@ -73,9 +74,10 @@ def is_complete(table: str) -> Column:
 
 
 def stored_keys(store: Store, table: str, arriving: DataFrame) -> DataFrame:
-    """The natural keys in ``table``, as far as they matter to the ``arriving`` records."""
+    """The natural keys in ``table`` and in its archive, as far as they matter to the ``arriving`` records."""
     key = schemas.NATURAL_KEYS[table]
-    return narrowed(store.read(table).select(key), arriving, key)
+    keys = union_all(store.read(name).select(key) for name in (table, ARCHIVES.get(table)) if name in store)
+    return narrowed(keys, arriving, key)
 
 
 def _insert_absent(store: Store, table: str, rows: DataFrame, stored: DataFrame, as_of: datetime) -> dict:

@@ -101,6 +101,16 @@ def test_archiving_survives_a_stop_and_each_month_reads_alone(spark, tmp_path, m
     assert tuples(store.read("archived_resolutions", month), "resolution_id") == [(0,), (1,)]
 
 
+def test_an_archived_complaint_is_not_loaded_again(spark, tmp_path):
+    old = {"complaint_id": 1, "complaint_uuid": "old", "complaint_date": datetime(2024, 7, 9), "status": "Closed"}
+    feed = {"raw_customers": [raw_customer(1, "ann")], "raw_complaints": [raw_complaint(1, "old", "ann")]}
+    data_dir = write_tables(tmp_path, stored_complaints=[old], **feed)
+    store = store_of(spark, data_dir, tmp_path)
+    archive.archive_finished(store, datetime(2025, 1, 1))
+    loads = batches.catch_up(store, Feed.from_folder(spark, data_dir), AS_OF)
+    assert tuples(loads, "complaints_inserted", "complaints_skipped") == [(0, 1)]
+
+
 def test_erased_values_are_in_no_file_that_the_job_leaves(spark, tmp_path):
     people = [{"customer_id": n, "customer_uuid": key, "email": f"{key}-secret"} for n, key in enumerate(["ann", "bo"])]
     data_dir = write_tables(
