@@ -58,7 +58,8 @@ def _with_strongest_topic(corpus: DataFrame, topics: int, seed: int) -> DataFram
     hashed, has_words = with_hashed(corpus, F.col("words"), WORD_SLOTS), F.size("words") > 0
     if corpus.where(has_words).isEmpty():
         return corpus.withColumn("topic", F.lit(None).cast("int"))
-    lda = LDA(k=topics, seed=seed, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=0.1)
+    # Most slots are empty, so the usual prior and a slow start would drown the words of a small theme.
+    lda = LDA(k=topics, seed=seed, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1e-3, topicConcentration=1e-3)
     model = lda.fit(hashed.where(has_words))
     mixed = model.transform(hashed).withColumn("mix", vector_to_array(F.col("topicDistribution")))
     strongest = F.when(has_words, F.array_position("mix", F.array_max("mix")) - 1).cast("int")
