@@ -80,6 +80,8 @@ def restricted_to(table: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     The optimizer does not know how much a filter leaves, so the keys are counted. Their range reaches
     the scan of ``table``, and if they are few enough to broadcast, only their own rows remain.
     """
+    if _fits_broadcast(table):
+        return table
     count, lowest, highest = chosen.agg(F.count(key), F.min(key), F.max(key)).first()
     in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
     if count > MOST_BROADCAST_KEYS:
