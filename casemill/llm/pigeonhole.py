@@ -127,7 +127,8 @@ def spanning_links(sets: ShingleSets, labels: np.ndarray, bands: Bands, band: in
             continue
         words = np.flatnonzero(bits[number])
         common = np.bitwise_count(bits[others[:, None], words] & bits[number, words]).sum(axis=1, dtype=np.int64)
-        similar = others[100 * common >= bands.percent * (sets.sizes[others] + sets.sizes[number] - common)]
+        united = np.maximum(sets.sizes[others] + sets.sizes[number] - common, 1)
+        similar = others[100 * common >= bands.percent * united]
         while len(similar):
             links.append((similar[0], number))
             labels[labels == labels[similar[0]]] = labels[number]

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import quote
 from weakref import WeakSet
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import casemill
-from casemill.files import write_bytes
+from casemill.files import qualified, write_bytes
 from casemill.llm.tables import filled
 from casemill.session import new_folder
 
@@ -38,7 +39,7 @@ def ship_library(spark: SparkSession) -> None:
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     path = f"{new_folder(spark, 'casemill')}.zip"
     write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    context.addPyFile(quote(qualified(spark, path), safe="/:@"))
     _supplied_contexts.add(context)
 
 
