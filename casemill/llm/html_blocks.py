@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate
 
 from xxhash import xxh3_64_intdigest
 
@@ -36,6 +37,7 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class name that starts with one of these describes the page, as in "has-sidebar" or "tag-social".
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with".split())
+_LEAST_ARTICLE_CHARACTERS = 200
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -97,8 +99,7 @@ class Page(HTMLParser):
         self._end_block()
         while self._current is not None:
             self._close_current()
-        for element in self._elements[1:]:
-            element.furniture |= element.parent.furniture
+        self._settle_furniture()
 
     def handle_data(self, data: str) -> None:
         if not self._current.silent:
@@ -163,6 +164,16 @@ class Page(HTMLParser):
         while wrapper is not None:
             wrapper.furniture, wrapper = False, wrapper.parent
 
+    def _settle_furniture(self) -> None:
+        """Hand the mark down to all descendants, except from an element with a headline and most of the page's text."""
+        characters = list(accumulate((len(block.text) for block in self.blocks), initial=0))
+        headlines = list(accumulate((block.element.tag == "h1" for block in self.blocks), initial=0))
+        most = max(characters[-1] / 2, _LEAST_ARTICLE_CHARACTERS)
+        for element in self._elements[1:]:
+            first, end = element.first_block, element.end_block
+            wraps = headlines[end] > headlines[first] and characters[end] - characters[first] > most
+            element.furniture = element.parent.furniture or (element.furniture and not wraps)
+
     def _end_implied(self, tag: str) -> None:
         if tag != "br" and self._containers[-1].tag == "p" and self._current.silent == self._containers[-1].silent:
             self.handle_endtag("p")

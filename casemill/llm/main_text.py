@@ -47,7 +47,7 @@ class _Quorum(NamedTuple):
         return max(self.pages, math.ceil(self.share * page_count))
 
 
-_IN_ARTICLES, _ELSEWHERE = _Quorum(4, 0.75), _Quorum(2, 0.5)
+_IN_ARTICLES, _ELSEWHERE, _STOCK = _Quorum(4, 0.75), _Quorum(2, 0.5), _Quorum(8, 0.9)
 
 
 def _unique_part(text: str, covered: np.ndarray) -> str:
@@ -79,14 +79,36 @@ def _in_articles(blocks: list[Block]) -> list[Block]:
     return [block for block in inside if block.element.article in headed] if headed else inside
 
 
-def _unique_texts(page: Page, sharing: list[np.ndarray], page_count: int) -> dict[Block, str]:
+def _stock_paths(pages: list[Page], sharing: list[list[np.ndarray]]) -> set[int]:
+    """The places in the template that nearly always hold a text seen on another page too, such as adverts in rotation.
+
+    There are none to be told apart if that is also true of the place with the most words.
+    """
+    words, blocks, repeated, holders = Counter(), Counter(), Counter(), Counter()
+    for page, by_block in zip(pages, sharing):
+        content = [block for block in page.blocks if not _is_furniture(block)]
+        holders.update({block.element.path for block in content})
+        for block in content:
+            path, shared = block.element.path, by_block[block.number]
+            words[path] += len(shared)
+            blocks[path] += 1
+            repeated[path] += bool(shared.min() > 1)
+    if any(2 * repeated[path] > blocks[path] for path, _ in words.most_common(1)):
+        return set()
+    return {path for path in blocks if holders[path] >= _STOCK.pages and repeated[path] >= _STOCK.of(blocks[path])}
+
+
+def _unique_texts(page: Page, sharing: list[np.ndarray], page_count: int, stock_paths: set[int]) -> dict[Block, str]:
     """What is left of a page's blocks, given for each word on how many of the ``page_count`` pages it recurs."""
 
     def below(quorum: int, blocks: list[Block]) -> dict[Block, str]:
         texts = {block: _unique_part(block.text, sharing[block.number] >= quorum) for block in blocks}
         return {block: text for block, text in texts.items() if text}
 
-    content = [block for block in page.blocks if not _is_furniture(block)]
+    def is_stock(block: Block) -> bool:
+        return block.element.path in stock_paths and sharing[block.number].min() > 1
+
+    content = [block for block in page.blocks if not _is_furniture(block) and not is_stock(block)]
     content = [block for block in content if block.element.in_main] or content
     # Where nothing is unique, the article itself was published repeatedly, and the quorum is raised.
     if article := _in_articles(content):
@@ -154,11 +176,10 @@ def main_texts(documents: list[str]) -> list[str]:
     page_of_token = np.repeat(np.arange(len(distinct)), np.diff(first_tokens[first_items]))
     sharing = pages_sharing(stream.codes, page_of_token, REPEAT_TOKENS)
 
-    unique = []
-    for page, first_item in zip(distinct, first_items.tolist()):
-        items = (first_item + block.item for block in page.blocks)
-        by_block = [sharing[first_tokens[item] : first_tokens[item + 1]] for item in items]
-        unique.append(_unique_texts(page, by_block, len(distinct)))
+    by_item = np.split(sharing, first_tokens[1:-1])
+    by_block = [[by_item[first + block.item] for block in page.blocks] for page, first in zip(distinct, first_items)]
+    stock_paths = _stock_paths(distinct, by_block)
+    unique = [_unique_texts(page, shared, len(distinct), stock_paths) for page, shared in zip(distinct, by_block)]
     sizes = [_box_sizes(texts) for texts in unique]
     texts = list(map(partial(_main_text, usual=_usual_sizes(sizes)), distinct, unique, sizes))
     return [texts[number] for number in numbers]

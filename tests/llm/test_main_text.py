@@ -105,6 +105,11 @@ def test_inside_an_article_only_what_nearly_all_pages_repeat_goes():
     assert main_texts(pages) == ["\n".join(kept) for kept in blocks]
 
 
+def test_adverts_in_rotation_go_although_each_is_on_few_pages():
+    pages = [marked_page(line(n), f"</p><div class=k1>{line(100 + n % 6, 12)}</div>", line(50 + n)) for n in range(18)]
+    assert main_texts(pages) == [f"{line(n)}\n{line(50 + n)}" for n in range(18)]
+
+
 def test_an_article_published_on_every_page_is_kept():
     pages = [marked_page(line(1)) + f"<footer>Visitor {number}</footer>" for number in range(6)]
     assert main_texts(pages) == [line(1)] * 6
@@ -121,6 +126,7 @@ def test_an_article_published_on_every_page_is_kept():
         ("<p>x<article><header><h1>T</h1>By A</header><p>a<button>Like</button><article>reply</article>", "T\na"),
         ("<article><h1>T</h1><p class=cookieNotice>n<p>a<form>f</form><div id=comments><p>c</div></article>", "T\na"),
         ("<form><div class=has-sidebar><main><p>a</p><aside>s</aside></main></div></form><p>x", "a"),
+        (f"<form><div class=menu>m</div><h1>T</h1><p>{line(1, 50)}</form>", f"T\n{line(1, 50)}"),
         ("<nav>never closed<article><h1>T</h1><p>a</article><article><h2>Teaser</h2></article>", "T\na"),
         ("<article><p hidden>h<p>a <i style='display: none'>h</i><pre><span class=comment>#</span></pre>", "a\n#"),
         ("<nav>Home</nav><article></article><footer>End</footer>", ""),
