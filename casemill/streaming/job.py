@@ -19,12 +19,10 @@ BATCH_BYTES = 2**40
 SUMMARY_PARTITIONS = 4
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    """An input table as a stream of its files, oldest first. Without ``batch_bytes`` a batch takes all new ones."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """An input table as a stream of its files, oldest first."""
     # By default a file dated a week before the newest one would be ignored without a word.
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", "36500d")
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     # The file source insists on a folder unless it is given a pattern, which may also match one file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

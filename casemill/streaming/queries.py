@@ -38,9 +38,11 @@ def stream_transform_complaints(
 
 
 def stream_load_complaints(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Insert each complaint that the store lacks exactly once, however often it is re-sent."""
-    # Files that are waiting together go into one batch, since their times need not follow record_no.
-    arriving = stream_table(spark, data_dir, "raw_complaints", batch_bytes=None)
+    """Insert each complaint that the store lacks exactly once, however often it is re-sent.
+
+    Files must land in the order of their ``record_no``; within a batch their order does not matter.
+    """
+    arriving = stream_table(spark, data_dir, "raw_complaints")
     job = ingest.insert_new_complaints(arriving, Warehouse.from_folder(spark, data_dir).complaints)
     content = ("customer_uuid", "complaint_type", "severity", "status", "complaint_date")
     inserted = _catch_up(job, root).read(ingest.NEW_COMPLAINTS)
@@ -68,9 +70,11 @@ def stream_high_priority_windows(spark: SparkSession, data_dir: str, *, root: st
 
 
 def stream_close_days(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Close each day's totals two days after it ends; return every day with the records that came too late."""
-    # Files that are waiting together go into one batch, since their times need not follow extracted_at.
-    job = monitors.close_days(stream_table(spark, data_dir, "raw_complaints", batch_bytes=None))
+    """Close each day's totals two days after it ends; return every day with the records that came too late.
+
+    Files must land in the order of their ``extracted_at``; within a batch their order does not matter.
+    """
+    job = monitors.close_days(stream_table(spark, data_dir, "raw_complaints"))
     return monitors.day_ledger(_catch_up(job, root))
 
 
