@@ -65,11 +65,11 @@ def _place_in_bands(batches: Iterator[pa.RecordBatch], shingle_words: int, bands
             }
 
 
-def _copies(placements: DataFrame) -> DataFrame:
+def _copies(placements: DataFrame, saved: Saver) -> DataFrame:
     """``doc_id``, ``digest`` and ``original`` for each set that also occurs under a smaller id."""
     sets = placements.where("home AND size > 0").select("doc_id", "digest")
     equals = sets.groupBy("digest").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
-    repeated = equals.where("original < last").drop("last")
+    repeated = saved(equals.where("original < last").drop("last"))
     return join_many_to_one(sets, repeated, "digest", spread_by=["doc_id"]).where("doc_id > original")
 
 
@@ -172,7 +172,7 @@ def jaccard_components(
     join_tile = partial(_join_tile, shingle_words=shingle_words, bands=bands)
     with scratch_tables(documents.sparkSession) as saved:
         placements = saved(map_tasks(texts, place, _PLACEMENTS))
-        copies = saved(_copies(placements))
+        copies = saved(_copies(placements, saved))
         originals = placements.join(lookup(copies, "doc_id", "digest"), ["doc_id", "digest"], "left_anti")
         memberships = saved(_memberships(saved(_pivots(originals.dropna(subset="doc_id")))))
         wanted = id_and_text(documents).join(lookup(memberships, "doc_id"), "doc_id", "left_semi")
