@@ -1,7 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Equal sets are reduced to one, so copies cost nothing further.
-2. The segment subsets of all sets (see :mod:`casemill.llm.pigeonhole`) are counted in one aggregate.
+2. The segment subsets of all sets (see :mod:`casemill.llm.pigeonhole`) are counted in one shuffle.
    Each set spends its allowances on its rarest subsets. Most find enough that nobody shares, and are done.
 3. The lists that remain in use are gathered into groups, each named after a member, the pivot. Every
    similar pair meets in a group, and a document travels once per group, not once per list or partner.
@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.llm.arrays import binaries, borders_of, lists
@@ -28,7 +28,7 @@ from casemill.llm.shingles import ShingleSets
 from casemill.llm.tables import id_and_text
 from casemill.llm.tasks import in_slices, map_groups, map_tasks
 from casemill.operators.components import connected_components
-from casemill.operators.skew import join_many_to_one, lookup, spread
+from casemill.operators.skew import hot_keys, join_many_to_one, lookup, spread
 from casemill.session import Saver, materialize, scratch_tables
 
 BLOCK_BYTES = 2**21
@@ -73,15 +73,28 @@ def _copies(placements: DataFrame, saved: Saver) -> DataFrame:
     return join_many_to_one(sets, repeated, "digest", spread_by=["doc_id"]).where("doc_id > original")
 
 
+def _in_shared_lists(postings: DataFrame) -> DataFrame:
+    """The postings whose signature occurs again, with its list's length as ``cost`` and smallest id as ``pivot``.
+
+    A posting is shuffled once. Those of the few lists too long for one task are aggregated where they are.
+    """
+    figures = {"cost": F.count("*"), "pivot": F.min("doc_id")}
+    hot, whole_list = hot_keys(postings, ["signature"]), Window.partitionBy("signature")
+    ordinary = postings if hot is None else postings.join(hot, "signature", "left_anti")
+    listed = ordinary.withColumns({name: value.over(whole_list) for name, value in figures.items()})
+    if hot is not None:
+        crowded = postings.join(hot, "signature", "left_semi")
+        long_lists = crowded.groupBy("signature").agg(*[value.alias(name) for name, value in figures.items()])
+        listed = listed.unionByName(crowded.join(F.broadcast(long_lists), "signature"))
+    return listed.where("cost > 1")
+
+
 def _pivots(placements: DataFrame) -> DataFrame:
     """``band``, ``doc_id`` and ``pivots``: the smallest member of each shared list that the set has to stay in.
 
     All sets rank lists in the same order, so two similar ones both keep the first list that they share.
     """
-    postings = placements.select("doc_id", F.explode("signatures").alias("signature"))
-    all_lists = postings.groupBy("signature").agg(F.count("*").alias("cost"), F.min("doc_id").alias("pivot"))
-    shared = all_lists.where("cost > 1").hint("shuffle_hash")
-    matched = join_many_to_one(postings, shared, "signature", spread_by=["doc_id"])
+    matched = _in_shared_lists(placements.select("doc_id", F.explode("signatures").alias("signature")))
     cheapest_first = F.sort_array(F.collect_set(F.struct("cost", "signature", "pivot")))
     by_set = matched.groupBy("doc_id", F.pmod("signature", F.lit(BAND_LIMIT)).alias("band"))
     ranked = by_set.agg(cheapest_first["pivot"].alias("pivots"))

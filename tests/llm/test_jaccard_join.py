@@ -17,7 +17,7 @@ from casemill.llm.shingles import ShingleSets
 from casemill.operators.components import REMAINDER_EDGES
 from casemill.session import session_settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, scattered_ids, with_clashing_columns
-from tests.support import AS_IF_LARGE, assert_matches_sql, frame, tuples
+from tests.support import AS_IF_LARGE, assert_matches_sql, frame, physical_plan, tuples
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -99,6 +99,14 @@ def test_components_equal_those_of_all_pairs_across_many_small_blocks(spark, siz
     assert found == by_all_pairs(texts, size, percent)
 
 
+def test_a_list_with_a_third_of_all_postings_gets_exact_figures(spark, as_if_large):
+    postings = [(number, 0 if number % 3 == 0 else number // 2) for number in range(3, 300)]
+    members = {signature: [doc_id for doc_id, own in postings if own == signature] for _, signature in postings}
+    listed = jaccard_join._in_shared_lists(frame(spark, "doc_id long, signature long", postings))
+    expected = [(doc_id, len(members[own]), members[own][0]) for doc_id, own in postings if len(members[own]) > 1]
+    assert tuples(listed, "doc_id", "cost", "pivot") == expected and "Union" in physical_plan(listed)
+
+
 def test_the_threshold_is_inclusive_and_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     sent, map_groups = [], jaccard_join.map_groups
 
