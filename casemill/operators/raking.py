@@ -24,7 +24,8 @@ BLOCK_LABELS = 512
 
 # Raising all labels of one dimension and lowering those of another changes no weight, so some eigenvalues are 0.
 _LEAST_EIGENVALUE = 1e-13
-_GRADIENT_PROGRESS = 1e-8
+# Conjugate gradients stop once the error has shrunk this much, or is down to rounding.
+_GRADIENT_PROGRESS, _ROUNDING = 1e-8, 1e-14
 
 
 class NotConverged(RuntimeError):
@@ -52,10 +53,11 @@ class _Margins:
     def solve(self, weight: Column, residual: Column) -> np.ndarray:
         """Effects such that ``weight`` times their sum has the same margins as ``residual``."""
         remainder, precondition = self._right_side_and_preconditioner(weight, residual)
-        effects, direction = np.zeros(len(remainder)), precondition(remainder)
+        effects = np.zeros(len(remainder))
+        direction = steepest = precondition(remainder)
         energy = first_energy = remainder @ direction
         for _ in range(MOST_GRADIENT_STEPS):
-            if energy <= _GRADIENT_PROGRESS * first_energy:
+            if energy <= _GRADIENT_PROGRESS * first_energy or np.abs(steepest).max() <= _ROUNDING:
                 break
             response = self._per_label(weight * self.summed(direction))
             if (curvature := direction @ response) <= 0:
@@ -82,10 +84,11 @@ class _Margins:
         scales, matrix = np.bincount(a[own], weights[own]) ** -0.5, np.eye(block)
         matrix[a[~own], b[~own]] = matrix[b[~own], a[~own]] = (weights * scales[a] * scales[b])[~own]
         eigenvalues, vectors = np.linalg.eigh(matrix)
+        eigenvalues[eigenvalues < _LEAST_EIGENVALUE] = np.inf
 
         def precondition(margins: np.ndarray) -> np.ndarray:
             scaled = margins * scales
-            scaled[:block] = vectors @ (scaled[:block] @ vectors / np.maximum(eigenvalues, _LEAST_EIGENVALUE))
+            scaled[:block] = vectors @ (scaled[:block] @ vectors / eigenvalues)
             return scaled * scales
 
         return np.bincount(a[own], residuals[own]), precondition

@@ -140,7 +140,7 @@ def work_of(spark, action) -> Work:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
-    stages = [status.lastStageAttempt(number) for number in numbers]
+    stages = [status.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
     return Work(sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages))
 
 
