@@ -18,7 +18,7 @@ def _mark_strings(text: Column | str, fields: Sequence[str]) -> Column:
     """Start with an ``s`` each string that is the value of one of ``fields``, however its name is escaped."""
     spellings = ("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in fields)
     # Most quotes are ruled out by the two characters that follow them.
-    first, second = ("".join(sorted({name[place] for name in fields})) for place in (0, 1))
+    first, second = ("".join(sorted({f'{name}"'[place] for name in fields})) for place in (0, 1))
     return F.regexp_replace(text, rf'"(?=[{first}\\][{second}\\u])(?:{"|".join(spellings)})"\s*+:\s*+"', "$0s")
 
 
