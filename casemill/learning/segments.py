@@ -47,10 +47,11 @@ def cluster(customers: DataFrame, clusters: int = 5) -> DataFrame:
     """
     with scratch_tables(customers.sparkSession) as saved:
         customers = saved(customers)
-        return materialize(_assigned(customers, saved(customers.groupBy(*BEHAVIOUR).count())), "segments")
+        points = saved(customers.groupBy(*BEHAVIOUR).count())
+        return materialize(_assigned(customers, points, clusters), "segments")
 
 
-def _assigned(customers: DataFrame, points: DataFrame) -> DataFrame:
+def _assigned(customers: DataFrame, points: DataFrame, clusters: int) -> DataFrame:
     if len(points.take(2)) < 2:
         return customers.withColumn("cluster", F.lit(0))
 
