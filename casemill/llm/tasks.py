@@ -22,10 +22,13 @@ from casemill.session import new_folder
 # Working arrays are some tens of times the size of their text.
 SLICE_BYTES = 2**21
 
+# A batch on its way to Python is held several times over, outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 _supplied_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Make this package importable in tasks, once per application, through an archive in the shared folder.
 
     A package that was itself loaded from an archive came with ``--py-files`` and is there already.
@@ -43,6 +46,13 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Send this package to the executors and, unless the session has its own limit, keep Arrow batches small."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def bounded_runs(values: pa.Array, run_bytes: int = SLICE_BYTES) -> list[slice]:
     """Consecutive runs of ``values`` with about ``run_bytes`` each. No value is cut."""
     run_of_value = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64) // run_bytes
@@ -57,24 +67,25 @@ def in_slices(
     for batch in batches:
         for run in bounded_runs(batch[column], run_bytes):
             yield batch[run]
-            pa.default_memory_pool().release_unused()
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
 
 def map_tasks(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema) -> DataFrame:
     """The rows that ``task`` makes of each partition, which it yields as dictionaries of columns."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(pa.record_batch, task(batches)), schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], dict], schema: str) -> DataFrame:
     """The columns that ``compute`` makes of each group. The caller chooses keys that bound a group's size."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(compute(group)), schema)
 
 
 def arrow_column(compute: Callable[..., pa.Array], kind: str, *arguments: Column | str) -> Column:
     """The column of type ``kind`` that ``compute`` makes of batches of ``arguments``."""
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
     return F.arrow_udf(lambda *arrays: compute(*arrays), kind)(*arguments)
 
 

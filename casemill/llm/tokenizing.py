@@ -25,9 +25,9 @@ from casemill.llm.tasks import bounded_runs
 ID = np.dtype("<u4")
 
 # Each call of ``encode`` passes once over all remembered words, so it is given this much text.
-ENCODE_BYTES = 2**23
+ENCODE_BYTES = 2**22
 
-_MEMORY_BYTES = 48 * 2**20
+_MEMORY_BYTES = 40 * 2**20
 # What a batch of remembered words is reckoned to cost besides its content, so that tiny ones cannot pile up.
 _BATCH_BYTES = 2**18
 _NEW_WORDS_BYTES = 2**17
