@@ -11,11 +11,13 @@
    linear cost. Then the members outside the group's largest component meet all the others.
 
 No link is lost. Work is quadratic only in members that share most of their text yet stay unconnected,
-and even that is spread over bounded tiles.
+and even that is spread over bounded tiles. Where the links themselves are wanted and not only what they
+connect, :func:`similar_pairs` has all blocks of a group meet in place of step 5.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.llm.arrays import binaries, borders_of, lists
-from casemill.llm.pigeonhole import BAND_LIMIT, Bands, segment_subsets, spanning_links
+from casemill.llm.pigeonhole import BAND_LIMIT, Bands, all_links, segment_subsets, spanning_links
 from casemill.llm.shingles import ShingleSets
 from casemill.llm.tables import id_and_text
 from casemill.llm.tasks import in_slices, map_groups, map_tasks
@@ -38,6 +40,8 @@ _BLOCK_MEMBERS = 1024
 
 _PLACEMENTS = "doc_id long, size long, digest binary, band long, home boolean, spare long, signatures array<long>"
 
+_TileJoin = Callable[[pa.Table], dict]
+
 
 def _place_in_bands(batches: Iterator[pa.RecordBatch], shingle_words: int, bands: Bands) -> Iterator[dict]:
     """A row for each set in its own band and, if it may have partners there, in the next.
@@ -115,58 +119,91 @@ def _memberships(pivots: DataFrame) -> DataFrame:
     return moved.select(F.xxhash64("band", F.coalesce("up", "pivot")).alias("group"), "band", "doc_id").distinct()
 
 
+class _Candidates(NamedTuple):
+    """The saved outcome of steps 1 to 3, with the ``texts`` of the documents that are members of any group."""
+
+    placements: DataFrame
+    copies: DataFrame
+    memberships: DataFrame
+    texts: DataFrame
+
+    @classmethod
+    def among(cls, documents: DataFrame, shingle_words: int, bands: Bands, saved: Saver) -> "_Candidates":
+        place = partial(_place_in_bands, shingle_words=shingle_words, bands=bands)
+        placements = saved(map_tasks(id_and_text(spread(documents)), place, _PLACEMENTS))
+        copies = saved(_copies(placements, saved))
+        originals = placements.join(lookup(copies, "doc_id", "digest"), ["doc_id", "digest"], "left_anti")
+        memberships = saved(_memberships(saved(_pivots(originals.dropna(subset="doc_id")))))
+        wanted = id_and_text(documents).join(lookup(memberships, "doc_id"), "doc_id", "left_semi")
+        return cls(placements, copies, memberships, saved(wanted.distinct()))
+
+    def sized_members(self) -> DataFrame:
+        return self.memberships.join(self.texts.select("doc_id", F.octet_length("text").alias("bytes")), "doc_id")
+
+    def with_groups(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+        return join_many_to_one(rows, per_group, "group", spread_by=["doc_id"], profile=self.memberships)
+
+    def in_blocks(self, block_bytes: int, saved: Saver) -> tuple[DataFrame, DataFrame]:
+        """The number of ``blocks`` of each group with several members, and those members with their ``block``."""
+        figures = [F.count("*").alias("members"), _blocks_for(F.lit(True), block_bytes).alias("blocks")]
+        groups = saved(self.sized_members().groupBy("group").agg(*figures).where("members > 1").drop("members"))
+        block = F.pmod(F.xxhash64("doc_id"), "blocks")
+        return groups, self.with_groups(self.memberships, groups).withColumn("block", block)
+
+    def map_tiles(self, blocked: DataFrame, partners: Column, compute: _TileJoin, schema: str) -> DataFrame:
+        """What ``compute`` makes of each tile, when every member meets the blocks in its array of ``partners``."""
+        tile = F.struct(F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+        sent = blocked.join(self.texts, "doc_id").withColumn("partner", F.explode(partners))
+        tiled = sent.select("group", "band", tile.alias("tile"), "doc_id", "label", "text")
+        return map_groups(tiled, ["group", "band", "tile"], compute, schema)
+
+
+def _blocks_for(chosen: Column, block_bytes: int) -> Column:
+    weight = F.least(F.col("bytes") / block_bytes + 1 / _BLOCK_MEMBERS, F.lit(1))
+    return F.ceil(F.sum(F.when(chosen, weight).otherwise(0)))
+
+
 def _join_tile(tile: pa.Table, shingle_words: int, bands: Bands) -> dict:
     sets, doc_ids = ShingleSets.of(tile["text"].combine_chunks(), shingle_words), tile["doc_id"].to_numpy()
     links = spanning_links(sets, tile["label"].to_numpy(), bands, tile["band"][0].as_py())
     return {"a": doc_ids[links[:, 0]], "b": doc_ids[links[:, 1]]}
 
 
-def _links_within_groups(
-    memberships: DataFrame,
-    texts: DataFrame,
-    join_tile: Callable[[pa.Table], dict],
-    block_bytes: int,
-    saved: Saver,
-) -> DataFrame:
-    """Links ``a``-``b`` that connect all that the similar pairs of each group connect."""
+def _pair_tile(tile: pa.Table, shingle_words: int, bands: Bands) -> dict:
+    """The links between two blocks, whose numbers are the labels, or those inside a block that meets itself."""
+    sets, doc_ids = ShingleSets.of(tile["text"].combine_chunks(), shingle_words), tile["doc_id"].to_numpy()
+    blocks = tile["tile"][0].as_py()
+    labels = doc_ids if blocks["low"] == blocks["high"] else tile["label"].to_numpy()
+    links, similarities = all_links(sets, labels, bands, tile["band"][0].as_py())
+    return {"a": doc_ids[links].min(axis=1), "b": doc_ids[links].max(axis=1), "similarity": similarities}
 
-    def with_groups(rows: DataFrame, per_group: DataFrame) -> DataFrame:
-        return join_many_to_one(rows, per_group, "group", spread_by=["doc_id"], profile=memberships)
 
-    def blocks_for(chosen: Column) -> Column:
-        weight = F.least(F.col("bytes") / block_bytes + 1 / _BLOCK_MEMBERS, F.lit(1))
-        return F.ceil(F.sum(F.when(chosen, weight).otherwise(0)))
+def _links_within_groups(found: _Candidates, join_tile: _TileJoin, block_bytes: int, saved: Saver) -> DataFrame:
+    """Links ``a``-``b`` that connect all that the similar pairs of each group connect."""
 
-    def links_in(blocked: DataFrame, partner_blocks: Column) -> DataFrame:
-        tile = F.struct(F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-        sent = blocked.join(texts, "doc_id").withColumn("partner", F.explode(partner_blocks))
-        tiled = sent.select("group", "band", tile.alias("tile"), "doc_id", "label", "text")
-        return saved(map_groups(tiled, ["group", "band", "tile"], join_tile, "a long, b long"))
+    def links_in(blocked: DataFrame, partners: Column) -> DataFrame:
+        return saved(found.map_tiles(blocked, partners, join_tile, "a long, b long"))
 
-    members = memberships.join(texts.select("doc_id", F.octet_length("text").alias("bytes")), "doc_id")
-    sizes = members.groupBy("group").agg(F.count("*").alias("members"), blocks_for(F.lit(True)).alias("blocks"))
-    groups = saved(sizes.where("members > 1").drop("members"))
+    groups, blocked = found.in_blocks(block_bytes, saved)
     block, blocks = F.col("block"), F.col("blocks")
-    blocked = with_groups(memberships, groups).withColumns(
-        {"block": F.pmod(F.xxhash64("doc_id"), blocks), "label": F.col("doc_id")}
-    )
     others_or_first = F.when((block == 0) & (blocks > 1), F.sequence(F.lit(1), blocks - 1)).otherwise(F.array(F.lit(0)))
-    links = links_in(blocked, others_or_first)
+    links = links_in(blocked.withColumn("label", F.col("doc_id")), others_or_first)
     unfinished = groups.where(blocks > 2).select("group")
     if unfinished.isEmpty():
         return links
 
     known = connected_components(links, saved).toDF("doc_id", "label")
-    labelled = with_groups(members, unfinished).join(known, "doc_id", "left")
+    labelled = found.with_groups(found.sized_members(), unfinished).join(known, "doc_id", "left")
     labelled = saved(labelled.withColumn("label", F.coalesce("label", "doc_id")))
     weights = labelled.groupBy("group", "label").agg(F.sum("bytes").alias("bytes"))
     cores = weights.groupBy("group").agg(F.max(F.struct("bytes", "label"))["label"].alias("core"))
-    split, in_core = with_groups(labelled, cores), F.col("label") == F.col("core")
-    counts = split.groupBy("group").agg(blocks_for(~in_core).alias("outer"), blocks_for(in_core).alias("inner"))
+    split, in_core = found.with_groups(labelled, cores), F.col("label") == F.col("core")
+    outer, inner = _blocks_for(~in_core, block_bytes), _blocks_for(in_core, block_bytes)
+    counts = split.groupBy("group").agg(outer.alias("outer"), inner.alias("inner"))
     # Blocks of the core have negative numbers and need not meet each other.
     block = F.when(in_core, -1 - F.pmod(F.xxhash64("doc_id"), "inner")).otherwise(F.pmod(F.xxhash64("doc_id"), "outer"))
     partners = F.sequence(F.when(in_core, 0).otherwise(-F.col("inner")), F.col("outer") - 1)
-    blocked = with_groups(split, saved(counts.where("outer > 0"))).withColumn("block", block)
+    blocked = found.with_groups(split, saved(counts.where("outer > 0"))).withColumn("block", block)
     return links.union(links_in(blocked, partners))
 
 
@@ -180,26 +217,72 @@ def jaccard_components(
     the same ``doc_id`` share a component, and those without one have none. Other columns are ignored.
     ``block_bytes`` bounds a task's memory and never changes the result.
     """
-    bands, texts = Bands(percent), id_and_text(spread(documents))
-    place = partial(_place_in_bands, shingle_words=shingle_words, bands=bands)
+    bands = Bands(percent)
     join_tile = partial(_join_tile, shingle_words=shingle_words, bands=bands)
     with scratch_tables(documents.sparkSession) as saved:
-        placements = saved(map_tasks(texts, place, _PLACEMENTS))
-        copies = saved(_copies(placements, saved))
-        originals = placements.join(lookup(copies, "doc_id", "digest"), ["doc_id", "digest"], "left_anti")
-        memberships = saved(_memberships(saved(_pivots(originals.dropna(subset="doc_id")))))
-        wanted = id_and_text(documents).join(lookup(memberships, "doc_id"), "doc_id", "left_semi")
-        links = _links_within_groups(memberships, saved(wanted.distinct()), join_tile, block_bytes, saved)
+        found = _Candidates.among(documents, shingle_words, bands, saved)
+        links = _links_within_groups(found, join_tile, block_bytes, saved)
 
-        named = connected_components(links.union(copies.select("doc_id", "original")), saved)
+        named = connected_components(links.union(found.copies.select("doc_id", "original")), saved)
         smallest = named.groupBy("component").agg(F.min("node").alias("smallest"))
         linked = join_many_to_one(named, smallest, "component", spread_by=["node"]).withColumnRenamed("node", "doc_id")
-        sizes = placements.where("home").select("doc_id", F.col("size").alias("n_shingles"))
+        sizes = found.placements.where("home").select("doc_id", F.col("size").alias("n_shingles"))
         rows = sizes.join(linked, "doc_id", "left")
         component = F.coalesce("smallest", "doc_id").alias("component_id")
         return materialize(rows.select("doc_id", "n_shingles", component), "components")
 
 
+class SimilarPairs(NamedTuple):
+    """The whole result of the join, with copies left unexpanded.
+
+    ``members`` has ``doc_id``, ``n_shingles``, the ``representative``, which is the smallest id with the
+    same set, and ``n_links``, the number of other documents that are similar, copies included. ``pairs``
+    has each link between representatives once, as ``a`` below ``b`` and their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def _link_counts(members: DataFrame, pairs: DataFrame, saved: Saver) -> DataFrame:
+    """``n_links`` of each ``representative``: the sizes of its own class and of all linked ones, less itself."""
+    named = members.dropna(subset="doc_id")
+    classes = saved(named.groupBy("representative").agg(F.count_distinct("doc_id").alias("size")))
+    ends = pairs.select("a", "b").union(pairs.select("b", "a")).toDF("representative", "partner")
+    linked = join_many_to_one(ends, classes.toDF("partner", "size"), "partner", spread_by=["representative"])
+    reached = linked.select("representative", "size").union(classes)
+    return saved(reached.groupBy("representative").agg((F.sum("size") - 1).alias("n_links")))
+
+
+def similar_pairs(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80, block_bytes: int = BLOCK_BYTES
+) -> SimilarPairs:
+    """Every link behind the :func:`jaccard_components`, with its exact similarity.
+
+    Exact copies cost nothing, but ``n`` different near copies of one text really have about ``n * n / 2``
+    links; to deduplicate, components are enough. Every row is a member, also a repeated one. A null,
+    empty or blank text represents itself and has no links, and a row without id has no representative
+    either. An id is taken to name one text: if it has several, the classes that it represents count as
+    one, and a pair gets its highest similarity. Other columns are ignored.
+    """
+    bands = Bands(percent)
+    pair_tile = partial(_pair_tile, shingle_words=shingle_words, bands=bands)
+    with scratch_tables(documents.sparkSession) as saved:
+        found = _Candidates.among(documents, shingle_words, bands, saved)
+        _, blocked = found.in_blocks(block_bytes, saved)
+        labelled, every_block = blocked.withColumn("label", F.col("block")), F.sequence(F.lit(0), F.col("blocks") - 1)
+        links = found.map_tiles(labelled, every_block, pair_tile, "a long, b long, similarity double")
+        pairs = materialize(links.groupBy("a", "b").agg(F.max("similarity").alias("similarity")), "pairs")
+
+        sets = found.placements.where("home").join(found.copies.distinct(), ["doc_id", "digest"], "left")
+        representative = F.coalesce("original", "doc_id").alias("representative")
+        members = saved(sets.select("doc_id", F.col("size").alias("n_shingles"), representative))
+        counts = _link_counts(members, pairs, saved)
+        counted = join_many_to_one(members, counts, "representative", "left", spread_by=["doc_id"])
+        counted = counted.select(*members.columns, F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        return SimilarPairs(materialize(counted, "members"), pairs)
+
+
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with all their columns, keeping the smallest id of each of the :func:`jaccard_components`.
 

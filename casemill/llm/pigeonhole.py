@@ -8,6 +8,8 @@ are placed, and each set places them where the index lists are shortest. See Den
 "An efficient partition based method for exact set similarity joins" (VLDB 2015).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from casemill.llm.arrays import mix, ranges
@@ -112,14 +114,15 @@ def _shared_token_bits(sets: ShingleSets) -> np.ndarray:
     return bits
 
 
-def spanning_links(sets: ShingleSets, labels: np.ndarray, bands: Bands, band: int) -> np.ndarray:
-    """Pairs of similar sets in a band, just enough to connect all that any chain of similar pairs connects.
+def _verified_partners(
+    sets: ShingleSets, labels: np.ndarray, bands: Bands, band: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each set's number, the earlier similar sets and their true similarities.
 
-    Sets with the same label are known to be connected. Every candidate that is not is verified by its
-    true intersection.
+    Candidates that have the set's own label when its turn comes are passed over.
     """
     index = SegmentIndex(sets, bands.segments[band], bands.allowances(sets.sizes, band))
-    bits, labels, links = _shared_token_bits(sets), labels.copy(), []
+    bits = _shared_token_bits(sets)
     for number in range(1, len(labels)):
         others = index.candidates(number)
         others = others[labels[others] != labels[number]]
@@ -128,7 +131,27 @@ def spanning_links(sets: ShingleSets, labels: np.ndarray, bands: Bands, band: in
         words = np.flatnonzero(bits[number])
         common = np.bitwise_count(bits[others[:, None], words] & bits[number, words]).sum(axis=1, dtype=np.int64)
         united = np.maximum(sets.sizes[others] + sets.sizes[number] - common, 1)
-        similar = others[100 * common >= bands.percent * united]
+        similar = 100 * common >= bands.percent * united
+        yield number, others[similar], common[similar] / united[similar]
+
+
+def all_links(sets: ShingleSets, labels: np.ndarray, bands: Bands, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of similar sets in a band whose labels differ, and the similarity of each."""
+    links, similarities = [np.zeros((0, 2), np.int64)], [np.zeros(0)]
+    for number, similar, values in _verified_partners(sets, labels, bands, band):
+        links.append(np.column_stack([similar, np.full(len(similar), number)]))
+        similarities.append(values)
+    return np.concatenate(links), np.concatenate(similarities)
+
+
+def spanning_links(sets: ShingleSets, labels: np.ndarray, bands: Bands, band: int) -> np.ndarray:
+    """Pairs of similar sets in a band, just enough to connect all that any chain of similar pairs connects.
+
+    Sets with the same label are known to be connected. Every candidate that is not is verified by its
+    true intersection.
+    """
+    labels, links = labels.copy(), []
+    for number, similar, _ in _verified_partners(sets, labels, bands, band):
         while len(similar):
             links.append((similar[0], number))
             labels[labels == labels[similar[0]]] = labels[number]

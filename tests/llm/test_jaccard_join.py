@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from casemill.llm import duckdb_sql, jaccard_join
-from casemill.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from casemill.llm.jaccard_join import drop_near_duplicates, jaccard_components, similar_pairs
 from casemill.llm.pigeonhole import BAND_LIMIT, Bands, SegmentIndex
 from casemill.llm.queries import near_duplicate_components
 from casemill.llm.shingles import ShingleSets
@@ -99,6 +99,29 @@ def test_components_equal_those_of_all_pairs_across_many_small_blocks(spark, siz
     assert found == by_all_pairs(texts, size, percent)
 
 
+def test_pairs_and_link_counts_equal_those_of_all_pairs_across_many_small_blocks(spark, as_if_large):
+    groups = [variants(seed, 4 * seed, 4, 2) for seed in range(1, 30)]
+    groups += [variants(50, 110, 60, 5) * 2, variants(51, 80, 30, 1, drifting=True), [prose(52, 30)] * 100]
+    texts = scattered_ids([*ODD_TEXTS, ODD_TEXTS[-1] + " more", *(text for group in groups for text in group)])
+    sets = {key: shingles_of(text, 3) for key, text in texts.items()}
+    partners = {key: [other for other in set(sets) - {key} if is_similar(sets[key], sets[other], 80)] for key in sets}
+    first = {key: min([key, *(other for other in partners[key] if sets[other] == sets[key])]) for key in sets}
+    links = {(first[key], first[other]) for key in sets for other in partners[key] if first[key] < first[other]}
+
+    members, pairs = similar_pairs(documents(spark, texts), 3, 80, block_bytes=6000)
+    assert tuples(members) == sorted((key, len(sets[key]), first[key], len(partners[key])) for key in sets)
+    assert tuples(pairs) == sorted((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links)
+    assert len(links) > 500
+
+
+def test_pairs_of_repeated_rows_missing_ids_and_no_rows(spark):
+    rows = [(5, "a b c d"), (5, "a b c d"), (3, "A b c d"), (7, "a b c d e"), (7, "a b c d e f"), (None, "a b c d")]
+    members, pairs = similar_pairs(frame(spark, "doc_id long, text string", rows), 1, 60)
+    assert tuples(members) == [(None, 4, None, 0), (3, 4, 3, 2), (5, 4, 3, 2), (5, 4, 3, 2), (7, 5, 7, 2), (7, 6, 7, 2)]
+    assert tuples(pairs) == [(3, 7, 0.8)]
+    assert list(map(tuples, similar_pairs(documents(spark, {})))) == [[], []]
+
+
 def test_a_list_with_a_third_of_all_postings_gets_exact_figures(spark, as_if_large):
     postings = [(number, 0 if number % 3 == 0 else number // 2) for number in range(3, 300)]
     members = {signature: [doc_id for doc_id, own in postings if own == signature] for _, signature in postings}
