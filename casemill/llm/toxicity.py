@@ -6,8 +6,10 @@ drive that estimate below zero by memorising, so it counts only while it is not
 others, "Positive-unlabeled learning with non-negative risk estimator" (NeurIPS 2017).
 
 Features are words and their beginnings, which cover inflected and compound forms in any language. Spark
-counts them in a bounded sample and keeps those markedly commoner in the toxic examples. No feature can
-count against toxicity, so harmless words cannot mask an insult.
+adds up their strengths in a bounded sample and keeps those markedly stronger in the toxic examples. Strength
+is a rate, so the many rare words of one long toxic text prove little. As in the adaptive lasso, weight costs
+more where the evidence is thin, so a doubtful feature is used only for examples that no surer one explains.
+No feature can count against toxicity, so harmless words cannot mask an insult.
 """
 
 import string
@@ -30,7 +32,9 @@ TOXIC_ROWS, UNLABELLED_ROWS = 5_000, 15_000
 _STEM_BYTES = range(4, 11)
 _SMOOTHING_WORDS = 100
 # A feature needs so many confirmed examples, such a share of toxic texts among its own, and so many standard errors.
-_LEAST_EXAMPLES, _LEAST_PRECISION, _LEAST_EVIDENCE = 3, 0.4, 2.5
+_LEAST_EXAMPLES, _LEAST_PRECISION, _LEAST_EVIDENCE = 2, 0.5, 1.2
+# Below so many standard errors, trust in a feature falls with their cube.
+_FULL_EVIDENCE = 4
 _STEPS, _STEP_SIZE, _PENALTY = 300, 0.3, 3e-6
 
 _SPACE_FOR_PUNCTUATION = np.array([0x20 if chr(byte) in string.punctuation else byte for byte in range(256)], np.uint8)
@@ -55,45 +59,48 @@ def _words_and_keys(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, np.concatenate(codes), np.concatenate(keys).view(np.int64)
 
 
-def _occurrences(words: Words, codes: np.ndarray, columns: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Each text's distinct columns and their counts, given that the word ``codes[i]`` has ``columns[i]``."""
+def _strengths(words: Words, codes: np.ndarray, columns: np.ndarray, width: int) -> SparseRows:
+    """Per text, each column's uses in a hundred words, levelling off at 1. The word ``codes[i]`` has ``columns[i]``."""
     per_word = np.bincount(codes, minlength=len(words.vocabulary))
     having = per_word[words.codes] > 0
     owners, used = words.owners[having], words.codes[having]
     entries = ranges(borders_of(per_word)[used], per_word[used])
-    return count_pairs(np.repeat(owners, per_word[used]), columns[np.argsort(codes, kind="stable")][entries], width)
+    used_columns = columns[np.argsort(codes, kind="stable")][entries]
+    owners, columns, counts = count_pairs(np.repeat(owners, per_word[used]), used_columns, width)
+    rates = 100 * counts / (words.per_text[owners] + _SMOOTHING_WORDS)
+    return SparseRows(np.bincount(owners, minlength=len(words.per_text)), columns, np.tanh(rates))
 
 
 def features(texts: pa.Array, known_keys: np.ndarray) -> SparseRows:
-    """Per text, how often each of the sorted ``known_keys`` occurs in a hundred words, levelling off at 1."""
+    """The strength of each of the sorted ``known_keys`` in each text."""
     words, codes, keys = _words_and_keys(texts)
     columns = pc.index_in(keys, value_set=pa.array(known_keys)).fill_null(-1).to_numpy()
-    owners, columns, counts = _occurrences(words, codes[columns >= 0], columns[columns >= 0], len(known_keys))
-    rates = 100 * counts / (words.per_text[owners] + _SMOOTHING_WORDS)
-    return SparseRows(np.bincount(owners, minlength=len(texts)), columns, np.tanh(rates))
+    return _strengths(words, codes[columns >= 0], columns[columns >= 0], len(known_keys))
 
 
-def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """For each key, the number of confirmed and of unlabelled examples that hold it."""
+def _tally_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """For each key, the confirmed examples that hold it, and its total strength in those and in unlabelled ones."""
     for batch in in_slices(batches):
         words, codes, keys = _words_and_keys(batch["text"])
         distinct, columns = np.unique(keys, return_inverse=True)
-        owners, columns, _ = _occurrences(words, codes, columns, len(distinct))
-        confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)[owners]
-        toxic, unlabelled = (np.bincount(columns[side], minlength=len(distinct)) for side in (confirmed, ~confirmed))
-        yield {"key": distinct, "toxic": toxic, "unlabelled": unlabelled}
+        rows = _strengths(words, codes, columns, len(distinct))
+        confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)
+        holders = np.bincount(rows.columns[np.repeat(confirmed, rows.lengths)], minlength=len(distinct))
+        toxic, unlabelled = (rows.weighted_sum(side, len(distinct)).astype(float) for side in (confirmed, ~confirmed))
+        yield {"key": distinct, "holders": holders, "toxic": toxic, "unlabelled": unlabelled}
 
 
-def _telling_keys(examples: DataFrame, toxic_rows: int, unlabelled_rows: int, prior: float) -> np.ndarray:
-    """The sorted keys that are clearly commoner in the confirmed examples. The sample's size bounds their number."""
-    partial_counts = map_tasks(examples, _count_keys, "key long, toxic long, unlabelled long")
-    counts = partial_counts.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
+def _telling_keys(examples: DataFrame, toxic_rows: int, unlabelled_rows: int, prior: float) -> pa.Table:
+    """In order, each ``key`` that is stronger in the confirmed examples, and its ``trust``. The sample bounds them."""
+    tallies = map_tasks(examples, _tally_keys, "key long, holders long, toxic double, unlabelled double")
+    totals = tallies.groupBy("key").agg(*[F.sum(name).alias(name) for name in ("holders", "toxic", "unlabelled")])
     toxic, unlabelled = F.col("toxic") / toxic_rows, F.col("unlabelled") / unlabelled_rows
     # The difference of two shares in standard errors, after the transform that evens out their variance.
     evidence = 2 * (F.asin(F.sqrt(toxic)) - F.asin(F.sqrt(unlabelled))) / (1 / toxic_rows + 1 / unlabelled_rows) ** 0.5
     precise = prior * toxic >= _LEAST_PRECISION * unlabelled
-    telling = (F.col("toxic") >= _LEAST_EXAMPLES) & precise & (evidence >= _LEAST_EVIDENCE)
-    return np.sort(counts.where(telling).select("key").toArrow()["key"].to_numpy())
+    telling = (F.col("holders") >= _LEAST_EXAMPLES) & precise & (evidence >= _LEAST_EVIDENCE)
+    trust = F.least(evidence / _FULL_EVIDENCE, F.lit(1.0)) ** 3
+    return totals.where(telling).select("key", trust.alias("trust")).toArrow().sort_by("key")
 
 
 def risk_slopes(margins: np.ndarray, confirmed: np.ndarray, prior: float) -> np.ndarray:
@@ -113,8 +120,11 @@ class ToxicityModel:
     bias: float
 
     @classmethod
-    def fit(cls, keys: np.ndarray, rows: SparseRows, confirmed: np.ndarray, prior: float) -> "ToxicityModel":
-        """Minimise the non-negative risk, plus a penalty that leaves needless weights at zero."""
+    def fit(
+        cls, keys: np.ndarray, trust: np.ndarray, rows: SparseRows, confirmed: np.ndarray, prior: float
+    ) -> "ToxicityModel":
+        """Minimise the non-negative risk, plus a penalty on each weight over its ``trust``. Needless ones stay zero."""
+        rows = rows._replace(values=rows.values * trust[rows.columns])
 
         def slope(current: np.ndarray) -> np.ndarray:
             slopes = risk_slopes(rows.times(current[:-1]) + current[-1], confirmed, prior)
@@ -123,7 +133,7 @@ class ToxicityModel:
         start, lowest = (np.append(np.zeros(len(keys)), bias) for bias in (np.log(prior / (1 - prior)), -np.inf))
         fitted = descend(start, slope, _STEPS, _STEP_SIZE, lowest)
         used = np.flatnonzero(fitted[:-1])
-        return cls(keys[used], fitted[used], float(fitted[-1]))
+        return cls(keys[used], fitted[used] * trust[used], float(fitted[-1]))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text the probability that it is toxic."""
@@ -155,9 +165,10 @@ def fit_toxicity_model(
         if len(rows_by_kind) < 2 or not 0 < prior < 1:
             with np.errstate(divide="ignore"):
                 return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(prior) - np.log1p(-prior)))
-        keys = _telling_keys(examples, rows_by_kind[True], rows_by_kind[False], prior)
+        telling = _telling_keys(examples, rows_by_kind[True], rows_by_kind[False], prior)
+        keys, trust = telling["key"].to_numpy(), telling["trust"].to_numpy()
         row = text_column(lambda texts: features(texts, keys).to_arrow(), SPARSE_ROW, "text")
         table = examples.select("doc_id", "confirmed", row.alias("row")).toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("confirmed", "ascending")])
     rows = SparseRows.from_arrow(table["row"].combine_chunks())
-    return ToxicityModel.fit(keys, rows, table["confirmed"].to_numpy(), prior)
+    return ToxicityModel.fit(keys, trust, rows, table["confirmed"].to_numpy(), prior)

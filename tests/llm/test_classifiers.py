@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemill.llm.quality import FactorisationMachine, features, fit_quality_model
-from casemill.llm.queries import quality_scores, toxicity_scores
+from casemill.llm.queries import learned_toxicity, quality_scores, toxicity_scores
+from casemill.llm.tables import read_corpus_table
 from casemill.llm.toxicity import fit_toxicity_model, risk_slopes
 from casemill.llm.training import SparseRows, sample_ids, sigmoid, with_texts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, write_corpus
@@ -82,6 +83,15 @@ def test_toxic_texts_that_nobody_confirmed_are_found(spark):
     assert unseen_form > 0.5 and all(0 <= odd[0] <= found < 0.5 for found in odd)
 
 
+def test_a_few_dozen_confirmed_examples_teach_most_of_what_is_toxic_in_another_corpus(spark, sample_dir, data_root):
+    other_dir = str(data_root / "sf0.1")
+    truth = {row["doc_id"]: row["toxic"] for row in table_rows(other_dir, "labels")}
+    flagged = (learned_toxicity(spark, sample_dir) >= 0.5).alias("flagged")
+    found = dict(tuples(read_corpus_table(spark, other_dir, "documents").select("doc_id", flagged)))
+    clean, toxic = (np.mean([found[doc_id] for doc_id in truth if truth[doc_id] == kind]) for kind in (0, 1))
+    assert toxic > 0.85 and clean < 0.01
+
+
 def test_a_sample_is_bounded_whatever_the_repeats(spark):
     rows = frame(spark, "doc_id long, text string", [(n % 50, f"text {n}") for n in range(500)] + [(None, "no id")])
     samples = [tuples(with_texts(sample_ids(rows.select("doc_id").repartition(n), 95), rows)) for n in (1, 3)]
