@@ -46,6 +46,12 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     return named.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
+def _with_at_most_k_repeats(candidates: DataFrame, k: int) -> DataFrame:
+    """No result can hold a row more than ``k`` times, so further repeats need not crowd into its shard."""
+    counted = candidates.groupBy("id", "vector").agg(F.least(F.count("*"), F.lit(k)).cast("int").alias("repeats"))
+    return counted.select("id", F.explode(F.array_repeat("vector", F.col("repeats"))).alias("vector"))
+
+
 def top_k_inner_products(
     queries: DataFrame,
     vectors: DataFrame,
@@ -63,11 +69,11 @@ def top_k_inner_products(
     repeated ``query_id`` asks once, with its smallest vector. Without candidates a query has no rows.
     """
     asked = _usable(queries, "query_id").groupBy("id").agg(F.min("vector").alias("vector"))
-    candidates = _usable(vectors, "vec_id")
+    candidates = _with_at_most_k_repeats(_usable(vectors, "vec_id"), k)
     shards = math.ceil(vectors.count() / shard_rows) or 1
     blocks = math.ceil(queries.count() / block_rows) or 1
     asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    candidates = candidates.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+    candidates = candidates.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), F.lit(shards)))
     candidates = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     first_shard = F.col("block") % shards
 

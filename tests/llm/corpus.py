@@ -60,6 +60,18 @@ def documents(spark, texts: dict):
     return with_clashing_columns(frame(spark, "doc_id long, text string", texts.items()).repartition(3))
 
 
+def watch_largest_groups(monkeypatch, module) -> list[int]:
+    """A list that gets the number of rows in the largest group whenever ``module`` maps groups."""
+    largest, map_groups = [], module.map_groups
+
+    def watching(rows, keys, *arguments):
+        largest.append(rows.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return map_groups(rows, keys, *arguments)
+
+    monkeypatch.setattr(module, "map_groups", watching)
+    return largest
+
+
 def scattered_ids(texts: list) -> dict:
     """The texts under ids that have gaps, both signs and more than 32 bits."""
     return {(number * 7919 % 10007 - 5000) * 2**33 + number: text for number, text in enumerate(texts)}

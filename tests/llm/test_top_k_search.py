@@ -5,11 +5,11 @@ import math
 import numpy as np
 import pytest
 
-from casemill.llm import duckdb_sql
+from casemill.llm import duckdb_sql, top_k_search
 from casemill.llm.ball_tree import NO_SCORE, BallTree, exact_products
 from casemill.llm.queries import highest_inner_products
 from casemill.llm.top_k_search import quantized, top_k_inner_products
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import watch_largest_groups, with_clashing_columns
 from tests.support import assert_matches_sql, evaluate, frame, tuples
 
 
@@ -58,6 +58,14 @@ def test_many_shards_and_blocks_with_one_vector_in_a_third_of_the_rows(spark):
     assert found == by_scoring_all(dict(vectors[::15]), vectors, 10)
 
 
+def test_neither_a_repeated_row_nor_a_repeated_id_crowds_one_tile(spark, monkeypatch):
+    largest = watch_largest_groups(monkeypatch, top_k_search)
+    drawn = np.random.default_rng(1).integers(-9, 10, (600, 4)).tolist()
+    vectors = [*enumerate(drawn[:300]), *[(-1, vector) for vector in drawn[300:]], *[(-2, [9, 9, 9, 9])] * 300]
+    found = search(spark, vectors[:20], vectors, 5, exclude_own=True, shard_rows=60)
+    assert found == by_scoring_all(dict(vectors[:20]), vectors, 5) and max(largest) < 100
+
+
 def test_odd_rows(spark):
     vectors = [(1, [1, 2]), (2, [3]), (2, [3]), (3, []), (4, None), (5, [9, None]), (None, [9, 9]), (6, [-1, -1, 9])]
     queries = [(1, [1, 1]), (1, [1, 1]), (2, None), (None, [1, 1])]
