@@ -206,7 +206,7 @@ def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataF
     sizes = hosted.dropna(subset="host").groupBy("host").agg(shares.alias("shares"))
     large_hosts = materialize(sizes.where("shares > 1"), "hosts")
     sized = join_many_to_one(hosted, large_hosts, "host", "left", spread_by=["page_id", "url"])
-    draw = F.xxhash64("page_id", "url")
+    draw = F.xxhash64("page_id", "url", "html")
     share = F.when(F.isnull("host"), draw).otherwise(F.pmod(draw, F.coalesce("shares", F.lit(1))))
     dealt = sized.select("page_id", "url", "html", "host", share.alias("share"))
     return map_groups(dealt, ["host", "share"], _extract_group, "page_id long, url string, text string")

@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from casemill.llm import main_text
 from casemill.llm.main_text import extract_main_text, main_texts
 from casemill.llm.queries import main_text_of_pages
 from casemill.llm.suffix_array import pages_sharing, suffix_array
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import prose, watch_largest_groups, with_clashing_columns
 from tests.support import frame, table_rows, tuples
 
 
@@ -163,6 +164,13 @@ def test_a_dominant_host_is_split_and_odd_rows_stay(spark, as_if_large):
     assert tuples(found) == tuples(pages, "page_id", "url", "text")
 
 
+def test_many_captures_of_one_url_without_ids_are_split_too(spark, monkeypatch):
+    largest = watch_largest_groups(monkeypatch, main_text)
+    rows = [(None, "https://news.example/", marked_page(line(n))) for n in range(300)]
+    found = extract_main_text(frame(spark, "page_id long, url string, html string", rows), group_bytes=1000)
+    assert tuples(found, "text") == sorted((line(n),) for n in range(300)) and max(largest) < 60
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
     expected = []
     for page in table_rows(sample_dir, "pages"):
