@@ -9,7 +9,8 @@ Features are words and their beginnings, which cover inflected and compound form
 adds up their strengths in a bounded sample and keeps those markedly stronger in the toxic examples. Strength
 is a rate, so the many rare words of one long toxic text prove little. As in the adaptive lasso, weight costs
 more where the evidence is thin, so a doubtful feature is used only for examples that no surer one explains.
-No feature can count against toxicity, so harmless words cannot mask an insult.
+No feature can count against toxicity and a long text is scored by its worst passage, so harmless words
+can neither outweigh insults nor drown them.
 """
 
 import string
@@ -30,7 +31,7 @@ from casemill.session import scratch_tables
 TOXIC_ROWS, UNLABELLED_ROWS = 5_000, 15_000
 
 _STEM_BYTES = range(4, 11)
-_SMOOTHING_WORDS = 100
+_SMOOTHING_WORDS, _PASSAGE_WORDS = 100, 400
 # A feature needs so many confirmed examples, such a share of toxic texts among its own, and so many standard errors.
 _LEAST_EXAMPLES, _LEAST_PRECISION, _LEAST_EVIDENCE = 2, 0.5, 1.2
 # Below so many standard errors, trust in a feature falls with their cube.
@@ -71,13 +72,27 @@ def _strengths(words: Words, codes: np.ndarray, columns: np.ndarray, width: int)
     return SparseRows(np.bincount(owners, minlength=len(words.per_text)), columns, np.tanh(rates))
 
 
-def features(texts: pa.Array, known_keys: np.ndarray) -> SparseRows:
-    """The strength of each of the sorted ``known_keys`` in each text."""
-    words, codes, keys = _words_and_keys(texts)
+def _passages(words: Words) -> tuple[Words, np.ndarray]:
+    """Half-overlapping runs of words that cover every text, as texts of their own, and each text's first run."""
+    lengths, stride = np.minimum(words.per_text, _PASSAGE_WORDS), _PASSAGE_WORDS // 2
+    last_starts = words.per_text - lengths
+    counts = -(-last_starts // stride) + 1
+    texts, numbers = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
+    starts = borders_of(words.per_text)[texts] + np.minimum(numbers * stride, last_starts[texts])
+    codes, owners = words.codes[ranges(starts, lengths[texts])], np.repeat(np.arange(len(texts)), lengths[texts])
+    return Words(words.vocabulary, codes, owners, lengths[texts]), borders_of(counts)[:-1]
+
+
+def _known_strengths(words: Words, codes: np.ndarray, keys: np.ndarray, known_keys: np.ndarray) -> SparseRows:
     columns = pc.index_in(keys, value_set=pa.array(known_keys)).fill_null(-1).to_numpy()
     return _strengths(words, codes[columns >= 0], columns[columns >= 0], len(known_keys))
 
 
+def features(texts: pa.Array, known_keys: np.ndarray) -> SparseRows:
+    """The strength of each of the sorted ``known_keys`` in each text."""
+    return _known_strengths(*_words_and_keys(texts), known_keys)
+
+
 def _tally_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """For each key, the confirmed examples that hold it, and its total strength in those and in unlabelled ones."""
     for batch in in_slices(batches):
@@ -136,8 +151,11 @@ class ToxicityModel:
         return cls(keys[used], fitted[used] * trust[used], float(fitted[-1]))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """For each text the probability that it is toxic."""
-        return sigmoid(features(texts, self.keys).times(self.weights) + self.bias)
+        """For each text the probability that its worst passage is toxic."""
+        words, codes, keys = _words_and_keys(texts)
+        passages, firsts = _passages(words)
+        margins = _known_strengths(passages, codes, keys, self.keys).times(self.weights)
+        return sigmoid(np.maximum.reduceat(margins, firsts) + self.bias)
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, how likely a whole text is toxic. A null or empty text gets the lowest score. No shuffle."""

@@ -83,6 +83,17 @@ def test_toxic_texts_that_nobody_confirmed_are_found(spark):
     assert unseen_form > 0.5 and all(0 <= odd[0] <= found < 0.5 for found in odd)
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_long_harmless_text(spark):
+    # The insult is made up for the test.
+    texts = {n: prose(n, 60) + " grulx" * 3 * (n % 5 == 0) for n in range(500)}
+    confirmed = frame(spark, "doc_id long", [(n,) for n in range(0, 300, 5)])
+    model = fit_toxicity_model(documents(spark, texts), confirmed, prior=0.2)
+    words = prose(1000, 20_050).split()
+    hidden = [" ".join([*words[:place], *["grulx"] * 10, *words[place:]]) for place in (0, 395, 9_999, len(words))]
+    *found, harmless, empty = model.probabilities(pa.array([*hidden, " ".join(words), ""]))
+    assert min(found) > 0.5 > harmless >= empty
+
+
 def test_a_few_dozen_confirmed_examples_teach_most_of_what_is_toxic_in_another_corpus(spark, sample_dir, data_root):
     other_dir = str(data_root / "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in table_rows(other_dir, "labels")}
