@@ -8,37 +8,64 @@ inside a marked article only what nearly every page repeats counts as boilerplat
 """
 
 import math
-from collections import Counter, defaultdict
-from functools import partial
-from itertools import pairwise
-from statistics import fmean
+from collections import Counter
+from collections.abc import Iterable
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.llm.arrays import Words, borders_of
-from casemill.llm.html_blocks import BOXES, Block, Element, Page
+from casemill.llm.host_shares import (
+    counted_pages,
+    given,
+    host_sharing,
+    packed,
+    run_totals,
+    save_shares,
+    stacked,
+    unpacked,
+)
+from casemill.llm.outlines import Box, Outline, Passage, Tokens
 from casemill.llm.suffix_array import pages_sharing
 from casemill.llm.tables import filled
 from casemill.llm.tasks import map_groups
 from casemill.llm.urls import host_of
-from casemill.operators.skew import join_many_to_one
-from casemill.session import materialize
+from casemill.operators.skew import join_many_to_one, lookup
+from casemill.session import materialize, scratch_tables, session_settings
 
 REPEAT_TOKENS = 8
 GROUP_BYTES = 2**20
 
-# However large its pages, a share of a host has about this many, or repeats would not show.
-_LEAST_GROUP_PAGES = 24
-_MENU_LINK_SHARE = 0.6
 _HEADLINE_WEIGHT = 3
 
+_SHARE = ["host", "share"]
+# Without this, the shuffle files of every step would stay on disk until the JVM collects garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+class _Place(NamedTuple):
+    """What the blocks of one path add up to: the pages that have any, and the blocks seen wholly on other pages."""
+
+    path: int
+    holders: int
+    words: int
+    blocks: int
+    repeated: int
+
+
+class _Region(NamedTuple):
+    """The pages with unique text in a box of one path, and the sum of its amount in the largest such box of each."""
+
+    path: int
+    holders: int
+    size: int
+
 
 class _Quorum(NamedTuple):
-    """How many of a group's distinct pages must hold a substring to make it boilerplate."""
+    """How many of a host's distinct pages must hold a substring to make it boilerplate."""
 
     pages: int
     share: float
@@ -63,131 +90,189 @@ def _unique_part(text: str, covered: np.ndarray) -> str:
     return " ".join(word for run in runs for word in run)
 
 
-def _is_furniture(block: Block) -> bool:
-    element = block.element
-    if element.tag == "h1":
-        return (element.article or element).furniture
-    if element.article is None:
-        return element.furniture or block.link_share > _MENU_LINK_SHARE
-    return element.furniture or (block.link_share == 1 and element.tag in ("li", "div"))
+def _by_passage(pages: list[Outline], sharing: np.ndarray) -> list[dict[Passage, np.ndarray]]:
+    """For each page, the part of ``sharing`` that belongs to the words of each passage."""
+    borders = pairwise(accumulate((passage.words for page in pages for passage in page.passages), initial=0))
+    return [{passage: sharing[slice(*next(borders))] for passage in page.passages} for page in pages]
 
 
-def _in_articles(blocks: list[Block]) -> list[Block]:
+def _in_articles(blocks: list[Passage]) -> list[Passage]:
     """The blocks of the articles with a headline, or of all articles if none has one."""
-    inside = [block for block in blocks if block.element.article is not None]
-    headed = {block.element.article for block in inside if block.element.tag == "h1"}
-    return [block for block in inside if block.element.article in headed] if headed else inside
+    inside = [block for block in blocks if block.article is not None]
+    headed = {block.article for block in inside if block.headline}
+    return [block for block in inside if block.article in headed] if headed else inside
+
+
+def _places(pages: Iterable[dict[Passage, np.ndarray]]) -> list[_Place]:
+    words, blocks, repeated, holders = Counter(), Counter(), Counter(), Counter()
+    for sharing in pages:
+        holders.update({block.path for block in sharing})
+        for block, shared in sharing.items():
+            words[block.path] += block.words
+            blocks[block.path] += 1
+            repeated[block.path] += bool(shared.min() > 1)
+    return [_Place(path, holders[path], words[path], blocks[path], repeated[path]) for path in blocks]
 
 
-def _stock_paths(pages: list[Page], sharing: list[list[np.ndarray]]) -> set[int]:
+def _stock_paths(places: list[_Place]) -> set[int]:
     """The places in the template that nearly always hold a text seen on another page too, such as adverts in rotation.
 
-    There are none to be told apart if that is also true of the place with the most words.
+    There are none to be told apart if that is also true of a place with the most words.
     """
-    words, blocks, repeated, holders = Counter(), Counter(), Counter(), Counter()
-    for page, by_block in zip(pages, sharing):
-        content = [block for block in page.blocks if not _is_furniture(block)]
-        holders.update({block.element.path for block in content})
-        for block in content:
-            path, shared = block.element.path, by_block[block.number]
-            words[path] += len(shared)
-            blocks[path] += 1
-            repeated[path] += bool(shared.min() > 1)
-    if any(2 * repeated[path] > blocks[path] for path, _ in words.most_common(1)):
+    most = max((place.words for place in places), default=0)
+    if any(2 * place.repeated > place.blocks for place in places if place.words == most):
         return set()
-    return {path for path in blocks if holders[path] >= _STOCK.pages and repeated[path] >= _STOCK.of(blocks[path])}
+    return {each.path for each in places if each.holders >= _STOCK.pages and each.repeated >= _STOCK.of(each.blocks)}
 
 
-def _unique_texts(page: Page, sharing: list[np.ndarray], page_count: int, stock_paths: set[int]) -> dict[Block, str]:
+def _unique_texts(sharing: dict[Passage, np.ndarray], page_count: int, stock_paths: set[int]) -> dict[Passage, str]:
     """What is left of a page's blocks, given for each word on how many of the ``page_count`` pages it recurs."""
 
-    def below(quorum: int, blocks: list[Block]) -> dict[Block, str]:
-        texts = {block: _unique_part(block.text, sharing[block.number] >= quorum) for block in blocks}
+    def below(quorum: int, blocks: list[Passage]) -> dict[Passage, str]:
+        texts = {block: _unique_part(block.text, sharing[block] >= quorum) for block in blocks}
         return {block: text for block, text in texts.items() if text}
 
-    def is_stock(block: Block) -> bool:
-        return block.element.path in stock_paths and sharing[block.number].min() > 1
-
-    content = [block for block in page.blocks if not _is_furniture(block) and not is_stock(block)]
-    content = [block for block in content if block.element.in_main] or content
+    content = [block for block, shared in sharing.items() if not (block.path in stock_paths and shared.min() > 1)]
+    content = [block for block in content if block.in_main] or content
     # Where nothing is unique, the article itself was published repeatedly, and the quorum is raised.
     if article := _in_articles(content):
         return below(_IN_ARTICLES.of(page_count), article) or below(page_count + 1, article)
     return below(_ELSEWHERE.of(page_count), content) or below(max(2, page_count), content)
 
 
-def _box_of(block: Block) -> Element:
-    """The region that a block belongs to. An element that holds nothing else is only a paragraph."""
-    element = block.element
-    holds_more = element.end_block - element.first_block > 1
-    return element if element.box is None or (holds_more and element.tag in BOXES) else element.box
-
-
-def _box_sizes(texts: dict[Block, str]) -> Counter[Element]:
+def _box_sizes(texts: dict[Passage, str]) -> Counter[Box]:
     """The amount of unique text in each box. That of a box which follows a headline weighs more."""
     sizes = Counter()
-    headed = {_box_of(block) for before, block in pairwise(texts) if before.element.tag == "h1"}
+    headed = {block.box for before, block in pairwise(texts) if before.headline}
     for block, text in texts.items():
-        sizes[_box_of(block)] += len(text) * (_HEADLINE_WEIGHT if _box_of(block) in headed else 1)
+        sizes[block.box] += len(text) * (_HEADLINE_WEIGHT if block.box in headed else 1)
     return sizes
 
 
-def _usual_sizes(pages: list[Counter[Element]]) -> dict[int, float]:
-    """For each path, the mean amount of unique text in a page's largest box of that path."""
-    largest = defaultdict(list)
-    for sizes in pages:
-        for path, size in {box.path: size for box, size in reversed(sizes.most_common())}.items():
-            largest[path].append(size)
-    return {path: fmean(sizes) for path, sizes in largest.items()}
+def _regions(pages: Iterable[dict[Passage, str]]) -> list[_Region]:
+    holders, sizes = Counter(), Counter()
+    for texts in pages:
+        for path, size in {box.path: size for box, size in reversed(_box_sizes(texts).most_common())}.items():
+            holders[path] += 1
+            sizes[path] += size
+    return [_Region(path, holders[path], sizes[path]) for path in holders]
 
 
-def _runs_in(box: Element, blocks: list[Block]) -> list[Block]:
+def _runs_in(box: Box, blocks: list[Passage]) -> list[Passage]:
     """The unique runs that a box and its like siblings hold, and the headline before them."""
-    boxes = {own for own in map(_box_of, blocks) if own.box is box.box and own.path == box.path}
-    own = [place for place, block in enumerate(blocks) if _box_of(block) in boxes]
+    boxes = {block.box for block in blocks if block.box.outer == box.outer and block.box.path == box.path}
+    own = [place for place, block in enumerate(blocks) if block.box in boxes]
     first_block, end_block = min(b.first_block for b in boxes), max(b.end_block for b in boxes)
     first, last = own[0], own[-1]
     while first and first_block <= blocks[first - 1].number == blocks[first].number - 1:
         first -= 1
     while last + 1 < len(blocks) and blocks[last].number + 1 == blocks[last + 1].number < end_block:
         last += 1
-    headlines = [block for block in blocks[: first + 1] if block.element.tag == "h1"]
+    headlines = [block for block in blocks[: first + 1] if block.headline]
     return list(dict.fromkeys([*headlines[-1:], *blocks[first : last + 1]]))
 
 
-def _main_text(page: Page, texts: dict[Block, str], sizes: Counter[Element], usual: dict[int, float]) -> str:
+def _chosen_texts(pages: list[Outline], unique: list[dict[Passage, str]], regions: list[_Region]) -> list[str]:
     """All unique text of a marked article or a bare page; else that of the box which usually holds the most."""
-    blocks = list(texts)
-    if blocks and len(blocks) < len(page.blocks) and blocks[0].element.article is None:
-        blocks = _runs_in(max(sizes, key=lambda box: (usual[box.path], sizes[box])), blocks)
-    return "\n".join(texts[block] for block in blocks)
+    usual = {region.path: region.size / region.holders for region in regions}
+
+    def chosen(page: Outline, texts: dict[Passage, str]) -> str:
+        blocks = list(texts)
+        if blocks and len(blocks) < page.block_count and blocks[0].article is None:
+            sizes = _box_sizes(texts)
+            blocks = _runs_in(max(sizes, key=lambda box: (usual.get(box.path, 0), sizes[box])), blocks)
+        return "\n".join(texts[block] for block in blocks)
+
+    return list(map(chosen, pages, unique))
 
 
 def main_texts(documents: list[str]) -> list[str]:
     """The main text of each of one host's HTML ``documents``. Pages with the same items count as one."""
-    number_of, distinct, numbers = {}, [], []
-    for page in map(Page, documents):
-        numbers.append(number_of.setdefault(tuple(page.items), len(distinct)))
-        if numbers[-1] == len(distinct):
-            distinct.append(page)
-
-    stream = Words.of(pa.array([item for page in distinct for item in page.items], pa.string()))
-    first_items, first_tokens = borders_of([len(page.items) for page in distinct]), borders_of(stream.per_text)
-    page_of_token = np.repeat(np.arange(len(distinct)), np.diff(first_tokens[first_items]))
-    sharing = pages_sharing(stream.codes, page_of_token, REPEAT_TOKENS)
-
-    by_item = np.split(sharing, first_tokens[1:-1])
-    by_block = [[by_item[first + block.item] for block in page.blocks] for page, first in zip(distinct, first_items)]
-    stock_paths = _stock_paths(distinct, by_block)
-    unique = [_unique_texts(page, shared, len(distinct), stock_paths) for page, shared in zip(distinct, by_block)]
-    sizes = [_box_sizes(texts) for texts in unique]
-    texts = list(map(partial(_main_text, usual=_usual_sizes(sizes)), distinct, unique, sizes))
-    return [texts[number] for number in numbers]
+    pages, counted = [Outline.of(html) for html in documents], {}
+    for place in sorted(range(len(pages)), key=lambda place: pages[place].variant):
+        counted.setdefault(pages[place].key, place)
+    number_of = {key: number for number, key in enumerate(counted)}
+
+    tokens = Tokens.of([pages[place] for place in counted.values()])
+    by_token = pages_sharing(tokens.words.codes, tokens.page_numbers(), REPEAT_TOKENS)
+    sharing = _by_passage(pages, by_token[tokens.in_passages(pages, (number_of[page.key] for page in pages))])
+    stock_paths = _stock_paths(_places(sharing[place] for place in counted.values()))
+    unique = [_unique_texts(shared, len(counted), stock_paths) for shared in sharing]
+    return _chosen_texts(pages, unique, _regions(unique[place] for place in counted.values()))
+
+
+def _figures_type(kind: type) -> str:
+    return f"array<struct<{', '.join(f'{name} long' for name in kind._fields)}>>"
+
+
+def _share_figures(share: pa.Table, kind: type, figures: list) -> dict:
+    """The row in which a share reports its ``figures`` by path."""
+    entry = pa.struct([(name, pa.int64()) for name in kind._fields])
+    return {name: share[name][:1] for name in _SHARE} | {"figures": pa.array([figures], pa.list_(entry))}
+
+
+def _host_totals(shares: DataFrame, kind: type) -> DataFrame:
+    """For each path of each share, the ``total`` of its figures over all shares of the host."""
+    sums = [F.sum(name).over(Window.partitionBy("host", "path")).alias(name) for name in kind._fields[1:]]
+    return shares.select(*_SHARE, F.inline("figures")).select(*_SHARE, F.struct("path", *sums).alias("total"))
+
+
+def _counted(share: pa.Table, by_page: list) -> list:
+    return [by_page[place] for places in given(share, "counted") for place in places]
+
+
+def _measure_places(share: pa.Table) -> dict:
+    pages = unpacked(*given(share, "pages"))
+    tokens = Tokens.of(pages)
+    sharing = host_sharing(tokens, share, REPEAT_TOKENS)[tokens.in_passages(pages, range(len(pages)))]
+    places = _places(_counted(share, _by_passage(pages, sharing)))
+    return _share_figures(share, _Place, places) | {"sharing": [packed(sharing)]}
+
+
+def _unique_in_share(share: pa.Table) -> tuple[list[Outline], list[dict[Passage, str]]]:
+    pages, sharing = unpacked(*given(share, "pages")), unpacked(*given(share, "sharing"))
+    (page_count,) = given(share, "page_count")
+    stock_paths = _stock_paths([_Place(**place) for places in given(share, "places") for place in places])
+    return pages, [_unique_texts(shared, page_count, stock_paths) for shared in _by_passage(pages, sharing)]
+
+
+def _measure_regions(share: pa.Table) -> dict:
+    return _share_figures(share, _Region, _regions(_counted(share, _unique_in_share(share)[1])))
+
+
+def _host_evidence(shares: DataFrame) -> DataFrame:
+    """Rows that tell each share what its whole host shows: ``sharing``, ``page_count``, ``places`` and ``regions``."""
+    pages = shares.select(*_SHARE, "pages")
+    with scratch_tables(shares.sparkSession) as saved:
+        counted = saved(counted_pages(shares))
+        runs = run_totals(shares.join(lookup(counted, "share", "counted"), "share", "left"), REPEAT_TOKENS, saved)
+        schema = f"host string, share long, figures {_figures_type(_Place)}, sharing binary"
+        measured = saved(map_groups(stacked(pages, counted, runs), _SHARE, _measure_places, schema))
+
+        # Besides its own places, a share needs the one with the most words, and of several the most repeated.
+        totals, total = _host_totals(measured, _Place), F.col("total")
+        rank = F.struct(total["words"], 2 * total["repeated"] - total["blocks"])
+        wordiest = totals.groupBy("host").agg(F.array(F.max_by(total, rank)).alias("places"))
+        page_counts = counted.groupBy("host").agg(F.sum(F.size("counted")).alias("page_count"))
+        of_host = measured.select(*_SHARE).join(page_counts.join(wordiest, "host", "left"), "host")
+        places = totals.groupBy(*_SHARE).agg(F.collect_list(total).alias("places"))
+        repeats = materialize(stacked(measured.drop("figures"), of_host, places), "repeats")
+
+        schema = f"host string, share long, figures {_figures_type(_Region)}"
+        sized = map_groups(stacked(pages, counted, repeats), _SHARE, _measure_regions, schema)
+        regions = _host_totals(sized, _Region).groupBy(*_SHARE).agg(F.collect_list(total).alias("regions"))
+        return stacked(repeats, materialize(regions, "regions"))
 
 
 def _extract_group(group: pa.Table) -> dict:
-    texts = main_texts(group["html"].to_pylist())
-    return {"page_id": group["page_id"], "url": group["url"], "text": pa.array(texts, pa.string())}
+    """The texts of a group, which is either the HTML of a whole host or a saved share and its host's evidence."""
+    if documents := given(group, "html"):
+        rows, texts = group.select(["page_id", "url"]).to_pydict(), main_texts(documents)
+    else:
+        regions = [_Region(**region) for regions in given(group, "regions") for region in regions]
+        rows, texts = unpacked(*given(group, "addresses")), _chosen_texts(*_unique_in_share(group), regions)
+    ids, urls = pa.array(rows["page_id"], pa.int64()), pa.array(rows["url"], pa.string())
+    return {"page_id": ids, "url": urls, "text": pa.array(texts, pa.string())}
 
 
 def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -197,16 +282,19 @@ def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataF
     one row, also a repeated one. A null or empty page has an empty text. A page without host, or alone
     on its host, is judged by its markup only. Other columns are ignored.
 
-    A host with more than ``group_bytes`` of HTML is dealt at random into shares of that size. Since
-    boilerplate is what a fixed part of the pages repeat, every share finds the same template.
+    A host with more than ``group_bytes`` of HTML is worked on in shares of about that size. Their counts
+    are summed over the host before anything is decided, so the texts do not depend on ``group_bytes``.
     """
     content = [filled("html").alias("html"), host_of("url").alias("host")]
     hosted = pages.select(F.col("page_id").cast("long"), "url", *content)
-    shares = F.least(F.ceil(F.sum(F.octet_length("html")) / group_bytes), F.floor(F.count("*") / _LEAST_GROUP_PAGES))
-    sizes = hosted.dropna(subset="host").groupBy("host").agg(shares.alias("shares"))
+    share_count = F.ceil(F.sum(F.octet_length("html")) / group_bytes)
+    sizes = hosted.dropna(subset="host").groupBy("host").agg(share_count.alias("shares"))
     large_hosts = materialize(sizes.where("shares > 1"), "hosts")
     sized = join_many_to_one(hosted, large_hosts, "host", "left", spread_by=["page_id", "url"])
-    draw = F.xxhash64("page_id", "url", "html")
-    share = F.when(F.isnull("host"), draw).otherwise(F.pmod(draw, F.coalesce("shares", F.lit(1))))
-    dealt = sized.select("page_id", "url", "html", "host", share.alias("share"))
-    return map_groups(dealt, ["host", "share"], _extract_group, "page_id long, url string, text string")
+    share = F.when(F.isnull("host"), F.xxhash64("page_id", "url", "html")).otherwise(0)
+    groups = sized.where(F.isnull("shares")).select("page_id", "url", "html", "host", share.alias("share"))
+    if not large_hosts.isEmpty():
+        shares = save_shares(sized.dropna(subset="shares"), group_bytes)
+        with session_settings(pages.sparkSession, _FREE_SHUFFLES):
+            groups = stacked(groups, shares.select(*_SHARE, "addresses", "pages"), _host_evidence(shares))
+    return map_groups(groups, _SHARE, _extract_group, "page_id long, url string, text string")

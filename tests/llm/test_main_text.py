@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from casemill.llm import main_text
+from casemill.llm.host_shares import save_shares
 from casemill.llm.main_text import extract_main_text, main_texts
 from casemill.llm.queries import main_text_of_pages
 from casemill.llm.suffix_array import pages_sharing, suffix_array
@@ -171,6 +172,50 @@ def test_many_captures_of_one_url_without_ids_are_split_too(spark, monkeypatch):
     assert tuples(found, "text") == sorted((line(n),) for n in range(300)) and max(largest) < 60
 
 
+def texts_of_sites(spark, sites: list[list[str]], group_bytes: int) -> list[str]:
+    pages = [(f"https://site{number}.example/", page) for number, site in enumerate(sites) for page in site]
+    rows = frame(spark, "page_id long, url string, html string", [(n, *page) for n, page in enumerate(pages)])
+    return [row["text"] for row in sorted(extract_main_text(rows, group_bytes).collect())]
+
+
+@pytest.mark.parametrize("group_bytes", [5000, 2**40])
+def test_a_large_pool_of_adverts_goes_however_the_host_is_split(spark, group_bytes):
+    adverts = [f"</p><div class=k1>{line(2000 + n, 12)}</div>" for n in range(50)]
+    pages = [marked_page(line(n), adverts[n % 50], line(1000 + n)) for n in range(200)]
+    assert texts_of_sites(spark, [pages], group_bytes) == [f"{line(n)}\n{line(1000 + n)}" for n in range(200)]
+
+
+@pytest.mark.parametrize("group_bytes", [1, 3000])
+def test_split_hosts_give_the_texts_of_whole_ones(spark, as_if_large, group_bytes):
+    def two_boxes(number: int, first: int, second: int) -> str:
+        sizes = enumerate((first, second), 4 * number)
+        boxes = [f"<p>{line(seed, words)}<p>{line(seed + 2)}" for seed, words in sizes]
+        return "<nav>Home</nav><div class=a>{}</div><div class=b>{}</div>".format(*boxes)
+
+    sites = [
+        # A passage on just enough pages, and on one too few unless copies were counted.
+        [marked_page(line(n), *[line(999)] * (n < 45)) for n in range(60)],
+        [marked_page(line(n % 60), *[line(999)] * (n % 60 < 44)) + f"<!-- {n} -->" for n in range(100)],
+        # The box that is the larger over the host is the smaller on most pages.
+        [two_boxes(n, 40, 900 if n < 4 else 10) for n in range(60)],
+        # The place with the most words repeats, but most pages do not have it.
+        [marked_page(line(n, 9), f"</p><div class=k1>{line(500 + n % 5, 12)}</div>") for n in range(50)]
+        + [f"<p>{line(7, 900)}</p><footer>{n}</footer>" for n in range(2)],
+        # The same items under markup that says different things.
+        [f"<article><p>{line(1)}<div id={name}>{line(2)}</div>" for name in ("comments", "more", "comments")],
+        ["", "few words", "<nav>Home</nav>"],
+        ["<nav>Home</nav>", "<nav>Away</nav>"],
+    ]
+    assert texts_of_sites(spark, sites, group_bytes) == [text for site in sites for text in main_texts(site)]
+
+
+def test_shares_stay_small_even_if_all_rows_are_equal(spark):
+    rows = [("news.example", 30, 1, "https://news.example/", "x" * 100)] * 300
+    pages = frame(spark, "host string, shares long, page_id long, url string, html string", rows)
+    sizes = [len(share["identities"]) for share in save_shares(pages, 1000).collect()]
+    assert sum(sizes) == 300 and max(sizes) <= 10
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
     expected = []
     for page in table_rows(sample_dir, "pages"):
