@@ -6,7 +6,7 @@ the host's hashes. The totals come back in the order in which the hashes were se
 """
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import groupby, pairwise
 
@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.arrays import borders_of, hash_strings, mix
+from casemill.llm.arrays import borders_of
 from casemill.llm.outlines import Outline, Tokens
+from casemill.llm.sections import memberships
 from casemill.llm.tasks import in_slices, map_groups, map_tasks
+from casemill.operators.skew import lookup
 from casemill.session import Saver, materialize
 
 # One task sums the runs of about so many shares' worth of pages.
@@ -26,6 +28,8 @@ _SHARES_PER_RANGE = 4
 # The hashes are larger than the compressed pages, so they are exchanged a part at a time.
 _WAVES = 2
 
+_IDENTITIES = pa.list_(pa.struct([("key", pa.binary()), ("variant", pa.binary())]))
+
 
 def packed(value) -> bytes:
     """``value`` as compressed bytes."""
@@ -52,11 +56,13 @@ def _parse_shares(batches: Iterator[pa.RecordBatch], share_bytes: int) -> Iterat
     for batch in batches:
         borders = borders_of([len(list(rows)) for _, rows in groupby(batch["host"].to_pylist())])
         for share in in_slices((batch[first:end] for first, end in pairwise(borders)), "html", share_bytes):
-            pages = [Outline.of(html) for html in share["html"].to_pylist()]
+            pages = list(map(Outline.of, share["html"].to_pylist(), share["folders"].to_pylist()))
             yield {
                 "host": share["host"][:1],
                 "shares": share["shares"][:1],
-                "identities": [[{"key": page.key, "variant": page.variant} for page in pages]],
+                "identities": pa.array([[(page.key, page.variant) for page in pages]], _IDENTITIES),
+                "memberships": pa.array([memberships(pages)], _IDENTITIES),
+                "unmarked": [any(passage.article is None for page in pages for passage in page.passages)],
                 "addresses": [packed(share.select(["page_id", "url"]).to_pydict())],
                 "pages": [packed(pages)],
             }
@@ -64,27 +70,26 @@ def _parse_shares(batches: Iterator[pa.RecordBatch], share_bytes: int) -> Iterat
 
 def save_shares(pages: DataFrame, share_bytes: int) -> DataFrame:
     """A row for each ``share`` of about ``share_bytes`` of a host's HTML, with packed ``addresses`` and ``pages``."""
-    ordered = pages.select("host", "shares", "page_id", "url", "html").sortWithinPartitions("host")
-    identities = "identities array<struct<key binary, variant binary>>"
-    schema = f"host string, shares long, {identities}, addresses binary, pages binary"
-    parsed = map_tasks(ordered, partial(_parse_shares, share_bytes=share_bytes), schema)
+    identities = "array<struct<key binary, variant binary>>"
+    facts = f"identities {identities}, memberships {identities}, unmarked boolean"
+    schema = f"host string, shares long, {facts}, addresses binary, pages binary"
+    parsed = map_tasks(pages.sortWithinPartitions("host"), partial(_parse_shares, share_bytes=share_bytes), schema)
     return materialize(parsed.withColumn("share", F.monotonically_increasing_id()), "shares")
 
 
-def counted_pages(shares: DataFrame) -> DataFrame:
-    """The places in each share of the pages that are ``counted``: one of all a host's pages with the same items."""
-    pages = shares.select("host", "share", F.posexplode("identities").alias("place", "page"))
+def counted_pages(shares: DataFrame, identities: str) -> DataFrame:
+    """The places in each share's column of ``identities`` that are ``counted``: one for each key of a host."""
+    pages = shares.select("host", "share", F.posexplode(identities).alias("place", "page"))
     chosen = pages.groupBy("host", "page.key").agg(F.min(F.struct("page.variant", "share", "place")).alias("first"))
     return chosen.select("host", "first.*").groupBy("host", "share").agg(F.collect_list("place").alias("counted"))
 
 
-def _runs(tokens: Tokens, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, page and hash of every run of ``length`` tokens that lies within one page."""
-    hashes, pages, known = hash_strings(tokens.words.vocabulary)[tokens.words.codes], tokens.page_numbers(), 1
-    while step := min(known, length - known):
-        hashes, known = mix(hashes[:-step], known) ^ hashes[step:], known + step
-    starts = np.flatnonzero(pages[: len(hashes)] == pages[length - 1 :])
-    return starts, pages[starts], hashes[starts]
+def count_holders(owners: np.ndarray, hashes: np.ndarray, counted: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``hashes`` in order, and how many of the ``counted`` owners have each."""
+    hashes, runs = np.unique_inverse(hashes)
+    limit = owners.max(initial=0) + 1
+    sightings = np.sort((runs * limit + owners)[np.isin(np.arange(limit), counted)[owners]])
+    return hashes, np.bincount(sightings[np.diff(sightings, prepend=-1) > 0] // limit, minlength=len(hashes))
 
 
 def _packed_hashes(hashes: np.ndarray) -> bytes:
@@ -96,18 +101,14 @@ def _unpacked_hashes(content: bytes) -> np.ndarray:
     return np.frombuffer(unpacked(content), np.uint8).reshape(8, -1).T.flatten().view(np.uint64).cumsum()
 
 
-def _count_runs(batches: Iterator[pa.RecordBatch], length: int, wave: int) -> Iterator[dict]:
+def _count_runs(batches: Iterator[pa.RecordBatch], runs_of: Callable, wave: int, waves: int) -> Iterator[dict]:
     for share in (row for batch in batches for row in batch.to_pylist()):
-        outlines = unpacked(share["pages"])
-        counted = np.isin(np.arange(len(outlines)), share["counted"] or [])
-        _, pages, hashes = _runs(Tokens.of(outlines), length)
+        owners, hashes = runs_of(unpacked(share["source"]))
         width = np.uint64(2**64 // (_WAVES * (1 + share["shares"] // (_WAVES * _SHARES_PER_RANGE))) + 1)
-        due = hashes // width % _WAVES == wave
-        if not due.any():
+        due = np.flatnonzero(hashes // width % waves == wave)
+        if not len(due):
             continue
-        hashes, runs = np.unique_inverse(hashes[due])
-        sightings = np.sort((runs * len(outlines) + pages[due])[counted[pages[due]]])
-        holders = np.bincount(sightings[np.diff(sightings, prepend=-1) > 0] // len(outlines), minlength=len(hashes))
+        hashes, holders = count_holders(owners[due], hashes[due], share["counted"] or [])
         holders = holders.astype(np.min_scalar_type(holders.max()))
         numbers, firsts = np.unique(hashes // width, return_index=True)
         yield {
@@ -128,27 +129,40 @@ def _sum_runs(group: pa.Table) -> dict:
     return {name: group[name] for name in ("host", "share", "range")} | {"totals": [packed(part) for part in parts]}
 
 
-def run_totals(shares: DataFrame, length: int, saved: Saver) -> DataFrame:
-    """For each share and ``range`` of hashes, how many of the host's ``counted`` pages hold each of its runs."""
+def _exchange(shares: DataFrame, source: str, counted: DataFrame, runs_of: Callable, wave=0, waves=1) -> DataFrame:
+    """For each share and ``range`` of hashes, the host's ``totals`` of the runs that its ``source`` column has."""
     keys = "host string, share long, range long"
+    rows = shares.select("host", "share", "shares", F.col(source).alias("source"))
+    rows = rows.join(lookup(counted, "share", "counted"), "share", "left")
+    count = partial(_count_runs, runs_of=runs_of, wave=wave, waves=waves)
+    sent = map_tasks(rows, count, f"{keys}, hashes binary, holders binary")
+    return map_groups(sent, ["host", "range"], _sum_runs, f"{keys}, totals binary")
+
+
+def run_totals(shares: DataFrame, counted: DataFrame, length: int, saved: Saver) -> DataFrame:
+    """How many of the host's ``counted`` pages hold each run of ``length`` tokens in a share's ``pages``."""
+
+    def runs_of(pages: list[Outline]) -> tuple[np.ndarray, np.ndarray]:
+        return Tokens.of(pages).runs(length)[1:]
+
+    return stacked(*(saved(_exchange(shares, "pages", counted, runs_of, wave, _WAVES)) for wave in range(_WAVES)))
 
-    def exchanged(wave: int) -> DataFrame:
-        count = partial(_count_runs, length=length, wave=wave)
-        rows = shares.select("host", "share", "shares", "pages", "counted")
-        sent = map_tasks(rows, count, f"{keys}, hashes binary, holders binary")
-        return saved(map_groups(sent, ["host", "range"], _sum_runs, f"{keys}, totals binary"))
-
-    return stacked(*map(exchanged, range(_WAVES)))
-
-
-def host_sharing(tokens: Tokens, totals: pa.Table, length: int) -> np.ndarray:
-    """For each token of a share, the most pages of the host that share one run covering it, by :func:`run_totals`."""
-    sharing = np.ones(len(tokens.words.codes), np.int64)
-    starts, _, hashes = _runs(tokens, length)
-    if len(starts):
-        parts = sorted(zip(given(totals, "range"), given(totals, "totals")))
-        by_start = np.ones_like(sharing)
-        by_start[starts] = np.concatenate([unpacked(part) for _, part in parts])[np.unique_inverse(hashes)[1]]
-        for step in range(length):
-            np.maximum(sharing[step:], by_start[: len(sharing) - step], out=sharing[step:])
+
+def section_totals(shares: DataFrame, counted: DataFrame) -> DataFrame:
+    """How many of the host's ``counted`` memberships hold each of a share's ``section_runs``."""
+    return _exchange(shares, "section_runs", counted, lambda runs: (runs.members, runs.hashes))
+
+
+def totals_of(hashes: np.ndarray, totals: pa.Table) -> np.ndarray:
+    """The total of each of a share's ``hashes``, from the rows that came back for them."""
+    parts = [unpacked(part) for _, part in sorted(zip(given(totals, "range"), given(totals, "totals")))]
+    return np.concatenate([np.zeros(0, np.int64), *parts])[np.unique_inverse(hashes)[1]]
+
+
+def host_sharing(token_count: int, starts: np.ndarray, totals: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the highest of the ``totals`` of the runs that cover it."""
+    sharing, known = np.ones(token_count, np.int64), 1
+    sharing[starts] = totals
+    while step := min(known, length - known):
+        sharing[step:], known = np.maximum(sharing[step:], sharing[:-step]), known + step
     return sharing

@@ -88,6 +88,7 @@ class Page(HTMLParser):
         super().__init__()
         self.items: list[str] = []
         self.blocks: list[Block] = []
+        self.language = ""
         self._elements = [Element("", None)]
         self._current = self._elements[0]
         self._containers = [self._current]
@@ -109,6 +110,8 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         given = {name: value or "" for name, value in attrs}
+        if tag == "html":
+            self.language = self.language or given.get("lang", "").strip().lower()
         inline = tag in _INLINE or tag in _SILENT
         classes = given.get("class", "")
         label = f"{tag} .{'.'.join(classes.split())}"

@@ -4,7 +4,8 @@ The tags and words of a host's pages are joined into one token stream. Its suffi
 substrings that recur on distinct pages; the text they cover is boilerplate, and the unique runs between
 are kept. Repetition alone cannot tell an article from a comment or a changing advert, nor a template
 from a much-quoted passage, so markup has a say too: it rules out what it labels as furniture, and
-inside a marked article only what nearly every page repeats counts as boilerplate.
+inside a marked article only what nearly every page of the host, or of one of its sections, repeats
+counts as boilerplate.
 """
 
 import math
@@ -18,21 +19,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemill.llm.arrays import ranges
 from casemill.llm.host_shares import (
+    count_holders,
     counted_pages,
     given,
     host_sharing,
     packed,
     run_totals,
     save_shares,
+    section_totals,
     stacked,
+    totals_of,
     unpacked,
 )
 from casemill.llm.outlines import Box, Outline, Passage, Tokens
+from casemill.llm.sections import SectionRuns, memberships
 from casemill.llm.suffix_array import pages_sharing
 from casemill.llm.tables import filled
 from casemill.llm.tasks import map_groups
-from casemill.llm.urls import host_of
+from casemill.llm.urls import host_of, path_segments
 from casemill.operators.skew import join_many_to_one, lookup
 from casemill.session import materialize, scratch_tables, session_settings
 
@@ -125,11 +131,19 @@ def _stock_paths(places: list[_Place]) -> set[int]:
     return {each.path for each in places if each.holders >= _STOCK.pages and each.repeated >= _STOCK.of(each.blocks)}
 
 
-def _unique_texts(sharing: dict[Passage, np.ndarray], page_count: int, stock_paths: set[int]) -> dict[Passage, str]:
-    """What is left of a page's blocks, given for each word on how many of the ``page_count`` pages it recurs."""
+def _unique_texts(
+    sharing: dict[Passage, np.ndarray], sectional: dict[Passage, np.ndarray], page_count: int, stock_paths: set[int]
+) -> dict[Passage, str]:
+    """What is left of a page's blocks, given for each word on how many of the ``page_count`` pages it recurs.
+
+    The ``sectional`` words go too, unless they are most of the text: then the section holds versions of one article.
+    """
 
     def below(quorum: int, blocks: list[Passage]) -> dict[Passage, str]:
         texts = {block: _unique_part(block.text, sharing[block] >= quorum) for block in blocks}
+        if sectional:
+            own = {block: _unique_part(block.text, (sharing[block] >= quorum) | sectional[block]) for block in blocks}
+            texts = own if 2 * sum(map(len, own.values())) >= sum(map(len, texts.values())) else texts
         return {block: text for block, text in texts.items() if text}
 
     content = [block for block, shared in sharing.items() if not (block.path in stock_paths and shared.min() > 1)]
@@ -186,19 +200,36 @@ def _chosen_texts(pages: list[Outline], unique: list[dict[Passage, str]], region
     return list(map(chosen, pages, unique))
 
 
-def main_texts(documents: list[str]) -> list[str]:
-    """The main text of each of one host's HTML ``documents``. Pages with the same items count as one."""
-    pages, counted = [Outline.of(html) for html in documents], {}
-    for place in sorted(range(len(pages)), key=lambda place: pages[place].variant):
-        counted.setdefault(pages[place].key, place)
-    number_of = {key: number for number, key in enumerate(counted)}
+def _sectional(pages: list[Outline], covered: np.ndarray) -> list[dict[Passage, np.ndarray]]:
+    return _by_passage(pages, covered) if covered.any() else [{}] * len(pages)
+
+
+def _one_per_key(identities: list[tuple[bytes, bytes]]) -> dict[bytes, int]:
+    """For each key, the place of its least variant."""
+    return {key: place for (key, _), place in sorted(zip(identities, range(len(identities))), reverse=True)}
+
 
-    tokens = Tokens.of([pages[place] for place in counted.values()])
-    by_token = pages_sharing(tokens.words.codes, tokens.page_numbers(), REPEAT_TOKENS)
-    sharing = _by_passage(pages, by_token[tokens.in_passages(pages, (number_of[page.key] for page in pages))])
-    stock_paths = _stock_paths(_places(sharing[place] for place in counted.values()))
-    unique = [_unique_texts(shared, len(counted), stock_paths) for shared in sharing]
-    return _chosen_texts(pages, unique, _regions(unique[place] for place in counted.values()))
+def main_texts(documents: list[str], folders: list[list[str]] | None = None) -> list[str]:
+    """The main text of each of one host's HTML ``documents``. Pages with the same items count as one.
+
+    ``folders`` has, for each document, the parts of its URL's path before the last.
+    """
+    pages = list(map(Outline.of, documents, folders or [()] * len(documents)))
+    place_of, tokens = _one_per_key([(page.key, page.variant) for page in pages]), Tokens.of(pages)
+    counted, owners, borders = list(place_of.values()), tokens.page_numbers(), tokens.first_tokens[tokens.first_items]
+    distinct, by_token = np.isin(owners, counted), np.ones_like(owners)
+    by_token[distinct] = pages_sharing(tokens.words.codes[distinct], owners[distinct], REPEAT_TOKENS)
+    by_token = by_token[ranges(borders[[place_of[page.key] for page in pages]], np.diff(borders))]
+    by_word = by_token[tokens.in_passages(pages)]
+
+    runs = SectionRuns.of(pages, tokens, tokens.runs(REPEAT_TOKENS), by_token, REPEAT_TOKENS)
+    hashes, holders = count_holders(runs.members, runs.hashes, list(_one_per_key(memberships(pages)).values()))
+    sectional = _sectional(pages, runs.covered(holders[np.searchsorted(hashes, runs.hashes)], len(by_word)))
+
+    sharing = _by_passage(pages, by_word)
+    stock_paths = _stock_paths(_places(sharing[place] for place in counted))
+    unique = [_unique_texts(*page, len(counted), stock_paths) for page in zip(sharing, sectional)]
+    return _chosen_texts(pages, unique, _regions(unique[place] for place in counted))
 
 
 def _figures_type(kind: type) -> str:
@@ -224,16 +255,22 @@ def _counted(share: pa.Table, by_page: list) -> list:
 def _measure_places(share: pa.Table) -> dict:
     pages = unpacked(*given(share, "pages"))
     tokens = Tokens.of(pages)
-    sharing = host_sharing(tokens, share, REPEAT_TOKENS)[tokens.in_passages(pages, range(len(pages)))]
-    places = _places(_counted(share, _by_passage(pages, sharing)))
-    return _share_figures(share, _Place, places) | {"sharing": [packed(sharing)]}
+    starts, _, hashes = runs = tokens.runs(REPEAT_TOKENS)
+    by_token = host_sharing(len(tokens.words.codes), starts, totals_of(hashes, share), REPEAT_TOKENS)
+    sharing = by_token[tokens.in_passages(pages)]
+    figures = _share_figures(share, _Place, _places(_counted(share, _by_passage(pages, sharing))))
+    in_sections = packed(SectionRuns.of(pages, tokens, runs, by_token, REPEAT_TOKENS))
+    return figures | {"shares": given(share, "shares"), "sharing": [packed(sharing)], "section_runs": [in_sections]}
 
 
 def _unique_in_share(share: pa.Table) -> tuple[list[Outline], list[dict[Passage, str]]]:
     pages, sharing = unpacked(*given(share, "pages")), unpacked(*given(share, "sharing"))
     (page_count,) = given(share, "page_count")
     stock_paths = _stock_paths([_Place(**place) for places in given(share, "places") for place in places])
-    return pages, [_unique_texts(shared, page_count, stock_paths) for shared in _by_passage(pages, sharing)]
+    runs = unpacked(*given(share, "section_runs"))
+    sectional = _sectional(pages, runs.covered(totals_of(runs.hashes, share), len(sharing)))
+    by_page = zip(_by_passage(pages, sharing), sectional)
+    return pages, [_unique_texts(*page, page_count, stock_paths) for page in by_page]
 
 
 def _measure_regions(share: pa.Table) -> dict:
@@ -241,12 +278,13 @@ def _measure_regions(share: pa.Table) -> dict:
 
 
 def _host_evidence(shares: DataFrame) -> DataFrame:
-    """Rows that tell each share what its whole host shows: ``sharing``, ``page_count``, ``places`` and ``regions``."""
-    pages = shares.select(*_SHARE, "pages")
+    """Rows that tell each share what its whole host shows: the repeats, ``page_count``, ``places`` and ``regions``."""
+    pages = shares.select(*_SHARE, "shares", "pages")
     with scratch_tables(shares.sparkSession) as saved:
-        counted = saved(counted_pages(shares))
-        runs = run_totals(shares.join(lookup(counted, "share", "counted"), "share", "left"), REPEAT_TOKENS, saved)
-        schema = f"host string, share long, figures {_figures_type(_Place)}, sharing binary"
+        counted, members = (saved(counted_pages(shares, column)) for column in ("identities", "memberships"))
+        runs = run_totals(shares, counted, REPEAT_TOKENS, saved)
+        keys = "host string, share long"
+        schema = f"{keys}, figures {_figures_type(_Place)}, shares long, sharing binary, section_runs binary"
         measured = saved(map_groups(stacked(pages, counted, runs), _SHARE, _measure_places, schema))
 
         # Besides its own places, a share needs the one with the most words, and of several the most repeated.
@@ -256,10 +294,17 @@ def _host_evidence(shares: DataFrame) -> DataFrame:
         page_counts = counted.groupBy("host").agg(F.sum(F.size("counted")).alias("page_count"))
         of_host = measured.select(*_SHARE).join(page_counts.join(wordiest, "host", "left"), "host")
         places = totals.groupBy(*_SHARE).agg(F.collect_list(total).alias("places"))
-        repeats = materialize(stacked(measured.drop("figures"), of_host, places), "repeats")
-
-        schema = f"host string, share long, figures {_figures_type(_Region)}"
-        sized = map_groups(stacked(pages, counted, repeats), _SHARE, _measure_regions, schema)
+        own = measured.select(*_SHARE, "sharing", "section_runs")
+        repeats = materialize(stacked(own, section_totals(measured, members), of_host, places), "repeats")
+
+        # Boxes are compared only outside articles, so a host without such text needs no regions.
+        unmarked = shares.select("share", F.max("unmarked").over(Window.partitionBy("host")).alias("unmarked"))
+        wanted = saved(unmarked.where("unmarked"))
+        if wanted.isEmpty():
+            return repeats.withColumn("regions", F.lit(None).cast(_figures_type(_Region)))
+        boxed = stacked(pages, counted, repeats).join(lookup(wanted, "share"), "share", "left_semi")
+        schema = f"{keys}, figures {_figures_type(_Region)}"
+        sized = map_groups(boxed, _SHARE, _measure_regions, schema)
         regions = _host_totals(sized, _Region).groupBy(*_SHARE).agg(F.collect_list(total).alias("regions"))
         return stacked(repeats, materialize(regions, "regions"))
 
@@ -267,7 +312,7 @@ def _host_evidence(shares: DataFrame) -> DataFrame:
 def _extract_group(group: pa.Table) -> dict:
     """The texts of a group, which is either the HTML of a whole host or a saved share and its host's evidence."""
     if documents := given(group, "html"):
-        rows, texts = group.select(["page_id", "url"]).to_pydict(), main_texts(documents)
+        rows, texts = group.select(["page_id", "url"]).to_pydict(), main_texts(documents, given(group, "folders"))
     else:
         regions = [_Region(**region) for regions in given(group, "regions") for region in regions]
         rows, texts = unpacked(*given(group, "addresses")), _chosen_texts(*_unique_in_share(group), regions)
@@ -280,7 +325,8 @@ def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataF
 
     Character references are decoded and white space inside a block becomes one space. Every row gives
     one row, also a repeated one. A null or empty page has an empty text. A page without host, or alone
-    on its host, is judged by its markup only. Other columns are ignored.
+    on its host, is judged by its markup only. Other columns are ignored. The sections of a host are the
+    folders in its URLs, at any depth, and the languages that its pages declare.
 
     A host with more than ``group_bytes`` of HTML is worked on in shares of about that size. Their counts
     are summed over the host before anything is decided, so the texts do not depend on ``group_bytes``.
@@ -291,8 +337,10 @@ def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataF
     sizes = hosted.dropna(subset="host").groupBy("host").agg(share_count.alias("shares"))
     large_hosts = materialize(sizes.where("shares > 1"), "hosts")
     sized = join_many_to_one(hosted, large_hosts, "host", "left", spread_by=["page_id", "url"])
+    segments = path_segments(filled("url"))
+    sized = sized.withColumn("folders", F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0))))
     share = F.when(F.isnull("host"), F.xxhash64("page_id", "url", "html")).otherwise(0)
-    groups = sized.where(F.isnull("shares")).select("page_id", "url", "html", "host", share.alias("share"))
+    groups = sized.where(F.isnull("shares")).select("page_id", "url", "html", "folders", "host", share.alias("share"))
     if not large_hosts.isEmpty():
         shares = save_shares(sized.dropna(subset="shares"), group_bytes)
         with session_settings(pages.sparkSession, _FREE_SHUFFLES):

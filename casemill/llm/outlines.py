@@ -1,12 +1,14 @@
 """What main text extraction needs to know of a parsed page, in a flat form that can be saved."""
 
+from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from casemill.llm.arrays import Words, borders_of, ranges
+from casemill.llm.arrays import Words, borders_of, hash_strings, mix, ranges
 from casemill.llm.html_blocks import BOXES, Block, Element, Page
 
 _MENU_LINK_SHARE = 0.6
@@ -56,6 +58,7 @@ class Outline(NamedTuple):
     """A page's items and passages. Paths are shifted to fit a signed 64-bit column.
 
     Pages with the same items have the same ``key``; ``variant`` tells them apart if their markup says different things.
+    ``sections`` has a hash of each folder that the page lies in, and of the language that it declares.
     """
 
     key: bytes
@@ -63,9 +66,10 @@ class Outline(NamedTuple):
     items: list[str]
     block_count: int
     passages: list[Passage]
+    sections: list[int]
 
     @classmethod
-    def of(cls, html: str) -> "Outline":
+    def of(cls, html: str, folders: Sequence[str] = ()) -> "Outline":
         page, numbers = Page(html), {None: None}
 
         def passage(block: Block) -> Passage:
@@ -78,7 +82,10 @@ class Outline(NamedTuple):
         passages = [passage(block) for block in page.blocks if not _is_furniture(block)]
         markup = [(p.number, p.path, p.in_main, p.article, *p.box) for p in passages]
         key, variant = (xxh3_128_digest(text.encode()) for text in ("\n".join(page.items), repr(markup)))
-        return cls(key, variant, page.items, len(page.blocks), passages)
+        _, *sections = accumulate(folders, lambda outer, name: xxh3_64_intdigest(f"/{name}".encode(), outer), initial=0)
+        if page.language:
+            sections.append(xxh3_64_intdigest(f"lang {page.language}".encode()))
+        return cls(key, variant, page.items, len(page.blocks), passages, sections)
 
 
 class Tokens(NamedTuple):
@@ -97,8 +104,16 @@ class Tokens(NamedTuple):
         """The page of each token."""
         return np.repeat(np.arange(len(self.first_items) - 1), np.diff(self.first_tokens[self.first_items]))
 
-    def in_passages(self, pages: list[Outline], numbers) -> np.ndarray:
-        """Where the words of the passages of ``pages`` are, given the number of each page in the stream."""
+    def in_passages(self, pages: list[Outline]) -> np.ndarray:
+        """Where the words of the passages of the stream's ``pages`` are."""
         firsts = self.first_items.tolist()
-        items = np.array([firsts[n] + block.item for page, n in zip(pages, numbers) for block in page.passages], int)
+        items = np.array([first + block.item for page, first in zip(pages, firsts) for block in page.passages], int)
         return ranges(self.first_tokens[items], self.words.per_text[items])
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, page and hash of every run of ``length`` tokens that lies within one page."""
+        hashes, pages, known = hash_strings(self.words.vocabulary)[self.words.codes], self.page_numbers(), 1
+        while step := min(known, length - known):
+            hashes, known = mix(hashes[:-step], known) ^ hashes[step:], known + step
+        starts = np.flatnonzero(pages[: len(hashes)] == pages[length - 1 :])
+        return starts, pages[starts], hashes[starts]

@@ -210,12 +210,35 @@ def test_split_hosts_give_the_texts_of_whole_ones(spark, as_if_large, group_byte
 
 
 def test_shares_stay_small_even_if_all_rows_are_equal(spark):
-    rows = [("news.example", 30, 1, "https://news.example/", "x" * 100)] * 300
-    pages = frame(spark, "host string, shares long, page_id long, url string, html string", rows)
+    rows = [("news.example", 30, 1, "https://news.example/", [], "x" * 100)] * 300
+    pages = frame(spark, "host string, shares long, page_id long, url string, folders array<string>, html string", rows)
     sizes = [len(share["identities"]) for share in save_shares(pages, 1000).collect()]
     assert sum(sizes) == 300 and max(sizes) <= 10
 
 
+@pytest.mark.parametrize("group_bytes", [3000, 2**40])
+def test_a_notice_on_the_pages_of_one_section_or_language_goes(spark, group_bytes):
+    def section(seed: int, url: str, count: int, with_notice: int, stays: bool, start: str = "") -> list[tuple]:
+        blocks = [[line(seed + n), *[line(seed + 99, 12)] * (n < with_notice)] for n in range(count)]
+        texts = ["\n".join(own if stays else own[:1]) for own in blocks]
+        return [(url.format(n), start + marked_page(*blocks[n]), texts[n]) for n in range(count)]
+
+    pages = [
+        *section(100, "news/sport/{}", 40, 40, stays=False),
+        *section(200, "shop/{}/item.html", 12, 9, stays=False),
+        *section(300, "{}", 8, 8, stays=False, start="<html lang=fr>"),
+        *section(400, "news/arts/{}", 12, 8, stays=True),
+        # Copies count once in a section, but in every section that they are in.
+        *section(500, "serial/{}", 7, 7, stays=True) * 2,
+        *section(600, "blog/{}", 8, 8, stays=False),
+        *section(600, "print/{}", 8, 8, stays=False),
+        *((f"story/{n}", marked_page(line(7, 90), line(n + 10)), f"{line(7, 90)}\n{line(n + 10)}") for n in range(9)),
+    ]
+    rows = [(n, f"https://news.example/{path}", page) for n, (path, page, _) in enumerate(pages)]
+    found = extract_main_text(frame(spark, "page_id long, url string, html string", rows), group_bytes)
+    assert [row["text"] for row in sorted(found.collect())] == [text for *_, text in pages]
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
     expected = []
     for page in table_rows(sample_dir, "pages"):
