@@ -41,6 +41,18 @@ def bytes_and_borders(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[borders[0] : borders[-1]], borders - borders[0]
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each of many short strings, which are read eight bytes at a time and all at once."""
+    content, borders = bytes_and_borders(words)
+    lengths = np.diff(borders)
+    counts = lengths // 8 + 1
+    firsts, offsets = borders_of(counts), 8 * ranges(np.zeros_like(counts), counts)
+    windows = np.ndarray(len(content) + 1, "<u8", np.append(content, np.zeros(8, np.uint8)), strides=(1,))
+    pieces = windows[np.repeat(borders[:-1], counts) + offsets]
+    pieces[firsts[1:] - 1] &= ((1 << 8 * (lengths % 8)) - 1).astype(np.uint64)
+    return np.add.reduceat(mix(pieces ^ mix(np.repeat(lengths, counts) - offsets)), firsts[:-1])
+
+
 def binaries(items: np.ndarray, borders: np.ndarray) -> pa.Array:
     """The raw bytes of the ``items`` between each two ``borders``."""
     offsets = pa.array(borders * items.itemsize, pa.int32()).buffers()[1]

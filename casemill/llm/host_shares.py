@@ -1,8 +1,12 @@
 """Counting repeats over all pages of hosts that are too large for one task.
 
-Pages are parsed once, where they are read, and saved in shares of bounded size. Each share sends the 64-bit hash
-of every run of tokens in it, with the number of its pages that hold the run, to the task that sums that range of
-the host's hashes. The totals come back in the order in which the hashes were sent.
+Pages are parsed once, where they are read, and saved in shares of bounded size. They never move again: whatever
+a step must know about a share is sent to the bucket that holds it.
+
+Most runs of tokens are in one share only, which can count them alone. So the shares first exchange short prefixes
+of the 64-bit hashes of all their runs. Only where another share has the same prefix do they send the whole hash,
+with the number of their pages that hold the run, to the task that sums that range of the host's hashes. Equal
+hashes have equal prefixes, so no repeat is missed. Replies come back in the order in which the values were sent.
 """
 
 import pickle
@@ -20,13 +24,17 @@ from casemill.llm.outlines import Outline, Tokens
 from casemill.llm.sections import memberships
 from casemill.llm.tasks import in_slices, map_groups, map_tasks
 from casemill.operators.skew import lookup
-from casemill.session import Saver, materialize
+from casemill.session import Saver, materialize_in_buckets
 
-# One task sums the runs of about so many shares' worth of pages.
+# One task compares the runs of about so many shares' worth of pages.
 _SHARES_PER_RANGE = 4
 
-# The hashes are larger than the compressed pages, so they are exchanged a part at a time.
-_WAVES = 2
+# Shares are stored and read in bundles of about so many full ones. A share's number is its bundle's and ten more bits.
+_SHARES_PER_BUNDLE = 8
+_PLACE_BITS = 10
+_BUCKET_BYTES = 2**25
+
+_SENT = "host string, share long, range long, hashes binary"
 
 _IDENTITIES = pa.list_(pa.struct([("key", pa.binary()), ("variant", pa.binary())]))
 
@@ -52,29 +60,71 @@ def given(group: pa.Table, column: str) -> list:
     return group[column].drop_null().to_pylist()
 
 
-def _parse_shares(batches: Iterator[pa.RecordBatch], share_bytes: int) -> Iterator[dict]:
+def _numbered_shares(batches: Iterator[pa.RecordBatch], share_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    bundle = place = size = 0
     for batch in batches:
         borders = borders_of([len(list(rows)) for _, rows in groupby(batch["host"].to_pylist())])
         for share in in_slices((batch[first:end] for first, end in pairwise(borders)), "html", share_bytes):
-            pages = list(map(Outline.of, share["html"].to_pylist(), share["folders"].to_pylist()))
-            yield {
-                "host": share["host"][:1],
-                "shares": share["shares"][:1],
-                "identities": pa.array([[(page.key, page.variant) for page in pages]], _IDENTITIES),
-                "memberships": pa.array([memberships(pages)], _IDENTITIES),
-                "unmarked": [any(passage.article is None for page in pages for passage in page.passages)],
-                "addresses": [packed(share.select(["page_id", "url"]).to_pydict())],
-                "pages": [packed(pages)],
-            }
-
-
-def save_shares(pages: DataFrame, share_bytes: int) -> DataFrame:
-    """A row for each ``share`` of about ``share_bytes`` of a host's HTML, with packed ``addresses`` and ``pages``."""
+            if size >= _SHARES_PER_BUNDLE * share_bytes or place == 2**_PLACE_BITS:
+                bundle, place, size = bundle + 1, 0, 0
+            yield (bundle << _PLACE_BITS) + place, share
+            place, size = place + 1, size + share["html"].nbytes
+
+
+def _parse_shares(batches: Iterator[pa.RecordBatch], share_bytes: int) -> Iterator[dict]:
+    for number, share in _numbered_shares(batches, share_bytes):
+        pages = list(map(Outline.of, share["html"].to_pylist(), share["folders"].to_pylist()))
+        yield {
+            "host": share["host"][:1],
+            "share": [number],
+            "shares": share["shares"][:1],
+            # With over twice as many prefixes as the host has bytes, few runs have the same one by chance.
+            "prefix_bits": [(share["shares"][0].as_py() * share_bytes).bit_length() + 1],
+            "identities": pa.array([[(page.key, page.variant) for page in pages]], _IDENTITIES),
+            "memberships": pa.array([memberships(pages)], _IDENTITIES),
+            "unmarked": [any(passage.article is None for page in pages for passage in page.passages)],
+            "addresses": [packed(share.select(["page_id", "url"]).to_pydict())],
+            "tokens": [packed(Tokens.of(pages).compact())],
+            "layouts": [packed([page.with_items([]) for page in pages])],
+        }
+
+
+def save_shares(pages: DataFrame, share_bytes: int, share_count: int = 0) -> DataFrame:
+    """A row for each ``share`` of about ``share_bytes`` of a host's HTML.
+
+    It has the pages' packed ``addresses``, ``tokens`` and ``layouts``. The table is in buckets by ``bundle``,
+    enough of them for about ``share_count`` full shares.
+    """
     identities = "array<struct<key binary, variant binary>>"
-    facts = f"identities {identities}, memberships {identities}, unmarked boolean"
-    schema = f"host string, shares long, {facts}, addresses binary, pages binary"
+    facts = f"shares long, prefix_bits long, identities {identities}, memberships {identities}, unmarked boolean"
+    schema = f"host string, share long, {facts}, addresses binary, tokens binary, layouts binary"
     parsed = map_tasks(pages.sortWithinPartitions("host"), partial(_parse_shares, share_bytes=share_bytes), schema)
-    return materialize(parsed.withColumn("share", F.monotonically_increasing_id()), "shares")
+    numbered = parsed.withColumn("share", F.shiftleft(F.spark_partition_id().cast("long"), 40) + F.col("share"))
+    buckets = max(2 * pages.sparkSession.sparkContext.defaultParallelism, share_count * share_bytes // _BUCKET_BYTES)
+    return materialize_in_buckets(bundled(numbered), "shares", "bundle", buckets)
+
+
+def tokens_of(share: dict) -> Tokens:
+    """The stream of a saved share's pages."""
+    return Tokens.restored(*unpacked(share["tokens"]))
+
+
+def bundled(*tables: DataFrame) -> DataFrame:
+    """The :func:`stacked` rows of ``tables``, each with the ``bundle`` of its ``share``."""
+    return stacked(*tables).withColumn("bundle", F.shiftright("share", _PLACE_BITS))
+
+
+def each_share(compute: Callable[[dict, pa.Table], dict]) -> Callable[[pa.Table, pa.Table], dict]:
+    """A function of a bundle and the facts about it that gives ``compute`` each share with its own facts."""
+
+    def of_bundle(shares: pa.Table, facts: pa.Table) -> dict:
+        facts = facts.sort_by("share")
+        numbers = shares["share"].to_numpy()
+        spans = zip(shares.to_pylist(), *np.searchsorted(facts["share"].to_numpy(), [numbers, numbers + 1]))
+        results = pa.concat_tables(pa.table(compute(share, facts[first:end])) for share, first, end in spans)
+        return dict(zip(results.column_names, results.combine_chunks().columns))
+
+    return of_bundle
 
 
 def counted_pages(shares: DataFrame, identities: str) -> DataFrame:
@@ -84,12 +134,17 @@ def counted_pages(shares: DataFrame, identities: str) -> DataFrame:
     return chosen.select("host", "first.*").groupBy("host", "share").agg(F.collect_list("place").alias("counted"))
 
 
-def count_holders(owners: np.ndarray, hashes: np.ndarray, counted: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``hashes`` in order, and how many of the ``counted`` owners have each."""
+def counted_places(facts: pa.Table) -> list[int]:
+    """The places that a share's row of :func:`counted_pages` names, if it has one."""
+    return [place for places in given(facts, "counted") for place in places]
+
+
+def count_holders(owners: np.ndarray, hashes: np.ndarray, counted: list[int]) -> tuple[np.ndarray, ...]:
+    """The distinct ``hashes`` in order, how many of the ``counted`` owners have each, and which each given one is."""
     hashes, runs = np.unique_inverse(hashes)
     limit = owners.max(initial=0) + 1
     sightings = np.sort((runs * limit + owners)[np.isin(np.arange(limit), counted)[owners]])
-    return hashes, np.bincount(sightings[np.diff(sightings, prepend=-1) > 0] // limit, minlength=len(hashes))
+    return hashes, np.bincount(sightings[np.diff(sightings, prepend=-1) > 0] // limit, minlength=len(hashes)), runs
 
 
 def _packed_hashes(hashes: np.ndarray) -> bytes:
@@ -101,62 +156,107 @@ def _unpacked_hashes(content: bytes) -> np.ndarray:
     return np.frombuffer(unpacked(content), np.uint8).reshape(8, -1).T.flatten().view(np.uint64).cumsum()
 
 
-def _count_runs(batches: Iterator[pa.RecordBatch], runs_of: Callable, wave: int, waves: int) -> Iterator[dict]:
-    for share in (row for batch in batches for row in batch.to_pylist()):
-        owners, hashes = runs_of(unpacked(share["source"]))
-        width = np.uint64(2**64 // (_WAVES * (1 + share["shares"] // (_WAVES * _SHARES_PER_RANGE))) + 1)
-        due = np.flatnonzero(hashes // width % waves == wave)
-        if not len(due):
-            continue
-        hashes, holders = count_holders(owners[due], hashes[due], share["counted"] or [])
-        holders = holders.astype(np.min_scalar_type(holders.max()))
-        numbers, firsts = np.unique(hashes // width, return_index=True)
-        yield {
-            "host": [share["host"]] * len(numbers),
-            "share": [share["share"]] * len(numbers),
-            "range": numbers.astype(np.int64),
-            "hashes": [_packed_hashes(part) for part in np.split(hashes, firsts[1:])],
-            "holders": [packed(part) for part in np.split(holders, firsts[1:])],
-        }
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
+def _in_ranges(share: dict, hashes: np.ndarray, bits: int, holders: np.ndarray | None = None) -> dict:
+    """The rows that carry a share's sorted ``hashes`` of so many ``bits``, and any ``holders``, to their ranges."""
+    width = np.uint64(2 ** (bits - 1) // (1 + share["shares"] // _SHARES_PER_RANGE) + 1)
+    numbers, sizes = np.unique((hashes >> np.uint64(1)) // width, return_counts=True)
+    parts = [slice(*span) for span in pairwise(borders_of(sizes))]
+    rows = {
+        "host": pa.array([share["host"]] * len(parts), pa.string()),
+        "share": np.full(len(parts), share["share"], np.int64),
+        "range": numbers.astype(np.int64),
+        "hashes": pa.array([_packed_hashes(hashes[part]) for part in parts], pa.binary()),
+    }
+    if holders is not None:
+        rows["holders"] = pa.array([packed(_narrow(holders[part])) for part in parts], pa.binary())
+    return rows
+
+
+def _replies(facts: pa.Table, column: str) -> np.ndarray:
+    """What came back in ``column`` for the values that a share sent, in their order."""
+    rows = facts.select(["range", column]).drop_null().sort_by("range")
+    return np.concatenate([np.zeros(0, bool), *map(unpacked, given(rows, column))])
+
+
+def _prefixes(share: dict, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct prefixes of ``hashes`` in order, and how many hashes have each."""
+    return np.unique(hashes >> np.uint64(64 - share["prefix_bits"]), return_counts=True)
+
+
+def _find_common(group: pa.Table) -> dict:
+    sent = [_unpacked_hashes(part) for part in given(group, "hashes")]
+    _, prefixes, senders = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
+    parts = np.split((senders > 1)[prefixes], borders_of([len(part) for part in sent])[1:-1])
+    return {name: group[name] for name in ("share", "range")} | {"common": [packed(part) for part in parts]}
 
 
 def _sum_runs(group: pa.Table) -> dict:
     holders = [unpacked(part) for part in given(group, "holders")]
     _, runs = np.unique_inverse(np.concatenate([_unpacked_hashes(part) for part in given(group, "hashes")]))
-    totals = np.bincount(runs, np.concatenate(holders))
-    totals = totals.astype(np.min_scalar_type(int(totals.max())))[runs]
+    totals = _narrow(np.bincount(runs, np.concatenate(holders)))[runs]
     parts = np.split(totals, borders_of([len(part) for part in holders])[1:-1])
-    return {name: group[name] for name in ("host", "share", "range")} | {"totals": [packed(part) for part in parts]}
+    return {name: group[name] for name in ("share", "range")} | {"totals": [packed(part) for part in parts]}
 
 
-def _exchange(shares: DataFrame, source: str, counted: DataFrame, runs_of: Callable, wave=0, waves=1) -> DataFrame:
-    """For each share and ``range`` of hashes, the host's ``totals`` of the runs that its ``source`` column has."""
-    keys = "host string, share long, range long"
-    rows = shares.select("host", "share", "shares", F.col(source).alias("source"))
-    rows = rows.join(lookup(counted, "share", "counted"), "share", "left")
-    count = partial(_count_runs, runs_of=runs_of, wave=wave, waves=waves)
-    sent = map_tasks(rows, count, f"{keys}, hashes binary, holders binary")
-    return map_groups(sent, ["host", "range"], _sum_runs, f"{keys}, totals binary")
+def _summed(sent: DataFrame) -> DataFrame:
+    return map_groups(sent, ["host", "range"], _sum_runs, "share long, range long, totals binary")
+
+
+def _own_counts(share: dict, facts: pa.Table, owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """:func:`count_holders` within a share, and which of its distinct hashes another share may have too."""
+    hashes, holders, runs = count_holders(owners, hashes, counted_places(facts))
+    return hashes, holders, runs, np.repeat(_replies(facts, "common"), _prefixes(share, hashes)[1])
 
 
 def run_totals(shares: DataFrame, counted: DataFrame, length: int, saved: Saver) -> DataFrame:
-    """How many of the host's ``counted`` pages hold each run of ``length`` tokens in a share's ``pages``."""
+    """The facts from which :func:`host_holders` tells on how many ``counted`` pages each run of ``length`` is."""
+
+    def runs_of(share: dict) -> tuple[np.ndarray, np.ndarray]:
+        return tokens_of(share).runs(length)[1:]
+
+    def send_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for share in (row for batch in batches for row in batch.to_pylist()):
+            yield _in_ranges(share, _prefixes(share, runs_of(share)[1])[0], share["prefix_bits"])
+
+    def send_common(share: dict, facts: pa.Table) -> dict:
+        hashes, holders, _, common = _own_counts(share, facts, *runs_of(share))
+        return _in_ranges(share, hashes[common], 64, holders[common])
 
-    def runs_of(pages: list[Outline]) -> tuple[np.ndarray, np.ndarray]:
-        return Tokens.of(pages).runs(length)[1:]
+    texts = shares.select("bundle", "host", "share", "shares", "prefix_bits", "tokens")
+    prefixes = map_tasks(texts, send_prefixes, _SENT)
+    common = saved(map_groups(prefixes, ["host", "range"], _find_common, "share long, range long, common binary"))
+    sent = map_groups(texts, ["bundle"], each_share(send_common), f"{_SENT}, holders binary", bundled(counted, common))
+    return stacked(common, saved(_summed(sent)))
 
-    return stacked(*(saved(_exchange(shares, "pages", counted, runs_of, wave, _WAVES)) for wave in range(_WAVES)))
+
+def host_holders(share: dict, facts: pa.Table, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """How many of the host's counted pages hold each of a share's runs, given the page and the hash of each."""
+    _, holders, runs, common = _own_counts(share, facts, owners, hashes)
+    holders[common] = _replies(facts, "totals")
+    return holders[runs]
+
+
+def _send_section_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for share in (row for batch in batches for row in batch.to_pylist()):
+        runs = unpacked(share["section_runs"])
+        hashes, holders, _ = count_holders(runs.members, runs.hashes, share["counted"] or [])
+        yield _in_ranges(share, hashes, 64, holders)
 
 
 def section_totals(shares: DataFrame, counted: DataFrame) -> DataFrame:
     """How many of the host's ``counted`` memberships hold each of a share's ``section_runs``."""
-    return _exchange(shares, "section_runs", counted, lambda runs: (runs.members, runs.hashes))
+    rows = shares.select("host", "share", "shares", "section_runs")
+    rows = rows.join(lookup(counted, "share", "counted"), "share", "left")
+    return _summed(map_tasks(rows, _send_section_runs, f"{_SENT}, holders binary"))
 
 
-def totals_of(hashes: np.ndarray, totals: pa.Table) -> np.ndarray:
-    """The total of each of a share's ``hashes``, from the rows that came back for them."""
-    parts = [unpacked(part) for _, part in sorted(zip(given(totals, "range"), given(totals, "totals")))]
-    return np.concatenate([np.zeros(0, np.int64), *parts])[np.unique_inverse(hashes)[1]]
+def totals_of(hashes: np.ndarray, facts: pa.Table) -> np.ndarray:
+    """The total of each of the ``hashes`` of a share's section runs, from the rows that came back for them."""
+    return _replies(facts, "totals").astype(np.int64)[np.unique_inverse(hashes)[1]]
 
 
 def host_sharing(token_count: int, starts: np.ndarray, totals: np.ndarray, length: int) -> np.ndarray:

@@ -4,8 +4,10 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
+from html import unescape
 from html.parser import HTMLParser
 from itertools import accumulate
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -40,6 +42,12 @@ _DESCRIPTIVE_WORDS = frozenset("category has no tag with".split())
 _LEAST_ARTICLE_CHARACTERS = 200
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Most tags are written so plainly that they need none of the parser's care for case, quotes and references.
+_TEXT_AND_PLAIN_TAG = re.compile(r'([^<]*+)<(?:/([a-z][a-z0-9]*+)|([a-z][a-z0-9]*+)((?: [a-z-]++="[^"&<>]*+")*+))>')
+_PLAIN_ATTRIBUTE = re.compile(r' ([a-z-]+)="([^"]*)"')
+# Elements in which the parser may stop looking for markup.
+_RAW_TEXT = frozenset("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -81,6 +89,29 @@ def _names_furniture(names: str) -> bool:
     return any(words[0] not in _DESCRIPTIVE_WORDS for words in spelled if not _FURNITURE_WORDS.isdisjoint(words))
 
 
+class _Marks(NamedTuple):
+    """What a start tag says about its element. ``named`` is true if a class, id or role calls it furniture."""
+
+    label: str
+    role: str
+    item_property: str | None
+    language: str
+    named: bool
+    hidden: bool
+    link: bool
+
+
+@lru_cache(maxsize=256)
+def _marks(tag: str, *attributes: tuple[str, str | None]) -> _Marks:
+    given = {name: value or "" for name, value in attributes}
+    classes, role = given.get("class", ""), given.get("role", "")
+    label = f"{tag} .{'.'.join(classes.split())}"
+    named = tag not in ("html", "body") and _names_furniture(f"{classes} {given.get('id', '')} {role}")
+    hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
+    language, link = given.get("lang", "").strip().lower(), tag == "a" and "href" in given
+    return _Marks(label, role, given.get("itemprop"), language, named, hidden, link)
+
+
 class Page(HTMLParser):
     """A parsed page: ``items`` are its block-level tags and its texts in order, ``blocks`` describe the texts."""
 
@@ -109,30 +140,26 @@ class Page(HTMLParser):
                 self._link_characters += sum(map(len, data.split()))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        given = {name: value or "" for name, value in attrs}
+        label, role, item_property, language, named, hidden, link = _marks(tag, *attrs)
         if tag == "html":
-            self.language = self.language or given.get("lang", "").strip().lower()
+            self.language = self.language or language
         inline = tag in _INLINE or tag in _SILENT
-        classes = given.get("class", "")
-        label = f"{tag} .{'.'.join(classes.split())}"
         if not inline and not (self._current.silent and tag in _VOID):
             self._end_implied(tag)
             self._add_tag(f"<{label}>")
         if tag in _VOID:
             return
 
-        parent, role = self._current, given.get("role", "")
+        parent = self._current
         path = xxh3_64_intdigest(label.encode(), self._containers[-1].path)
         element = Element(tag, parent, label, path, len(self.blocks), in_main=parent.in_main, article=parent.article)
-        named = tag not in ("html", "body") and _names_furniture(f"{classes} {given.get('id', '')} {role}")
-        hidden = bool(given) and ("hidden" in given or bool(_HIDING_STYLE.search(given.get("style", ""))))
         # In highlighted code, a span of the class "comment" is text like any other.
         inline_furniture = inline and named and not (self._open_tags["pre"] or self._open_tags["code"])
         element.silent = parent.silent or tag in _SILENT or hidden or inline_furniture
         element.furniture = not inline and (named or tag in _FURNITURE_TAGS)
         element.box = parent if parent.tag in BOXES or parent.box is None else parent.box
-        element.in_link = parent.in_link or (tag == "a" and "href" in given)
-        self._note_landmarks(element, role, given.get("itemprop"))
+        element.in_link = parent.in_link or link
+        self._note_landmarks(element, role, item_property)
 
         self._current = element
         self._elements.append(element)
@@ -149,6 +176,26 @@ class Page(HTMLParser):
         while self._close_current() != tag:
             pass
 
+    def parse_starttag(self, start: int) -> int:
+        """Read on for as long as the tags are plain, and leave any other to the parser."""
+        end = start
+        while plain := _TEXT_AND_PLAIN_TAG.match(self.rawdata, end):
+            text, closed, opened, attributes = plain.groups()
+            if opened in _RAW_TEXT:
+                break
+            if text:
+                self.handle_data(unescape(text))
+            if closed:
+                self.handle_endtag(closed)
+            else:
+                self.handle_starttag(opened, _PLAIN_ATTRIBUTE.findall(attributes) if attributes else [])
+            end = plain.end()
+        return end if end > start else super().parse_starttag(start)
+
+    def updatepos(self, start: int, end: int) -> int:
+        """Do not count lines and columns, which nothing asks for."""
+        return end
+
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do, whatever keyword follows."""
         return self.parse_bogus_comment(start, report)

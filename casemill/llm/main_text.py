@@ -10,7 +10,7 @@ counts as boilerplate.
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -21,15 +21,20 @@ from pyspark.sql import functions as F
 
 from casemill.llm.arrays import ranges
 from casemill.llm.host_shares import (
+    bundled,
     count_holders,
     counted_pages,
+    counted_places,
+    each_share,
     given,
+    host_holders,
     host_sharing,
     packed,
     run_totals,
     save_shares,
     section_totals,
     stacked,
+    tokens_of,
     totals_of,
     unpacked,
 )
@@ -39,7 +44,7 @@ from casemill.llm.suffix_array import pages_sharing
 from casemill.llm.tables import filled
 from casemill.llm.tasks import map_groups
 from casemill.llm.urls import host_of, path_segments
-from casemill.operators.skew import join_many_to_one, lookup
+from casemill.operators.skew import join_many_to_one
 from casemill.session import materialize, scratch_tables, session_settings
 
 REPEAT_TOKENS = 8
@@ -48,6 +53,7 @@ GROUP_BYTES = 2**20
 _HEADLINE_WEIGHT = 3
 
 _SHARE = ["host", "share"]
+_TEXTS = "page_id long, url string, text string"
 # Without this, the shuffle files of every step would stay on disk until the JVM collects garbage.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -218,13 +224,13 @@ def main_texts(documents: list[str], folders: list[list[str]] | None = None) ->
     place_of, tokens = _one_per_key([(page.key, page.variant) for page in pages]), Tokens.of(pages)
     counted, owners, borders = list(place_of.values()), tokens.page_numbers(), tokens.first_tokens[tokens.first_items]
     distinct, by_token = np.isin(owners, counted), np.ones_like(owners)
-    by_token[distinct] = pages_sharing(tokens.words.codes[distinct], owners[distinct], REPEAT_TOKENS)
+    by_token[distinct] = pages_sharing(tokens.codes[distinct], owners[distinct], REPEAT_TOKENS)
     by_token = by_token[ranges(borders[[place_of[page.key] for page in pages]], np.diff(borders))]
     by_word = by_token[tokens.in_passages(pages)]
 
     runs = SectionRuns.of(pages, tokens, tokens.runs(REPEAT_TOKENS), by_token, REPEAT_TOKENS)
-    hashes, holders = count_holders(runs.members, runs.hashes, list(_one_per_key(memberships(pages)).values()))
-    sectional = _sectional(pages, runs.covered(holders[np.searchsorted(hashes, runs.hashes)], len(by_word)))
+    _, holders, places = count_holders(runs.members, runs.hashes, list(_one_per_key(memberships(pages)).values()))
+    sectional = _sectional(pages, runs.covered(holders[places], len(by_word)))
 
     sharing = _by_passage(pages, by_word)
     stock_paths = _stock_paths(_places(sharing[place] for place in counted))
@@ -236,10 +242,10 @@ def _figures_type(kind: type) -> str:
     return f"array<struct<{', '.join(f'{name} long' for name in kind._fields)}>>"
 
 
-def _share_figures(share: pa.Table, kind: type, figures: list) -> dict:
+def _share_figures(share: dict, kind: type, figures: list) -> dict:
     """The row in which a share reports its ``figures`` by path."""
     entry = pa.struct([(name, pa.int64()) for name in kind._fields])
-    return {name: share[name][:1] for name in _SHARE} | {"figures": pa.array([figures], pa.list_(entry))}
+    return {name: [share[name]] for name in _SHARE} | {"figures": pa.array([figures], pa.list_(entry))}
 
 
 def _host_totals(shares: DataFrame, kind: type) -> DataFrame:
@@ -248,44 +254,49 @@ def _host_totals(shares: DataFrame, kind: type) -> DataFrame:
     return shares.select(*_SHARE, F.inline("figures")).select(*_SHARE, F.struct("path", *sums).alias("total"))
 
 
-def _counted(share: pa.Table, by_page: list) -> list:
-    return [by_page[place] for places in given(share, "counted") for place in places]
+def _counted(facts: pa.Table, by_page: list) -> list:
+    return [by_page[place] for place in counted_places(facts)]
 
 
-def _measure_places(share: pa.Table) -> dict:
-    pages = unpacked(*given(share, "pages"))
-    tokens = Tokens.of(pages)
-    starts, _, hashes = runs = tokens.runs(REPEAT_TOKENS)
-    by_token = host_sharing(len(tokens.words.codes), starts, totals_of(hashes, share), REPEAT_TOKENS)
+def _map_shares(shares: DataFrame, compute: Callable[[dict, pa.Table], dict], schema: str, *facts) -> DataFrame:
+    """The columns that ``compute`` makes of each saved share and its rows of ``facts``. Only the facts are shuffled."""
+    pages = shares.drop("identities", "memberships")
+    return map_groups(pages, ["bundle"], each_share(compute), schema, bundled(*facts))
+
+
+def _measure_places(share: dict, facts: pa.Table) -> dict:
+    pages, tokens = unpacked(share["layouts"]), tokens_of(share)
+    starts, owners, hashes = runs = tokens.runs(REPEAT_TOKENS)
+    by_token = host_sharing(len(tokens.codes), starts, host_holders(share, facts, owners, hashes), REPEAT_TOKENS)
     sharing = by_token[tokens.in_passages(pages)]
-    figures = _share_figures(share, _Place, _places(_counted(share, _by_passage(pages, sharing))))
+    figures = _share_figures(share, _Place, _places(_counted(facts, _by_passage(pages, sharing))))
     in_sections = packed(SectionRuns.of(pages, tokens, runs, by_token, REPEAT_TOKENS))
-    return figures | {"shares": given(share, "shares"), "sharing": [packed(sharing)], "section_runs": [in_sections]}
+    return figures | {"shares": [share["shares"]], "sharing": [packed(sharing)], "section_runs": [in_sections]}
 
 
-def _unique_in_share(share: pa.Table) -> tuple[list[Outline], list[dict[Passage, str]]]:
-    pages, sharing = unpacked(*given(share, "pages")), unpacked(*given(share, "sharing"))
-    (page_count,) = given(share, "page_count")
-    stock_paths = _stock_paths([_Place(**place) for places in given(share, "places") for place in places])
-    runs = unpacked(*given(share, "section_runs"))
-    sectional = _sectional(pages, runs.covered(totals_of(runs.hashes, share), len(sharing)))
+def _unique_in_share(share: dict, facts: pa.Table) -> tuple[list[Outline], list[dict[Passage, str]]]:
+    pages = list(map(Outline.with_items, unpacked(share["layouts"]), tokens_of(share).items()))
+    sharing, runs = unpacked(*given(facts, "sharing")), unpacked(*given(facts, "section_runs"))
+    (page_count,) = given(facts, "page_count")
+    stock_paths = _stock_paths([_Place(**place) for places in given(facts, "places") for place in places])
+    sectional = _sectional(pages, runs.covered(totals_of(runs.hashes, facts), len(sharing)))
     by_page = zip(_by_passage(pages, sharing), sectional)
     return pages, [_unique_texts(*page, page_count, stock_paths) for page in by_page]
 
 
-def _measure_regions(share: pa.Table) -> dict:
-    return _share_figures(share, _Region, _regions(_counted(share, _unique_in_share(share)[1])))
+def _measure_regions(share: dict, facts: pa.Table) -> dict:
+    texts = _counted(facts, _unique_in_share(share, facts)[1]) if given(facts, "unmarked") else []
+    return _share_figures(share, _Region, _regions(texts))
 
 
 def _host_evidence(shares: DataFrame) -> DataFrame:
     """Rows that tell each share what its whole host shows: the repeats, ``page_count``, ``places`` and ``regions``."""
-    pages = shares.select(*_SHARE, "shares", "pages")
     with scratch_tables(shares.sparkSession) as saved:
         counted, members = (saved(counted_pages(shares, column)) for column in ("identities", "memberships"))
         runs = run_totals(shares, counted, REPEAT_TOKENS, saved)
         keys = "host string, share long"
         schema = f"{keys}, figures {_figures_type(_Place)}, shares long, sharing binary, section_runs binary"
-        measured = saved(map_groups(stacked(pages, counted, runs), _SHARE, _measure_places, schema))
+        measured = saved(_map_shares(shares, _measure_places, schema, counted, runs))
 
         # Besides its own places, a share needs the one with the most words, and of several the most repeated.
         totals, total = _host_totals(measured, _Place), F.col("total")
@@ -302,24 +313,27 @@ def _host_evidence(shares: DataFrame) -> DataFrame:
         wanted = saved(unmarked.where("unmarked"))
         if wanted.isEmpty():
             return repeats.withColumn("regions", F.lit(None).cast(_figures_type(_Region)))
-        boxed = stacked(pages, counted, repeats).join(lookup(wanted, "share"), "share", "left_semi")
         schema = f"{keys}, figures {_figures_type(_Region)}"
-        sized = map_groups(boxed, _SHARE, _measure_regions, schema)
+        sized = _map_shares(shares, _measure_regions, schema, counted, repeats, wanted)
         regions = _host_totals(sized, _Region).groupBy(*_SHARE).agg(F.collect_list(total).alias("regions"))
         return stacked(repeats, materialize(regions, "regions"))
 
 
-def _extract_group(group: pa.Table) -> dict:
-    """The texts of a group, which is either the HTML of a whole host or a saved share and its host's evidence."""
-    if documents := given(group, "html"):
-        rows, texts = group.select(["page_id", "url"]).to_pydict(), main_texts(documents, given(group, "folders"))
-    else:
-        regions = [_Region(**region) for regions in given(group, "regions") for region in regions]
-        rows, texts = unpacked(*given(group, "addresses")), _chosen_texts(*_unique_in_share(group), regions)
-    ids, urls = pa.array(rows["page_id"], pa.int64()), pa.array(rows["url"], pa.string())
+def _text_rows(addresses: dict, texts: list[str]) -> dict:
+    ids, urls = pa.array(addresses["page_id"], pa.int64()), pa.array(addresses["url"], pa.string())
     return {"page_id": ids, "url": urls, "text": pa.array(texts, pa.string())}
 
 
+def _extract_host(host: pa.Table) -> dict:
+    texts = main_texts(given(host, "html"), given(host, "folders"))
+    return _text_rows(host.select(["page_id", "url"]).to_pydict(), texts)
+
+
+def _extract_share(share: dict, facts: pa.Table) -> dict:
+    regions = [_Region(**region) for regions in given(facts, "regions") for region in regions]
+    return _text_rows(unpacked(share["addresses"]), _chosen_texts(*_unique_in_share(share, facts), regions))
+
+
 def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each whole ``html``: its blocks in page order, one per line.
 
@@ -341,8 +355,12 @@ def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataF
     sized = sized.withColumn("folders", F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0))))
     share = F.when(F.isnull("host"), F.xxhash64("page_id", "url", "html")).otherwise(0)
     groups = sized.where(F.isnull("shares")).select("page_id", "url", "html", "folders", "host", share.alias("share"))
-    if not large_hosts.isEmpty():
-        shares = save_shares(sized.dropna(subset="shares"), group_bytes)
+    (share_count,) = large_hosts.agg(F.sum("shares")).first()
+    texts = []
+    if not share_count or not groups.isEmpty():
+        texts.append(map_groups(groups, _SHARE, _extract_host, _TEXTS))
+    if share_count:
+        shares = save_shares(sized.dropna(subset="shares"), group_bytes, share_count)
         with session_settings(pages.sparkSession, _FREE_SHUFFLES):
-            groups = stacked(groups, shares.select(*_SHARE, "addresses", "pages"), _host_evidence(shares))
-    return map_groups(groups, _SHARE, _extract_group, "page_id long, url string, text string")
+            texts.append(_map_shares(shares, _extract_share, _TEXTS, _host_evidence(shares)))
+    return stacked(*texts)

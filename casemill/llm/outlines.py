@@ -6,9 +6,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from casemill.llm.arrays import Words, borders_of, hash_strings, mix, ranges
+from casemill.llm.arrays import Words, borders_of, hash_words, lists, mix, ranges
 from casemill.llm.html_blocks import BOXES, Block, Element, Page
 
 _MENU_LINK_SHARE = 0.6
@@ -87,18 +88,46 @@ class Outline(NamedTuple):
             sections.append(xxh3_64_intdigest(f"lang {page.language}".encode()))
         return cls(key, variant, page.items, len(page.blocks), passages, sections)
 
+    def with_items(self, items: list[str]) -> "Outline":
+        """This outline with the texts of ``items``. Without any, it is the layout alone."""
+        passages = [Passage(*old[:2], items[old.item] if items else "", *old[3:]) for old in self.passages]
+        return self._replace(items=items, passages=passages)
+
 
 class Tokens(NamedTuple):
     """The tags and words of some pages as one stream, and where each page and item begins."""
 
-    words: Words
+    vocabulary: pa.Array
+    codes: np.ndarray
     first_items: np.ndarray
     first_tokens: np.ndarray
 
     @classmethod
     def of(cls, pages: list[Outline]) -> "Tokens":
         words = Words.of(pa.array([item for page in pages for item in page.items], pa.string()))
-        return cls(words, borders_of([len(page.items) for page in pages]), borders_of(words.per_text))
+        first_items = borders_of([len(page.items) for page in pages])
+        return cls(words.vocabulary, words.codes, first_items, borders_of(words.per_text))
+
+    def compact(self) -> tuple:
+        """The stream in a form that compresses well: a word's first use is a zero, and like bytes lie side by side."""
+        vocabulary = pc.binary_join(lists(self.vocabulary, [0, len(self.vocabulary)]), " ")
+        is_new = np.diff(np.maximum.accumulate(self.codes), prepend=-1) > 0
+        is_new &= self.codes == np.cumsum(is_new) - 1
+        codes = np.where(is_new, 0, self.codes + 1).astype("<i4")
+        planes = [plane.tobytes() for plane in codes.view(np.uint8).reshape(-1, 4).T]
+        return vocabulary, planes, self.first_items, np.diff(self.first_tokens)
+
+    @classmethod
+    def restored(cls, vocabulary: pa.Array, planes: list, first_items: np.ndarray, per_item: np.ndarray) -> "Tokens":
+        """The stream whose :meth:`compact` form is given."""
+        codes = np.column_stack([np.frombuffer(plane, np.uint8) for plane in planes]).view("<i4")[:, 0]
+        codes = np.where(codes, codes, np.cumsum(codes == 0)) - 1
+        return cls(pc.split_pattern(vocabulary, " ").flatten(), codes, first_items, borders_of(per_item))
+
+    def items(self) -> list[list[str]]:
+        """The items of each page."""
+        items = pc.binary_join(lists(self.vocabulary.take(self.codes), self.first_tokens), " ")
+        return lists(items, self.first_items).to_pylist()
 
     def page_numbers(self) -> np.ndarray:
         """The page of each token."""
@@ -108,11 +137,11 @@ class Tokens(NamedTuple):
         """Where the words of the passages of the stream's ``pages`` are."""
         firsts = self.first_items.tolist()
         items = np.array([first + block.item for page, first in zip(pages, firsts) for block in page.passages], int)
-        return ranges(self.first_tokens[items], self.words.per_text[items])
+        return ranges(self.first_tokens[items], np.diff(self.first_tokens)[items])
 
     def runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, page and hash of every run of ``length`` tokens that lies within one page."""
-        hashes, pages, known = hash_strings(self.words.vocabulary)[self.words.codes], self.page_numbers(), 1
+        hashes, pages, known = hash_words(self.vocabulary)[self.codes], self.page_numbers(), 1
         while step := min(known, length - known):
             hashes, known = mix(hashes[:-step], known) ^ hashes[step:], known + step
         starts = np.flatnonzero(pages[: len(hashes)] == pages[length - 1 :])

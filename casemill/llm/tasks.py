@@ -77,10 +77,18 @@ def map_tasks(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterab
     return rows.mapInArrow(lambda batches: map(pa.record_batch, task(batches)), schema)
 
 
-def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], dict], schema: str) -> DataFrame:
-    """The columns that ``compute`` makes of each group. The caller chooses keys that bound a group's size."""
+def map_groups(
+    rows: DataFrame, keys: list[str], compute: Callable[..., dict], schema: str, beside: DataFrame | None = None
+) -> DataFrame:
+    """The columns that ``compute`` makes of each group. The caller chooses keys that bound a group's size.
+
+    With ``beside``, ``compute`` gets that table's rows of the same keys as a second argument.
+    """
     prepare_session(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(compute(group)), schema)
+    groups = rows.groupBy(*keys)
+    if beside is None:
+        return groups.applyInArrow(lambda group: pa.table(compute(group)), schema)
+    return groups.cogroup(beside.groupBy(*keys)).applyInArrow(lambda own, other: pa.table(compute(own, other)), schema)
 
 
 def arrow_column(compute: Callable[..., pa.Array], kind: str, *arguments: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from casemill.files import temporary_folder
+from casemill.files import qualified, temporary_folder
 
 # Writes a frame to a table and returns that table.
 Saver = Callable[[DataFrame], DataFrame]
@@ -88,6 +88,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
+def materialize_in_buckets(rows: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+    """Like :func:`materialize`, for a table that is then joined or grouped by ``key`` without being shuffled."""
+    spark, name = rows.sparkSession, f"{label}_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=qualified(spark, new_folder(spark, label)))
+    table = spark.table(name)
+    # The frame knows its files and their buckets, so the name need not stay in the catalog.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Saver]:
     """A function like :func:`materialize` for tables that are needed only until the block ends."""

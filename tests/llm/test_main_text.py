@@ -3,6 +3,7 @@
 import html
 import re
 from collections import defaultdict
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -11,11 +12,13 @@ from hypothesis import strategies as st
 
 from casemill.llm import main_text
 from casemill.llm.host_shares import save_shares
+from casemill.llm.html_blocks import Page
 from casemill.llm.main_text import extract_main_text, main_texts
+from casemill.llm.outlines import Outline, Tokens
 from casemill.llm.queries import main_text_of_pages
 from casemill.llm.suffix_array import pages_sharing, suffix_array
 from tests.llm.corpus import prose, watch_largest_groups, with_clashing_columns
-from tests.support import frame, table_rows, tuples
+from tests.support import frame, table_rows, tuples, work_of
 
 
 def line(seed: int, words: int = 30) -> str:
@@ -151,6 +154,32 @@ def test_any_markup_gives_trimmed_lines(pages):
         assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))
 
 
+class CarefulPage(Page):
+    parse_starttag = HTMLParser.parse_starttag
+
+
+TAG_PARTS = ["<p", "<div", "<a", "<title", "<P", ">", "/>", '"', " hidden", ' class="ad"', ' class=""', ' href="&lt;"']
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*FRAGMENTS, *TAG_PARTS, '<div class="k 1" id="nav">', '<a href="/a=b/">'])))
+def test_plain_tags_are_read_as_the_parser_reads_them(parts):
+    def reading(page: Page) -> tuple:
+        return page.items, [(block.link_share, block.element.path, block.element.furniture) for block in page.blocks]
+
+    assert reading(Page("".join(parts))) == reading(CarefulPage("".join(parts)))
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("ab é\0", max_size=60), max_size=5))
+def test_saved_tokens_give_back_their_items_and_tell_all_words_apart(texts):
+    pages = [Outline.of(f"<p>{text}" if text else "") for text in texts]
+    tokens = Tokens.restored(*Tokens.of(pages).compact())
+    assert tokens.items() == [page.items for page in pages]
+    words, hashes = [word for page in pages for item in page.items for word in item.split()], tokens.runs(1)[2].tolist()
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
 def test_a_dominant_host_is_split_and_odd_rows_stay(spark, as_if_large):
     rows = [(n, f"https://Big.example:{n}/{n}", unlabelled_page(n), "\n".join(story(n))) for n in range(200)]
     rows += [
@@ -209,6 +238,14 @@ def test_split_hosts_give_the_texts_of_whole_ones(spark, as_if_large, group_byte
     assert texts_of_sites(spark, sites, group_bytes) == [text for site in sites for text in main_texts(site)]
 
 
+def test_a_split_host_shuffles_far_less_than_its_pages(spark):
+    site, texts = [marked_page(line(n, 2000)) for n in range(120)], []
+    work = work_of(spark, lambda: texts.extend(texts_of_sites(spark, [site], 200_000)))
+    assert texts == [line(n, 2000) for n in range(120)]
+    assert work.bytes_shuffled < 0.4 * sum(map(len, site))
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 def test_shares_stay_small_even_if_all_rows_are_equal(spark):
     rows = [("news.example", 30, 1, "https://news.example/", [], "x" * 100)] * 300
     pages = frame(spark, "host string, shares long, page_id long, url string, folders array<string>, html string", rows)

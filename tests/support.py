@@ -127,10 +127,11 @@ def assert_matches_sql(result, data_dir: str, statement: str) -> None:
 class Work(NamedTuple):
     rows_read: int
     rows_shuffled: int
+    bytes_shuffled: int
 
 
 def work_of(spark, action) -> Work:
-    """The rows that the Spark jobs of ``action`` read from files and shuffle."""
+    """The rows that the Spark jobs of ``action`` read from files and shuffle, and the size of the latter."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -141,7 +142,11 @@ def work_of(spark, action) -> Work:
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
     stages = [status.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
-    return Work(sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages))
+    return Work(
+        sum(stage.inputRecords() for stage in stages),
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.shuffleWriteBytes() for stage in stages),
+    )
 
 
 def physical_plan(rows) -> str:
