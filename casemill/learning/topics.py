@@ -5,13 +5,12 @@ type are left out first, and latent Dirichlet allocation looks for themes in the
 are hashed into the model, however rare, and every pass of the fit reads every complaint.
 """
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.aggregates import ratio, share_within
+from casemill.learning.dirichlet import fit_topics
 from casemill.learning.features import with_hashed, words
 from casemill.operators.rows import top, union_all
 from casemill.operators.skew import join_many_to_one, lookup, spread
@@ -58,12 +57,8 @@ def _with_strongest_topic(corpus: DataFrame, topics: int, seed: int) -> DataFram
     hashed, has_words = with_hashed(corpus, F.col("words"), WORD_SLOTS), F.size("words") > 0
     if corpus.where(has_words).isEmpty():
         return corpus.withColumn("topic", F.lit(None).cast("int"))
-    # Most slots are empty, so the usual prior and a slow start would drown the words of a small theme.
-    lda = LDA(k=topics, seed=seed, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1e-3, topicConcentration=1e-3)
-    model = lda.fit(hashed.where(has_words))
-    mixed = model.transform(hashed).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    strongest = F.when(has_words, F.array_position("mix", F.array_max("mix")) - 1).cast("int")
-    return mixed.select(*corpus.columns, strongest.alias("topic"))
+    model = fit_topics(hashed.where(has_words), WORD_SLOTS, topics, _PASSES, seed)
+    return hashed.select(*corpus.columns, model.strongest_topic("features").alias("topic"))
 
 
 def _topic_names(assigned: DataFrame) -> DataFrame:

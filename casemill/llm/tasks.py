@@ -1,12 +1,7 @@
 """Running NumPy and Arrow code in Spark tasks, a bounded amount of text at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from urllib.parse import quote
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import casemill
-from casemill.files import qualified, write_bytes
 from casemill.llm.tables import filled
-from casemill.session import new_folder
+from casemill.session import ship_library
 
 # Working arrays are some tens of times the size of their text.
 SLICE_BYTES = 2**21
@@ -25,30 +18,10 @@ SLICE_BYTES = 2**21
 # A batch on its way to Python is held several times over, outside the executor's heap.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
-_supplied_contexts = WeakSet()
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Make this package importable in tasks, once per application, through an archive in the shared folder.
-
-    A package that was itself loaded from an archive came with ``--py-files`` and is there already.
-    """
-    context, package = spark.sparkContext, Path(casemill.__file__).parent
-    if context in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{new_folder(spark, 'casemill')}.zip"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(quote(qualified(spark, path), safe="/:@"))
-    _supplied_contexts.add(context)
-
 
 def prepare_session(spark: SparkSession) -> None:
     """Send this package to the executors and, unless the session has its own limit, keep Arrow batches small."""
-    _ship_library(spark)
+    ship_library(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 

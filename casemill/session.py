@@ -1,11 +1,16 @@
 """The Spark session, its shared folder and small helpers for running jobs in it."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
+from urllib.parse import quote
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from casemill.files import qualified, temporary_folder
+from casemill.files import qualified, temporary_folder, write_bytes
 
 # Writes a frame to a table and returns that table.
 Saver = Callable[[DataFrame], DataFrame]
@@ -29,6 +34,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_supplied_contexts = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -78,6 +85,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in tasks, once per application, through an archive in the shared folder.
+
+    A package that was itself loaded from an archive came with ``--py-files`` and is there already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context in _supplied_contexts or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = f"{new_folder(spark, 'casemill')}.zip"
+    write_bytes(spark, path, content.getvalue())
+    context.addPyFile(quote(qualified(spark, path), safe="/:@"))
+    _supplied_contexts.add(context)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,9 +9,12 @@ from operator import itemgetter
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
 
 from casemill.catalog import package_queries
 from casemill.learning import labels, outcomes, queries, topics
+from casemill.learning.dirichlet import fit_topics
+from casemill.learning.features import with_hashed, words
 from casemill.learning.forecast import forecast_volume
 from casemill.learning.queries import HELD_OUT_FROM
 from casemill.learning.segments import cluster
@@ -205,6 +208,18 @@ def test_a_theme_of_words_rarer_than_thousands_of_others_is_found(spark):
     assert ("cellar, damp, mould, smell", 24) in tuples(found, "top_words", "complaints")
 
 
+def test_the_batched_fit_gives_every_text_the_topic_that_spark_ml_gives_it(spark):
+    # Made-up texts from three overlapping ranges of words.
+    draw = random.Random(2)
+    numbers = [draw.sample(range(n % 3 * 8, n % 3 * 8 + 10), 1 + n % 9) for n in range(150)]
+    texts = frame(spark, "text string", [(" ".join(map(invented_word, text)),) for text in numbers])
+    hashed = with_hashed(texts.coalesce(2), words("text"), 64)
+    lda = LDA(k=5, seed=7, maxIter=3, subsamplingRate=1.0, learningOffset=1e-3, topicConcentration=1e-3)
+    topic = fit_topics(hashed, 64, topics=5, passes=3, seed=7).strongest_topic("features")
+    rows = lda.fit(hashed).transform(hashed).withColumn("topic", topic).collect()
+    assert [row["topic"] for row in rows] == [row["topicDistribution"].toArray().argmax() for row in rows]
+
+
 def test_topics_account_for_every_complaint(spark, awkward_dir):
     volumes = Counter()
     for row in dicts(queries.discover_complaint_topics(spark, awkward_dir)):
