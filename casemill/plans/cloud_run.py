@@ -14,7 +14,7 @@ from casemill.plans import cloud_load, handover, runs
 from casemill.plans.runs import RunOptions
 from casemill.quality import metrics
 from casemill.reports.star import with_customer, with_severity, with_type
-from casemill.session import scratch_tables, together
+from casemill.session import scratch_tables, session_settings, together
 from casemill.sources.extracts import check_format, read_extract
 from casemill.sources.formats import read_rows, read_transformed_csv, write_rows
 from casemill.sources.store import Store
@@ -23,6 +23,9 @@ from casemill.transforms import cloud
 
 TRANSFORMED = {"customers": schemas.CLOUD_CUSTOMERS, "complaints": schemas.CLOUD_TIMED_COMPLAINTS}
 
+# Records consist largely of uuids, which the default codec cannot shorten.
+_COMPACT_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 class UnreadableDate(ValueError):
     """A strict transform met a date that it cannot read."""
@@ -48,14 +51,15 @@ def require_readable_dates(entity: str, raw: DataFrame) -> None:
         raise UnreadableDate(f"unreadable date among the {entity}: {bad.asDict()}")
 
 
-def _write_half(entity: str, rows: DataFrame, folder: str, **measures: Column) -> dict:
+def _write_half(entity: str, rows: DataFrame, folder: str, compressed: bool, **measures: Column) -> dict:
     hidden = tuple(name for name in rows.columns if name.startswith("_"))
-    return handover.write_half(schemas.conform(rows, TRANSFORMED[entity], hidden), f"{folder}/{entity}", **measures)
+    laid_out = schemas.conform(rows, TRANSFORMED[entity], hidden)
+    return handover.write_half(laid_out, f"{folder}/{entity}", compressed, **measures)
 
 
-def _write_and_assess(entity: str, rows: DataFrame, folder: str) -> dict:
+def _write_and_assess(entity: str, rows: DataFrame, folder: str, compressed: bool) -> dict:
     tallies = {"input": total("_copies"), "unreadable_dates": total("_unreadable_dates")}
-    figures = _write_half(entity, rows, folder, **tallies, **metrics.basic_counts(rows))
+    figures = _write_half(entity, rows, folder, compressed, **tallies, **metrics.basic_counts(rows))
     counts = {"output": figures.pop("rows")} | {name: figures.pop(name) for name in tallies}
     # One row is left of each key, so no two rows can be equal.
     figures |= {"duplicates": 0, "removed_duplicates": counts["input"] - counts["output"]}
@@ -70,12 +74,15 @@ def _report_orphans(folder: str, customers: DataFrame, complaints: DataFrame) ->
     return {"orphaned_complaints": count, "orphaned_customer_uuids": examples}
 
 
-def write_transformed(spark: SparkSession, output: str, as_of: datetime, strict: bool, **raw: DataFrame) -> dict:
+def write_transformed(
+    spark: SparkSession, output: str, as_of: datetime, strict: bool, compressed: bool = False, **raw: DataFrame
+) -> dict:
     """Transform raw ``customers``, ``complaints`` or both into CSV under ``output``; return the transform record.
 
     With ``strict`` an unreadable date stops it before anything is written. Orphans are reported, not removed.
+    A ``compressed`` pair is gzipped, which suits one that goes straight to a load.
     """
-    with scratch_tables(spark) as saved:
+    with session_settings(spark, _COMPACT_TABLES), scratch_tables(spark) as saved:
         results = (cloud.transform(entity, rows, as_of) for entity, rows in raw.items())
         tables = dict(zip(raw, together(spark, *[partial(saved, rows) for rows in results])))
         for entity, rows in tables.items():
@@ -83,7 +90,7 @@ def write_transformed(spark: SparkSession, output: str, as_of: datetime, strict:
                 require_readable_dates(entity, raw[entity])
 
         folder = runs.transform_folder(spark, output)
-        jobs = {entity: partial(_write_and_assess, entity, rows, folder) for entity, rows in tables.items()}
+        jobs = {entity: partial(_write_and_assess, entity, rows, folder, compressed) for entity, rows in tables.items()}
         if len(tables) == len(Feed._fields):
             jobs["orphans"] = partial(_report_orphans, folder, **tables)
         outcomes = dict(zip(jobs, together(spark, *jobs.values())))
@@ -103,11 +110,11 @@ def write_pair_from_warehouse(warehouse: Warehouse, output: str, as_of: datetime
     complaints = cloud.with_scores(named.withColumns(labels))
 
     folder = runs.transform_folder(spark, output)
-    with scratch_tables(spark) as saved:
+    with session_settings(spark, _COMPACT_TABLES), scratch_tables(spark) as saved:
 
         def write(entity: str, rows: DataFrame) -> dict:
             numbered = rows.withColumn("record_no", F.col(schemas.SURROGATE_KEYS[entity]))
-            return {"output": _write_half(entity, saved(numbered), folder)["rows"]}
+            return {"output": _write_half(entity, saved(numbered), folder, compressed=True)["rows"]}
 
         counts = together(spark, partial(write, "customers", customers), partial(write, "complaints", complaints))
     return runs.save_transform_record(spark, folder, **dict(zip(Feed._fields, counts)))
@@ -116,13 +123,14 @@ def write_pair_from_warehouse(warehouse: Warehouse, output: str, as_of: datetime
 def transform(spark: SparkSession, options: RunOptions) -> dict:
     """The transform phase: from a JSON extract, which is parsed once, to a CSV pair."""
     feed, _ = read_extract(spark, options.extract_path)
-    return write_transformed(spark, options.output, options.as_of, options.strict_dates, **feed._asdict())
+    compressed = "load" in options.phases
+    return write_transformed(spark, options.output, options.as_of, options.strict_dates, compressed, **feed._asdict())
 
 
 def load(spark: SparkSession, options: RunOptions) -> dict:
     """The load phase: replace the warehouse with a transformed CSV pair, unless that repeats a key."""
     store, lookups = Store(spark, options.store), Lookups.given_or_standard(spark, options.data_dir)
-    with scratch_tables(spark) as saved:
+    with session_settings(spark, _COMPACT_TABLES), scratch_tables(spark) as saved:
         feed, keys = handover.read_pair(spark, options.customers_path, options.complaints_path, TRANSFORMED, saved)
         return cloud_load.replace_warehouse(store, feed, keys, lookups, options.as_of, options.is_mock)
 

@@ -15,9 +15,9 @@ from casemill.sources.formats import read_keys_beside, read_transformed_csv, wri
 from casemill.sources.tables import Feed
 
 
-def write_half(rows: DataFrame, path: str, **measures: Column) -> dict:
+def write_half(rows: DataFrame, path: str, compressed: bool = False, **measures: Column) -> dict:
     """Write saved customers or complaints as CSV with their keys beside them; return :func:`write_rows` figures."""
-    writes = [partial(write_rows, rows, path, "csv", **measures)]
+    writes = [partial(write_rows, rows, path, "csv", compression="gzip" if compressed else None, **measures)]
     if "complaint_uuid" in rows.columns:
         writes.append(partial(write_keys_beside, rows, path))
     return together(rows.sparkSession, *writes)[0]

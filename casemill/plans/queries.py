@@ -250,7 +250,7 @@ def cloud_load_refresh(spark: SparkSession, data_dir: str, *, as_of: datetime =
     """Replace the store from the cloud-transformed CSV pair and return its complaints from the detail view."""
     output = new_folder(spark, "run")
     raw = Feed.from_folder(spark, data_dir)._asdict()
-    transformed = cloud_run.write_transformed(spark, output, as_of, strict=False, **raw)
+    transformed = cloud_run.write_transformed(spark, output, as_of, strict=False, compressed=True, **raw)
     return cloud_reports.analytics_view(_cloud_loaded(spark, data_dir, output, transformed, as_of), as_of).select(
         "complaint_uuid",
         "complaint_id",

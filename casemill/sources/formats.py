@@ -27,7 +27,13 @@ _WRITE_OPTIONS = {
 
 
 def write_rows(
-    rows: DataFrame, path: str, file_format: str, *, partition_by: str | None = None, **measures: Column
+    rows: DataFrame,
+    path: str,
+    file_format: str,
+    *,
+    partition_by: str | None = None,
+    compression: str | None = None,
+    **measures: Column,
 ) -> dict:
     """Write ``rows`` to a new folder and return ``rows``, their number, with the given ``measures``.
 
@@ -37,7 +43,8 @@ def write_rows(
     seen = Observation()
     measured = rows.observe(seen, F.count("*").alias("rows"), *[v.alias(name) for name, v in measures.items()])
     visible = measured.drop(*[name for name in rows.columns if name.startswith("_")])
-    visible.write.save(path, file_format, partitionBy=partition_by, **_WRITE_OPTIONS[file_format])
+    options = _WRITE_OPTIONS[file_format] | ({"compression": compression} if compression else {})
+    visible.write.save(path, file_format, partitionBy=partition_by, **options)
     return seen.get
 
 

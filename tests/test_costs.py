@@ -1,13 +1,15 @@
 """What jobs read and shuffle when nothing is broadcast unasked: increments stay small, and text is parsed once."""
 
+import random
 from collections import Counter
 from datetime import timedelta
+from uuid import UUID
 
 import pytest
 from pyspark.sql import functions as F
 
 from casemill import schemas
-from casemill.plans import cloud_run, local_run, summary
+from casemill.plans import cloud_run, local_run, queries, summary
 from casemill.plans.runs import SUCCESS, RunOptions
 from casemill.reports.local import daily_trend
 from casemill.session import small_frame
@@ -80,3 +82,15 @@ def test_a_run_parses_each_complaint_file_once(spark, as_if_large, tmp_path, mon
     assert run(spark, options)["status"] == SUCCESS
     parsed = sum((Counter({f"{entity} {kind}": counter.value}) for entity, kind, counter in counters), Counter())
     assert parsed == {"customers json": 1, "complaints json": 50, "customers csv": 1, "complaints csv": 50}
+
+
+def test_a_refresh_writes_its_pair_and_store_in_few_bytes(spark, tmp_path, monkeypatch):
+    # The keys and the complaints are made up.
+    draw = random.Random(0)
+    ann, *keys = (str(UUID(int=draw.getrandbits(128))) for _ in range(HISTORY + 1))
+    complaints = [raw_complaint(number, key, ann) for number, key in enumerate(keys)]
+    data_dir = write_tables(tmp_path / "in", raw_customers=[raw_customer(1, ann)], raw_complaints=complaints)
+    monkeypatch.setattr(queries, "new_folder", lambda *_: str(tmp_path / "shared"))
+    loaded = queries.cloud_load_refresh(spark, data_dir).collect()
+    assert sorted(row["complaint_uuid"] for row in loaded) == sorted(keys)
+    assert sum(path.stat().st_size for path in (tmp_path / "shared").rglob("part-*")) < 150 * HISTORY
